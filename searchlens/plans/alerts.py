@@ -1,0 +1,128 @@
+"""The alerts: what each one looks at, and how often it is checked."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from searchlens.operators import alert_rules as rules
+from searchlens.operators import baselines, check_runs, freshness, health, replay
+from searchlens.operators.merges import stacked
+from searchlens.periods import DAY, HOUR, MINUTE, WEEK, Period, floor_moment
+from searchlens.settings import DEFAULTS, Settings
+from searchlens.sources.feeds import Feeds
+
+__all__ = ["alert_evidence"]
+
+STALE_INDEX = "stale_index"
+MONITORING_STALE = "monitoring_stale"
+DAILY_COST = "daily_cost"
+SILENCE = "silence"
+
+
+@dataclass(frozen=True)
+class Alert:
+    """How often an alert is checked, and how to take its readings from the feeds."""
+
+    every: timedelta
+    readings: Callable[[Feeds], DataFrame]
+    per_entity: bool = False
+
+    def summary(self, feeds: Feeds) -> DataFrame:
+        """Exactly one reading: for an alert on users or services, how many of them fire."""
+        readings = self.readings(feeds)
+        return rules.entities_over(readings) if self.per_entity else readings
+
+
+def _last(feeds: Feeds, span: timedelta) -> DataFrame:
+    return feeds.requests(feeds.settings.last(span))
+
+
+def _error_spike(feeds: Feeds) -> DataFrame:
+    return rules.error_rate(feeds.filled_requests(feeds.settings.last(replay.SPIKE_WINDOW)))
+
+
+def _guarded_error_spike(feeds: Feeds) -> DataFrame:
+    requests = _last(feeds, replay.GUARDED_WINDOW)
+    return rules.error_rate(requests, needs_over=rules.MIN_REQUESTS_FOR_RATE)
+
+
+def _relative_volume(feeds: Feeds) -> DataFrame:
+    as_of = feeds.settings.as_of
+    earlier = feeds.requests(Period(as_of - WEEK, as_of - DAY))
+    return rules.volume_against_earlier(_last(feeds, HOUR), earlier)
+
+
+def _seasonal_volume(feeds: Feeds) -> DataFrame:
+    """Reads only this clock hour of the earlier weeks, not the weeks themselves."""
+    hour = floor_moment(feeds.settings.as_of, HOUR)
+    oldest = baselines.baseline_period(feeds.settings.as_of).start
+    starts = (hour - weeks * WEEK for weeks in range(1, baselines.BASELINE_WEEKS + 1))
+    same_hours = feeds.requests(*(Period(max(start, oldest), start + HOUR) for start in starts))
+    return rules.volume_against_baseline(_last(feeds, HOUR), baselines.volume_baseline(same_hours))
+
+
+def _stale_index(feeds: Feeds) -> DataFrame:
+    return rules.stale_indexes(freshness.freshness_status(feeds.snapshots()))
+
+
+def _monitoring_stale(feeds: Feeds) -> DataFrame:
+    archive, requests = feeds.read("rollup_archive"), feeds.newest_requests()
+    return rules.critical_checks(health.data_ages(archive, requests, feeds.settings.as_of))
+
+
+def _check_failures(feeds: Feeds) -> DataFrame:
+    runs = check_runs.summarize_runs(feeds.read("check_results"))
+    return rules.failed_checks(runs.where(feeds.settings.last(HOUR).contains("completed_at")))
+
+
+def _daily_cost(feeds: Feeds) -> DataFrame:
+    today = Period(floor_moment(feeds.settings.as_of, DAY), feeds.settings.history.end)
+    return rules.credits_used(feeds.own_metering(today))
+
+
+STANDING_ALERTS = {
+    replay.LATENCY_SPIKE: Alert(
+        5 * MINUTE, lambda feeds: rules.slow_request_count(_last(feeds, replay.SPIKE_WINDOW))
+    ),
+    replay.ERROR_SPIKE: Alert(5 * MINUTE, _error_spike),
+    "volume_spike": Alert(30 * MINUTE, lambda feeds: rules.request_volume(_last(feeds, HOUR))),
+    "seasonal_volume": Alert(30 * MINUTE, _seasonal_volume),
+    "user_abuse": Alert(
+        2 * MINUTE, lambda feeds: rules.user_volume(_last(feeds, HOUR)), per_entity=True
+    ),
+    STALE_INDEX: Alert(10 * MINUTE, _stale_index, per_entity=True),
+    MONITORING_STALE: Alert(HOUR, _monitoring_stale, per_entity=True),
+    "check_failures": Alert(HOUR, _check_failures, per_entity=True),
+    DAILY_COST: Alert(HOUR, _daily_cost),
+    SILENCE: Alert(15 * MINUTE, lambda feeds: rules.silence(_last(feeds, replay.SILENCE_WINDOW))),
+}
+
+# Other views of the same incidents. They are reported as evidence but notify nobody.
+ADVISORY_ALERTS = {
+    "service_p95": Alert(
+        5 * MINUTE,
+        lambda feeds: rules.service_p95(_last(feeds, replay.P95_WINDOW)),
+        per_entity=True,
+    ),
+    replay.GUARDED_ERROR_SPIKE: Alert(5 * MINUTE, _guarded_error_spike),
+    "relative_volume": Alert(30 * MINUTE, _relative_volume),
+    "caller_rate": Alert(
+        2 * MINUTE, lambda feeds: rules.caller_peak_rate(_last(feeds, HOUR)), per_entity=True
+    ),
+}
+
+
+def alert_evidence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every reading that is over its threshold now, naming the service, caller or run behind it."""
+    feeds = Feeds(spark, data_dir, settings)
+    return stacked(
+        alert.readings(feeds).select(
+            F.lit(name).alias("alert_name"), F.lit(settings.as_of).alias("evaluated_at"), "*"
+        )
+        for name, alert in {**STANDING_ALERTS, **ADVISORY_ALERTS}.items()
+    ).where(rules.fires())
