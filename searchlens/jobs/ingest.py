@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.functions.times import EVENT_TIME
-from searchlens.operators.requests import parse_requests, with_defaults
+from searchlens.operators.requests import parse_requests
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
 from searchlens.sources.schemas import REQUEST_SCHEMA
@@ -24,8 +24,11 @@ def ingest_request_log(
     Missing main fields get their stand-ins. A ``strict`` load instead leaves absent fields null,
     and fails on a malformed number without touching the stored table.
     """
-    events = Feeds(spark, data_dir, settings).events(settings.recent)
-    requests = parse_requests(events, settings.log_format, strict=strict)
+    feeds = Feeds(spark, data_dir, settings)
+    if strict:
+        requests = parse_requests(feeds.events(settings.recent), settings.log_format, strict=True)
+    else:
+        requests = feeds.recent_requests()
     table = Store.of(spark, settings).table(RECENT_REQUESTS)
-    table.overwrite(requests if strict else with_defaults(requests))
+    table.overwrite(requests)
     return table.read()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.operators import cooldown, replay
+from searchlens.operators.requests import OUTCOME
 from searchlens.periods import DAY, Period, Ticks
 from searchlens.plans.alerts import DAILY_COST, SILENCE, STANDING_ALERTS
 from searchlens.session import cached
@@ -47,8 +48,8 @@ def alert_cooldown_outbox(
         period = Period(max(period.start, resume_at), period.end)
         earlier = states.read().where(F.col("alert_name").isin(*SPIKE_ALERTS))
 
-    signals = replay.spike_signals(Feeds(spark, data_dir, settings).requests(period), ticks)
-    signals = signals.where(F.col("alert_name").isin(*SPIKE_ALERTS))
+    requests = Feeds(spark, data_dir, settings).requests(period, fields=OUTCOME)
+    signals = replay.spike_signals(requests, ticks).where(F.col("alert_name").isin(*SPIKE_ALERTS))
     with cached(cooldown.fire(signals, ticks, states=earlier)) as firings:
         unsent = firings.where("is_new")
         outbox.insert_missing(unsent, ["alert_name", "fired_at"], Period(start=period.start))
@@ -75,7 +76,7 @@ def alert_silence_replay(
 ) -> DataFrame:
     """Every quarter-hour check at which no search request had come for thirty minutes."""
     ticks = settings.ticks(STANDING_ALERTS[SILENCE].every)
-    requests = Feeds(spark, data_dir, settings).requests(settings.history)
+    requests = Feeds(spark, data_dir, settings).request_times(settings.history)
     signals = replay.silence_signals(requests, ticks)
     return _replayed(Store.of(spark, settings), SILENCE, signals, ticks)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from searchlens.functions.times import EVENT_TIME
 from searchlens.operators import executive, privacy
 from searchlens.operators.merges import stacked
-from searchlens.operators.requests import CALLER
+from searchlens.operators.requests import CALLER, OUTCOME, SERVICE, USER
 from searchlens.periods import Period
 from searchlens.plans.traffic import tenant_metrics
 from searchlens.session import map_concurrently
@@ -94,7 +94,8 @@ def executive_report(
 ) -> DataFrame:
     """Store the week's figures under the report date, for others to deliver, and return them."""
     feeds = Feeds(spark, data_dir, settings)
-    figures = executive.executive_report(feeds.recent_requests(), feeds.read("check_results"))
+    requests = feeds.recent_requests(SERVICE, USER, *OUTCOME)
+    figures = executive.executive_report(requests, feeds.read("check_results"))
     today = settings.as_of.date()
     report_day = Period.of_days(today, today)
     table = Store.of(spark, settings).table(EXECUTIVE_REPORTS)

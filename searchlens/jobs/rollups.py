@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.operators import pricing, rollups
+from searchlens.operators.requests import CALLER, OUTCOME, QUERY, SERVICE, USER
 from searchlens.periods import Period, add_months, midnight
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
@@ -59,7 +60,7 @@ def nightly_user_rollup(
     day = day or settings.yesterday
     days = Period.of_days(first_day or day, day)
     feeds = Feeds(spark, data_dir, settings)
-    metrics = rollups.user_daily_rollup(feeds.requests(days))
+    metrics = rollups.user_daily_rollup(feeds.requests(days, fields=[*CALLER, QUERY, *OUTCOME]))
     table = _long_term_table(feeds)
     table.replace(metrics.withColumn("ingested_at", F.lit(settings.as_of)), [days])
     return table.read()
@@ -126,6 +127,7 @@ def _store_priced(feeds: Feeds, days: Period, fallback_rate: float | None) -> Da
             overlap.metric_date,
             overlap.credit_per_req,
         )
+    requests = feeds.requests(days, fields=[SERVICE, USER, *OUTCOME])
     table = Store.of(feeds.spark, feeds.settings).table(PRICED_DAILY)
-    table.replace(rollups.priced_rollup(feeds.requests(days), prices, fallback_rate), [days])
+    table.replace(rollups.priced_rollup(requests, prices, fallback_rate), [days])
     return table.read(days)

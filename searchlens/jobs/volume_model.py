@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators import volume_model
+from searchlens.operators.requests import SERVICE
 from searchlens.periods import DAY, WEEK, Period
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
@@ -49,8 +50,8 @@ def score_with_stored_model(
 ) -> DataFrame:
     """Flag the unusual ones among new days, reading only those days of the log."""
     model = Store.of(spark, settings).table(VOLUME_MODEL).read()
-    daily = volume_model.daily_requests(Feeds(spark, data_dir, settings).requests(days))
-    return volume_model.flag_anomalies(model, daily, days)
+    requests = Feeds(spark, data_dir, settings).requests(days, fields=[SERVICE])
+    return volume_model.flag_anomalies(model, volume_model.daily_requests(requests), days)
 
 
 def _train(feeds: Feeds) -> tuple[DataFrame, DataFrame, Period]:
@@ -61,7 +62,7 @@ def _train(feeds: Feeds) -> tuple[DataFrame, DataFrame, Period]:
 
     store = Store.of(feeds.spark, feeds.settings)
     series, model = store.table(DAILY_REQUESTS), store.table(VOLUME_MODEL)
-    requests = feeds.requests(Period(training.start, held_out.end))
+    requests = feeds.requests(Period(training.start, held_out.end), fields=[SERVICE])
     series.overwrite(volume_model.daily_requests(requests))
     daily = series.read()
     model.overwrite(volume_model.fit(daily, training))

@@ -17,8 +17,8 @@ from searchlens.operators.behavior import ABUSE_KEYS, ABUSE_RATES, abuse_detecti
 from searchlens.operators.check_runs import HAS_FAILURES
 from searchlens.operators.freshness import STALE
 from searchlens.operators.health import CRITICAL
-from searchlens.operators.requests import is_error
-from searchlens.operators.tallies import LATENCY, latency_percentile, tally
+from searchlens.operators.requests import LATENCY, is_error
+from searchlens.operators.tallies import latency_percentile, tally
 
 # The limits of the standing alerts.
 SLOW_MS = 3000

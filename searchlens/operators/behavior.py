@@ -12,10 +12,9 @@ from searchlens.functions.labels import first_label, grade
 from searchlens.functions.text import fingerprint
 from searchlens.functions.times import EVENT_TIME, utc_hour, utc_minute
 from searchlens.operators.latency import SERVICE_HOUR
-from searchlens.operators.requests import MISSING_QUERY, is_error
+from searchlens.operators.requests import LATENCY, MISSING_QUERY, is_error
 from searchlens.operators.skew import with_frequency
 from searchlens.operators.tallies import (
-    LATENCY,
     error_count,
     latency_percentile,
     mean_latency,

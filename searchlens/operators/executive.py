@@ -11,10 +11,9 @@ from searchlens.functions.exact import percent
 from searchlens.functions.labels import first_label, holds
 from searchlens.functions.times import EVENT_TIME
 from searchlens.operators.check_runs import latest_run
-from searchlens.operators.requests import is_error
+from searchlens.operators.requests import LATENCY, is_error
 from searchlens.operators.slas import BREACHED, COMPLIANT
 from searchlens.operators.tallies import (
-    LATENCY,
     error_rate,
     latency_percentile,
     mean_latency,

@@ -9,9 +9,8 @@ from searchlens.functions.exact import percent
 from searchlens.functions.labels import grade
 from searchlens.functions.times import EVENT_TIME, utc_hour
 from searchlens.operators.ranking import top
-from searchlens.operators.requests import CALLER
+from searchlens.operators.requests import CALLER, LATENCY
 from searchlens.operators.tallies import (
-    LATENCY,
     PERCENTILES,
     error_count,
     error_rate,

@@ -18,8 +18,8 @@ from searchlens.functions.times import EVENT_TIME, day_start, shifted, utc_date,
 from searchlens.operators import alert_rules as rules
 from searchlens.operators.baselines import BASELINE_WEEKS, SPIKE_DEVIATIONS
 from searchlens.operators.freshness import POLLED_AT, STATE, is_stale
-from searchlens.operators.requests import is_error
-from searchlens.operators.tallies import LATENCY, latency_percentile, request_count
+from searchlens.operators.requests import LATENCY, is_error
+from searchlens.operators.tallies import latency_percentile, request_count
 from searchlens.periods import DAY, HOUR, MICROSECOND, MINUTE, WEEK, Ticks
 
 LATENCY_SPIKE = "latency_spike"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import cache
 
@@ -15,42 +15,40 @@ from searchlens.functions.text import collapse_white_space
 from searchlens.functions.times import EVENT_TIME, wall_clock
 from searchlens.settings import LogFormat
 
+SERVICE = "service_name"
+USER = "user_name"
+ROLE = "role_name"
+QUERY = "query_text"
+LATENCY = "response_time_ms"
+STATUS = "status_code"
+LIMIT = "result_limit"
+
+CALLER = (SERVICE, USER, ROLE)
+OUTCOME = (LATENCY, STATUS)
+NUMBER_FIELDS = (*OUTCOME, LIMIT)
+
 # Where each request field is logged. All keys but those of the request body carry the prefix.
 ATTRIBUTE_KEYS = {
-    "service_name": "object.name",
+    SERVICE: "object.name",
     "database_name": "database.name",
     "schema_name": "schema.name",
-    "user_name": "user.name",
-    "role_name": "role.name",
+    USER: "user.name",
+    ROLE: "role.name",
 }
 VALUE_KEYS = {
-    "response_time_ms": "response_time_ms",
-    "status_code": "response_status_code",
+    LATENCY: "response_time_ms",
+    STATUS: "response_status_code",
     "operation_type": "operation_type",
 }
 BODY_KEY = "request_body"
-BODY_KEYS = {
-    "query_text": "query",
-    "result_limit": "limit",
-    "request_id": "request_id",
-    "session_id": "session_id",
-}
-NUMBER_FIELDS = ("response_time_ms", "status_code", "result_limit")
-
-REQUEST_FIELDS = (
-    EVENT_TIME,
-    *ATTRIBUTE_KEYS,
-    "query_text",
-    *NUMBER_FIELDS,
-    "request_id",
-    "session_id",
-    "operation_type",
-)
-CALLER = ("service_name", "user_name", "role_name")
+BODY_KEYS = {QUERY: "query", LIMIT: "limit", "request_id": "request_id", "session_id": "session_id"}
+
+ALL_FIELDS = (*ATTRIBUTE_KEYS, QUERY, *NUMBER_FIELDS, "request_id", "session_id", "operation_type")
 
 # Stand-ins that keep a request with a missing field visible in the reports.
 MISSING_QUERY = "NULL_QUERY"
 MISSING_NUMBER = -1
+STAND_INS = {QUERY: MISSING_QUERY, LATENCY: MISSING_NUMBER, STATUS: MISSING_NUMBER}
 
 STATUS_OK = 200
 US_ZONES = {"et": "America/New_York", "pt": "America/Los_Angeles"}
@@ -69,35 +67,36 @@ def is_request(log_format: LogFormat = LogFormat()) -> Column:
 
 def is_error() -> Column:
     """Whether a request has a status other than 200; null if its status is unknown."""
-    return F.col("status_code") != STATUS_OK
+    return F.col(STATUS) != STATUS_OK
 
 
 def parse_requests(
-    events: DataFrame, log_format: LogFormat = LogFormat(), *, strict: bool = False
+    events: DataFrame,
+    log_format: LogFormat = LogFormat(),
+    fields: Sequence[str] = ALL_FIELDS,
+    strict: bool = False,
 ) -> DataFrame:
-    """One typed row per search request, with ``raw_event`` and ``arrived_at`` beside its fields.
+    """One typed row per search request: its time, the ``fields``, ``raw_event`` and ``arrived_at``.
 
     Absent fields and those of unreadable documents are null. So are malformed numbers, unless
-    ``strict`` is set, in which case they fail the job that reads them.
+    ``strict`` is set, in which case they fail the job that reads them. Spark cannot prune the keys
+    of a JSON document by itself, so asking only for the fields needed makes the parse cheaper.
     """
-    return _request_texts(events, log_format).withColumns(_numbers(strict))
+    convert = _strict_number if strict else _lenient_number
+    numbers = {name: convert(name) for name in fields if name in NUMBER_FIELDS}
+    return _request_texts(events, log_format, tuple(fields)).withColumns(numbers)
 
 
 def with_defaults(requests: DataFrame) -> DataFrame:
     """Fill in missing query texts, latencies and statuses. A missing status becomes an error."""
-    return requests.withColumns(
-        {
-            "query_text": F.coalesce("query_text", F.lit(MISSING_QUERY)),
-            "response_time_ms": F.coalesce("response_time_ms", F.lit(MISSING_NUMBER)),
-            "status_code": F.coalesce("status_code", F.lit(MISSING_NUMBER)),
-        }
-    )
+    present = STAND_INS.keys() & requests.columns
+    return requests.withColumns({name: F.nvl(name, F.lit(STAND_INS[name])) for name in present})
 
 
 def malformed_numbers(events: DataFrame, log_format: LogFormat = LogFormat()) -> DataFrame:
     """One row for each value that would make the strict parse fail."""
-    texts = _request_texts(events, log_format)
-    values = texts.unpivot([EVENT_TIME, "service_name"], NUMBER_FIELDS, "field_name", "raw_text")
+    texts = _request_texts(events, log_format, (SERVICE, *NUMBER_FIELDS))
+    values = texts.unpivot([EVENT_TIME, SERVICE], NUMBER_FIELDS, "field_name", "raw_text")
     return values.where(_is_malformed(F.col("raw_text")))
 
 
@@ -112,8 +111,8 @@ def with_local_times(
 
 def enrich_requests(requests: DataFrame, as_of: datetime) -> DataFrame:
     """Add a hash of query and user, the event's age in whole seconds and a tidied query text."""
-    query = F.col("query_text")
-    identity = F.concat_ws("|", F.nvl(query, F.lit("NULL")), F.nvl("user_name", F.lit("")))
+    query = F.col(QUERY)
+    identity = F.concat_ws("|", F.nvl(query, F.lit("NULL")), F.nvl(USER, F.lit("")))
     is_empty = query.isNull() | (query == MISSING_QUERY) | (F.trim(query) == "")
     return requests.withColumns(
         {
@@ -124,9 +123,9 @@ def enrich_requests(requests: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def _request_texts(events: DataFrame, log_format: LogFormat) -> DataFrame:
-    """Every request field as text. A document is parsed once, and only if a field of it is used."""
-    documents, fields = _layout(log_format)
+def _request_texts(events: DataFrame, log_format: LogFormat, fields: tuple[str, ...]) -> DataFrame:
+    """The fields as text. A document is parsed once, and only if a field of it is used."""
+    documents, texts = _layout(log_format, fields)
     # Spark would push a filter on a field below the parse and parse the document again for it.
     # Making the fields depend on a generated column keeps such filters above the one parse,
     # while time filters still reach the scan and unused documents are still pruned.
@@ -134,39 +133,43 @@ def _request_texts(events: DataFrame, log_format: LogFormat) -> DataFrame:
         events.where(is_request(log_format))
         .select("*", *documents)
         .select("*", F.explode(F.array(F.lit(True))).alias("parsed"))
-        .select(*fields, F.col("value_json").alias("raw_event"), "arrived_at")
+        .select(EVENT_TIME, *texts, F.col("value_json").alias("raw_event"), "arrived_at")
     )
 
 
 @cache
-def _layout(log_format: LogFormat) -> tuple[list[Column], list[Column]]:
-    """The parsed documents and the request fields within them. Slow to build, hence cached."""
+def _layout(log_format: LogFormat, fields: tuple[str, ...]) -> tuple[list[Column], list[Column]]:
+    """The parsed documents and the fields' texts within them. Slow to build, hence cached."""
+
+    def wanted(keys: Mapping[str, str], prefix: str) -> dict[str, str]:
+        return {name: prefix + key for name, key in keys.items() if name in fields}
+
+    def content(document: str) -> Column:
+        return F.when(F.col("parsed") & F.col(document)["complete"], F.col(document)["fields"])
+
     prefix = log_format.key_prefix
-    attribute_schema = text_fields(*(prefix + key for key in ATTRIBUTE_KEYS.values()))
-    value_schema = text_fields(*(prefix + key for key in VALUE_KEYS.values()))
-    value_schema.add(prefix + BODY_KEY, text_fields(*BODY_KEYS.values()))
+    attribute_keys, value_keys = wanted(ATTRIBUTE_KEYS, prefix), wanted(VALUE_KEYS, prefix)
+    body_keys = wanted(BODY_KEYS, "")
+    attribute_schema = text_fields(*attribute_keys.values())
+    value_schema = text_fields(*value_keys.values())
+    if body_keys:
+        value_schema.add(prefix + BODY_KEY, text_fields(*body_keys.values()))
     documents = [
         parse_document("attributes_json", attribute_schema).alias("attributes"),
         parse_document("value_json", value_schema).alias("value"),
     ]
-
-    def fields_of(document: str) -> Column:
-        return F.when(F.col("parsed") & F.col(document)["complete"], F.col(document)["fields"])
-
-    attributes, value = fields_of("attributes"), fields_of("value")
-    fields = {
-        EVENT_TIME: F.col(EVENT_TIME),
-        **{name: attributes[prefix + key] for name, key in ATTRIBUTE_KEYS.items()},
-        **{name: value[prefix + key] for name, key in VALUE_KEYS.items()},
-        **{name: value[prefix + BODY_KEY][key] for name, key in BODY_KEYS.items()},
+    attributes, value = content("attributes"), content("value")
+    texts = {
+        **{name: attributes[key] for name, key in attribute_keys.items()},
+        **{name: value[key] for name, key in value_keys.items()},
+        **{name: value[prefix + BODY_KEY][key] for name, key in body_keys.items()},
     }
-    return documents, [fields[name].alias(name) for name in REQUEST_FIELDS]
+    return documents, [texts[name].alias(name) for name in fields]
 
 
 @cache
-def _numbers(strict: bool) -> dict[str, Column]:
-    convert = _strict_number if strict else lambda name: whole_number(F.col(name))
-    return {name: convert(name) for name in NUMBER_FIELDS}
+def _lenient_number(name: str) -> Column:
+    return whole_number(F.col(name))
 
 
 def _is_malformed(text: Column) -> Column:

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from searchlens.functions.exact import WHOLE, percent, rounded_mean
 from searchlens.functions.times import utc_date, utc_hour
 from searchlens.operators.alert_rules import SLOW_MS
-from searchlens.operators.requests import CALLER, is_error
+from searchlens.operators.requests import CALLER, LATENCY, QUERY, is_error
 from searchlens.operators.tallies import (
-    LATENCY,
     error_count,
     error_rate,
     latency_percentile,
@@ -26,14 +25,18 @@ from searchlens.operators.tallies import (
 def user_daily_rollup(requests: DataFrame) -> DataFrame:
     """Traffic, latency, errors and distinct queries per day, service, user and role."""
     rows = requests.withColumn("metric_date", utc_date())
-    days = _caller_metrics(rows, "metric_date", "total_requests", "p{}_latency_ms")
+    days = _caller_metrics(rows, "metric_date", "total_requests", "p{}_latency_ms", [QUERY])
     return days.withColumn("max_latency_ms", F.col("max_latency_ms").cast("double"))
 
 
-def hourly_metrics(requests: DataFrame) -> DataFrame:
-    """Traffic, latency, errors and distinct queries per hour, service, user and role."""
+def hourly_metrics(requests: DataFrame, count_queries: bool = True) -> DataFrame:
+    """Traffic, latency, errors and distinct queries per hour, service, user and role.
+
+    The summaries above it need no ``unique_queries``, and leaving them out shuffles no text.
+    """
     rows = requests.withColumn("hour_bucket", utc_hour())
-    return _caller_metrics(rows, "hour_bucket", "request_count", "p{}_ms")
+    texts = [QUERY] if count_queries else []
+    return _caller_metrics(rows, "hour_bucket", "request_count", "p{}_ms", texts)
 
 
 def priced_rollup(
@@ -137,10 +140,12 @@ def combine_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _caller_metrics(rows: DataFrame, period: str, count_name: str, rank_name: str) -> DataFrame:
+def _caller_metrics(
+    rows: DataFrame, period: str, count_name: str, rank_name: str, texts: Sequence[str]
+) -> DataFrame:
     keys = (period, *CALLER)
     return (
-        tally(rows, keys, distinct=["query_text"])
+        tally(rows, keys, distinct=texts)
         .groupBy(*keys)
         .agg(
             request_count().alias(count_name),
@@ -149,6 +154,6 @@ def _caller_metrics(rows: DataFrame, period: str, count_name: str, rank_name: st
             max_latency().alias("max_latency_ms"),
             error_count().alias("error_count"),
             error_rate().alias("error_rate_pct"),
-            F.count("query_text").alias("unique_queries"),
+            *(F.count(text).alias("unique_queries") for text in texts),
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.times import utc_date
-from searchlens.operators.tallies import LATENCY
+from searchlens.operators.requests import LATENCY
 
 PERIOD_KEYS = ("grain", "period_start", "service_name")
 

@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.exact import WHOLE, percent, rounded_quotient
-from searchlens.operators.requests import is_error
+from searchlens.operators.requests import LATENCY, is_error
 
-LATENCY = "response_time_ms"
 PERCENTILES = (50, 90, 95, 99)
 
 
@@ -70,12 +69,11 @@ def max_latency() -> Column:
     return F.max(LATENCY)
 
 
-def latency_percentile(rank: int, where: Column | None = None) -> Column:
+def latency_percentile(rank: int) -> Column:
     """The exact, linearly interpolated percentile of the known latencies, for a ``PERCENTILES``.
 
     All ranks share one aggregation buffer. Between whole numbers, a whole-percent rank has at
     most two decimals, so rounding to two only removes floating-point noise.
     """
-    latency = F.col(LATENCY) if where is None else F.when(where, F.col(LATENCY))
-    values = F.percentile(latency, [each / 100 for each in PERCENTILES], F.col("requests"))
+    values = F.percentile(LATENCY, [each / 100 for each in PERCENTILES], F.col("requests"))
     return F.round(values[PERCENTILES.index(rank)], 2)

@@ -11,9 +11,8 @@ from searchlens.functions.exact import percent, rounded_mean
 from searchlens.functions.labels import first_label
 from searchlens.functions.times import EVENT_TIME, day_start, shifted, utc_date, utc_hour, utc_week
 from searchlens.operators.ranking import top
-from searchlens.operators.requests import is_error
+from searchlens.operators.requests import LATENCY, is_error
 from searchlens.operators.tallies import (
-    LATENCY,
     error_count,
     error_rate,
     latency_percentile,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators import replay
 from searchlens.operators.baselines import BASELINE_WEEKS
+from searchlens.operators.requests import OUTCOME, USER
 from searchlens.periods import HOUR, MINUTE, WEEK
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
@@ -24,7 +25,8 @@ def alert_spike_replay(
 ) -> DataFrame:
     """Every five-minute check at which a slow-request or error-rate alert would have fired."""
     ticks = settings.ticks(5 * MINUTE)
-    requests = Feeds(spark, data_dir, settings).requests(ticks.seen(replay.GUARDED_WINDOW))
+    seen = ticks.seen(replay.GUARDED_WINDOW)
+    requests = Feeds(spark, data_dir, settings).requests(seen, fields=OUTCOME)
     return replay.with_tick_times(replay.spike_signals(requests, ticks), ticks)
 
 
@@ -33,7 +35,7 @@ def alert_volume_replay(
 ) -> DataFrame:
     """The fixed and the relative traffic alert side by side, at every half hour."""
     ticks = settings.ticks(30 * MINUTE)
-    requests = Feeds(spark, data_dir, settings).requests(ticks.seen(WEEK))
+    requests = Feeds(spark, data_dir, settings).request_times(ticks.seen(WEEK))
     return replay.with_tick_times(replay.volume_replay(requests, ticks), ticks)
 
 
@@ -42,7 +44,7 @@ def alert_seasonal_volume_replay(
 ) -> DataFrame:
     """The last hour's traffic against the usual for that weekday and hour, every half hour."""
     ticks = settings.ticks(30 * MINUTE)
-    requests = Feeds(spark, data_dir, settings).requests(ticks.seen(BASELINE_WEEKS * WEEK))
+    requests = Feeds(spark, data_dir, settings).request_times(ticks.seen(BASELINE_WEEKS * WEEK))
     return replay.with_tick_times(replay.seasonal_volume_replay(requests, ticks), ticks)
 
 
@@ -51,7 +53,7 @@ def alert_user_volume_replay(
 ) -> DataFrame:
     """The last hour's busiest user and any over the hourly limit, every two minutes."""
     ticks = settings.ticks(2 * MINUTE)
-    requests = Feeds(spark, data_dir, settings).requests(ticks.seen(HOUR))
+    requests = Feeds(spark, data_dir, settings).requests(ticks.seen(HOUR), fields=[USER])
     return replay.with_tick_times(replay.user_volume_replay(requests, ticks), ticks)
 
 

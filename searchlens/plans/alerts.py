@@ -9,8 +9,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.operators import alert_rules as rules
 from searchlens.operators import baselines, check_runs, freshness, health, replay
+from searchlens.operators import alert_rules as rules
 from searchlens.operators.merges import stacked
 from searchlens.periods import DAY, HOUR, MINUTE, WEEK, Period, floor_moment
 from searchlens.settings import DEFAULTS, Settings
@@ -53,7 +53,7 @@ def _guarded_error_spike(feeds: Feeds) -> DataFrame:
 
 def _relative_volume(feeds: Feeds) -> DataFrame:
     as_of = feeds.settings.as_of
-    earlier = feeds.requests(Period(as_of - WEEK, as_of - DAY))
+    earlier = feeds.request_times(Period(as_of - WEEK, as_of - DAY))
     return rules.volume_against_earlier(_last(feeds, HOUR), earlier)
 
 
@@ -62,8 +62,9 @@ def _seasonal_volume(feeds: Feeds) -> DataFrame:
     hour = floor_moment(feeds.settings.as_of, HOUR)
     oldest = baselines.baseline_period(feeds.settings.as_of).start
     starts = (hour - weeks * WEEK for weeks in range(1, baselines.BASELINE_WEEKS + 1))
-    same_hours = feeds.requests(*(Period(max(start, oldest), start + HOUR) for start in starts))
-    return rules.volume_against_baseline(_last(feeds, HOUR), baselines.volume_baseline(same_hours))
+    same_hours = (Period(max(start, oldest), start + HOUR) for start in starts)
+    baseline = baselines.volume_baseline(feeds.request_times(*same_hours))
+    return rules.volume_against_baseline(_last(feeds, HOUR), baseline)
 
 
 def _stale_index(feeds: Feeds) -> DataFrame:
@@ -71,7 +72,7 @@ def _stale_index(feeds: Feeds) -> DataFrame:
 
 
 def _monitoring_stale(feeds: Feeds) -> DataFrame:
-    archive, requests = feeds.read("rollup_archive"), feeds.newest_requests()
+    archive, requests = feeds.read("rollup_archive"), feeds.newest_request_times()
     return rules.critical_checks(health.data_ages(archive, requests, feeds.settings.as_of))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators import baselines
+from searchlens.operators.requests import SERVICE
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
 
@@ -15,17 +16,18 @@ def volume_anomalies(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each service's last hour against its last thirty days at that hour of the day."""
-    requests = Feeds(spark, data_dir, settings).requests(settings.last(baselines.ANOMALY_HISTORY))
+    feeds = Feeds(spark, data_dir, settings)
+    requests = feeds.requests(settings.last(baselines.ANOMALY_HISTORY), fields=[SERVICE])
     return baselines.volume_anomalies(requests, settings.as_of)
 
 
 def volume_baseline(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Usual traffic and a spike threshold for every weekday and hour, from four weeks."""
-    requests = Feeds(spark, data_dir, settings).requests(baselines.baseline_period(settings.as_of))
-    return baselines.volume_baseline(requests)
+    weeks = baselines.baseline_period(settings.as_of)
+    return baselines.volume_baseline(Feeds(spark, data_dir, settings).request_times(weeks))
 
 
 def volume_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily requests, credits and cost thirty days ahead, along three months' trend."""
-    requests = Feeds(spark, data_dir, settings).requests(settings.last_months(3))
+    requests = Feeds(spark, data_dir, settings).request_times(settings.last_months(3))
     return baselines.volume_forecast(requests, settings.as_of)

@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.functions.times import EVENT_TIME
 from searchlens.operators import behavior
-from searchlens.operators.requests import enrich_requests, with_local_times
+from searchlens.operators.requests import (
+    CALLER,
+    LIMIT,
+    OUTCOME,
+    QUERY,
+    SERVICE,
+    STATUS,
+    USER,
+    enrich_requests,
+    with_local_times,
+)
 from searchlens.periods import DAY, HOUR
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
@@ -22,44 +32,48 @@ __all__ = [
     "local_time_requests",
 ]
 
-_WHO_AND_WHEN = (EVENT_TIME, "service_name", "user_name")
+_WHO_AND_WHEN = (EVENT_TIME, SERVICE, USER)
 
 
 def query_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each search text of the last week, rated by how often it fails or can return nothing."""
-    return behavior.query_quality(Feeds(spark, data_dir, settings).recent_requests())
+    requests = Feeds(spark, data_dir, settings).recent_requests(USER, QUERY, LIMIT, *OUTCOME)
+    return behavior.query_quality(requests)
 
 
 def frustration_signals(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Users who repeated a search within the last day, graded by their frustration."""
-    requests = Feeds(spark, data_dir, settings).filled_requests(settings.last(DAY))
+    feeds = Feeds(spark, data_dir, settings)
+    requests = feeds.filled_requests(settings.last(DAY), fields=[USER, QUERY])
     return behavior.frustration_signals(requests)
 
 
 def search_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each service's hourly result limits, latency, errors and repeats, on settled data."""
-    requests = Feeds(spark, data_dir, settings).filled_requests(settings.settled)
+    feeds = Feeds(spark, data_dir, settings)
+    requests = feeds.filled_requests(settings.settled, fields=[SERVICE, QUERY, LIMIT, *OUTCOME])
     return behavior.search_quality(requests)
 
 
 def abuse_detection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every caller of the last hour, classified by peak rate, with a recommended action."""
-    requests = Feeds(spark, data_dir, settings).requests(settings.last(HOUR))
+    requests = Feeds(spark, data_dir, settings).requests(settings.last(HOUR), fields=CALLER)
     return behavior.abuse_detection(requests)
 
 
 def session_traces(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each client session of the last week from its first request to its last."""
-    return behavior.session_traces(Feeds(spark, data_dir, settings).recent_requests())
+    fields = ("session_id", "request_id", SERVICE, QUERY, STATUS)
+    return behavior.session_traces(Feeds(spark, data_dir, settings).recent_requests(*fields))
 
 
 def query_fingerprints(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each request of the last week with the shape of its query and how common that is."""
-    requests = Feeds(spark, data_dir, settings).recent_requests()
+    requests = Feeds(spark, data_dir, settings).recent_requests(SERVICE, USER, QUERY)
     return behavior.with_fingerprints(requests.select(*_WHO_AND_WHEN, "query_text"))
 
 
@@ -67,7 +81,7 @@ def enriched_requests(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each request of the last week with a user-and-query hash, its age and a tidied text."""
-    requests = Feeds(spark, data_dir, settings).recent_requests()
+    requests = Feeds(spark, data_dir, settings).recent_requests(SERVICE, USER, QUERY)
     return enrich_requests(requests.select(*_WHO_AND_WHEN, "query_text"), settings.as_of)
 
 
@@ -75,5 +89,5 @@ def local_time_requests(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each request of the last week with New York and Los Angeles times and its business day."""
-    requests = Feeds(spark, data_dir, settings).requests(settings.recent)
+    requests = Feeds(spark, data_dir, settings).recent_requests(SERVICE, USER)
     return with_local_times(requests.select(*_WHO_AND_WHEN))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators import costs, pricing
+from searchlens.operators.requests import CALLER, SERVICE, USER
 from searchlens.periods import Period, add_months, midnight
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
@@ -40,7 +41,7 @@ def serving_costs(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def cost_by_user(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Three months of each service's daily bill, split over users and roles by requests."""
     feeds, period = Feeds(spark, data_dir, settings), settings.last_months(3)
-    return costs.cost_by_user(feeds.requests(period), feeds.usage(period))
+    return costs.cost_by_user(feeds.requests(period, fields=CALLER), feeds.usage(period))
 
 
 def chargeback_by_role(
@@ -48,19 +49,20 @@ def chargeback_by_role(
 ) -> DataFrame:
     """Three months of each service's weekly bill, charged back to roles by requests."""
     feeds, period = Feeds(spark, data_dir, settings), settings.last_months(3)
-    return costs.chargeback_by_role(feeds.requests(period), feeds.usage(period))
+    return costs.chargeback_by_role(feeds.requests(period, fields=CALLER), feeds.usage(period))
 
 
 def cost_showback(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each team's monthly requests, credits and cost over three months."""
     feeds, period = Feeds(spark, data_dir, settings), settings.last_months(3)
-    return costs.cost_showback(feeds.requests(period), feeds.usage(period))
+    return costs.cost_showback(feeds.requests(period, fields=CALLER), feeds.usage(period))
 
 
 def cost_by_service(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A year of each service's monthly bill beside its traffic, with the cost per request."""
     feeds, period = Feeds(spark, data_dir, settings), settings.last_months(12)
-    return costs.cost_by_service(feeds.requests(period), feeds.usage(period), settings.as_of)
+    requests = feeds.requests(period, fields=[SERVICE, USER])
+    return costs.cost_by_service(requests, feeds.usage(period), settings.as_of)
 
 
 def current_month_costs(
@@ -69,7 +71,8 @@ def current_month_costs(
     """Each service's bill and traffic of the running month, without reading earlier months."""
     feeds = Feeds(spark, data_dir, settings)
     month = Period(midnight(settings.as_of.date().replace(day=1)), settings.history.end)
-    bills = costs.cost_by_service(feeds.requests(month), feeds.usage(month), settings.as_of)
+    requests = feeds.requests(month, fields=[SERVICE, USER])
+    bills = costs.cost_by_service(requests, feeds.usage(month), settings.as_of)
     return bills.drop("is_current_month")
 
 
@@ -87,13 +90,14 @@ def compute_cost_attribution(
 ) -> DataFrame:
     """The last month of the monitoring's hourly credits, split over callers by requests."""
     feeds, period = Feeds(spark, data_dir, settings), settings.last_months(1)
-    return costs.compute_cost_attribution(feeds.requests(period), feeds.own_metering(period))
+    requests = feeds.requests(period, fields=CALLER)
+    return costs.compute_cost_attribution(requests, feeds.own_metering(period))
 
 
 def top_spenders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fifty callers with the highest compute cost over the last month."""
     feeds, period = Feeds(spark, data_dir, settings), settings.last_months(1)
-    return costs.top_spenders(feeds.requests(period), feeds.own_metering(period))
+    return costs.top_spenders(feeds.requests(period, fields=CALLER), feeds.own_metering(period))
 
 
 def spend_by_role(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -114,7 +118,7 @@ def billing_reconciliation(
     feeds = Feeds(spark, data_dir, settings)
     days = Period.of_days(add_months(settings.as_of, -1).date(), settings.yesterday)
     return costs.billing_reconciliation(
-        feeds.requests(days), feeds.usage(days), feeds.serving(days)
+        feeds.requests(days, fields=[SERVICE]), feeds.usage(days), feeds.serving(days)
     )
 
 

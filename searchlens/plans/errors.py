@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators import errors
+from searchlens.operators.requests import CALLER, QUERY, SERVICE, STATUS, USER
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
 
@@ -13,12 +14,13 @@ __all__ = ["failed_requests", "error_breakdown", "error_classification"]
 
 def failed_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The last week's requests that did not return status 200, or returned none."""
-    return errors.failed_requests(Feeds(spark, data_dir, settings).recent_requests())
+    requests = Feeds(spark, data_dir, settings).recent_requests(*CALLER, QUERY, STATUS)
+    return errors.failed_requests(requests)
 
 
 def error_breakdown(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How often each service returned each failing status over the last week."""
-    requests = Feeds(spark, data_dir, settings).requests(settings.recent)
+    requests = Feeds(spark, data_dir, settings).requests(settings.recent, fields=[SERVICE, STATUS])
     return errors.error_breakdown(requests)
 
 
@@ -26,4 +28,5 @@ def error_classification(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The last week's failures by kind, with the users and queries affected each hour."""
-    return errors.classify_errors(Feeds(spark, data_dir, settings).recent_requests())
+    requests = Feeds(spark, data_dir, settings).recent_requests(SERVICE, USER, QUERY, STATUS)
+    return errors.classify_errors(requests)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators import check_runs, freshness, health, log_quality, traffic
-from searchlens.operators.requests import malformed_numbers
+from searchlens.operators.requests import SERVICE, malformed_numbers
 from searchlens.periods import DAY, HOUR, MICROSECOND, MINUTE, WEEK, Period
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
@@ -61,7 +61,7 @@ def late_arrival_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How many requests came too late for the read buffer and for the nightly rollup."""
-    requests = Feeds(spark, data_dir, settings).requests()
+    requests = Feeds(spark, data_dir, settings).requests(fields=[SERVICE])
     return traffic.late_arrivals(requests, settings.settle_time)
 
 
@@ -77,7 +77,8 @@ def health_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     feeds = Feeds(spark, data_dir, settings)
     consumed_through = settings.as_of - STREAM_INTERVAL
     unread = Period(consumed_through + MICROSECOND, settings.history.end)
-    ages = health.data_ages(feeds.read("rollup_archive"), feeds.newest_requests(), settings.as_of)
+    archive, requests = feeds.read("rollup_archive"), feeds.newest_request_times()
+    ages = health.data_ages(archive, requests, settings.as_of)
     pending = feeds.events().where(unread.contains("arrived_at"))
     return ages.unionByName(health.stream_lag(pending, settings.as_of))
 
@@ -101,7 +102,7 @@ def platform_health_score(
     """One grade for the platform from its self-checks and the health of its own jobs."""
     feeds = Feeds(spark, data_dir, settings)
     return health.platform_health_score(
-        feeds.requests(settings.recent),
+        feeds.recent_requests(SERVICE),
         feeds.read("check_results"),
         health_checks(spark, data_dir, settings),
         settings.as_of,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators import freshness, latency, sketches
+from searchlens.operators.requests import CALLER, LATENCY, LIMIT, OUTCOME, QUERY, SERVICE, USER
 from searchlens.periods import DAY
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
@@ -25,14 +26,16 @@ def service_hourly_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each service's hourly traffic, latency percentiles and error rate over the last week."""
-    return latency.service_hourly_metrics(Feeds(spark, data_dir, settings).recent_requests())
+    requests = Feeds(spark, data_dir, settings).recent_requests(SERVICE, *OUTCOME)
+    return latency.service_hourly_metrics(requests)
 
 
 def latency_analysis(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each service's hourly latency in percentiles, speed classes and a health label."""
-    return latency.latency_analysis(Feeds(spark, data_dir, settings).recent_requests())
+    requests = Feeds(spark, data_dir, settings).recent_requests(SERVICE, *OUTCOME)
+    return latency.latency_analysis(requests)
 
 
 def latency_pivot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -42,19 +45,22 @@ def latency_pivot(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def latency_buckets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each timed request of the last week with its latency class."""
-    return latency.latency_buckets(Feeds(spark, data_dir, settings).recent_requests())
+    requests = Feeds(spark, data_dir, settings).recent_requests(SERVICE, USER, QUERY, LATENCY)
+    return latency.latency_buckets(requests)
 
 
 def slow_requests(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The last week's requests that took more than two seconds."""
-    return latency.slow_requests(Feeds(spark, data_dir, settings).recent_requests())
+    requests = Feeds(spark, data_dir, settings).recent_requests(*CALLER, QUERY, LATENCY, LIMIT)
+    return latency.slow_requests(requests)
 
 
 def slowest_requests(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The twenty-five slowest requests of the last day."""
-    requests = Feeds(spark, data_dir, settings).requests(settings.last(DAY))
+    feeds = Feeds(spark, data_dir, settings)
+    requests = feeds.requests(settings.last(DAY), fields=[SERVICE, USER, QUERY, LATENCY])
     return latency.slowest_requests(requests)
 
 
@@ -63,7 +69,7 @@ def latency_by_index_state(
 ) -> DataFrame:
     """The last week's latency and errors by index state: do stale indexes explain slowness?"""
     feeds = Feeds(spark, data_dir, settings)
-    requests = feeds.requests(settings.recent)
+    requests = feeds.requests(settings.recent, fields=[SERVICE, *OUTCOME])
     return freshness.latency_by_index_state(requests, feeds.snapshots(), settings.recent)
 
 
@@ -71,5 +77,5 @@ def approx_latency_percentiles(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Estimated latency percentiles per service by day, week and month, over all history."""
-    requests = Feeds(spark, data_dir, settings).requests()
+    requests = Feeds(spark, data_dir, settings).requests(fields=[SERVICE, LATENCY])
     return sketches.approx_latency_percentiles(requests)

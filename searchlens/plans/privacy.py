@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.functions.times import EVENT_TIME
 from searchlens.operators import privacy
+from searchlens.operators.requests import QUERY, SERVICE, USER
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
 
@@ -40,7 +41,8 @@ def redact_text_all_classes(
 
 def pii_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Who sent personal data or credentials in the last week, without showing the text."""
-    requests = Feeds(spark, data_dir, settings).requests(settings.recent)
+    feeds = Feeds(spark, data_dir, settings)
+    requests = feeds.requests(settings.recent, fields=[SERVICE, USER, QUERY])
     return privacy.pii_audit(requests)
 
 
@@ -53,5 +55,6 @@ def access_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def _redacted_queries(feeds: Feeds, rules: str) -> DataFrame:
-    queries = feeds.requests().select(EVENT_TIME, "service_name", "user_name", "query_text")
-    return privacy.redact(queries, "query_text", "redacted_query", rules)
+    fields = (SERVICE, USER, QUERY)
+    queries = feeds.requests(fields=fields).select(EVENT_TIME, *fields)
+    return privacy.redact(queries, QUERY, "redacted_query", rules)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators import slas
+from searchlens.operators.requests import OUTCOME, SERVICE
 from searchlens.periods import HOUR, Period
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
@@ -15,7 +16,8 @@ __all__ = ["sla_compliance", "sla_breaches", "sla_breach_episodes"]
 def sla_compliance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every SLA target, judged on its service's last hour."""
     feeds = Feeds(spark, data_dir, settings)
-    return slas.sla_compliance(feeds.filled_requests(settings.last(HOUR)), feeds.read("slas"))
+    requests = feeds.filled_requests(settings.last(HOUR), fields=[SERVICE, *OUTCOME])
+    return slas.sla_compliance(requests, feeds.read("slas"))
 
 
 def sla_breaches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -28,5 +30,5 @@ def sla_breach_episodes(
 ) -> DataFrame:
     """Every unbroken stretch of hours in which an SLA target was breached, over all history."""
     feeds = Feeds(spark, data_dir, settings)
-    requests = feeds.filled_requests(Period(end=settings.as_of))
+    requests = feeds.filled_requests(Period(end=settings.as_of), fields=[SERVICE, *OUTCOME])
     return slas.sla_breach_episodes(requests, feeds.read("slas"))

@@ -5,6 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators import executive, rollups, sketches, traffic
+from searchlens.operators.requests import (
+    ATTRIBUTE_KEYS,
+    CALLER,
+    LATENCY,
+    OUTCOME,
+    QUERY,
+    ROLE,
+    SERVICE,
+    USER,
+)
 from searchlens.periods import DAY
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
@@ -28,35 +38,38 @@ __all__ = [
 
 def kpi_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The five headline figures at the top of the dashboard."""
-    requests = Feeds(spark, data_dir, settings).recent_requests()
+    requests = Feeds(spark, data_dir, settings).recent_requests(SERVICE, USER, *OUTCOME)
     return executive.kpi_summary(requests, settings.as_of)
 
 
 def user_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each user's volume, latency and errors per role over the last week."""
-    return traffic.user_activity(Feeds(spark, data_dir, settings).recent_requests())
+    requests = Feeds(spark, data_dir, settings).recent_requests(USER, ROLE, *OUTCOME)
+    return traffic.user_activity(requests)
 
 
 def daily_trends(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each service's daily requests, users, latency and errors over the last week."""
-    return traffic.daily_trends(Feeds(spark, data_dir, settings).recent_requests())
+    requests = Feeds(spark, data_dir, settings).recent_requests(SERVICE, USER, *OUTCOME)
+    return traffic.daily_trends(requests)
 
 
 def hourly_volume(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Requests per hour and service over the last week, for capacity planning."""
-    requests = Feeds(spark, data_dir, settings).requests(settings.recent)
+    requests = Feeds(spark, data_dir, settings).requests(settings.recent, fields=[SERVICE])
     return traffic.hourly_volume(requests)
 
 
 def daily_volume(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Total requests per day over the last week."""
-    requests = Feeds(spark, data_dir, settings).requests(settings.recent)
+    requests = Feeds(spark, data_dir, settings).request_times(settings.recent)
     return traffic.daily_volume(requests)
 
 
 def top_queries(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The twenty most frequent search texts of the last day."""
-    requests = Feeds(spark, data_dir, settings).requests(settings.last(DAY))
+    feeds = Feeds(spark, data_dir, settings)
+    requests = feeds.requests(settings.last(DAY), fields=[QUERY, LATENCY])
     return traffic.top_queries(requests)
 
 
@@ -64,19 +77,22 @@ def service_registry(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every service that has ever had traffic, and whether it has gone quiet."""
-    requests = Feeds(spark, data_dir, settings).filled_requests(settings.history)
+    feeds = Feeds(spark, data_dir, settings)
+    requests = feeds.filled_requests(settings.history, fields=[*ATTRIBUTE_KEYS, LATENCY])
     return traffic.service_registry(requests, settings.as_of)
 
 
 def adoption_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Weekly requests, users and services over three months, with week-over-week growth."""
-    requests = Feeds(spark, data_dir, settings).requests(settings.last_months(3))
+    feeds = Feeds(spark, data_dir, settings)
+    requests = feeds.requests(settings.last_months(3), fields=[SERVICE, USER])
     return traffic.adoption_trend(requests)
 
 
 def tenant_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each tenant's daily usage, latency and errors per service over the last month."""
-    requests = Feeds(spark, data_dir, settings).filled_requests(settings.last_months(1))
+    feeds = Feeds(spark, data_dir, settings)
+    requests = feeds.filled_requests(settings.last_months(1), fields=[*CALLER, *OUTCOME])
     return traffic.tenant_metrics(requests)
 
 
@@ -84,10 +100,10 @@ def weekly_service_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The executive summary per week and service, rolled up from settled hours and days."""
-    requests = Feeds(spark, data_dir, settings).filled_requests(settings.settled)
-    return rollups.weekly_service_summary(
-        rollups.daily_service_summary(rollups.hourly_metrics(requests))
-    )
+    feeds = Feeds(spark, data_dir, settings)
+    requests = feeds.filled_requests(settings.settled, fields=[*CALLER, *OUTCOME])
+    hourly = rollups.hourly_metrics(requests, count_queries=False)
+    return rollups.weekly_service_summary(rollups.daily_service_summary(hourly))
 
 
 def monthly_year_over_year(
@@ -101,7 +117,7 @@ def approx_active_users(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Estimated distinct users and queries per service by day, week and month."""
-    requests = Feeds(spark, data_dir, settings).requests()
+    requests = Feeds(spark, data_dir, settings).requests(fields=[SERVICE, USER, QUERY])
     return sketches.approx_active_users(requests)
 
 
@@ -109,5 +125,5 @@ def approx_frequent_queries(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The search texts that make up at least a thousandth of all history."""
-    requests = Feeds(spark, data_dir, settings).requests()
+    requests = Feeds(spark, data_dir, settings).requests(fields=[QUERY])
     return sketches.approx_frequent_queries(requests)

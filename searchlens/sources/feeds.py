@@ -3,34 +3,47 @@
 from __future__ import annotations
 
 import operator
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from searchlens.functions.times import EVENT_TIME
-from searchlens.operators.requests import parse_requests, with_defaults
+from searchlens.functions.times import EVENT_TIME, utc_date
+from searchlens.operators.requests import ALL_FIELDS, parse_requests, with_defaults
 from searchlens.periods import DAY, Period, in_any
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.files import Files
 from searchlens.sources.schemas import FEED_SCHEMAS
 
+EVENT_LOG = "raw_events"
+REQUESTS = "requests"
 EVENT_DATE = "event_date"
 
+# A log that is scanned by no more than SMALL_LOG_TASKS is parsed by PARSING_TASKS.
+SMALL_LOG_TASKS = 4
+PARSING_TASKS = 8
+
 
-@dataclass(frozen=True)
 class Feeds:
-    """Each feed is a file or a folder named ``<feed>.<format>`` inside ``data_dir``."""
+    """Each feed is a file or a folder named ``<feed>.<format>`` inside ``data_dir``.
+
+    A feed's files are listed once, so all reads through one instance see the same rows.
+    """
 
-    spark: SparkSession
-    data_dir: str
-    settings: Settings = DEFAULTS
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
+        self.spark = spark
+        self.data_dir = data_dir
+        self.settings = settings
+        self._frames = dict(settings.overrides)
 
     def read(self, name: str) -> DataFrame:
-        if name in self.settings.overrides:
-            return self.settings.overrides[name]
+        """All rows of a feed."""
+        if name in self._frames:
+            return self._frames[name]
         reader = self.spark.read.schema(FEED_SCHEMAS[name]).option("timeZone", "UTC")
-        return reader.format(self.settings.feed_format).load(self._path(name))
+        rows = reader.format(self.settings.feed_format).load(self._path(name))
+        return self._frames.setdefault(name, rows)
 
     def read_stream(self, name: str) -> DataFrame:
         """Follow a feed as files are added to it."""
@@ -46,29 +59,41 @@ class Feeds:
 
     def events(self, *periods: Period) -> DataFrame:
         """Raw events of every kind that happened in any of the periods, or at any time."""
-        return during(self.read("raw_events"), *periods)
-
-    def requests(self, *periods: Period) -> DataFrame:
-        """Typed search requests of the periods; missing fields are null."""
-        if "requests" in self.settings.overrides:
-            return during(self.settings.overrides["requests"], *periods)
-        return parse_requests(self.events(*periods), self.settings.log_format)
-
-    def filled_requests(self, *periods: Period) -> DataFrame:
+        return during(self.read(EVENT_LOG), *periods)
+
+    def requests(self, *periods: Period, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+        """Typed search requests of the periods, with at least ``fields``; missing ones are null."""
+        if REQUESTS in self._frames:
+            return during(self._frames[REQUESTS], *periods)
+        events = self.events(*periods)
+        if fields and all(period.end - period.start > 2 * DAY for period in periods):
+            events = _spread_if_small(events, events)
+        return parse_requests(events, self.settings.log_format, fields)
+
+    def filled_requests(self, *periods: Period, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
         """Typed search requests of the periods, with stand-ins for missing main fields."""
-        return with_defaults(self.requests(*periods))
+        return with_defaults(self.requests(*periods, fields=fields))
 
-    def recent_requests(self) -> DataFrame:
+    def recent_requests(self, *fields: str) -> DataFrame:
         """The requests behind the everyday reports: those of the lookback, with stand-ins."""
-        return self.filled_requests(self.settings.recent)
+        return self.filled_requests(self.settings.recent, fields=fields or ALL_FIELDS)
+
+    def request_times(self, *periods: Period) -> DataFrame:
+        """Just the times of the periods' requests, for which no document has to be read."""
+        return self.requests(*periods, fields=())
 
-    def newest_requests(self) -> DataFrame:
-        """Requests that include the newest one at ``as_of``.
+    def newest_request_times(self) -> DataFrame:
+        """Request times that include the newest one at ``as_of``.
 
         Looks into the last day first, so that only a long silence has all history searched.
         """
-        last_day = self.requests(self.settings.last(DAY))
-        return self.requests(self.settings.history) if last_day.isEmpty() else last_day
+        last_day = self.request_times(self.settings.last(DAY))
+        return self.request_times(self.settings.history) if last_day.isEmpty() else last_day
+
+    def request_stream(self, *fields: str) -> DataFrame:
+        """The typed search requests as they are added to the log; missing fields are null."""
+        events = _spread_if_small(self.read_stream(EVENT_LOG), self.events())
+        return parse_requests(events, self.settings.log_format, fields or ALL_FIELDS)
 
     def usage(self, period: Period) -> DataFrame:
         """The rows of the daily bill that are dated in the period."""
@@ -99,3 +124,14 @@ def during(events: DataFrame, *periods: Period) -> DataFrame:
         days = (period.touches(EVENT_DATE) for period in periods)
         events = events.where(reduce(operator.or_, days))
     return events.where(in_any(periods, EVENT_TIME))
+
+
+def _spread_if_small(events: DataFrame, log: DataFrame) -> DataFrame:
+    """Deal out the days of a small log, whose few scan tasks would otherwise do all the parsing.
+
+    A larger log is parsed where it is read, so the size of this shuffle is bounded.
+    """
+    if log.rdd.getNumPartitions() > SMALL_LOG_TASKS:
+        return events
+    task = F.pmod(F.unix_date(utc_date()), F.lit(PARSING_TASKS))
+    return events.repartitionById(PARSING_TASKS, task)

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.times import EVENT_TIME
 from searchlens.operators import behavior, cooldown, replay
-from searchlens.operators.requests import with_defaults
-from searchlens.operators.tallies import LATENCY, tally
+from searchlens.operators.requests import CALLER, OUTCOME, SERVICE, with_defaults
+from searchlens.operators.tallies import tally
 from searchlens.periods import MINUTE, Period, Ticks, in_any
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
 from searchlens.sources.schemas import ALERT_STATE_SCHEMA, TOTALS_SCHEMA
 from searchlens.sources.tables import Store, TableSpec
-from searchlens.streaming.batches import Batch, for_each_batch, request_stream
+from searchlens.streaming.batches import Batch, for_each_batch
 from searchlens.streaming.totals import add_totals
 
 __all__ = ["stream_p95_alerts", "stream_abuse_alerts", "stream_alert_state"]
@@ -80,8 +80,8 @@ def stream_p95_alerts(
             signals = replay.with_tick_times(signals, ticks).where(in_any(checks, "evaluated_at"))
             alerts.replace(signals, checks)
 
-    requests = request_stream(Feeds(spark, data_dir, settings))
-    stream = requests.select(_slot_start(ticks), "service_name", LATENCY, "status_code")
+    requests = Feeds(spark, data_dir, settings).request_stream(SERVICE, *OUTCOME)
+    stream = requests.select(_slot_start(ticks), SERVICE, *OUTCOME)
     for_each_batch(stream, P95_ALERTS.name, store, settings, handle)
     return alerts.read(settings.history)
 
@@ -102,8 +102,7 @@ def stream_abuse_alerts(
             )
             alerts.replace(behavior.abusive_minutes(minutes), hours)
 
-    requests = request_stream(Feeds(spark, data_dir, settings))
-    stream = requests.select(EVENT_TIME, *behavior.ABUSE_KEYS)
+    stream = Feeds(spark, data_dir, settings).request_stream(*CALLER).select(EVENT_TIME, *CALLER)
     for_each_batch(stream, ABUSE_ALERTS.name, store, settings, handle)
     return alerts.read()
 
@@ -128,8 +127,8 @@ def stream_alert_state(
         add_totals(totals, _SERVICE_SLOT, batch)
         refresh_states()
 
-    requests = with_defaults(request_stream(Feeds(spark, data_dir, settings)))
-    stream = requests.select(_slot_start(ticks), "service_name", LATENCY, "status_code")
+    requests = with_defaults(Feeds(spark, data_dir, settings).request_stream(SERVICE, *OUTCOME))
+    stream = requests.select(_slot_start(ticks), SERVICE, *OUTCOME)
     for_each_batch(stream, SERVICE_ALERT_STATE.name, store, settings, handle)
     # Time passes without events too, and a quiet check resolves an alert.
     if states.marks().get("last_tick") != ticks.last:

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from searchlens.functions.times import floor_time
-from searchlens.operators.requests import parse_requests
 from searchlens.periods import DAY, EPOCH, HOUR, Period, merge_periods
 from searchlens.session import cached
 from searchlens.settings import Settings
-from searchlens.sources.feeds import Feeds
 from searchlens.sources.tables import CHECKPOINTS, Marks, Store, Table
 
 
@@ -65,11 +63,6 @@ class Batch:
         return self.number > marks.get("batch", -1)
 
 
-def request_stream(feeds: Feeds) -> DataFrame:
-    """The typed search requests as they are added to the event log; missing fields are null."""
-    return parse_requests(feeds.read_stream("raw_events"), feeds.settings.log_format)
-
-
 def for_each_batch(
     stream: DataFrame, name: str, store: Store, settings: Settings, handle: Callable[[Batch], None]
 ) -> None:

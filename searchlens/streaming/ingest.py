@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.functions.times import utc_date
 from searchlens.settings import DEFAULTS, Settings
-from searchlens.sources.feeds import EVENT_DATE, Feeds
+from searchlens.sources.feeds import EVENT_DATE, REQUESTS, Feeds
 from searchlens.sources.schemas import REQUEST_SCHEMA
 from searchlens.sources.tables import Store
-from searchlens.streaming.batches import request_stream, run
+from searchlens.streaming.batches import run
 
 __all__ = ["stream_request_ingest"]
 
-REQUESTS = "requests"
-
 
 def stream_request_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
@@ -40,7 +38,7 @@ def stored_requests(store: Store) -> DataFrame:
 def _catch_up(feeds: Feeds) -> DataFrame:
     """Spark's file sink logs the files of each batch, so every event lands exactly once."""
     store = Store.of(feeds.spark, feeds.settings)
-    rows = request_stream(feeds).drop("raw_event").withColumn(EVENT_DATE, utc_date())
+    rows = feeds.request_stream().drop("raw_event").withColumn(EVENT_DATE, utc_date())
     writer = rows.writeStream.format("parquet").partitionBy(EVENT_DATE)
     run(writer.option("path", store.path(REQUESTS)), REQUESTS, store, feeds.settings)
     return stored_requests(store)

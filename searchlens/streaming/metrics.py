@@ -14,13 +14,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.functions.times import EVENT_TIME
-from searchlens.operators.requests import CALLER, with_defaults
+from searchlens.operators.requests import CALLER, OUTCOME, QUERY, with_defaults
 from searchlens.operators.rollups import daily_service_summary, hourly_metrics
 from searchlens.periods import DAY, HOUR, Period, merge_periods
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
 from searchlens.sources.tables import Store, TableSpec
-from searchlens.streaming.batches import Batch, for_each_batch, request_stream
+from searchlens.streaming.batches import Batch, for_each_batch
 
 __all__ = ["stream_hourly_metrics", "stream_daily_service_summary"]
 
@@ -77,8 +77,9 @@ class _Metrics:
         self._move_lookback()
         # Requests after the settled period are kept too, for when it reaches them.
         still_needed = Period(start=self.settings.settled.start).contains(EVENT_TIME)
-        stream = with_defaults(request_stream(self.feeds)).where(still_needed)
-        stream = stream.select(EVENT_TIME, *CALLER, "query_text", "response_time_ms", "status_code")
+        fields = (*CALLER, QUERY, *OUTCOME)
+        requests = with_defaults(self.feeds.request_stream(*fields))
+        stream = requests.where(still_needed).select(EVENT_TIME, *fields)
         for_each_batch(stream, HOURLY_METRICS.name, self.store, self.settings, self._add)
         return self
 

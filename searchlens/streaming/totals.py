@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.functions.times import floor_time, utc_date, utc_hour
+from searchlens.operators.requests import OUTCOME, SERVICE, USER
 from searchlens.operators.rollups import combine_totals, running_totals
 from searchlens.periods import MINUTE
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
 from searchlens.sources.schemas import TOTALS_SCHEMA
 from searchlens.sources.tables import Store, Table, TableSpec
-from searchlens.streaming.batches import Batch, for_each_batch, request_stream
+from searchlens.streaming.batches import Batch, for_each_batch
 
 __all__ = ["stream_alert_check", "stream_hourly_service_rollup", "stream_daily_user_rollup"]
 
@@ -83,8 +84,8 @@ def _keep_totals(feeds: Feeds, spec: TableSpec, keys: Mapping[str, Column]) -> D
     store = Store.of(feeds.spark, feeds.settings)
     table = store.table(spec)
     # A batch arrives fully computed, so unused fields have to be dropped on the stream.
-    requests = request_stream(feeds).select(
-        *(key.alias(name) for name, key in keys.items()), "response_time_ms", "status_code"
+    requests = feeds.request_stream(SERVICE, USER, *OUTCOME).select(
+        *(key.alias(name) for name, key in keys.items()), *OUTCOME
     )
     add = partial(add_totals, table, list(keys))
     for_each_batch(requests, spec.name, store, feeds.settings, add)
