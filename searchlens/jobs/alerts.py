@@ -7,18 +7,24 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchlens.jobs.alert_definitions import (
+    ADVISORY_ALERTS,
+    MONITORING_STALE,
+    STALE_INDEX,
+    STANDING_ALERTS,
+    alert_inputs,
+)
 from searchlens.operators import freshness
 from searchlens.operators import alert_rules as rules
 from searchlens.operators.merges import stacked
 from searchlens.periods import Period
-from searchlens.plans.alerts import MONITORING_STALE, STALE_INDEX, STANDING_ALERTS
 from searchlens.plans.health import health_checks
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
 from searchlens.sources.schemas import FEED_SCHEMAS
 from searchlens.sources.tables import Store, TableSpec
 
-__all__ = ["alert_sweep", "index_freshness_check", "monitoring_health"]
+__all__ = ["alert_sweep", "alert_evidence", "index_freshness_check", "monitoring_health"]
 
 OUTBOX = TableSpec(
     "alert_outbox",
@@ -41,15 +47,29 @@ def alert_sweep(
     names: Collection[str] | None = None,
 ) -> DataFrame:
     """Evaluate the standing alerts, or the named ones, and put those that fire in the outbox."""
-    feeds, store = Feeds(spark, data_dir, settings), Store.of(spark, settings)
-    readings = stacked(
-        _named(name, STANDING_ALERTS[name].summary(feeds)) for name in names or STANDING_ALERTS
-    )
-    verdicts = store.saved("latest_alert_readings", readings.withColumn("fired", rules.fires()))
+    store = Store.of(spark, settings)
+    with alert_inputs(Feeds(spark, data_dir, settings)) as inputs:
+        readings = stacked(
+            _named(name, STANDING_ALERTS[name].summary(inputs)) for name in names or STANDING_ALERTS
+        )
+        verdicts = store.saved("latest_alert_readings", readings.withColumn("fired", rules.fires()))
     _record(store, settings, verdicts)
     return verdicts
 
 
+def alert_evidence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store every reading now over its threshold, naming the service, caller or run behind it."""
+    with alert_inputs(Feeds(spark, data_dir, settings)) as inputs:
+        readings = stacked(
+            alert.readings(inputs).select(
+                F.lit(name).alias("alert_name"), F.lit(settings.as_of).alias("evaluated_at"), "*"
+            )
+            for name, alert in {**STANDING_ALERTS, **ADVISORY_ALERTS}.items()
+        )
+        evidence = readings.where(rules.fires())
+        return Store.of(spark, settings).saved("latest_alert_evidence", evidence)
+
+
 def index_freshness_check(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

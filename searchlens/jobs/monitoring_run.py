@@ -11,9 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.jobs import alerts, configuration, notifications, publishing, rollups, self_checks
+from searchlens.jobs.alert_definitions import MONITORING_STALE, STALE_INDEX, STANDING_ALERTS
 from searchlens.operators.traffic import NIGHTLY_ROLLUP_TIME
 from searchlens.periods import DAY, HOUR, MINUTE, WEEK, floor_moment, midnight
-from searchlens.plans.alerts import MONITORING_STALE, STALE_INDEX, STANDING_ALERTS
 from searchlens.session import map_concurrently, summary_of
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds

@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchlens.jobs.alert_definitions import DAILY_COST, SILENCE, STANDING_ALERTS
 from searchlens.operators import cooldown, replay
 from searchlens.operators.requests import OUTCOME
 from searchlens.periods import DAY, Period, Ticks
-from searchlens.plans.alerts import DAILY_COST, SILENCE, STANDING_ALERTS
 from searchlens.session import cached
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds

@@ -7,15 +7,15 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.functions.times import day_start, utc_week
+from searchlens.functions.times import utc_week
 from searchlens.jobs.rollups import expired
 from searchlens.operators.check_runs import summarize_runs
 from searchlens.operators.log_quality import key_presence
-from searchlens.operators.requests import is_request
 from searchlens.operators.slas import SEVERITIES
 from searchlens.periods import Period
 from searchlens.session import map_concurrently, summary_of
@@ -44,79 +44,76 @@ class Check:
     """An assertion that a count is above 0, or with ``expects_none`` that it is 0."""
 
     name: str
-    category: str
     description: str
-    count: Callable[[Feeds], int]
     expects_none: bool = False
 
 
-def _rows_of(feed: str) -> Callable[[Feeds], int]:
-    return lambda feeds: feeds.read(feed).count()
-
+@dataclass(frozen=True)
+class Probe:
+    """One pass over some data. ``counts`` gives one row, with a column named after each check."""
 
-def _recent_events(feeds: Feeds) -> DataFrame:
-    return feeds.events(feeds.settings.recent)
+    category: str
+    counts: Callable[[Feeds], DataFrame]
+    checks: tuple[Check, ...]
 
 
-def _logged_requests(feeds: Feeds) -> int:
-    return _recent_events(feeds).where(is_request(feeds.settings.log_format)).count()
+def _intake_counts(feeds: Feeds) -> DataFrame:
+    settings = feeds.settings
+    logged = key_presence(feeds.events(settings.recent), settings.log_format).agg(
+        F.count("*").alias("events_flowing"),
+        F.count_if("is_request").alias("requests_present"),
+        F.expr("count_if(is_request AND has_service AND has_latency)").alias("key_fields_present"),
+    )
+    parsed = feeds.request_times(settings.recent).agg(F.count("*")).scalar()
+    return logged.withColumn("counts_reconcile", F.col("requests_present") - parsed)
 
 
-def _requests_with_main_keys(feeds: Feeds) -> int:
-    presence = key_presence(_recent_events(feeds), feeds.settings.log_format)
-    return presence.where("is_request AND has_service AND has_latency").count()
+def _sla_counts(feeds: Feeds) -> DataFrame:
+    return feeds.read("slas").agg(
+        F.count("*").alias("slas_defined"),
+        F.count_if(~F.col("severity").isin(*SEVERITIES)).alias("severities_valid"),
+    )
 
 
-def _weeks_with_requests(feeds: Feeds) -> int:
-    return feeds.requests(feeds.settings.last_months(3)).select(utc_week()).distinct().count()
+def _price_counts(feeds: Feeds) -> DataFrame:
+    return feeds.read("pricing").agg(F.count("*").alias("prices_defined"))
 
 
-def _unknown_severities(feeds: Feeds) -> int:
-    return feeds.read("slas").where(~F.col("severity").isin(*SEVERITIES)).count()
+def _trend_counts(feeds: Feeds) -> DataFrame:
+    requests = feeds.request_times(feeds.settings.last_months(3))
+    return requests.agg(F.count_distinct(utc_week()).alias("trend_has_weeks"))
 
 
-def _expired_rows(feeds: Feeds) -> int:
-    is_expired = expired(feeds.settings).contains(day_start("metric_date"))
-    return feeds.read("rollup_archive").where(is_expired).count()
+def _retention_counts(feeds: Feeds) -> DataFrame:
+    is_expired = expired(feeds.settings).touches("metric_date")
+    return feeds.read("rollup_archive").where(is_expired).agg(F.count("*").alias("retention_kept"))
 
 
-STANDARD_CHECKS = (
-    Check(
-        "events_flowing",
+STANDARD_PROBES = (
+    Probe(
         "INTAKE",
-        "The log has recent events",
-        lambda feeds: _recent_events(feeds).count(),
+        _intake_counts,
+        (
+            Check("events_flowing", "The log has recent events"),
+            Check("requests_present", "Some recent events are searches"),
+            Check("key_fields_present", "Some recent searches name their service and latency"),
+            Check("counts_reconcile", "Parsing loses and invents no search", expects_none=True),
+        ),
     ),
-    Check("requests_present", "INTAKE", "Some recent events are searches", _logged_requests),
-    Check(
-        "key_fields_present",
-        "INTAKE",
-        "Some recent searches name their service and latency",
-        _requests_with_main_keys,
-    ),
-    Check(
-        "counts_reconcile",
-        "INTAKE",
-        "Parsing neither loses nor invents recent searches",
-        lambda feeds: _logged_requests(feeds) - feeds.recent_requests().count(),
-        expects_none=True,
-    ),
-    Check("slas_defined", "SETTINGS", "There are targets", _rows_of("slas")),
-    Check(
-        "severities_valid",
+    Probe(
         "SETTINGS",
-        "No target has an unknown severity",
-        _unknown_severities,
-        expects_none=True,
+        _sla_counts,
+        (
+            Check("slas_defined", "There are targets"),
+            Check("severities_valid", "No target has an unknown severity", expects_none=True),
+        ),
     ),
-    Check("prices_defined", "SETTINGS", "There are prices", _rows_of("pricing")),
-    Check("trend_has_weeks", "HISTORY", "There is traffic to draw a trend", _weeks_with_requests),
-    Check(
-        "retention_kept",
+    Probe("SETTINGS", _price_counts, (Check("prices_defined", "There are prices"),)),
+    Probe("HISTORY", _trend_counts, (Check("trend_has_weeks", "There are weeks with traffic"),)),
+    Probe(
         "HISTORY",
-        "The long-term table holds no expired day",
-        _expired_rows,
-        expects_none=True,
+        _retention_counts,
+        (Check("retention_kept", "The long-term table holds no expired day", expects_none=True),),
     ),
 )
 
@@ -125,12 +122,12 @@ def validation_suite_run(
     spark: SparkSession,
     data_dir: str,
     settings: Settings = DEFAULTS,
-    checks: Sequence[Check] = STANDARD_CHECKS,
+    probes: Sequence[Probe] = STANDARD_PROBES,
 ) -> DataFrame:
     """Run the self-checks, record each outcome and the run's verdict, and return the outcomes.
 
-    The run is recorded as RUNNING first, so one that breaks off stays visible. A check that
-    raises is a failed check and does not stop the others.
+    The run is recorded as RUNNING first, so one that breaks off stays visible. A probe that
+    raises fails its own checks and does not stop the others.
     """
     feeds, store = Feeds(spark, data_dir, settings), Store.of(spark, settings)
     results, runs = store.table(CHECK_RESULTS), store.table(CHECK_RUNS)
@@ -138,8 +135,8 @@ def validation_suite_run(
     started = (run_id, settings.as_of, None, None, None, None, None, RUNNING)
     runs.append(literal_frame(spark, [started], CHECK_RUNS.schema))
 
-    outcomes = map_concurrently(spark, lambda check: _outcome(check, feeds, run_id), checks)
-    recorded = literal_frame(spark, outcomes, CHECK_RESULTS.schema)
+    outcomes = map_concurrently(spark, lambda probe: _outcomes(probe, feeds, run_id), probes)
+    recorded = literal_frame(spark, chain.from_iterable(outcomes), CHECK_RESULTS.schema)
     results.append(recorded)
     runs.upsert(summarize_runs(recorded), ["suite_run_id"])
 
@@ -167,27 +164,31 @@ def check_run_summary(
     return runs.read()
 
 
-def _outcome(check: Check, feeds: Feeds, run_id: str) -> tuple:
-    """Run one check and give its row of ``CHECK_RESULTS``."""
+def _outcomes(probe: Probe, feeds: Feeds, run_id: str) -> list[tuple]:
+    """Run one probe and give its checks' rows of ``CHECK_RESULTS``."""
     began = time.perf_counter()
     try:
-        count, error = check.count(feeds), None
-        passed = count == 0 if check.expects_none else count > 0
+        row = probe.counts(feeds).first()
+        counts, error = {check: row[check.name] for check in probe.checks}, None
     except Exception as failure:
-        log.exception("check %s could not run", check.name)
-        count, error, passed = None, summary_of(failure), False
-    return (
-        f"{run_id}-{check.name}",
-        run_id,
-        check.category,
-        f"{check.category}.{check.name}",
-        check.name,
-        check.description,
-        "0" if check.expects_none else ">0",
-        count,
-        passed,
-        int((time.perf_counter() - began) * 1000),
-        error,
-        feeds.settings.as_of,
-        feeds.settings.run_by,
-    )
+        log.exception("%s could not be checked", ", ".join(check.name for check in probe.checks))
+        counts, error = dict.fromkeys(probe.checks), summary_of(failure)
+    milliseconds = int((time.perf_counter() - began) * 1000)
+    return [
+        (
+            f"{run_id}-{check.name}",
+            run_id,
+            probe.category,
+            f"{probe.category}.{check.name}",
+            check.name,
+            check.description,
+            "0" if check.expects_none else ">0",
+            count,
+            count is not None and (count == 0 if check.expects_none else count > 0),
+            milliseconds,
+            error,
+            feeds.settings.as_of,
+            feeds.settings.run_by,
+        )
+        for check, count in counts.items()
+    ]

@@ -80,8 +80,11 @@ def allocate(
 
     Gives one row per pool and member with ``request_count``, the ``pool_requests`` and
     ``pool_credits`` of the whole pool, and the member's ``attributed_credits`` to 6 decimals.
-    Credits are null for a pool that was never charged.
+    Credits are null for a pool that was never charged. A request without a pool is left out.
     """
+    # Dropping null pools here, not in the join, lets both uses of the counts share one scan.
+    for key in pool:
+        requests = requests.where(F.col(key).isNotNull())
     counts = requests.groupBy(*pool, *members).agg(F.count("*").alias("request_count"))
     pools = (
         counts.select(*pool, "request_count")
@@ -277,9 +280,8 @@ def _split_bill(
     members: Sequence[str],
 ) -> DataFrame:
     """Allocate each service's bill per ``period``; the cost is that of the rounded credits."""
-    named = F.col("service_name").isNotNull()
     allocations = allocate(
-        requests.where(named).withColumn("period", period_of(EVENT_TIME)),
+        requests.withColumn("period", period_of(EVENT_TIME)),
         usage.withColumn("period", period_of("usage_date")),
         ("service_name", "period"),
         members,

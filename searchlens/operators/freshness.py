@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.labels import first_label
 from searchlens.functions.times import EVENT_TIME, shifted, utc_hour
+from searchlens.operators.requests import OUTCOME
 from searchlens.operators.skew import salted_join
 from searchlens.operators.tallies import (
     error_count,
@@ -69,8 +70,9 @@ def with_index_state(requests: DataFrame, snapshots: DataFrame, period: Period)
 def latency_by_index_state(requests: DataFrame, snapshots: DataFrame, period: Period) -> DataFrame:
     """Latency and errors per service and the index state that its requests met."""
     keys = ("service_name", STATE)
+    outcomes = requests.select(EVENT_TIME, "service_name", *OUTCOME)
     return (
-        tally(with_index_state(requests, snapshots, period), keys)
+        tally(with_index_state(outcomes, snapshots, period), keys)
         .groupBy(*keys)
         .agg(
             request_count().alias("request_count"),

@@ -23,8 +23,7 @@ def salted_join(
 
     Spark broadcasts the lookup if it measures small enough. Otherwise the facts of each key go
     to ``salts`` tasks, each with its own copy of the key's lookup rows, and adaptive execution
-    can split those further. The salt is the partition that a fact comes from, so even identical
-    rows spread out and a retried task salts its rows as before.
+    can split those further.
     """
     renamed = {key: f"lookup_{key}" for key in keys}
     copies = lookup.withColumnsRenamed(renamed).withColumn(
@@ -35,8 +34,8 @@ def salted_join(
         matches &= F.col(key) == F.col(lookup_key)
     if condition is not None:
         matches &= condition
-    joined = facts.withColumn("salt", F.spark_partition_id() % salts).join(copies, matches, how)
-    return joined.drop("salt", "lookup_salt", *renamed.values())
+    salted = facts.withColumn("salt", F.pmod(_scatter(facts), F.lit(salts)))
+    return salted.join(copies, matches, how).drop("salt", "lookup_salt", *renamed.values())
 
 
 def with_frequency(rows: DataFrame, key: str, name: str, hot_keys: int = HOT_KEYS) -> DataFrame:
@@ -50,8 +49,15 @@ def with_frequency(rows: DataFrame, key: str, name: str, hot_keys: int = HOT_KEY
     counts = rows.groupBy(digest.alias("hot_digest")).agg(F.count("*").alias("hot_count"))
     hot = counts.orderBy(F.desc("hot_count"), "hot_digest").limit(hot_keys)
     marked = rows.join(F.broadcast(hot), digest.eqNullSafe(F.col("hot_digest")), "left")
-    marked = marked.withColumn(
-        "origin", F.when(F.col("hot_count").isNotNull(), F.spark_partition_id())
-    )
-    count_here = F.count("*").over(Window.partitionBy(key, "origin"))
+    marked = marked.withColumn("salt", F.when(F.col("hot_count").isNotNull(), _scatter(rows)))
+    count_here = F.count("*").over(Window.partitionBy("salt", key))
     return marked.select(*rows.columns, F.coalesce("hot_count", count_here).alias(name))
+
+
+def _scatter(rows: DataFrame) -> Column:
+    """A hash of a row and the partition that it comes from.
+
+    So even copies of one row spread out, and unlike with a random number a retried task sends
+    each row where it did before.
+    """
+    return F.hash(F.spark_partition_id(), *rows.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.functions.times import utc_date
 from searchlens.settings import DEFAULTS, Settings
-from searchlens.sources.feeds import EVENT_DATE, REQUESTS, Feeds
+from searchlens.sources.feeds import EVENT_DATE, EVENT_LOG, REQUESTS, Feeds
 from searchlens.sources.schemas import REQUEST_SCHEMA
 from searchlens.sources.tables import Store
 from searchlens.streaming.batches import run
@@ -24,7 +24,7 @@ def stream_request_ingest(
 
 def with_request_table(spark: SparkSession, data_dir: str, settings: Settings) -> Settings:
     """Bring the request table up to date, and give settings under which reports read it."""
-    if REQUESTS in settings.overrides:
+    if {REQUESTS, EVENT_LOG} & settings.overrides.keys():
         return settings
     return settings.using(requests=_catch_up(Feeds(spark, data_dir, settings)))
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from searchlens.operators import privacy
 from searchlens.plans import (
     alert_replays,
-    alerts,
     baselines,
     behavior,
     costs,
@@ -43,7 +42,6 @@ REPORTS = entry_points(
     baselines,
     privacy_reports,
     health,
-    alerts,
     alert_replays,
 )
 
