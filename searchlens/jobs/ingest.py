@@ -26,7 +26,8 @@ def ingest_request_log(
     """
     feeds = Feeds(spark, data_dir, settings)
     if strict:
-        requests = parse_requests(feeds.events(settings.recent), settings.log_format, strict=True)
+        events = feeds.events_to_parse(settings.recent)
+        requests = parse_requests(events, settings.log_format, strict=True)
     else:
         requests = feeds.recent_requests()
     table = Store.of(spark, settings).table(RECENT_REQUESTS)

@@ -309,7 +309,8 @@ def _credits_of(consumption_type: str) -> Column:
 
 
 def _usd(credits: Column | str, digits: int) -> Column:
-    return share_of(credits, USD_PER_CREDIT, 1, digits)
+    credits = F.col(credits) if isinstance(credits, str) else credits
+    return F.round(credits.cast(_NARROW_CREDITS) * USD_PER_CREDIT, digits)
 
 
 def _or_zero(credits: Column | str) -> Column:

@@ -45,11 +45,14 @@ def with_frequency(rows: DataFrame, key: str, name: str, hot_keys: int = HOT_KEY
     beforehand, and their rows stay spread out. That leaves at most ``1 / hot_keys`` of the rows
     to any window, and broadcasts no more than ``hot_keys`` digests and counts.
     """
+    # A shuffle on every column cannot be pruned, so both passes read its files, and whatever it
+    # took to compute the rows is spent once.
+    shuffled = rows.withColumn("scatter", _scatter(rows)).repartition("scatter", *rows.columns)
     digest = F.unhex(F.sha2(key, 256))
-    counts = rows.groupBy(digest.alias("hot_digest")).agg(F.count("*").alias("hot_count"))
+    counts = shuffled.groupBy(digest.alias("hot_digest")).agg(F.count("*").alias("hot_count"))
     hot = counts.orderBy(F.desc("hot_count"), "hot_digest").limit(hot_keys)
-    marked = rows.join(F.broadcast(hot), digest.eqNullSafe(F.col("hot_digest")), "left")
-    marked = marked.withColumn("salt", F.when(F.col("hot_count").isNotNull(), _scatter(rows)))
+    marked = shuffled.join(F.broadcast(hot), digest.eqNullSafe(F.col("hot_digest")), "left")
+    marked = marked.withColumn("salt", F.when(F.col("hot_count").isNotNull(), F.col("scatter")))
     count_here = F.count("*").over(Window.partitionBy("salt", key))
     return marked.select(*rows.columns, F.coalesce("hot_count", count_here).alias(name))
 

@@ -97,6 +97,11 @@ class Period:
     def overlaps(self, other: Period) -> bool:
         return self.start < other.end and other.start < self.end
 
+    def share_of(self, whole: Period) -> float:
+        """The part of ``whole`` that lies in this period, from 0 to 1."""
+        common = min(self.end, whole.end) - max(self.start, whole.start)
+        return common / (whole.end - whole.start) if common > timedelta(0) else 0.0
+
     def covers(self, other: Period) -> bool:
         return self.start <= other.start and other.end <= self.end
 

@@ -31,7 +31,7 @@ def event_data_quality(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each hour of the last day, graded by how many of its events lack their main keys."""
-    events = Feeds(spark, data_dir, settings).events(settings.last(DAY))
+    events = Feeds(spark, data_dir, settings).events_to_parse(settings.last(DAY))
     return log_quality.event_data_quality(events, settings.log_format)
 
 
@@ -45,7 +45,7 @@ def new_event_fields(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Attribute keys that appeared in the last day but not in the week before."""
-    events = Feeds(spark, data_dir, settings).events(settings.last(DAY + WEEK))
+    events = Feeds(spark, data_dir, settings).events_to_parse(settings.last(DAY + WEEK))
     return log_quality.new_event_fields(events, settings.as_of, settings.log_format)
 
 
@@ -53,7 +53,7 @@ def strict_parse_rejects(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every malformed number of the last week that would make a strict load fail."""
-    events = Feeds(spark, data_dir, settings).events(settings.recent)
+    events = Feeds(spark, data_dir, settings).events_to_parse(settings.recent)
     return malformed_numbers(events, settings.log_format)
 
 
@@ -79,8 +79,7 @@ def health_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     unread = Period(consumed_through + MICROSECOND, settings.history.end)
     archive, requests = feeds.read("rollup_archive"), feeds.newest_request_times()
     ages = health.data_ages(archive, requests, settings.as_of)
-    pending = feeds.events().where(unread.contains("arrived_at"))
-    return ages.unionByName(health.stream_lag(pending, settings.as_of))
+    return ages.unionByName(health.stream_lag(feeds.arrivals(unread), settings.as_of))
 
 
 def latest_check_failures(

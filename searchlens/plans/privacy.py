@@ -35,7 +35,7 @@ def redact_text_all_classes(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every document with all kinds of sensitive data removed, so that none shields another."""
-    documents = Feeds(spark, data_dir, settings).read("documents").select("doc_id", "text")
+    documents = Feeds(spark, data_dir, settings).documents().select("doc_id", "text")
     return privacy.redact(documents, "text", "redacted_text", "all")
 
 

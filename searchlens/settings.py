@@ -85,6 +85,11 @@ class Settings:
     def history(self) -> Period:
         return Period.through(self.as_of)
 
+    @property
+    def monitored(self) -> Period:
+        """From the start of monitoring through ``as_of``."""
+        return Period(self.monitoring_start, self.history.end)
+
     def last(self, span: timedelta) -> Period:
         return Period.last(self.as_of, span)
 

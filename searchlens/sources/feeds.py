@@ -11,39 +11,32 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.times import EVENT_TIME, utc_date
 from searchlens.operators.requests import ALL_FIELDS, parse_requests, with_defaults
-from searchlens.periods import DAY, Period, in_any
+from searchlens.periods import ALL_TIME, DAY, Period, in_any
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.files import Files
+from searchlens.sources.scans import LARGEST_SPLIT, row_group_filter, spread_over_idle_cores
 from searchlens.sources.schemas import FEED_SCHEMAS
 
 EVENT_LOG = "raw_events"
 REQUESTS = "requests"
 EVENT_DATE = "event_date"
 
-# A log that is scanned by no more than SMALL_LOG_TASKS is parsed by PARSING_TASKS.
-SMALL_LOG_TASKS = 4
-PARSING_TASKS = 8
-
 
 class Feeds:
     """Each feed is a file or a folder named ``<feed>.<format>`` inside ``data_dir``.
 
-    A feed's files are listed once, so all reads through one instance see the same rows.
+    Reading the same rows again through one instance does not list the feed's files again.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.settings = settings
-        self._frames = dict(settings.overrides)
+        self._scans: dict[tuple, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
         """All rows of a feed."""
-        if name in self._frames:
-            return self._frames[name]
-        reader = self.spark.read.schema(FEED_SCHEMAS[name]).option("timeZone", "UTC")
-        rows = reader.format(self.settings.feed_format).load(self._path(name))
-        return self._frames.setdefault(name, rows)
+        return self._scan(name)
 
     def read_stream(self, name: str) -> DataFrame:
         """Follow a feed as files are added to it."""
@@ -59,15 +52,23 @@ class Feeds:
 
     def events(self, *periods: Period) -> DataFrame:
         """Raw events of every kind that happened in any of the periods, or at any time."""
-        return during(self.read(EVENT_LOG), *periods)
+        return during(self._scan(EVENT_LOG, EVENT_TIME, *periods), *periods)
+
+    def events_to_parse(self, *periods: Period) -> DataFrame:
+        """The same events, on enough tasks to keep every core busy with their documents."""
+        log = self._scan(EVENT_LOG, EVENT_TIME, *periods)
+        share = sum(period.share_of(self.settings.monitored) for period in periods or [ALL_TIME])
+        return spread_over_idle_cores(during(log, *periods), F.hash(EVENT_TIME), log, share)
+
+    def arrivals(self, period: Period) -> DataFrame:
+        """Raw events of every kind that reached the log in the period."""
+        return self._scan(EVENT_LOG, "arrived_at", period).where(period.contains("arrived_at"))
 
     def requests(self, *periods: Period, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
         """Typed search requests of the periods, with at least ``fields``; missing ones are null."""
-        if REQUESTS in self._frames:
-            return during(self._frames[REQUESTS], *periods)
-        events = self.events(*periods)
-        if fields and all(period.end - period.start > 2 * DAY for period in periods):
-            events = _spread_if_small(events, events)
+        if REQUESTS in self.settings.overrides:
+            return during(self.settings.overrides[REQUESTS], *periods)
+        events = self.events_to_parse(*periods) if fields else self.events(*periods)
         return parse_requests(events, self.settings.log_format, fields)
 
     def filled_requests(self, *periods: Period, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
@@ -92,7 +93,9 @@ class Feeds:
 
     def request_stream(self, *fields: str) -> DataFrame:
         """The typed search requests as they are added to the log; missing fields are null."""
-        events = _spread_if_small(self.read_stream(EVENT_LOG), self.events())
+        # Whole days stay together, so that a table split by day gets few files.
+        day = F.unix_date(utc_date())
+        events = spread_over_idle_cores(self.read_stream(EVENT_LOG), day, self.events())
         return parse_requests(events, self.settings.log_format, fields or ALL_FIELDS)
 
     def usage(self, period: Period) -> DataFrame:
@@ -112,6 +115,31 @@ class Feeds:
         """The index snapshots that had been taken by ``as_of``."""
         return self.read("freshness_log").where(self.settings.history.contains("check_timestamp"))
 
+    def documents(self) -> DataFrame:
+        """The long texts, whose row groups are too large for a scan to split finely."""
+        texts = self.read("documents")
+        return spread_over_idle_cores(texts, F.hash("doc_id"), texts, smallest_split=LARGEST_SPLIT)
+
+    def _scan(self, name: str, time_column: str = "", *periods: Period) -> DataFrame:
+        """At least those rows of a feed whose ``time_column`` lies in one of the periods."""
+        if name in self.settings.overrides:
+            return self.settings.overrides[name]
+        key = (name, time_column, periods)
+        if key not in self._scans:
+            reader = self.spark.read.schema(FEED_SCHEMAS[name]).option("timeZone", "UTC")
+            if periods and self._has_statistics(name, time_column):
+                reader = reader.options(**row_group_filter(self.spark, time_column, periods))
+            rows = reader.format(self.settings.feed_format).load(self._path(name))
+            self._scans.setdefault(key, rows)
+        return self._scans[key]
+
+    def _has_statistics(self, name: str, time_column: str) -> bool:
+        """Parquet knows the time range of a row group, except in its legacy 96-bit encoding."""
+        if self.settings.feed_format != "parquet":
+            return False
+        path = self._path(name)
+        return f" int64 {time_column} " in Files(self.spark, path).parquet_schema(path)
+
     def _path(self, name: str) -> str:
         return f"{str(self.data_dir).rstrip('/')}/{name}.{self.settings.feed_format}"
 
@@ -124,14 +152,3 @@ def during(events: DataFrame, *periods: Period) -> DataFrame:
         days = (period.touches(EVENT_DATE) for period in periods)
         events = events.where(reduce(operator.or_, days))
     return events.where(in_any(periods, EVENT_TIME))
-
-
-def _spread_if_small(events: DataFrame, log: DataFrame) -> DataFrame:
-    """Deal out the days of a small log, whose few scan tasks would otherwise do all the parsing.
-
-    A larger log is parsed where it is read, so the size of this shuffle is bounded.
-    """
-    if log.rdd.getNumPartitions() > SMALL_LOG_TASKS:
-        return events
-    task = F.pmod(F.unix_date(utc_date()), F.lit(PARSING_TASKS))
-    return events.repartitionById(PARSING_TASKS, task)

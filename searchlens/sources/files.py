@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
+_HIDDEN = ("_", ".")
+
+
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class of Hadoop or Parquet, neither of which has a Python interface."""
+    return getattr(spark._jvm, name)
+
 
 class Files:
     """Lists folders and handles small text files through Hadoop. It never deletes anything."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        hadoop_config = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._path(root).getFileSystem(hadoop_config)
+        self._spark = spark
+        self._path = java_class(spark, "org.apache.hadoop.fs.Path")
+        self._config = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(root).getFileSystem(self._config)
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -27,23 +37,33 @@ class Files:
             return []
         entries = self._fs.listStatus(self._path(folder))
         names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(_HIDDEN))
+
+    def parquet_schema(self, path: str) -> str:
+        """The physical schema of the first Parquet file at or below a path; empty without one."""
+        if not self.exists(path):
+            return ""
+        root = self._fs.makeQualified(self._path(path)).toString()
+        entries = self._fs.listFiles(self._path(path), True)
+        while entries.hasNext():
+            entry = entries.next()
+            below = entry.getPath().toString().removeprefix(root).split("/")
+            if entry.getLen() and not any(name.startswith(_HIDDEN) for name in below):
+                inputs = java_class(self._spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+                readers = java_class(self._spark, "org.apache.parquet.hadoop.ParquetFileReader")
+                with closing(readers.open(inputs.fromStatus(entry, self._config))) as reader:
+                    return reader.getFileMetaData().getSchema().toString()
+        return ""
 
     def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, path: str, text: str) -> None:
         """Create a file that appears whole or not at all; fail if the name is taken."""
         target = self._path(path)
         draft = self._path(target.getParent(), f".{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(path)
