@@ -18,9 +18,9 @@ from searchlens.jobs import (
     self_checks,
     volume_model,
 )
-from searchlens.streaming import metrics, sla_audit, totals
 from searchlens.streaming import alerts as stream_alerts
 from searchlens.streaming import ingest as stream_ingest
+from searchlens.streaming import live, metrics, sla_audit, totals
 from searchlens.views import REPORTS, entry_points
 
 JOBS = entry_points(
@@ -35,7 +35,7 @@ JOBS = entry_points(
     dashboard,
     monitoring_run,
 )
-STREAMS = entry_points(stream_ingest, totals, metrics, stream_alerts, sla_audit)
+STREAMS = entry_points(stream_ingest, totals, metrics, stream_alerts, sla_audit, live)
 EVERYTHING = {**REPORTS, **JOBS, **STREAMS}
 
 

@@ -15,7 +15,7 @@ from searchlens.catalog import EVERYTHING, JOBS, STREAMS
 from searchlens.session import build_session
 from searchlens.settings import DEFAULTS, LogFormat, Settings
 from searchlens.sources.tables import Store
-from searchlens.views import REPORTS, register_views, report_as
+from searchlens.views import REPORTS, register_tables, register_views, report_as
 
 # Options that only some jobs take, under the name of their parameter.
 _JOB_OPTIONS = ("day", "first_day", "last_day", "years", "strict", "role")
@@ -39,6 +39,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "sql":
         named = set(re.findall(r"\w+", args.statement)) & set(REPORTS)
         register_views(spark, args.data, settings, args.role, named)
+        if args.store and args.role in (None, *settings.admin_roles):
+            register_tables(Store(spark, args.store))
         return _output(spark.sql(args.statement), args)
 
     entry_point = EVERYTHING[args.name]
@@ -48,6 +50,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         role = options.pop("role", settings.admin_roles[0])
     elif not args.store:
         parser.error(f"{args.name} keeps tables and needs --store")
+    if args.follow and args.name not in STREAMS:
+        parser.error("only streams take --follow")
     if unknown := options.keys() - inspect.signature(entry_point).parameters.keys():
         parser.error(f"{args.name} does not take --{min(unknown).replace('_', '-')}")
     if args.name in REPORTS:
@@ -86,7 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--follow", type=float, metavar="SECONDS", help="keep a stream running")
     run.add_argument("--max-files", type=int, help="most files in one batch of a stream")
 
-    sql = commands.add_parser("sql", parents=[common], help="query the reports as views")
+    sql = commands.add_parser("sql", parents=[common], help="query the reports and stored tables")
     sql.add_argument("statement")
     sql.set_defaults(follow=None, max_files=None)
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchlens.operators.pricing import DEFAULT_PRICE, PRICE_KEY
-from searchlens.operators.sla_edits import apply_sla_edits
+from searchlens.operators.sla_edits import ADDED_BY_EDIT, apply_sla_edits
 from searchlens.operators.slas import STARTER_SLAS
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
@@ -16,7 +17,7 @@ from searchlens.sources.tables import Store, TableSpec
 __all__ = ["pricing_default_merge", "sla_edits_merge"]
 
 PRICING = TableSpec("pricing", FEED_SCHEMAS["pricing"])
-SLAS = TableSpec("slas", FEED_SCHEMAS["slas"])
+SLAS = TableSpec("slas", f"{FEED_SCHEMAS['slas']}, {ADDED_BY_EDIT} boolean")
 
 
 def pricing_default_merge(
@@ -38,12 +39,13 @@ def sla_edits_merge(spark: SparkSession, data_dir: str, settings: Settings = DEF
     The table starts as a copy of the ``slas`` feed.
     """
     feeds = Feeds(spark, data_dir, settings)
-    table = Store.of(spark, settings).seeded(SLAS, feeds.read("slas"))
+    unedited = feeds.read("slas").withColumn(ADDED_BY_EDIT, F.lit(False))
+    table = Store.of(spark, settings).seeded(SLAS, unedited)
     table.overwrite(apply_sla_edits(table.read(), feeds.read("sla_edits")))
-    return table.read()
+    return table.read().drop(ADDED_BY_EDIT)
 
 
 def starter_slas(spark: SparkSession, settings: Settings = DEFAULTS) -> DataFrame:
     """Targets for a deployment that has none yet; pass them as the ``slas`` override."""
     rows = [(*target, settings.as_of, settings.as_of) for target in STARTER_SLAS]
-    return literal_frame(spark, rows, SLAS.schema)
+    return literal_frame(spark, rows, FEED_SCHEMAS["slas"])

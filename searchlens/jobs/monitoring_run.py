@@ -20,7 +20,7 @@ from searchlens.sources.feeds import Feeds
 from searchlens.sources.literals import literal_frame
 from searchlens.sources.tables import Store, TableSpec, with_fixed_store
 from searchlens.streaming import ingest, metrics, sla_audit, totals
-from searchlens.views import register_views
+from searchlens.views import register_tables, register_views
 
 __all__ = ["scheduled_monitoring_run"]
 
@@ -126,20 +126,20 @@ _INGEST = ingest.stream_request_ingest.__name__
 STAGES: Sequence[Sequence[Task]] = (
     (
         _plain(ingest.stream_request_ingest, every(MINUTE)),
-        _plain(metrics.stream_daily_service_summary, _OFTEN),
         _plain(sla_audit.stream_sla_change_audit, _OFTEN),
-        _plain(totals.stream_hourly_service_rollup, _OFTEN),
-        _plain(totals.stream_daily_user_rollup, _OFTEN),
-        _plain(totals.stream_alert_check, _OFTEN),
+        _plain(alerts.index_freshness_check, _OFTEN),
         _plain(configuration.sla_edits_merge, _OFTEN),
         _plain(configuration.pricing_default_merge, _NIGHTLY),
         _plain(rollups.rollup_retention_purge, monthly(3 * HOUR)),
     ),
     (
+        _plain(metrics.stream_daily_service_summary, _OFTEN, _INGEST),
+        _plain(totals.stream_daily_user_rollup, _OFTEN, _INGEST),
+        _plain(totals.stream_hourly_service_rollup, _OFTEN, _INGEST),
+        _plain(totals.stream_alert_check, _OFTEN, _INGEST),
+        _plain(notifications.alert_cooldown_outbox, _OFTEN, _INGEST),
         Task("nightly_user_rollup", _NIGHTLY, _roll_up_users, (_INGEST,)),
         Task("nightly_priced_rollup", _NIGHTLY, _roll_up_services, (_INGEST,)),
-        _plain(notifications.alert_cooldown_outbox, _OFTEN, _INGEST),
-        _plain(alerts.index_freshness_check, _OFTEN),
     ),
     (
         _plain(self_checks.validation_suite_run, _HOURLY),
@@ -157,12 +157,16 @@ def scheduled_monitoring_run(
     data_dir: str,
     settings: Settings = DEFAULTS,
     stages: Sequence[Sequence[Task]] = STAGES,
+    views: Sequence[str] | None = None,
 ) -> DataFrame:
     """Run every job and alert that is due at ``as_of``, register the views, and return the log.
 
     The first run creates the tables. A task is due until it has completed, so after a stop or a
     failure the next run picks it up: streams resume from their checkpoints, the nightly rollups
     cover all missed days at once, and the spike alerts replay every missed check.
+
+    Afterwards the session has a view of each stored table, and of the reports named in ``views``,
+    by default all of them.
     """
     settings = with_fixed_store(spark, settings)
     task_log = Store.of(spark, settings).table(TASK_LOG)
@@ -193,10 +197,11 @@ def scheduled_monitoring_run(
         ingested = outcomes.get(_INGEST, (None, FAILED))[1] in (DONE, NOT_DUE)
         live = _on_stored_tables(spark, data_dir, settings, ingested)
 
-    register_views(spark, data_dir, live)
     rows = [(settings.as_of, name, *outcome) for name, outcome in outcomes.items()]
     entries = literal_frame(spark, rows, TASK_LOG.schema)
     task_log.append(entries)
+    register_tables(Store.of(spark, settings))
+    register_views(spark, data_dir, live, names=views)
     return entries
 
 
@@ -216,5 +221,5 @@ def _on_stored_tables(
         earlier_runs = Feeds(spark, data_dir, settings).read("check_results")
         frames["check_results"] = frames["check_results"].unionByName(earlier_runs)
     if ingested:
-        frames["requests"] = ingest.stored_requests(store)
+        frames["requests"] = ingest.REQUEST_TABLE.read(store)
     return settings.using(**frames)

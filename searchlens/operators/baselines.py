@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searchlens.functions.labels import first_label
+from searchlens.functions.labels import first_label, holds
 from searchlens.functions.spread import Spread, nearest_whole
-from searchlens.functions.times import EVENT_TIME, day_of_week, hour_of_day, utc_date, utc_hour
+from searchlens.functions.times import (
+    EVENT_TIME,
+    day_of_week,
+    hour_boundaries,
+    hour_of_day,
+    utc_date,
+    utc_hour,
+)
 from searchlens.operators.pricing import DEFAULT_CREDITS_PER_REQUEST, USD_PER_CREDIT
 from searchlens.operators.traffic import daily_volume
 from searchlens.periods import DAY, HOUR, WEEK, Period
@@ -79,6 +86,32 @@ def volume_anomalies(
     )
 
 
+def silent_services(requests: DataFrame, as_of: datetime) -> DataFrame:
+    """Each service's present silence beside its longest earlier one, in whole empty clock hours.
+
+    ``volume_anomalies`` has no row for a service that has stopped altogether. A service with only
+    one hour of traffic has no earlier silence to go by, and is never unusual.
+    """
+    hours = (
+        requests.where(F.col("service_name").isNotNull())
+        .groupBy("service_name", hour_boundaries(EVENT_TIME, as_of).alias("hours_ago"))
+        .agg(F.max(EVENT_TIME).alias("newest"))
+    )
+    # The window sees one row per hour.
+    next_older = F.lead("hours_ago").over(Window.partitionBy("service_name").orderBy("hours_ago"))
+    services = (
+        hours.withColumn("gap", next_older - F.col("hours_ago") - 1)
+        .groupBy("service_name")
+        .agg(
+            F.max("newest").alias("last_request"),
+            F.greatest(F.min("hours_ago") - 1, F.lit(0)).alias("silent_hours"),
+            F.max("gap").alias("longest_earlier_hours"),
+        )
+    )
+    is_unusual = F.col("silent_hours") > F.col("longest_earlier_hours")
+    return services.withColumn("is_unusual", holds(is_unusual))
+
+
 def volume_forecast(
     requests: DataFrame,
     as_of: datetime,

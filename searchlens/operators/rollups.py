@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.exact import WHOLE, percent, rounded_mean
+from searchlens.functions.labels import first_label
 from searchlens.functions.times import utc_date, utc_hour
 from searchlens.operators.alert_rules import SLOW_MS
 from searchlens.operators.requests import CALLER, LATENCY, QUERY, is_error
@@ -113,6 +114,35 @@ def monthly_year_over_year(archive: DataFrame) -> DataFrame:
     ).withColumn("yoy_growth_pct", F.try_divide((F.col("monthly_requests") - prior) * 100, prior))
 
 
+def rollup_drift(requests: DataFrame, archive: DataFrame) -> DataFrame:
+    """Per day and service, the long-term table's counts beside those that the log gives now.
+
+    A day drifts when events arrive after its nightly run, or when that run was missed or broke.
+    """
+    logged = requests.groupBy(utc_date().alias("metric_date"), "service_name").agg(
+        F.count("*").alias("logged_requests"), F.count_if(is_error()).alias("logged_errors")
+    )
+    stored = archive.select(
+        "metric_date",
+        "service_name",
+        F.col("total_requests").alias("stored_requests"),
+        F.col("error_count").alias("stored_errors"),
+    )
+    counts = ("logged_requests", "stored_requests", "logged_errors", "stored_errors")
+    problems = [
+        ("NOT_STORED", F.col("stored_requests").isNull()),
+        ("NOT_LOGGED", F.col("logged_requests").isNull()),
+        ("DIFFERS", F.col("logged_requests") != F.col("stored_requests")),
+        ("DIFFERS", F.col("logged_errors") != F.col("stored_errors")),
+    ]
+    return (
+        logged.unionByName(stored, allowMissingColumns=True)
+        .groupBy("metric_date", "service_name")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .withColumn("drift_status", first_label(problems, "MATCHED"))
+    )
+
+
 def running_totals(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counts, sums and maxima per group: figures that can be combined with a later batch's."""
     return requests.groupBy(*keys).agg(

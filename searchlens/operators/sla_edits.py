@@ -20,10 +20,17 @@ SET = "SET"
 DELETE = "DELETE"
 INSERT = "INSERT"
 TARGET_VALUES = ("threshold_value", "severity")
+ADDED_BY_EDIT = "added_by_edit"
 
 
 def apply_sla_edits(slas: DataFrame, edits: DataFrame) -> DataFrame:
-    """The targets after all edits. Repeated edits, or applying them again, change nothing."""
+    """The targets after all edits. Repeated edits, or applying them again, change nothing.
+
+    The result marks the targets that an edit has inserted with ``added_by_edit``. If an earlier
+    SET is delivered afterwards, that one counts as having created them.
+    """
+    if ADDED_BY_EDIT not in slas.columns:
+        slas = slas.withColumn(ADDED_BY_EDIT, F.lit(False))
     edits = _effective(edits)
     deletes = edits.groupBy(*SLA_KEY).agg(F.max(F.when(_is(DELETE), _position())).alias("deleted"))
     is_live = _is(SET) & (F.col("deleted").isNull() | (_position() > F.col("deleted")))
@@ -38,19 +45,20 @@ def apply_sla_edits(slas: DataFrame, edits: DataFrame) -> DataFrame:
         )
     )
     untouched = slas.join(outcomes, list(SLA_KEY), "left_anti")
-    survivors = slas.select(*SLA_KEY, "created_at", F.lit(True).alias("survived")).join(
+    survivors = slas.select(*SLA_KEY, "created_at", ADDED_BY_EDIT).join(
         outcomes.where(~F.col("was_deleted")), list(SLA_KEY), "left_semi"
     )
+    is_added = F.coalesce(ADDED_BY_EDIT, F.lit(True))
+    created_at = F.when(is_added, F.least("created_at", "first_set")).otherwise(F.col("created_at"))
     edited = (
         outcomes.where(F.col("latest").isNotNull())
         .join(survivors, list(SLA_KEY), "left")
         .select(
             *SLA_KEY,
             *(F.col("latest")[name].alias(name) for name in TARGET_VALUES),
-            F.when(F.col("survived"), F.col("created_at"))
-            .otherwise(F.col("first_set"))
-            .alias("created_at"),
+            created_at.alias("created_at"),
             F.col("latest")["edited_at"].alias("updated_at"),
+            is_added.alias(ADDED_BY_EDIT),
         )
     )
     return untouched.unionByName(edited)

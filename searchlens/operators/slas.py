@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searchlens.functions.labels import first_label
-from searchlens.functions.times import shifted, utc_hour
+from searchlens.functions.times import EVENT_TIME, shifted, utc_hour
+from searchlens.operators.requests import is_error
 from searchlens.operators.tallies import error_rate, latency_percentile, request_count, tally
-from searchlens.periods import HOUR
+from searchlens.periods import HOUR, Period
 
 SLA_KEY = ("service_name", "sla_metric")
 SEVERITIES = ("info", "warning", "critical")
@@ -74,6 +75,44 @@ def sla_breach_episodes(requests: DataFrame, slas: DataFrame) -> DataFrame:
     )
 
 
+def error_budgets(requests: DataFrame, slas: DataFrame, latest: Period) -> DataFrame:
+    """How much of the errors that its strictest error-rate target allows each service has had.
+
+    ``burn_rate`` is the error rate of the ``latest`` period as a multiple of the target. Over 1,
+    the budget is being spent faster than the traffic adds to it.
+    """
+    targets = (
+        slas.where((F.col("sla_metric") == "error_rate_pct") & F.col("threshold_value").isNotNull())
+        .groupBy("service_name")
+        .agg(F.min("threshold_value").alias("target_pct"))
+    )
+    is_latest = latest.contains(EVENT_TIME)
+    services = requests.groupBy("service_name").agg(
+        F.count("*").alias("request_count"),
+        F.count_if(is_error()).alias("error_count"),
+        F.count_if(is_latest).alias("latest_requests"),
+        F.count_if(is_latest & is_error()).alias("latest_errors"),
+    )
+
+    def allowed(request_column: str) -> Column:
+        return F.col(request_column) * F.col("target_pct") / 100
+
+    statuses = [
+        ("EXHAUSTED", F.col("error_count") > allowed("request_count")),
+        ("BURNING", F.col("latest_errors") > allowed("latest_requests")),
+    ]
+    return services.join(targets, "service_name").select(
+        "service_name",
+        "target_pct",
+        "request_count",
+        "error_count",
+        allowed("request_count").alias("allowed_errors"),
+        F.try_divide(F.col("error_count") * 100, allowed("request_count")).alias("budget_used_pct"),
+        F.try_divide("latest_errors", allowed("latest_requests")).alias("burn_rate"),
+        first_label(statuses, "WITHIN_BUDGET").alias("budget_status"),
+    )
+
+
 def _measured(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per group and metric that a target can name, with its ``current_value``."""
     metrics = {

@@ -9,7 +9,7 @@ from searchlens.operators.requests import SERVICE
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
 
-__all__ = ["volume_anomalies", "volume_baseline", "volume_forecast"]
+__all__ = ["volume_anomalies", "silent_services", "volume_baseline", "volume_forecast"]
 
 
 def volume_anomalies(
@@ -21,6 +21,13 @@ def volume_anomalies(
     return baselines.volume_anomalies(requests, settings.as_of)
 
 
+def silent_services(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether a service has been silent for longer than ever before in the last thirty days."""
+    feeds = Feeds(spark, data_dir, settings)
+    requests = feeds.requests(settings.last(baselines.ANOMALY_HISTORY), fields=[SERVICE])
+    return baselines.silent_services(requests, settings.as_of)
+
+
 def volume_baseline(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Usual traffic and a spike threshold for every weekday and hour, from four weeks."""
     weeks = baselines.baseline_period(settings.as_of)

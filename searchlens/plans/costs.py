@@ -105,10 +105,15 @@ def spend_by_role(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return costs.spend_by_role(top_spenders(spark, data_dir, settings))
 
 
-def budget_burn(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def budget_burn(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    budget: costs.Budget = costs.MONITORING_BUDGET,
+) -> DataFrame:
     """Each warehouse's month-to-date credits against the monthly quota."""
     metering = Feeds(spark, data_dir, settings).read("metering")
-    return costs.budget_burn(metering.where(settings.history.contains("start_time")))
+    return costs.budget_burn(metering.where(settings.history.contains("start_time")), budget)
 
 
 def billing_reconciliation(

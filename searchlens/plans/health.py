@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searchlens.operators import check_runs, freshness, health, log_quality, traffic
-from searchlens.operators.requests import SERVICE, malformed_numbers
-from searchlens.periods import DAY, HOUR, MICROSECOND, MINUTE, WEEK, Period
+from searchlens.operators import check_runs, freshness, health, log_quality, rollups, traffic
+from searchlens.operators.requests import SERVICE, STATUS, malformed_numbers
+from searchlens.periods import DAY, HOUR, MICROSECOND, MINUTE, WEEK, Period, floor_moment
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
 
@@ -16,6 +16,7 @@ __all__ = [
     "new_event_fields",
     "strict_parse_rejects",
     "late_arrival_report",
+    "rollup_drift",
     "freshness_status",
     "health_checks",
     "latest_check_failures",
@@ -65,6 +66,14 @@ def late_arrival_report(
     return traffic.late_arrivals(requests, settings.settle_time)
 
 
+def rollup_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which finished days of the last week the long-term table lacks, or has other counts for."""
+    feeds = Feeds(spark, data_dir, settings)
+    days = Period(floor_moment(settings.recent.start, DAY), floor_moment(settings.as_of, DAY))
+    archive = feeds.read("rollup_archive").where(days.touches("metric_date"))
+    return rollups.rollup_drift(feeds.requests(days, fields=[SERVICE, STATUS]), archive)
+
+
 def freshness_status(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators import slas
-from searchlens.operators.requests import OUTCOME, SERVICE
-from searchlens.periods import HOUR, Period
+from searchlens.operators.requests import OUTCOME, SERVICE, STATUS
+from searchlens.periods import DAY, HOUR, Period
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
 
-__all__ = ["sla_compliance", "sla_breaches", "sla_breach_episodes"]
+__all__ = ["sla_compliance", "sla_breaches", "sla_breach_episodes", "sla_error_budgets"]
 
 
 def sla_compliance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -32,3 +32,12 @@ def sla_breach_episodes(
     feeds = Feeds(spark, data_dir, settings)
     requests = feeds.filled_requests(Period(end=settings.as_of), fields=[SERVICE, *OUTCOME])
     return slas.sla_breach_episodes(requests, feeds.read("slas"))
+
+
+def sla_error_budgets(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each service's error budget of the last month, and how fast the last day has spent it."""
+    feeds = Feeds(spark, data_dir, settings)
+    requests = feeds.filled_requests(settings.last_months(1), fields=[SERVICE, STATUS])
+    return slas.error_budgets(requests, feeds.read("slas"), settings.last(DAY))

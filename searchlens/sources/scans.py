@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from searchlens.periods import EPOCH, MICROSECOND, Period
+from searchlens.periods import EPOCH, MICROSECOND, MILLISECOND, Period
 from searchlens.sources.files import java_class
 
 MEGABYTE = 2**20
@@ -19,8 +18,6 @@ LARGEST_SPLIT = 128 * MEGABYTE
 # Less input than this is done before a shuffle of it would be.
 WORTH_SPREADING = MEGABYTE // 2
 
-_TIMESTAMP_UNITS = (MICROSECOND, timedelta(milliseconds=1))
-
 
 def row_group_filter(spark: SparkSession, column: str, periods: Sequence[Period]) -> dict[str, str]:
     """Reader options under which Parquet skips the row groups that lie outside all periods.
@@ -38,7 +35,7 @@ def row_group_filter(spark: SparkSession, column: str, periods: Sequence[Period]
             filters.ltEq(stored, (period.end - EPOCH) // unit),
         )
         for period in periods
-        for unit in _TIMESTAMP_UNITS
+        for unit in (MICROSECOND, MILLISECOND)
     )
     options = java_class(spark, "org.apache.hadoop.conf.Configuration")(False)
     parquet = java_class(spark, "org.apache.parquet.hadoop.ParquetInputFormat")

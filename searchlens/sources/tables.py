@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from searchlens.functions.times import day_start, utc_date
-from searchlens.operators.merges import missing_rows, upserted
+from searchlens.operators.merges import missing_rows, stacked, upserted
 from searchlens.periods import ALL_TIME, DAY, Period, add_months, in_any, merge_periods, midnight
 from searchlens.session import new_shared_folder
 from searchlens.settings import Settings
@@ -35,6 +35,7 @@ MAX_PILE = 32
 _COMMITS = "commits"
 _DATA = "data"
 _PARTITION = "period"
+_FILE_SINK_LOG = "_spark_metadata"
 
 Marks = Mapping[str, int | str]
 
@@ -93,12 +94,24 @@ class Store:
         table.overwrite(rows)
         return table.read()
 
+    def names(self) -> list[str]:
+        """The names of all tables in the store."""
+        return list(_table_names(Files(self.spark, self.root), self.root))
+
+    def read(self, name: str) -> DataFrame:
+        """All rows of any table in the store, with the columns that it was written with."""
+        latest = _latest_commit(Files(self.spark, self.root), self.path(name))
+        if not latest.number:
+            return self.spark.read.parquet(self.path(name))
+        return self.table(TableSpec(name, latest.schema)).read()
+
     def superseded(self) -> list[str]:
         """The data folders that only earlier versions of a table, or failed writes, have used.
 
         They can be removed once no job is writing, or still reading an earlier version.
         """
-        return list(_superseded(Files(self.spark, self.root), self.root))
+        files = Files(self.spark, self.root)
+        return [folder for name in self.names() for folder in _superseded(files, self.path(name))]
 
 
 class Table:
@@ -155,7 +168,7 @@ class Table:
         self._commit(latest, folders, marks)
 
     def replace(
-        self, rows: DataFrame, periods: Sequence[Period], marks: Marks | None = None
+        self, rows: DataFrame | None, periods: Sequence[Period], marks: Marks | None = None
     ) -> None:
         """Make ``rows``, which lie in the periods, the only rows of those periods.
 
@@ -170,14 +183,14 @@ class Table:
                 kept.append(folder)
             elif not any(period.covers(span) for period in periods):
                 cut.append(folder)
+        parts = [] if rows is None else [self._conform(rows)]
         if cut:
-            others = self._scan(cut).where(~in_any(periods, self.moment()))
-            rows = self._conform(rows).unionByName(others)
-        self._commit(latest, kept + self._write(rows), marks)
+            parts.append(self._scan(cut).where(~in_any(periods, self.moment())))
+        self._commit(latest, kept + (self._write(stacked(parts)) if parts else []), marks)
 
     def delete(self, period: Period) -> None:
         """Remove the rows of a period from the table."""
-        self.replace(self._scan([]), [period])
+        self.replace(None, [period])
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str], *within: Period) -> None:
         """Append the rows whose keys are not stored yet; ``within`` narrows where to look."""
@@ -230,7 +243,8 @@ class Table:
         return _latest_commit(self._files, self.path)
 
     def _commit(self, base: _Commit, folders: list[str], marks: Marks | None) -> None:
-        commit = _Commit(base.number + 1, folders, {**base.marks, **(marks or {})})
+        marks = {**base.marks, **(marks or {})}
+        commit = _Commit(base.number + 1, self._schema.toDDL(), folders, marks)
         path = _commit_file(self.path, commit.number)
         self._files.create_text(path, json.dumps(vars(commit), indent=1))
 
@@ -238,6 +252,7 @@ class Table:
 @dataclass(frozen=True)
 class _Commit:
     number: int
+    schema: str
     folders: list[str]
     marks: Marks
 
@@ -256,20 +271,25 @@ def _latest_commit(files: Files, table: str) -> _Commit:
     while not is_unused(beyond):
         beyond *= 2
     if beyond == 1:
-        return _Commit(0, [], {})
+        return _Commit(0, "", [], {})
     first_unused = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused)
     return _Commit(**json.loads(files.read_text(_commit_file(table, first_unused - 1))))
 
 
-def _superseded(files: Files, folder: str) -> Iterator[str]:
-    names = files.subfolders(folder)
-    if _COMMITS not in names:
-        for name in names:
-            if name != CHECKPOINTS and "=" not in name:
-                yield from _superseded(files, f"{folder}/{name}")
-        return
-    in_use = {f"{folder}/{name}" for name in _latest_commit(files, folder).folders}
-    for write in (f"{folder}/{_DATA}/{name}" for name in files.subfolders(f"{folder}/{_DATA}")):
+def _table_names(files: Files, folder: str) -> Iterator[str]:
+    """A table has commits, or is a stream's file sink that has been written to."""
+    for name in files.subfolders(folder):
+        path = f"{folder}/{name}"
+        is_sink = files.exists(f"{path}/{_FILE_SINK_LOG}") and files.subfolders(path)
+        if is_sink or files.exists(_commit_file(path, 1)):
+            yield name
+        elif name != CHECKPOINTS:
+            yield from (f"{name}/{inner}" for inner in _table_names(files, path))
+
+
+def _superseded(files: Files, table: str) -> Iterator[str]:
+    in_use = {f"{table}/{name}" for name in _latest_commit(files, table).folders}
+    for write in (f"{table}/{_DATA}/{name}" for name in files.subfolders(f"{table}/{_DATA}")):
         parts = {f"{write}/{name}" for name in files.subfolders(write)}
         if parts & in_use:
             yield from sorted(parts - in_use)

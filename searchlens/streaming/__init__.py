@@ -1,7 +1,8 @@
 """The named streams, which follow a feed and keep stored tables current.
 
 Each takes a session, a data folder and optionally ``Settings``, consumes what has arrived since
-its checkpoint and returns its table. None uses a watermark, because a late event must count
-however late it comes; what a stream needs to remember is kept in stored tables instead of in
-executor state. The ``sql`` folder states the final results in plain SQL.
+its checkpoint and returns its table. For most of them a late event must count however late it
+comes, so they use no watermark and keep what they need to remember in stored tables. Those in
+``live`` close their windows by watermark instead. The ``sql`` folder states the final results in
+plain SQL.
 """

@@ -17,6 +17,7 @@ from searchlens.sources.feeds import Feeds
 from searchlens.sources.schemas import ALERT_STATE_SCHEMA, TOTALS_SCHEMA
 from searchlens.sources.tables import Store, TableSpec
 from searchlens.streaming.batches import Batch, for_each_batch
+from searchlens.streaming.ingest import requests_for
 from searchlens.streaming.totals import add_totals
 
 __all__ = ["stream_p95_alerts", "stream_abuse_alerts", "stream_alert_state"]
@@ -80,7 +81,8 @@ def stream_p95_alerts(
             signals = replay.with_tick_times(signals, ticks).where(in_any(checks, "evaluated_at"))
             alerts.replace(signals, checks)
 
-    requests = Feeds(spark, data_dir, settings).request_stream(SERVICE, *OUTCOME)
+    feeds = Feeds(spark, data_dir, settings)
+    requests = requests_for(P95_ALERTS.name, feeds, store, SERVICE, *OUTCOME)
     stream = requests.select(_slot_start(ticks), SERVICE, *OUTCOME)
     for_each_batch(stream, P95_ALERTS.name, store, settings, handle)
     return alerts.read(settings.history)
@@ -102,8 +104,8 @@ def stream_abuse_alerts(
             )
             alerts.replace(behavior.abusive_minutes(minutes), hours)
 
-    stream = Feeds(spark, data_dir, settings).request_stream(*CALLER).select(EVENT_TIME, *CALLER)
-    for_each_batch(stream, ABUSE_ALERTS.name, store, settings, handle)
+    requests = requests_for(ABUSE_ALERTS.name, Feeds(spark, data_dir, settings), store, *CALLER)
+    for_each_batch(requests.select(EVENT_TIME, *CALLER), ABUSE_ALERTS.name, store, settings, handle)
     return alerts.read()
 
 
@@ -127,8 +129,9 @@ def stream_alert_state(
         add_totals(totals, _SERVICE_SLOT, batch)
         refresh_states()
 
-    requests = with_defaults(Feeds(spark, data_dir, settings).request_stream(SERVICE, *OUTCOME))
-    stream = requests.select(_slot_start(ticks), SERVICE, *OUTCOME)
+    feeds = Feeds(spark, data_dir, settings)
+    requests = requests_for(SERVICE_ALERT_STATE.name, feeds, store, SERVICE, *OUTCOME)
+    stream = with_defaults(requests).select(_slot_start(ticks), SERVICE, *OUTCOME)
     for_each_batch(stream, SERVICE_ALERT_STATE.name, store, settings, handle)
     # Time passes without events too, and a quiet check resolves an alert.
     if states.marks().get("last_tick") != ticks.last:

@@ -6,9 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from searchlens.functions.times import floor_time
 from searchlens.periods import DAY, EPOCH, HOUR, Period, merge_periods
@@ -17,6 +18,39 @@ from searchlens.settings import Settings
 from searchlens.sources.tables import CHECKPOINTS, Marks, Store, Table
 
 
+@dataclass(frozen=True)
+class AppendOnlyTable:
+    """Plain Parquet that one stream appends to, split into folders by the date ``split_by``.
+
+    Spark's file sink logs the files of each batch, so every row lands exactly once.
+    """
+
+    name: str
+    schema: str
+    split_by: str
+
+    def fill(self, stream: DataFrame, date: Column, store: Store, settings: Settings) -> None:
+        """Append the stream's new rows, each to the folder of its ``date``."""
+        columns = StructType.fromDDL(self.schema).fieldNames()
+        writer = stream.select(*columns, date.alias(self.split_by)).writeStream.format("parquet")
+        writer = writer.partitionBy(self.split_by).option("path", store.path(self.name))
+        _run(writer, self.name, store, settings)
+
+    def read(self, store: Store) -> DataFrame:
+        return store.spark.read.schema(self._stored_schema).parquet(store.path(self.name))
+
+    def follow(self, store: Store, max_files_per_batch: int | None = None) -> DataFrame:
+        """The table as the source of another stream."""
+        reader = store.spark.readStream.schema(self._stored_schema)
+        if max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        return reader.parquet(store.path(self.name))
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, {self.split_by} date"
+
+
 @dataclass(frozen=True)
 class Batch:
     """A micro-batch. After a stop, Spark hands over the unfinished one again.
@@ -74,10 +108,10 @@ def for_each_batch(
         rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
         handle(Batch(rows, stream_id, number))
 
-    run(stream.writeStream.foreachBatch(on_batch), name, store, settings)
+    _run(stream.writeStream.foreachBatch(on_batch), name, store, settings)
 
 
-def run(writer: DataStreamWriter, name: str, store: Store, settings: Settings) -> None:
+def _run(writer: DataStreamWriter, name: str, store: Store, settings: Settings) -> None:
     """Run a stream from its checkpoint in the store until it has caught up, or is stopped."""
     if interval := settings.stream_interval:
         writer = writer.trigger(processingTime=f"{interval.total_seconds()} seconds")

@@ -1,4 +1,4 @@
-"""The typed request table of all history, which spares every report the JSON parsing."""
+"""The typed request table of all history, which spares reports and streams the JSON parsing."""
 
 from __future__ import annotations
 
@@ -7,18 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from searchlens.functions.times import utc_date
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import EVENT_DATE, EVENT_LOG, REQUESTS, Feeds
+from searchlens.sources.files import Files
 from searchlens.sources.schemas import REQUEST_SCHEMA
-from searchlens.sources.tables import Store
-from searchlens.streaming.batches import run
+from searchlens.sources.tables import CHECKPOINTS, Store
+from searchlens.streaming.batches import AppendOnlyTable
 
 __all__ = ["stream_request_ingest"]
 
+REQUEST_TABLE = AppendOnlyTable(REQUESTS, f"{REQUEST_SCHEMA}, arrived_at timestamp", EVENT_DATE)
+
 
 def stream_request_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Append the log's new requests to the stored request table, and return their main fields."""
-    requests = _catch_up(Feeds(spark, data_dir, settings))
+    requests = _catch_up(Feeds(spark, data_dir, settings), Store.of(spark, settings))
     return requests.drop("request_id", "session_id", "arrived_at", EVENT_DATE)
 
 
@@ -26,19 +29,27 @@ def with_request_table(spark: SparkSession, data_dir: str, settings: Settings) -
     """Bring the request table up to date, and give settings under which reports read it."""
     if {REQUESTS, EVENT_LOG} & settings.overrides.keys():
         return settings
-    return settings.using(requests=_catch_up(Feeds(spark, data_dir, settings)))
-
-
-def stored_requests(store: Store) -> DataFrame:
-    """The request table as it stands: plain Parquet, split by event date."""
-    schema = f"{REQUEST_SCHEMA}, arrived_at timestamp, {EVENT_DATE} date"
-    return store.spark.read.schema(schema).parquet(store.path(REQUESTS))
-
-
-def _catch_up(feeds: Feeds) -> DataFrame:
-    """Spark's file sink logs the files of each batch, so every event lands exactly once."""
-    store = Store.of(feeds.spark, feeds.settings)
-    rows = feeds.request_stream().drop("raw_event").withColumn(EVENT_DATE, utc_date())
-    writer = rows.writeStream.format("parquet").partitionBy(EVENT_DATE)
-    run(writer.option("path", store.path(REQUESTS)), REQUESTS, store, feeds.settings)
-    return stored_requests(store)
+    requests = _catch_up(Feeds(spark, data_dir, settings), Store.of(spark, settings))
+    return settings.using(requests=requests)
+
+
+def requests_for(stream: str, feeds: Feeds, store: Store, *fields: str) -> DataFrame:
+    """The input of a stream: the store's request table if it has one, else the parsed log.
+
+    A checkpoint only holds for one source, so the stream keeps the source that it began with. A
+    stream that catches up brings the request table up to date first. One that is kept running
+    relies on ``stream_request_ingest`` running beside it.
+    """
+    files, choice = Files(store.spark, store.root), store.path(f"{CHECKPOINTS}/{stream}.source")
+    if not files.exists(choice):
+        files.create_text(choice, REQUESTS if files.exists(store.path(REQUESTS)) else EVENT_LOG)
+    if files.read_text(choice) == EVENT_LOG:
+        return feeds.request_stream(*fields)
+    if REQUESTS not in feeds.settings.overrides and not feeds.settings.stream_interval:
+        _catch_up(feeds, store)
+    return REQUEST_TABLE.follow(store, feeds.settings.max_files_per_batch)
+
+
+def _catch_up(feeds: Feeds, store: Store) -> DataFrame:
+    REQUEST_TABLE.fill(feeds.request_stream(), utc_date(), store, feeds.settings)
+    return REQUEST_TABLE.read(store)

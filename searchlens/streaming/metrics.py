@@ -21,6 +21,7 @@ from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
 from searchlens.sources.tables import Store, TableSpec
 from searchlens.streaming.batches import Batch, for_each_batch
+from searchlens.streaming.ingest import requests_for
 
 __all__ = ["stream_hourly_metrics", "stream_daily_service_summary"]
 
@@ -78,8 +79,8 @@ class _Metrics:
         # Requests after the settled period are kept too, for when it reaches them.
         still_needed = Period(start=self.settings.settled.start).contains(EVENT_TIME)
         fields = (*CALLER, QUERY, *OUTCOME)
-        requests = with_defaults(self.feeds.request_stream(*fields))
-        stream = requests.where(still_needed).select(EVENT_TIME, *fields)
+        requests = requests_for(HOURLY_METRICS.name, self.feeds, self.store, *fields)
+        stream = with_defaults(requests).where(still_needed).select(EVENT_TIME, *fields)
         for_each_batch(stream, HOURLY_METRICS.name, self.store, self.settings, self._add)
         return self
 

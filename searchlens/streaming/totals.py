@@ -17,6 +17,7 @@ from searchlens.sources.feeds import Feeds
 from searchlens.sources.schemas import TOTALS_SCHEMA
 from searchlens.sources.tables import Store, Table, TableSpec
 from searchlens.streaming.batches import Batch, for_each_batch
+from searchlens.streaming.ingest import requests_for
 
 __all__ = ["stream_alert_check", "stream_hourly_service_rollup", "stream_daily_user_rollup"]
 
@@ -84,7 +85,7 @@ def _keep_totals(feeds: Feeds, spec: TableSpec, keys: Mapping[str, Column]) -> D
     store = Store.of(feeds.spark, feeds.settings)
     table = store.table(spec)
     # A batch arrives fully computed, so unused fields have to be dropped on the stream.
-    requests = feeds.request_stream(SERVICE, USER, *OUTCOME).select(
+    requests = requests_for(spec.name, feeds, store, SERVICE, USER, *OUTCOME).select(
         *(key.alias(name) for name, key in keys.items()), *OUTCOME
     )
     add = partial(add_totals, table, list(keys))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+import re
 from collections.abc import Callable, Iterable
 from types import ModuleType
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators import privacy
@@ -20,9 +23,12 @@ from searchlens.plans import (
     traffic,
 )
 from searchlens.plans import privacy as privacy_reports
-from searchlens.session import map_concurrently
+from searchlens.session import map_concurrently, summary_of
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
+from searchlens.sources.tables import Store
+
+log = logging.getLogger(__name__)
 
 EntryPoint = Callable[..., DataFrame]
 
@@ -88,15 +94,29 @@ def register_views(
 ) -> list[str]:
     """Make reports available to ``spark.sql`` under their names; returns the names.
 
-    By default these are all reports that the role may see, and the role is an admin.
+    By default these are all reports that the role may see, and the role is an admin. A report
+    whose feed does not exist is logged and left out.
     """
     role = role or settings.admin_roles[0]
     if names is None:
         names = (name for name in REPORTS if role in settings.admin_roles or name not in ADMIN_ONLY)
-    names = list(names)
-
-    def register(name: str) -> None:
-        report_as(role, name, spark, data_dir, settings).createOrReplaceTempView(name)
 
-    map_concurrently(spark, register, names)
-    return names
+    def register(name: str) -> str | None:
+        try:
+            report_as(role, name, spark, data_dir, settings).createOrReplaceTempView(name)
+        except AnalysisException as failure:
+            if failure.getCondition() != "PATH_NOT_FOUND":
+                raise
+            log.warning("no view %s: %s", name, summary_of(failure))
+            return None
+        return name
+
+    return [name for name in map_concurrently(spark, register, names) if name]
+
+
+def register_tables(store: Store) -> list[str]:
+    """Make each table of a store available to ``spark.sql`` as ``stored_<name>``, unmasked."""
+    views = {"stored_" + re.sub(r"\W", "_", name): name for name in store.names()}
+    for view, name in views.items():
+        store.read(name).createOrReplaceTempView(view)
+    return list(views)

@@ -106,7 +106,10 @@ def add_file(data_dir: str, name: str, rows: Iterable[Mapping]) -> None:
     schema = to_arrow_schema(StructType.fromDDL(FEED_SCHEMAS[name]), timestamp_utc=False)
     folder = Path(data_dir) / f"{name}.parquet"
     folder.mkdir(exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is complete.
+    draft = folder / f".{uuid.uuid4().hex}"
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), draft)
+    draft.rename(folder / f"{draft.name[1:]}.parquet")
 
 
 def write_feeds(data_dir: str, **feeds: Iterable[Mapping]) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -19,9 +20,14 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Rows in the order of ``rows_of``, which puts nulls last."""
+    return sorted(rows, key=_sort_key)
+
+
 def only_row(frame: DataFrame) -> dict:
-    (row,) = rows_of(frame)
-    return dict(zip(frame.columns, row))
+    (row,) = records_of(frame)
+    return row
 
 
 def by_key(frame: DataFrame, key: str, value: str) -> dict:
@@ -31,6 +37,16 @@ def by_key(frame: DataFrame, key: str, value: str) -> dict:
     return dict(rows)
 
 
+def records_of(frame: DataFrame) -> list[dict]:
+    return [dict(zip(frame.columns, row)) for row in rows_of(frame)]
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as it was run, after adaptive execution has had its say."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the feeds of a data folder."""
     with duckdb.connect() as database:
@@ -42,6 +58,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    return _sorted_rows(run_sql(sql, data_dir))
+
+
 def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> int:
     """Check a result against its plain-SQL statement; returns how many rows it has."""
     expected = run_sql(plain_sql(name), data_dir)
@@ -59,7 +79,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = ([_plain(value) for value in column.to_pylist()] for column in table.columns)
-    return sorted(zip(*columns), key=_sort_key)
+    return in_order(zip(*columns))
 
 
 def _plain(value: object) -> object:
