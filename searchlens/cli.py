@@ -7,6 +7,7 @@ import inspect
 import logging
 import re
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from searchlens.catalog import EVERYTHING, JOBS, STREAMS
 from searchlens.session import build_session
 from searchlens.settings import DEFAULTS, LogFormat, Settings
 from searchlens.sources.tables import Store
+from searchlens.streaming.ingest import with_request_table
 from searchlens.views import REPORTS, register_tables, register_views, report_as
 
 # Options that only some jobs take, under the name of their parameter.
@@ -36,6 +38,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
 
     settings = _settings(args)
+    if args.store and (args.command == "sql" or args.name in REPORTS):
+        settings = with_request_table(spark, args.data, replace(settings, stream_interval=None))
     if args.command == "sql":
         named = set(re.findall(r"\w+", args.statement)) & set(REPORTS)
         register_views(spark, args.data, settings, args.role, named)
@@ -71,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--warehouse", default=DEFAULTS.warehouse, help="warehouse that runs the monitoring")
     add("--database", default=DEFAULTS.database, help="database that holds the monitoring data")
     add("--format", default=DEFAULTS.feed_format, help="file format of the feeds")
-    add("--store", help="folder for the tables and checkpoints of jobs and streams")
+    add("--store", help="folder for tables and checkpoints; reports then parse only new events")
     add("--role", help="mask query texts and filter tenants for this role")
     add("--output", help="write the result to this new Parquet folder instead of showing it")
     add("--rows", type=int, default=20, help="how many rows to show")

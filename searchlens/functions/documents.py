@@ -34,14 +34,26 @@ def parse_document(text: Column | str, schema: DataType) -> Column:
     return F.from_json(wrapped, wrapper, _STRICT_JSON)
 
 
+def fields_of(document: Column) -> Column:
+    """The fields of a ``parse_document``; null unless it was valid as a whole."""
+    return F.when(document["complete"], document["fields"])
+
+
+def computed_once(value: Column) -> Column:
+    """The value as a generator of one row, to be selected under a name.
+
+    Spark copies a plain column's expression into each filter on it, and so would parse a document
+    again for every condition. A generated column is left alone, while filters on other columns
+    still pass it on their way to the scan.
+    """
+    return F.explode(F.array(value))
+
+
 def top_level_keys(text: Column | str) -> Column:
     """The keys of a JSON object, those holding null included; none for any other text."""
-    document = parse_document(text, ANY_KEYS)
-    no_keys = F.array().cast("array<string>")
-    keys = F.transform(
-        F.array(document), lambda parsed: F.when(parsed["complete"], F.map_keys(parsed["fields"]))
-    )
-    return F.coalesce(keys[0], no_keys)
+    document = F.array(parse_document(text, ANY_KEYS))
+    keys = F.transform(document, lambda parsed: F.map_keys(fields_of(parsed)))
+    return F.coalesce(keys[0], F.array().cast("array<string>"))
 
 
 def whole_number(text: Column) -> Column:

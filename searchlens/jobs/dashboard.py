@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +84,8 @@ def dashboard_refresh(
     """
     settings = with_fixed_store(spark, settings)
     store, role = Store.of(spark, settings), role or settings.admin_roles[0]
+    if not re.fullmatch(r"\w[\w.-]*", role):
+        raise ValueError(f"the role {role!r} cannot be the name of a folder")
     try:
         settings = with_request_table(spark, data_dir, settings)
     except Exception:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searchlens.operators.traffic import daily_volume
 from searchlens.periods import Period
 
 # The price types, and what applies where the price table is silent.
@@ -20,7 +21,7 @@ PRICE_KEY = ("service_type", "effective_from")
 
 
 def daily_prices(pricing: DataFrame, days: Period, service_type: str = SEARCH) -> DataFrame:
-    """The rate in force on each day that has one, and how many prices were in force that day.
+    """The rate that applies on each day that has a price, and the number and range of its prices.
 
     Listing each price's days turns a join on date ranges into one on dates, with at most one
     row per day.
@@ -32,7 +33,11 @@ def daily_prices(pricing: DataFrame, days: Period, service_type: str = SEARCH) -
         pricing.where(is_wanted & (first <= last))
         .withColumn("metric_date", F.explode(F.sequence(first, last)))
         .groupBy("metric_date")
-        .agg(_winning_rate().alias("credit_per_req"), F.count("*").alias("prices_in_force"))
+        .agg(
+            _winning_rate().alias("credit_per_req"),
+            F.count("*").alias("prices_in_force"),
+            (F.max("credit_per_req") - F.min("credit_per_req")).alias("rate_range"),
+        )
     )
 
 
@@ -41,6 +46,17 @@ def price_overlaps(prices: DataFrame) -> DataFrame:
     return prices.where(F.col("prices_in_force") > 1)
 
 
+def credits_at_stake(overlaps: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each day of ``price_overlaps`` with its requests, and how far their prices lie apart."""
+    days = daily_volume(requests).withColumnRenamed("day_bucket", "metric_date")
+    request_count = F.coalesce("requests", F.lit(0))
+    return overlaps.join(days, "metric_date", "left").select(
+        *overlaps.drop("rate_range").columns,
+        request_count.alias("request_count"),
+        (request_count * F.col("rate_range")).alias("credits_at_stake"),
+    )
+
+
 def warehouse_rate(pricing: DataFrame) -> Column:
     """USD per compute credit by the open-ended warehouse price, which is kept in thousands."""
     is_current = (F.col("service_type") == WAREHOUSE_CREDIT_RATE) & F.col("effective_to").isNull()

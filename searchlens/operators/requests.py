@@ -10,7 +10,13 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.functions.documents import parse_document, text_fields, whole_number
+from searchlens.functions.documents import (
+    computed_once,
+    fields_of,
+    parse_document,
+    text_fields,
+    whole_number,
+)
 from searchlens.functions.text import collapse_white_space
 from searchlens.functions.times import EVENT_TIME, wall_clock
 from searchlens.settings import LogFormat
@@ -124,41 +130,39 @@ def enrich_requests(requests: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def _request_texts(events: DataFrame, log_format: LogFormat, fields: tuple[str, ...]) -> DataFrame:
-    """The fields as text. A document is parsed once, and only if a field of it is used."""
+    """The fields as text. A document is parsed once, and only if one of its fields is wanted."""
     documents, texts = _layout(log_format, fields)
-    # Spark would push a filter on a field below the parse and parse the document again for it.
-    # Making the fields depend on a generated column keeps such filters above the one parse,
-    # while time filters still reach the scan and unused documents are still pruned.
-    return (
-        events.where(is_request(log_format))
-        .select("*", *documents)
-        .select("*", F.explode(F.array(F.lit(True))).alias("parsed"))
-        .select(EVENT_TIME, *texts, F.col("value_json").alias("raw_event"), "arrived_at")
-    )
+    requests = events.where(is_request(log_format))
+    for document in documents:
+        requests = requests.select("*", document)
+    return requests.select(EVENT_TIME, *texts, F.col("value_json").alias("raw_event"), "arrived_at")
 
 
 @cache
 def _layout(log_format: LogFormat, fields: tuple[str, ...]) -> tuple[list[Column], list[Column]]:
-    """The parsed documents and the fields' texts within them. Slow to build, hence cached."""
+    """The documents to parse and the fields' texts within them. Slow to build, hence cached.
+
+    The value comes first, so a filter on latency or status spares most rows their attributes.
+    """
 
     def wanted(keys: Mapping[str, str], prefix: str) -> dict[str, str]:
         return {name: prefix + key for name, key in keys.items() if name in fields}
 
-    def content(document: str) -> Column:
-        return F.when(F.col("parsed") & F.col(document)["complete"], F.col(document)["fields"])
-
     prefix = log_format.key_prefix
     attribute_keys, value_keys = wanted(ATTRIBUTE_KEYS, prefix), wanted(VALUE_KEYS, prefix)
     body_keys = wanted(BODY_KEYS, "")
-    attribute_schema = text_fields(*attribute_keys.values())
-    value_schema = text_fields(*value_keys.values())
+    schemas = {
+        "value": text_fields(*value_keys.values()),
+        "attributes": text_fields(*attribute_keys.values()),
+    }
     if body_keys:
-        value_schema.add(prefix + BODY_KEY, text_fields(*body_keys.values()))
+        schemas["value"].add(prefix + BODY_KEY, text_fields(*body_keys.values()))
     documents = [
-        parse_document("attributes_json", attribute_schema).alias("attributes"),
-        parse_document("value_json", value_schema).alias("value"),
+        computed_once(parse_document(f"{name}_json", schema)).alias(name)
+        for name, schema in schemas.items()
+        if schema.names
     ]
-    attributes, value = content("attributes"), content("value")
+    value, attributes = (fields_of(F.col(name)) for name in schemas)
     texts = {
         **{name: attributes[key] for name, key in attribute_keys.items()},
         **{name: value[key] for name, key in value_keys.items()},

@@ -41,16 +41,16 @@ def salted_join(
 def with_frequency(rows: DataFrame, key: str, name: str, hot_keys: int = HOT_KEYS) -> DataFrame:
     """Add the number of rows that share each row's value of the text column ``key``.
 
-    A window would gather all rows of a value in one task. So the commonest values are counted
-    beforehand, and their rows stay spread out. That leaves at most ``1 / hot_keys`` of the rows
-    to any window, and broadcasts no more than ``hot_keys`` digests and counts.
+    A window would gather all rows of a value in one task. So the values with over ``1 / hot_keys``
+    of the rows are counted beforehand, and their rows stay spread out. There are fewer than
+    ``hot_keys`` such values, which bounds the broadcast of their digests and counts.
     """
     # A shuffle on every column cannot be pruned, so both passes read its files, and whatever it
     # took to compute the rows is spent once.
     shuffled = rows.withColumn("scatter", _scatter(rows)).repartition("scatter", *rows.columns)
     digest = F.unhex(F.sha2(key, 256))
     counts = shuffled.groupBy(digest.alias("hot_digest")).agg(F.count("*").alias("hot_count"))
-    hot = counts.orderBy(F.desc("hot_count"), "hot_digest").limit(hot_keys)
+    hot = counts.where(F.col("hot_count") * hot_keys > counts.agg(F.sum("hot_count")).scalar())
     marked = shuffled.join(F.broadcast(hot), digest.eqNullSafe(F.col("hot_digest")), "left")
     marked = marked.withColumn("salt", F.when(F.col("hot_count").isNotNull(), F.col("scatter")))
     count_here = F.count("*").over(Window.partitionBy("salt", key))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import calendar
+import heapq
 import operator
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,6 +139,18 @@ def merge_periods(periods: Iterable[Period]) -> list[Period]:
     return merged
 
 
+def bridge_gaps(periods: Iterable[Period], limit: int) -> list[Period]:
+    """At most ``limit`` periods that cover the given ones, leaving only the widest gaps open."""
+    merged = merge_periods(periods)
+    if len(merged) <= limit:
+        return merged
+    gaps = (Period(before.end, after.start) for before, after in pairwise(merged))
+    widest = sorted(heapq.nlargest(limit - 1, gaps, key=lambda gap: gap.end - gap.start))
+    starts = [merged[0].start, *(gap.end for gap in widest)]
+    ends = [*(gap.start for gap in widest), merged[-1].end]
+    return list(map(Period, starts, ends))
+
+
 def in_any(periods: Iterable[Period], moment: Column | str) -> Column:
     """Whether the timestamp column lies in at least one of the periods."""
     return reduce(operator.or_, (period.contains(moment) for period in periods), F.lit(False))

@@ -128,7 +128,8 @@ def billing_reconciliation(
 
 
 def price_overlaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The monitored days on which several search prices were in force, and the rate that won."""
+    """The monitored days on which several search prices were in force, and what is at stake."""
+    feeds = Feeds(spark, data_dir, settings)
     days = Period.of_days(settings.monitoring_start.date(), settings.as_of.date())
-    prices = pricing.daily_prices(Feeds(spark, data_dir, settings).read("pricing"), days)
-    return pricing.price_overlaps(prices)
+    overlaps = pricing.price_overlaps(pricing.daily_prices(feeds.read("pricing"), days))
+    return pricing.credits_at_stake(overlaps, feeds.request_times(days))

@@ -36,6 +36,7 @@ class Settings:
         database: The database that holds the monitoring data.
         admin_roles: Roles that see every tenant and every query text.
         readonly_roles: Roles that see the redacted start of each query text.
+        masked_for: The audience for which query texts are masked as requests are read, if any.
         run_by: The user recorded with self-check results.
         store_dir: Where jobs keep their tables and stream checkpoints. Without it, each run
             starts empty in a new folder under the session's checkpoint folder.
@@ -44,7 +45,7 @@ class Settings:
             stands for an already parsed request table, which saves parsing the log again.
         max_files_per_batch: Limits the size of each micro-batch of a stream.
         stream_interval: Keeps a stream running, with a batch at this interval. Without it, a
-            stream consumes what has arrived and stops.
+            stream consumes what has arrived and stops. ``as_of`` stays fixed while it runs.
     """
 
     as_of: datetime = datetime(2025, 11, 5, 15)
@@ -56,6 +57,7 @@ class Settings:
     database: str = "telemetry_db"
     admin_roles: tuple[str, ...] = ("obs_admin",)
     readonly_roles: tuple[str, ...] = ("obs_readonly",)
+    masked_for: str | None = None
     run_by: str = "searchlens"
     store_dir: str | None = None
     feed_format: str = "parquet"

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.functions.times import EVENT_TIME, utc_date
-from searchlens.operators.requests import ALL_FIELDS, parse_requests, with_defaults
+from searchlens.operators.privacy import mask_text
+from searchlens.operators.requests import ALL_FIELDS, QUERY, parse_requests, with_defaults
 from searchlens.periods import ALL_TIME, DAY, Period, in_any
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.files import Files
@@ -67,9 +68,12 @@ class Feeds:
     def requests(self, *periods: Period, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
         """Typed search requests of the periods, with at least ``fields``; missing ones are null."""
         if REQUESTS in self.settings.overrides:
-            return during(self.settings.overrides[REQUESTS], *periods)
-        events = self.events_to_parse(*periods) if fields else self.events(*periods)
-        return parse_requests(events, self.settings.log_format, fields)
+            requests = during(self.settings.overrides[REQUESTS], *periods)
+        else:
+            events = self.events_to_parse(*periods) if fields else self.events(*periods)
+            requests = parse_requests(events, self.settings.log_format, fields)
+        audience = self.settings.masked_for
+        return mask_text(requests, audience) if audience and QUERY in fields else requests
 
     def filled_requests(self, *periods: Period, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
         """Typed search requests of the periods, with stand-ins for missing main fields."""

@@ -35,9 +35,10 @@ MAX_PILE = 32
 _COMMITS = "commits"
 _DATA = "data"
 _PARTITION = "period"
+_LAST_APPENDED = "last_appended"
 _FILE_SINK_LOG = "_spark_metadata"
 
-Marks = Mapping[str, int | str]
+Marks = Mapping[str, int | str | list[str]]
 
 
 @dataclass(frozen=True)
@@ -159,13 +160,17 @@ class Table:
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows. Once many appends have piled up for one day or month, they are rewritten."""
-        latest = self._latest()
-        folders = latest.folders + self._write(rows)
+        latest, added = self._latest(), self._write(rows)
+        folders = latest.folders + added
         pile_sizes = Counter(map(self._span, folders))
         piled = [folder for folder in folders if pile_sizes[self._span(folder)] > MAX_PILE]
         if piled:
             folders = sorted(set(folders) - set(piled)) + self._write(self._scan(piled))
-        self._commit(latest, folders, marks)
+        self._commit(latest, folders, {**(marks or {}), _LAST_APPENDED: added})
+
+    def last_appended(self) -> DataFrame:
+        """The rows that the latest ``append`` added."""
+        return self._scan(self.marks().get(_LAST_APPENDED, []))
 
     def replace(
         self, rows: DataFrame | None, periods: Sequence[Period], marks: Marks | None = None

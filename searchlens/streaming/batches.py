@@ -12,11 +12,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from searchlens.functions.times import floor_time
-from searchlens.periods import DAY, EPOCH, HOUR, Period, merge_periods
+from searchlens.periods import DAY, EPOCH, HOUR, Period, bridge_gaps
 from searchlens.session import cached
 from searchlens.settings import Settings
 from searchlens.sources.tables import CHECKPOINTS, Marks, Store, Table
 
+# Each period is a condition in a filter. Beyond this many, the time between the closest ones is
+# recomputed along with them.
+MAX_PERIODS = 16
+
 
 @dataclass(frozen=True)
 class AppendOnlyTable:
@@ -56,8 +60,7 @@ class Batch:
     """A micro-batch. After a stop, Spark hands over the unfinished one again.
 
     The batch's number is committed together with its rows, so a table skips a batch that it
-    already has. Both methods return the periods that the batch touched either way, so that
-    whatever is derived from the table gets refreshed on the second attempt too.
+    already has.
     """
 
     rows: DataFrame
@@ -65,23 +68,26 @@ class Batch:
     number: int
 
     def append_to(self, table: Table, rows: DataFrame) -> list[Period]:
-        """Add rows computed from the batch to a table; returns the hours that they fall in."""
-        with cached(rows):
-            hours = _touched(rows, table, HOUR)
-            if hours and self._is_new_to(table):
-                table.append(rows, self._marks)
-        return hours
+        """Add rows computed from the batch to a table; returns whole hours that cover them.
+
+        They are returned on a second attempt too, so that whatever is derived from the table still
+        gets refreshed.
+        """
+        if self._is_new_to(table):
+            table.append(rows, self._marks)
+        return _touched(table.last_appended(), table, HOUR)
 
     def merge_into(
         self, table: Table, totals: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> list[Period]:
-        """Combine the batch's totals with those stored for the same days; returns the days."""
-        with cached(totals):
-            days = _touched(totals, table, DAY)
-            if days and self._is_new_to(table):
-                both = table.read(*days).select(*totals.columns).unionByName(totals)
-                table.replace(combine(both), days, self._marks)
-        return days
+    ) -> None:
+        """Combine the batch's totals with those stored for the same days."""
+        if not table.exists():
+            table.overwrite(combine(totals), self._marks)
+        elif self._is_new_to(table):
+            with cached(totals):
+                if days := _touched(totals, table, DAY):
+                    both = table.read(*days).select(*totals.columns).unionByName(totals)
+                    table.replace(combine(both), days, self._marks)
 
     @property
     def _marks(self) -> Marks:
@@ -125,7 +131,7 @@ def _run(writer: DataStreamWriter, name: str, store: Store, settings: Settings)
 
 
 def _touched(rows: DataFrame, table: Table, step: timedelta) -> list[Period]:
-    """The hours or days that hold rows. Their number is bounded by the calendar."""
+    """Whole hours or days that cover the rows. What is collected is bounded by the calendar."""
     starts = rows.select(F.unix_seconds(floor_time(table.moment(), step))).distinct().collect()
     moments = (EPOCH + timedelta(seconds=seconds) for (seconds,) in starts)
-    return merge_periods(Period(start, start + step) for start in moments)
+    return bridge_gaps((Period(start, start + step) for start in moments), MAX_PERIODS)

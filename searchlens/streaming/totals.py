@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.functions.times import floor_time, utc_date, utc_hour
-from searchlens.operators.requests import OUTCOME, SERVICE, USER
+from searchlens.operators.requests import CALLER, OUTCOME
 from searchlens.operators.rollups import combine_totals, running_totals
 from searchlens.periods import MINUTE
 from searchlens.settings import DEFAULTS, Settings
@@ -84,8 +84,9 @@ def add_totals(table: Table, keys: Sequence[str], batch: Batch) -> None:
 def _keep_totals(feeds: Feeds, spec: TableSpec, keys: Mapping[str, Column]) -> DataFrame:
     store = Store.of(feeds.spark, feeds.settings)
     table = store.table(spec)
+    fields = [name for name in CALLER if name in keys]
     # A batch arrives fully computed, so unused fields have to be dropped on the stream.
-    requests = requests_for(spec.name, feeds, store, SERVICE, USER, *OUTCOME).select(
+    requests = requests_for(spec.name, feeds, store, *fields, *OUTCOME).select(
         *(key.alias(name) for name, key in keys.items()), *OUTCOME
     )
     add = partial(add_totals, table, list(keys))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Callable, Iterable
+from dataclasses import replace
 from types import ModuleType
 
 from pyspark.errors import AnalysisException
@@ -25,7 +26,6 @@ from searchlens.plans import (
 from searchlens.plans import privacy as privacy_reports
 from searchlens.session import map_concurrently, summary_of
 from searchlens.settings import DEFAULTS, Settings
-from searchlens.sources.feeds import Feeds
 from searchlens.sources.tables import Store
 
 log = logging.getLogger(__name__)
@@ -77,8 +77,7 @@ def report_as(
     if name in ADMIN_ONLY:
         raise PermissionError(f"{name} is for admin roles only")
     if name not in _READS_UNMASKED:
-        requests = Feeds(spark, data_dir, settings).requests()
-        settings = settings.using(requests=privacy.mask_text(requests, audience))
+        settings = replace(settings, masked_for=audience)
     rows = REPORTS[name](spark, data_dir, settings)
     if name in TENANT_COLUMNS:
         return privacy.tenant_rows(rows, TENANT_COLUMNS[name], role, settings.admin_roles)

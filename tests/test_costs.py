@@ -57,7 +57,7 @@ def test_the_latest_and_then_the_highest_price_wins(spark):
     rows = [price(9, 1, 2), price(2, 2, 2), price(3, 2, 2), price(5, None, 9), price(4, 4, None)]
     days = Period.of_days(date(2025, 1, 1), date(2025, 1, 4))
     assert rows_of(pricing.daily_prices(feed(spark, "pricing", rows), days)) == [
-        (date(2025, 1, 1), 9, 1),
-        (date(2025, 1, 2), 3, 3),
-        (date(2025, 1, 4), 4, 1),
+        (date(2025, 1, 1), 9, 1, 0),
+        (date(2025, 1, 2), 3, 3, 7),
+        (date(2025, 1, 4), 4, 1, 0),
     ]

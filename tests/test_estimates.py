@@ -163,14 +163,14 @@ def test_held_out_days_do_not_influence_the_stored_model(spark, data_dir, settin
 
 
 def test_on_sample_traffic_the_model_beats_the_mean_and_flags_little(spark, sample_dir, settings):
-    forecast = records_of(model_jobs.learned_volume_forecast(spark, sample_dir, settings))
+    days = records_of(model_jobs.learned_volume_forecast(spark, sample_dir, settings))
     trained_on = Feeds(spark, sample_dir).requests(TRAINING).groupBy("service_name").count()
     totals = by_key(trained_on, "service_name", "count")
-    error = sum(abs(row["actual_requests"] - row["predicted_requests"]) for row in forecast)
-    naive = sum(abs(row["actual_requests"] - totals[row["service_name"]] / 35) for row in forecast)
+    error = sum(abs(row["actual_requests"] - row["predicted_requests"]) for row in days)
+    naive = sum(abs(row["actual_requests"] - totals[row["service_name"]] / 35) for row in days)
     assert error <= 0.95 * naive
-    inside = [row["lower_bound"] <= row["actual_requests"] <= row["upper_bound"] for row in forecast]
-    assert sum(inside) >= 0.85 * len(inside)
+    hits = sum(row["lower_bound"] <= row["actual_requests"] <= row["upper_bound"] for row in days)
+    assert hits >= 0.85 * len(days)
 
     scored = model_jobs.score_with_stored_model(spark, sample_dir, settings, HELD_OUT)
-    assert 0 < scored.where("is_anomaly").count() <= 0.1 * len(forecast)
+    assert 0 < scored.where("is_anomaly").count() <= 0.1 * len(days)
