@@ -56,7 +56,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"{args.name} keeps tables and needs --store")
     if args.follow and args.name not in STREAMS:
         parser.error("only streams take --follow")
-    if unknown := options.keys() - inspect.signature(entry_point).parameters.keys():
+    parameters = inspect.signature(entry_point).parameters
+    if "views" in parameters:
+        # The session ends with this command, so nobody could query them.
+        options["views"] = False
+    if unknown := options.keys() - parameters.keys():
         parser.error(f"{args.name} does not take --{min(unknown).replace('_', '-')}")
     if args.name in REPORTS:
         return _output(report_as(role, args.name, spark, args.data, settings), args)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from searchlens.jobs.alert_definitions import (
     STANDING_ALERTS,
     alert_inputs,
 )
-from searchlens.operators import freshness
 from searchlens.operators import alert_rules as rules
+from searchlens.operators import freshness
 from searchlens.operators.merges import stacked
 from searchlens.periods import Period
 from searchlens.plans.health import health_checks
@@ -84,11 +85,15 @@ def index_freshness_check(
 
 
 def monitoring_health(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    consumed_through: datetime | None = None,
 ) -> DataFrame:
     """Check the monitoring's own rollup, event flow and stream, and alert if any is critical."""
     store = Store.of(spark, settings)
-    checks = store.saved("latest_health_checks", health_checks(spark, data_dir, settings))
+    checks = health_checks(spark, data_dir, settings, consumed_through)
+    checks = store.saved("latest_health_checks", checks)
     critical = rules.entities_over(rules.critical_checks(checks))
     _record(store, settings, _named(MONITORING_STALE, critical))
     return checks

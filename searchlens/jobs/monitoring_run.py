@@ -18,7 +18,7 @@ from searchlens.session import map_concurrently, summary_of
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
 from searchlens.sources.literals import literal_frame
-from searchlens.sources.tables import Store, TableSpec, with_fixed_store
+from searchlens.sources.tables import Store, Table, TableSpec, with_fixed_store
 from searchlens.streaming import ingest, metrics, sla_audit, totals
 from searchlens.views import register_tables, register_views
 
@@ -104,6 +104,12 @@ def _roll_up_services(turn: Turn) -> None:
         turn.call(rollups.backfill_priced_rollup, first_day=first_day, last_day=last_day)
 
 
+def _check_health(turn: Turn) -> None:
+    """The stream has consumed what had arrived when its last completed turn fell due."""
+    ingested = _completed(Store.of(turn.spark, turn.settings).table(TASK_LOG)).get(_INGEST)
+    turn.call(alerts.monitoring_health, consumed_through=ingested or turn.settings.monitoring_start)
+
+
 def _sweep_due_alerts(turn: Turn) -> None:
     """The spike, index and health alerts are left to the tasks that record them."""
     elsewhere = (*notifications.SPIKE_ALERTS, STALE_INDEX, MONITORING_STALE)
@@ -143,7 +149,7 @@ STAGES: Sequence[Sequence[Task]] = (
     ),
     (
         _plain(self_checks.validation_suite_run, _HOURLY),
-        _plain(alerts.monitoring_health, _HOURLY),
+        Task("monitoring_health", _HOURLY, _check_health),
     ),
     (
         Task("alert_sweep", every(MINUTE), _sweep_due_alerts),
@@ -157,7 +163,7 @@ def scheduled_monitoring_run(
     data_dir: str,
     settings: Settings = DEFAULTS,
     stages: Sequence[Sequence[Task]] = STAGES,
-    views: Sequence[str] | None = None,
+    views: bool = True,
 ) -> DataFrame:
     """Run every job and alert that is due at ``as_of``, register the views, and return the log.
 
@@ -165,8 +171,7 @@ def scheduled_monitoring_run(
     failure the next run picks it up: streams resume from their checkpoints, the nightly rollups
     cover all missed days at once, and the spike alerts replay every missed check.
 
-    Afterwards the session has a view of each stored table, and of the reports named in ``views``,
-    by default all of them.
+    Unless ``views`` is off, the session then has a view of each stored table and each report.
     """
     settings = with_fixed_store(spark, settings)
     task_log = Store.of(spark, settings).table(TASK_LOG)
@@ -188,7 +193,7 @@ def scheduled_monitoring_run(
     # The first stage builds the stored tables from the feeds; the later ones read those tables.
     live = settings
     for stage in stages:
-        completed = {name: datetime.fromisoformat(at) for name, at in task_log.marks().items()}
+        completed = _completed(task_log)
         results = map_concurrently(spark, partial(attempt, live=live, completed=completed), stage)
         outcomes.update(zip((task.name for task in stage), results))
         task_log.mark(
@@ -200,11 +205,17 @@ def scheduled_monitoring_run(
     rows = [(settings.as_of, name, *outcome) for name, outcome in outcomes.items()]
     entries = literal_frame(spark, rows, TASK_LOG.schema)
     task_log.append(entries)
-    register_tables(Store.of(spark, settings))
-    register_views(spark, data_dir, live, names=views)
+    if views:
+        register_tables(Store.of(spark, settings))
+        register_views(spark, data_dir, live)
     return entries
 
 
+def _completed(task_log: Table) -> dict[str, datetime]:
+    """The due time that each task has last completed."""
+    return {name: datetime.fromisoformat(at) for name, at in task_log.marks().items()}
+
+
 def _on_stored_tables(
     spark: SparkSession, data_dir: str, settings: Settings, ingested: bool
 ) -> Settings:

@@ -16,7 +16,8 @@ states AS (
     UNION ALL
     SELECT edits.service_name, edits.sla_metric, edits.step, edits.edited_at,
         CASE WHEN edit_kind = 'DELETE' THEN [] ELSE list_transform(
-            if(len(targets) = 0, [edits.edited_at], list_transform(targets, lambda t: t.created_at)),
+            if(len(targets) = 0, [edits.edited_at],
+                list_transform(targets, lambda t: t.created_at)),
             lambda created: struct_pack(
                 threshold_value, severity, created_at := created, updated_at := edits.edited_at
             )

@@ -24,6 +24,7 @@ from searchlens.periods import HOUR, MICROSECOND, Period
 POLLED_AT = "check_timestamp"
 STATE = "indexing_state"
 STALE = "STALE"
+POLLS_PER_SLICE = 32
 
 
 def is_stale() -> Column:
@@ -46,24 +47,28 @@ def with_index_state(requests: DataFrame, snapshots: DataFrame, period: Period)
     """Add to each request of ``period`` the index state last seen for its service at that time.
 
     Sorting requests and snapshots together would send a busy service to a single task. Instead
-    the snapshots are condensed to stretches of one state, cut at every full hour, and each
-    request looks up the few stretches of its own service and hour.
+    the snapshots are condensed to stretches of one state, and each request looks up the stretches
+    of its own service and slice of time. The more frequent the polls, the shorter the slices, so a
+    request meets only a few stretches.
     """
+    slice_length = _slice_length(snapshots, period)
+
+    def slice_of(moment: Column | str) -> Column:
+        return F.floor(F.unix_seconds(moment) / F.col("slice_length"))
+
     start = F.greatest("valid_from", F.lit(period.start))
     end = F.least("valid_to", F.lit(period.end))
-    hours = F.sequence(
-        F.unix_seconds(utc_hour(start)),
-        F.unix_seconds(utc_hour(shifted(end, -MICROSECOND))),
-        F.lit(HOUR.seconds),
-    )
+    slices = F.sequence(slice_of(start), slice_of(shifted(end, -MICROSECOND)))
     stretches = (
         _state_stretches(snapshots)
         .where(F.col(STATE).isNotNull() & (start < end))
-        .withColumns({"until": end, "hour": F.explode(hours)})
+        .withColumns({"until": end, "slice_length": slice_length})
+        .select("service_name", STATE, "valid_from", "until", F.explode(slices).alias("slice"))
     )
     is_during = (F.col(EVENT_TIME) >= F.col("valid_from")) & (F.col(EVENT_TIME) < F.col("until"))
-    rows = requests.withColumn("hour", F.unix_seconds(utc_hour()))
-    joined = salted_join(rows, stretches, ["service_name", "hour"], "left", is_during)
+    rows = requests.withColumn("slice_length", slice_length)
+    rows = rows.select(*requests.columns, slice_of(EVENT_TIME).alias("slice"))
+    joined = salted_join(rows, stretches, ["service_name", "slice"], "left", is_during)
     return joined.select(*requests.columns, STATE)
 
 
@@ -83,6 +88,14 @@ def latency_by_index_state(requests: DataFrame, snapshots: DataFrame, period: Pe
     )
 
 
+def _slice_length(snapshots: DataFrame, period: Period) -> Column:
+    """A subquery for the seconds that ``POLLS_PER_SLICE`` polls take, up to an hour."""
+    seconds = (period.end - period.start).total_seconds()
+    polls_per_service = (F.count("*") + 1) / (F.approx_count_distinct("service_name") + 1)
+    length = F.least(F.ceil(POLLS_PER_SLICE * seconds / polls_per_service), F.lit(HOUR.seconds))
+    return snapshots.where(period.contains(POLLED_AT)).agg(length).scalar()
+
+
 def _state_stretches(snapshots: DataFrame) -> DataFrame:
     """Gapless stretches of each service's state; the last has no ``valid_to``.
 

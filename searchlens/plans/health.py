@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators import check_runs, freshness, health, log_quality, rollups, traffic
 from searchlens.operators.requests import SERVICE, STATUS, malformed_numbers
-from searchlens.periods import DAY, HOUR, MICROSECOND, MINUTE, WEEK, Period, floor_moment
+from searchlens.periods import DAY, HOUR, MICROSECOND, MINUTE, WEEK, Period, as_utc, floor_moment
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
 
@@ -81,10 +83,18 @@ def freshness_status(
     return freshness.freshness_status(Feeds(spark, data_dir, settings).snapshots())
 
 
-def health_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Is the nightly rollup current, are requests flowing, and is the stream caught up?"""
+def health_checks(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    consumed_through: datetime | None = None,
+) -> DataFrame:
+    """Is the nightly rollup current, are requests flowing, and is the stream caught up?
+
+    ``consumed_through`` is when the stream last caught up, by default one interval ago.
+    """
     feeds = Feeds(spark, data_dir, settings)
-    consumed_through = settings.as_of - STREAM_INTERVAL
+    consumed_through = as_utc(consumed_through or settings.as_of - STREAM_INTERVAL)
     unread = Period(consumed_through + MICROSECOND, settings.history.end)
     archive, requests = feeds.read("rollup_archive"), feeds.newest_request_times()
     ages = health.data_ages(archive, requests, settings.as_of)

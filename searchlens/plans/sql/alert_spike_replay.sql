@@ -11,7 +11,8 @@ readings AS (
     UNION ALL
     SELECT 'guarded_error_spike', tick, 100 * count(*) FILTER (status_code <> 200) / count(*),
         count(*)
-    FROM ticks JOIN requests ON event_timestamp >= tick - INTERVAL 10 MINUTE AND event_timestamp < tick
+    FROM ticks
+    JOIN requests ON event_timestamp >= tick - INTERVAL 10 MINUTE AND event_timestamp < tick
     GROUP BY tick
     HAVING count(*) > 10
 )

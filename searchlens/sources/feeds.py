@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from searchlens.operators.requests import ALL_FIELDS, QUERY, parse_requests, wit
 from searchlens.periods import ALL_TIME, DAY, Period, in_any
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.files import Files
+from searchlens.sources.literals import literal_frame
 from searchlens.sources.scans import LARGEST_SPLIT, row_group_filter, spread_over_idle_cores
 from searchlens.sources.schemas import FEED_SCHEMAS
 
@@ -22,6 +23,9 @@ EVENT_LOG = "raw_events"
 REQUESTS = "requests"
 EVENT_DATE = "event_date"
 
+# These hold what earlier monitoring has produced. A new deployment may leave them out.
+HISTORY_FEEDS = ("rollup_archive", "check_results")
+
 
 class Feeds:
     """Each feed is a file or a folder named ``<feed>.<format>`` inside ``data_dir``.
@@ -31,7 +35,7 @@ class Feeds:
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
-        self.data_dir = data_dir
+        self.data_dir = str(data_dir)
         self.settings = settings
         self._scans: dict[tuple, DataFrame] = {}
 
@@ -42,7 +46,7 @@ class Feeds:
     def read_stream(self, name: str) -> DataFrame:
         """Follow a feed as files are added to it."""
         path = self._path(name)
-        if Files(self.spark, path).is_file(path):
+        if self._files.is_file(path):
             # A file stream wants a folder or a pattern, so a lone file is given as a pattern.
             folder, _, file_name = path.rpartition("/")
             path = f"{folder}/{{{file_name}}}"
@@ -128,6 +132,8 @@ class Feeds:
         """At least those rows of a feed whose ``time_column`` lies in one of the periods."""
         if name in self.settings.overrides:
             return self.settings.overrides[name]
+        if name in HISTORY_FEEDS and self._is_left_out(name):
+            return literal_frame(self.spark, [], FEED_SCHEMAS[name])
         key = (name, time_column, periods)
         if key not in self._scans:
             reader = self.spark.read.schema(FEED_SCHEMAS[name]).option("timeZone", "UTC")
@@ -137,15 +143,21 @@ class Feeds:
             self._scans.setdefault(key, rows)
         return self._scans[key]
 
+    def _is_left_out(self, name: str) -> bool:
+        return not self._files.exists(self._path(name)) and self._files.exists(self.data_dir)
+
     def _has_statistics(self, name: str, time_column: str) -> bool:
         """Parquet knows the time range of a row group, except in its legacy 96-bit encoding."""
         if self.settings.feed_format != "parquet":
             return False
-        path = self._path(name)
-        return f" int64 {time_column} " in Files(self.spark, path).parquet_schema(path)
+        return f" int64 {time_column} " in self._files.parquet_schema(self._path(name))
+
+    @cached_property
+    def _files(self) -> Files:
+        return Files(self.spark, self.data_dir)
 
     def _path(self, name: str) -> str:
-        return f"{str(self.data_dir).rstrip('/')}/{name}.{self.settings.feed_format}"
+        return f"{self.data_dir.rstrip('/')}/{name}.{self.settings.feed_format}"
 
 
 def during(events: DataFrame, *periods: Period) -> DataFrame:

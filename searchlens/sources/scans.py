@@ -31,8 +31,8 @@ def row_group_filter(spark: SparkSession, column: str, periods: Sequence[Period]
     both, either = getattr(filters, "and"), getattr(filters, "or")
     ranges = (
         both(
-            filters.gtEq(stored, (period.start - EPOCH) // unit),
-            filters.ltEq(stored, (period.end - EPOCH) // unit),
+            filters.gtEq(stored, _as_long((period.start - EPOCH) // unit, outwards=-1)),
+            filters.ltEq(stored, _as_long((period.end - EPOCH) // unit, outwards=1)),
         )
         for period in periods
         for unit in (MICROSECOND, MILLISECOND)
@@ -62,3 +62,8 @@ def spread_over_idle_cores(
     if not WORTH_SPREADING <= feed_bytes * share <= split * cores / 2:
         return rows
     return rows.repartitionById(cores, F.pmod(by, F.lit(cores)))
+
+
+def _as_long(bound: int, outwards: int) -> int:
+    """A bound near 1970 would reach Java as a 32-bit integer, so it is moved out of that range."""
+    return bound if abs(bound) > 2**31 else outwards * 2**32

@@ -35,10 +35,9 @@ MAX_PILE = 32
 _COMMITS = "commits"
 _DATA = "data"
 _PARTITION = "period"
-_LAST_APPENDED = "last_appended"
 _FILE_SINK_LOG = "_spark_metadata"
 
-Marks = Mapping[str, int | str | list[str]]
+Marks = Mapping[str, int | str]
 
 
 @dataclass(frozen=True)
@@ -166,11 +165,11 @@ class Table:
         piled = [folder for folder in folders if pile_sizes[self._span(folder)] > MAX_PILE]
         if piled:
             folders = sorted(set(folders) - set(piled)) + self._write(self._scan(piled))
-        self._commit(latest, folders, {**(marks or {}), _LAST_APPENDED: added})
+        self._commit(replace(latest, last_appended=added), folders, marks)
 
     def last_appended(self) -> DataFrame:
         """The rows that the latest ``append`` added."""
-        return self._scan(self.marks().get(_LAST_APPENDED, []))
+        return self._scan(self._latest().last_appended)
 
     def replace(
         self, rows: DataFrame | None, periods: Sequence[Period], marks: Marks | None = None
@@ -249,7 +248,7 @@ class Table:
 
     def _commit(self, base: _Commit, folders: list[str], marks: Marks | None) -> None:
         marks = {**base.marks, **(marks or {})}
-        commit = _Commit(base.number + 1, self._schema.toDDL(), folders, marks)
+        commit = _Commit(base.number + 1, self._schema.toDDL(), folders, base.last_appended, marks)
         path = _commit_file(self.path, commit.number)
         self._files.create_text(path, json.dumps(vars(commit), indent=1))
 
@@ -259,6 +258,7 @@ class _Commit:
     number: int
     schema: str
     folders: list[str]
+    last_appended: list[str]
     marks: Marks
 
 
@@ -276,7 +276,7 @@ def _latest_commit(files: Files, table: str) -> _Commit:
     while not is_unused(beyond):
         beyond *= 2
     if beyond == 1:
-        return _Commit(0, "", [], {})
+        return _Commit(0, "", [], [], {})
     first_unused = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused)
     return _Commit(**json.loads(files.read_text(_commit_file(table, first_unused - 1))))
 

@@ -7,11 +7,12 @@ from datetime import timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from searchlens import Period, Settings
 from searchlens.functions.times import utc_date
-from searchlens.periods import HOUR
+from searchlens.periods import EPOCH, HOUR
 from searchlens.settings import DEFAULTS
 from searchlens.sources.feeds import Feeds
 from searchlens.sources.scans import LARGEST_SPLIT, MEGABYTE, spread_over_idle_cores
@@ -46,6 +47,7 @@ def test_row_groups_of_other_times_are_skipped(spark, data_dir, encoding, decode
     assert scan_metric(events, "numOutputRows") == decoded
     assert feeds.events(Period(end=DEFAULTS.as_of)).count() == 99
     assert feeds.events(Period(start=DEFAULTS.as_of)).count() == 1
+    assert feeds.events(Period(start=EPOCH)).count() == 100
 
 
 def test_folders_of_other_dates_are_skipped(spark, data_dir):
@@ -75,6 +77,13 @@ def test_feeds_can_come_in_other_formats(spark, data_dir, feed_format):
     ]
 
 
+def test_a_new_deployment_needs_no_history_but_does_need_its_folder(spark, data_dir):
+    assert Feeds(spark, data_dir).read("rollup_archive").isEmpty()
+    for folder, name in ((data_dir, "raw_events"), (f"{data_dir}/mistyped", "rollup_archive")):
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            Feeds(spark, folder).read(name)
+
+
 def test_the_declared_schemas_name_columns_that_the_feeds_have(spark, sample_dir):
     for name in FEED_SCHEMAS:
         stored = pq.read_schema(f"{sample_dir}/{name}.parquet").names

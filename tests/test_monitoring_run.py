@@ -34,6 +34,8 @@ def test_a_run_after_a_stop_catches_up_on_everything(spark, data_dir, settings):
     }.items():
         assert assert_matches_sql(spark.table(view), name, data_dir)
     assert set(rows_of(spark.table("rollup_drift"), "drift_status")) == {("MATCHED",)}
+    health = by_key(spark.table("stored_latest_health_checks"), "check_name", "health_status")
+    assert health["STREAM_LAG"] == "CAUGHT_UP"
     oldest = "SELECT min(metric_date) FROM rollup_archive WHERE metric_date >= '2023-11-05'"
     kept = spark.sql("SELECT min(metric_date) FROM stored_user_daily_metrics")
     assert rows_of(kept) == sql_rows(oldest, data_dir)
@@ -56,7 +58,7 @@ def test_a_failure_blocks_only_its_dependents_and_is_tried_again(spark, data_dir
     )
 
     def statuses():
-        log = scheduled_monitoring_run(spark, data_dir, settings, stages, views=())
+        log = scheduled_monitoring_run(spark, data_dir, settings, stages, views=False)
         return by_key(log, "task", "status")
 
     assert statuses() == {"load": "FAILED", "nightly": "DONE", "report": "BLOCKED"}

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import random
 import re
+from bisect import bisect_right
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from searchlens.operators.freshness import with_index_state
 from searchlens.operators.skew import salted_join, with_frequency
+from searchlens.periods import HOUR
+from searchlens.settings import DEFAULTS
 from searchlens.views import REPORTS
-from tests.comparing import final_plan, rows_of
+from tests.building import ago, feed, request, requests
+from tests.comparing import final_plan, in_order, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +58,24 @@ def test_a_common_value_is_counted_without_gathering_its_copies(unassisted):
     assert largest_share(counted) < 0.3
 
 
+def test_frequent_polls_give_each_request_its_latest_state(unassisted):
+    rng = random.Random(1)
+    period = DEFAULTS.last(2 * HOUR)
+    moments = [ago(seconds=rng.randrange(3 * 3600) / 2) for _ in range(3000)]
+    states = {at: rng.choice(["ACTIVE", "FAILED", None]) for at in sorted(moments[:2500])}
+    polls = (
+        {"check_timestamp": at, "service_name": "shop", "indexing_state": state}
+        for at, state in states.items()
+    )
+    asked, polled = [ago(hours=2), *moments[2000:]], list(states)
+    found = with_index_state(
+        requests(unassisted, map(request, asked)), feed(unassisted, "freshness_log", polls), period
+    )
+    known = [None, *states.values()]
+    expected = ((at, known[bisect_right(polled, at)]) for at in asked)
+    assert rows_of(found, "event_timestamp", "indexing_state") == in_order(expected)
+
+
 def test_a_hot_join_key_is_spread_and_loses_no_row(unassisted):
     key = F.when(F.col("id") % 4 > 0, 0).when(F.col("id") > 0, F.col("id"))
     facts = unassisted.range(8000).withColumn("key", key)
