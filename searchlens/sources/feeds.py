@@ -7,16 +7,15 @@ from collections.abc import Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from searchlens.functions.times import EVENT_TIME, utc_date
+from searchlens.functions.times import EVENT_TIME
 from searchlens.operators.privacy import mask_text
 from searchlens.operators.requests import ALL_FIELDS, QUERY, parse_requests, with_defaults
 from searchlens.periods import ALL_TIME, DAY, Period, in_any
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.files import Files
 from searchlens.sources.literals import literal_frame
-from searchlens.sources.scans import LARGEST_SPLIT, row_group_filter, spread_over_idle_cores
+from searchlens.sources.scans import row_group_filter, spread_over_idle_cores
 from searchlens.sources.schemas import FEED_SCHEMAS
 
 EVENT_LOG = "raw_events"
@@ -63,7 +62,7 @@ class Feeds:
         """The same events, on enough tasks to keep every core busy with their documents."""
         log = self._scan(EVENT_LOG, EVENT_TIME, *periods)
         share = sum(period.share_of(self.settings.monitored) for period in periods or [ALL_TIME])
-        return spread_over_idle_cores(during(log, *periods), F.hash(EVENT_TIME), log, share)
+        return spread_over_idle_cores(during(log, *periods), log, share)
 
     def arrivals(self, period: Period) -> DataFrame:
         """Raw events of every kind that reached the log in the period."""
@@ -100,11 +99,9 @@ class Feeds:
         return self.request_times(self.settings.history) if last_day.isEmpty() else last_day
 
     def request_stream(self, *fields: str) -> DataFrame:
-        """The typed search requests as they are added to the log; missing fields are null."""
-        # Whole days stay together, so that a table split by day gets few files.
-        day = F.unix_date(utc_date())
-        events = spread_over_idle_cores(self.read_stream(EVENT_LOG), day, self.events())
-        return parse_requests(events, self.settings.log_format, fields or ALL_FIELDS)
+        """Fields of the search requests as they are added to the log; missing ones are null."""
+        events = spread_over_idle_cores(self.read_stream(EVENT_LOG), self.events())
+        return parse_requests(events, self.settings.log_format, fields)
 
     def usage(self, period: Period) -> DataFrame:
         """The rows of the daily bill that are dated in the period."""
@@ -126,7 +123,7 @@ class Feeds:
     def documents(self) -> DataFrame:
         """The long texts, whose row groups are too large for a scan to split finely."""
         texts = self.read("documents")
-        return spread_over_idle_cores(texts, F.hash("doc_id"), texts, smallest_split=LARGEST_SPLIT)
+        return spread_over_idle_cores(texts, texts, large_row_groups=True)
 
     def _scan(self, name: str, time_column: str = "", *periods: Period) -> DataFrame:
         """At least those rows of a feed whose ``time_column`` lies in one of the periods."""

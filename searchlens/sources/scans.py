@@ -5,18 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.periods import EPOCH, MICROSECOND, MILLISECOND, Period
 from searchlens.sources.files import java_class
 
-MEGABYTE = 2**20
-# The least and the most that Spark gives one scan task by default.
-SMALLEST_SPLIT = 4 * MEGABYTE
-LARGEST_SPLIT = 128 * MEGABYTE
-# Less input than this is done before a shuffle of it would be.
-WORTH_SPREADING = MEGABYTE // 2
+# Fewer bytes than this are worked through before a shuffle of them would be done.
+WORTH_SPREADING = 512 * 1024
 
 
 def row_group_filter(spark: SparkSession, column: str, periods: Sequence[Period]) -> dict[str, str]:
@@ -44,24 +39,22 @@ def row_group_filter(spark: SparkSession, column: str, periods: Sequence[Period]
 
 
 def spread_over_idle_cores(
-    rows: DataFrame,
-    by: Column,
-    feed: DataFrame,
-    share: float = 1.0,
-    smallest_split: int = SMALLEST_SPLIT,
+    rows: DataFrame, feed: DataFrame, share: float = 1.0, large_row_groups: bool = False
 ) -> DataFrame:
-    """Deal out rows by a whole number if their scan would occupy at most half of the cores.
+    """Deal out rows evenly if their scan would occupy at most half of the cores.
 
     ``rows`` are about ``share`` of ``feed`` and lie next to each other in its files. Parsing or
-    redacting a row costs ten times as much as shuffling it. Input that fills the cores is worked on
-    where it is read, so this shuffle never grows beyond half a split per core.
+    redacting a row costs several times as much as shuffling it. Input that fills the cores is
+    worked on where it is read, so this shuffle stays at about half a split per core.
     """
-    cores = feed.sparkSession.sparkContext.defaultParallelism
+    spark = feed.sparkSession
+    cores, config = spark.sparkContext.defaultParallelism, spark._jconf
     feed_bytes = int(feed._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    split = min(max(feed_bytes / cores, smallest_split), LARGEST_SPLIT)
-    if not WORTH_SPREADING <= feed_bytes * share <= split * cores / 2:
-        return rows
-    return rows.repartitionById(cores, F.pmod(by, F.lit(cores)))
+    split = config.filesMaxPartitionBytes()
+    if not large_row_groups:
+        split = min(split, max(feed_bytes / cores, config.filesOpenCostInBytes()))
+    leaves_cores_idle = WORTH_SPREADING <= feed_bytes * share <= split * cores / 2
+    return rows.repartition(cores) if leaves_cores_idle else rows
 
 
 def _as_long(bound: int, outwards: int) -> int:

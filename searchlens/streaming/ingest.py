@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.functions.times import utc_date
+from searchlens.operators.requests import parse_requests
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import EVENT_DATE, EVENT_LOG, REQUESTS, Feeds
 from searchlens.sources.files import Files
@@ -51,5 +52,7 @@ def requests_for(stream: str, feeds: Feeds, store: Store, *fields: str) -> DataF
 
 
 def _catch_up(feeds: Feeds, store: Store) -> DataFrame:
-    REQUEST_TABLE.fill(feeds.request_stream(), utc_date(), store, feeds.settings)
+    """Rows stay in the task that read them, so each task writes to just a few days."""
+    requests = parse_requests(feeds.read_stream(EVENT_LOG), feeds.settings.log_format)
+    REQUEST_TABLE.fill(requests, utc_date(), store, feeds.settings)
     return REQUEST_TABLE.read(store)

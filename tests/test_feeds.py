@@ -14,12 +14,13 @@ from searchlens import Period, Settings
 from searchlens.functions.times import utc_date
 from searchlens.periods import EPOCH, HOUR
 from searchlens.settings import DEFAULTS
+from searchlens.sources import scans
 from searchlens.sources.feeds import Feeds
-from searchlens.sources.scans import LARGEST_SPLIT, MEGABYTE, spread_over_idle_cores
 from searchlens.sources.schemas import FEED_SCHEMAS
-from tests.building import ago, event, feed
+from tests.building import add_file, ago, event, feed
 from tests.comparing import rows_of
 
+MEGABYTE = 2**20
 HOURLY_EVENTS = [event(ago(hours=hours)) for hours in range(100)]
 
 
@@ -93,10 +94,18 @@ def test_the_declared_schemas_name_columns_that_the_feeds_have(spark, sample_dir
 def test_only_input_that_would_leave_cores_idle_is_shuffled(spark):
     def is_spread(size, share):
         rows = spark.range(size // 8)
-        return spread_over_idle_cores(rows, F.hash("id"), rows, share) is not rows
+        return scans.spread_over_idle_cores(rows, rows, share) is not rows
 
-    one_wave = LARGEST_SPLIT * spark.sparkContext.defaultParallelism
+    one_wave = 128 * MEGABYTE * spark.sparkContext.defaultParallelism
     assert is_spread(MEGABYTE, 1) and is_spread(one_wave, 0.1)
     assert not is_spread(1000, 1)
     assert not is_spread(one_wave, 1)
     assert not is_spread(100 * one_wave, 0.1)
+
+
+def test_copies_of_one_event_are_spread_too(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(scans, "WORTH_SPREADING", 0)
+    cores = spark.sparkContext.defaultParallelism
+    add_file(data_dir, "raw_events", [event()] * 10 * cores)
+    tasks = Feeds(spark, data_dir).events_to_parse().groupBy(F.spark_partition_id()).count()
+    assert rows_of(tasks, "count") == [(10,)] * cores
