@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
 
     logging.basicConfig(level=logging.WARNING)
-    spark = build_session(args.master)
+    spark = build_session(args.master, dict(args.conf))
     if args.command == "superseded":
         print(*Store(spark, args.store).superseded(), sep="\n")
         return 0
@@ -86,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="searchlens", description="Search telemetry on Spark.")
     parser.add_argument("--master", help="Spark master, if not started by spark-submit")
+    parser.add_argument("--conf", type=_key_value, action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe every report, job and stream")
 
@@ -107,6 +108,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _key_value(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _settings(args: argparse.Namespace) -> Settings:
     return Settings(
         as_of=args.as_of,

@@ -124,6 +124,7 @@ def volume_replay(
     alert waits for 18 times the usual hour; pass 144 to have it fire at ``ratio`` times.
     """
 
+    # The window sees one row per tick.
     def requests_between(oldest: timedelta, newest: timedelta) -> Column:
         first, last = -ticks.slots_in(oldest), -ticks.slots_in(newest) - 1
         frame = Window.orderBy("tick").rangeBetween(first, last)
@@ -267,6 +268,7 @@ def silence_signals(
     requests: DataFrame, ticks: Ticks, window: timedelta = SILENCE_WINDOW
 ) -> DataFrame:
     """The ticks whose window held no request, with the time of the last one before."""
+    # The window sees one row per tick.
     earlier = Window.orderBy("tick").rowsBetween(Window.unboundedPreceding, -1)
     last_request = F.col("last_request")
     window_start = shifted(ticks.time_of(F.col("tick")), -window)

@@ -16,6 +16,7 @@ from searchlens.operators.tallies import (
     error_count,
     error_rate,
     latency_percentile,
+    many_groups,
     max_latency,
     mean_latency,
     request_count,
@@ -174,16 +175,14 @@ def _caller_metrics(
     rows: DataFrame, period: str, count_name: str, rank_name: str, texts: Sequence[str]
 ) -> DataFrame:
     keys = (period, *CALLER)
-    return (
-        tally(rows, keys, distinct=texts)
-        .groupBy(*keys)
-        .agg(
-            request_count().alias(count_name),
-            mean_latency(2).alias("avg_latency_ms"),
-            *(latency_percentile(rank).alias(rank_name.format(rank)) for rank in (50, 95, 99)),
-            max_latency().alias("max_latency_ms"),
-            error_count().alias("error_count"),
-            error_rate().alias("error_rate_pct"),
-            *(F.count(text).alias("unique_queries") for text in texts),
-        )
+    return many_groups(
+        tally(rows, keys, distinct=texts),
+        keys,
+        request_count().alias(count_name),
+        mean_latency(2).alias("avg_latency_ms"),
+        *(latency_percentile(rank).alias(rank_name.format(rank)) for rank in (50, 95, 99)),
+        max_latency().alias("max_latency_ms"),
+        error_count().alias("error_count"),
+        error_rate().alias("error_rate_pct"),
+        *(F.count(text).alias("unique_queries") for text in texts),
     )

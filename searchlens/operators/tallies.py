@@ -42,6 +42,15 @@ def tally(
     )
 
 
+def many_groups(tallies: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """The measures per group, for when the groups are many and small.
+
+    Spark then sorts the tallies by their keys, and is quick only where the first key decides.
+    """
+    groups = tallies.groupBy(F.xxhash64(*keys).alias("key_hash"), *keys)
+    return groups.agg(*measures).drop("key_hash")
+
+
 def request_count(where: Column | None = None) -> Column:
     """How many requests there are, or how many whose latency meets a condition."""
     counted = F.col("requests") if where is None else F.when(where, F.col("requests"))

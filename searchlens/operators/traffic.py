@@ -16,6 +16,7 @@ from searchlens.operators.tallies import (
     error_count,
     error_rate,
     latency_percentile,
+    many_groups,
     mean_latency,
     request_count,
     tally,
@@ -112,17 +113,15 @@ def tenant_metrics(requests: DataFrame) -> DataFrame:
     """Usage, latency and errors per tenant, service and day. A role is a tenant."""
     keys = ("tenant_identifier", "service_name", "usage_date")
     rows = requests.withColumns({"tenant_identifier": F.col("role_name"), "usage_date": utc_date()})
-    return (
-        tally(rows, keys, distinct=["user_name"])
-        .groupBy(*keys)
-        .agg(
-            request_count().alias("daily_requests"),
-            F.count("user_name").alias("active_users"),
-            mean_latency(2).alias("avg_latency_ms"),
-            latency_percentile(95).alias("p95_latency_ms"),
-            error_count().alias("error_count"),
-            error_rate().alias("error_rate_pct"),
-        )
+    return many_groups(
+        tally(rows, keys, distinct=["user_name"]),
+        keys,
+        request_count().alias("daily_requests"),
+        F.count("user_name").alias("active_users"),
+        mean_latency(2).alias("avg_latency_ms"),
+        latency_percentile(95).alias("p95_latency_ms"),
+        error_count().alias("error_count"),
+        error_rate().alias("error_rate_pct"),
     )
 
 

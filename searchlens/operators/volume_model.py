@@ -62,13 +62,14 @@ def fit(daily: DataFrame, training: Period) -> DataFrame:
             "busiest_day": F.max("daily_requests").over(_service()),
         }
     )
+    # Rounding removes the last digits, which depend on the order in which tasks were summed.
     return fitted.where(F.col("age") < 7).select(
         "service_name",
         "dow",
         F.lit(training.last_day).alias("trained_through"),
-        (F.col("scale") * F.col("rhythm")).alias("level"),
-        "daily_growth",
-        "dispersion",
+        F.round(F.col("scale") * F.col("rhythm"), 4).alias("level"),
+        F.round("daily_growth", 8).alias("daily_growth"),
+        F.round("dispersion", 8).alias("dispersion"),
         "busiest_day",
     )
 

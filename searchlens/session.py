@@ -18,6 +18,7 @@ Result = TypeVar("Result")
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 6
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SESSION_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -36,7 +37,10 @@ def build_session(
     builder = SparkSession.builder.appName("searchlens")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_SESSION_CONFIG, **(config or {})}).getOrCreate()
+    spark = builder.config(map={**_SESSION_CONFIG, **(config or {})}).getOrCreate()
+    if _is_local(spark) and not spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def new_shared_folder(spark: SparkSession) -> str:
@@ -44,7 +48,7 @@ def new_shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise ValueError(
                 f"set {CHECKPOINT_DIR} or Settings.store_dir to a folder that all executors share"
             )
@@ -75,3 +79,7 @@ def map_concurrently(
 def summary_of(error: Exception) -> str:
     """One line about a failure, for a status table."""
     return f"{type(error).__name__}: {next(iter(str(error).strip().splitlines()), '')}"
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

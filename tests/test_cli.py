@@ -15,7 +15,7 @@ from tests.comparing import rows_of
 @pytest.fixture
 def run(spark, data_dir, monkeypatch):
     write_feeds(data_dir, raw_events=[event(), event(ago(days=3), query="blue hat")])
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, config: spark)
     return lambda *args: cli.main([*args, "--data", data_dir, "--as-of", AS_OF.isoformat()])
 
 
