@@ -123,7 +123,7 @@ def _settings(args: argparse.Namespace) -> Settings:
         database=args.database,
         store_dir=args.store,
         feed_format=args.format,
-        max_files_per_batch=args.max_files,
+        max_files_per_batch=args.max_files or DEFAULTS.max_files_per_batch,
         stream_interval=timedelta(seconds=args.follow) if args.follow else None,
     )
 

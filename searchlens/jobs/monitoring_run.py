@@ -9,7 +9,9 @@ from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from searchlens.functions.times import utc_date
 from searchlens.jobs import alerts, configuration, notifications, publishing, rollups, self_checks
 from searchlens.jobs.alert_definitions import MONITORING_STALE, STALE_INDEX, STANDING_ALERTS
 from searchlens.operators.traffic import NIGHTLY_ROLLUP_TIME
@@ -87,8 +89,14 @@ def _plain(job: Callable[..., object], schedule: Schedule, *needs: str) -> Task:
 def _missed_days(turn: Turn) -> tuple[date, date]:
     """The first and last day that the nightly runs since the last completed one cover."""
     last_day = (turn.due_at - DAY).date()
-    first_day = (turn.completed or turn.settings.monitoring_start).date()
-    return min(first_day, last_day), last_day
+    first_day = turn.completed.date() if turn.completed else _first_logged_day(turn)
+    return min(first_day or last_day, last_day), last_day
+
+
+def _first_logged_day(turn: Turn) -> date | None:
+    """Going back any further would empty stored days whose events have left the log."""
+    feeds = Feeds(turn.spark, turn.data_dir, turn.settings)
+    return feeds.request_times(turn.settings.monitored).agg(F.min(utc_date())).first()[0]
 
 
 def _roll_up_users(turn: Turn) -> None:

@@ -43,7 +43,7 @@ class Settings:
         feed_format: File format, and file extension, of the feeds in the data folder.
         overrides: Frames to use instead of the feeds of the same name. The name ``requests``
             stands for an already parsed request table, which saves parsing the log again.
-        max_files_per_batch: Limits the size of each micro-batch of a stream.
+        max_files_per_batch: Limits each micro-batch of a stream, and so what a stop can undo.
         stream_interval: Keeps a stream running, with a batch at this interval. Without it, a
             stream consumes what has arrived and stops. ``as_of`` stays fixed while it runs.
     """
@@ -62,7 +62,7 @@ class Settings:
     store_dir: str | None = None
     feed_format: str = "parquet"
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
-    max_files_per_batch: int | None = None
+    max_files_per_batch: int | None = 10_000
     stream_interval: timedelta | None = None
 
     def __post_init__(self) -> None:

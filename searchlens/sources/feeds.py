@@ -15,7 +15,7 @@ from searchlens.periods import ALL_TIME, DAY, Period, in_any
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.files import Files
 from searchlens.sources.literals import literal_frame
-from searchlens.sources.scans import row_group_filter, spread_over_idle_cores
+from searchlens.sources.scans import row_group_filter, spread_over_idle_cores, stream_reader
 from searchlens.sources.schemas import FEED_SCHEMAS
 
 EVENT_LOG = "raw_events"
@@ -49,9 +49,7 @@ class Feeds:
             # A file stream wants a folder or a pattern, so a lone file is given as a pattern.
             folder, _, file_name = path.rpartition("/")
             path = f"{folder}/{{{file_name}}}"
-        reader = self.spark.readStream.schema(FEED_SCHEMAS[name]).option("timeZone", "UTC")
-        if self.settings.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.settings.max_files_per_batch)
+        reader = stream_reader(self.spark, FEED_SCHEMAS[name], self.settings.max_files_per_batch)
         return reader.format(self.settings.feed_format).load(path)
 
     def events(self, *periods: Period) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keeping scans cheap: skipping the row groups of other times, and leaving no core idle."""
+"""Scans that miss no file, skip the row groups of other times, and leave no core idle."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from searchlens.periods import EPOCH, MICROSECOND, MILLISECOND, Period
 from searchlens.sources.files import java_class
@@ -14,6 +15,15 @@ from searchlens.sources.files import java_class
 WORTH_SPREADING = 512 * 1024
 
 
+def stream_reader(spark: SparkSession, schema: str, max_files: int | None) -> DataStreamReader:
+    """A reader that follows a folder, in batches of up to ``max_files``.
+
+    By default Spark would pass over a new file that is dated over a week before the newest one.
+    """
+    reader = spark.readStream.schema(schema).options(timeZone="UTC", maxFileAge="36500d")
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 def row_group_filter(spark: SparkSession, column: str, periods: Sequence[Period]) -> dict[str, str]:
     """Reader options under which Parquet skips the row groups that lie outside all periods.
 

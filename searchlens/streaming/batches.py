@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -15,8 +16,11 @@ from searchlens.functions.times import floor_time
 from searchlens.periods import DAY, EPOCH, HOUR, Period, bridge_gaps
 from searchlens.session import cached
 from searchlens.settings import Settings
+from searchlens.sources.scans import stream_reader
 from searchlens.sources.tables import CHECKPOINTS, Marks, Store, Table
 
+log = logging.getLogger(__name__)
+
 # Each period is a condition in a filter. Beyond this many, the time between the closest ones is
 # recomputed along with them.
 MAX_PERIODS = 16
@@ -45,9 +49,7 @@ class AppendOnlyTable:
 
     def follow(self, store: Store, max_files_per_batch: int | None = None) -> DataFrame:
         """The table as the source of another stream."""
-        reader = store.spark.readStream.schema(self._stored_schema)
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        reader = stream_reader(store.spark, self._stored_schema, max_files_per_batch)
         return reader.parquet(store.path(self.name))
 
     @property
@@ -128,6 +130,9 @@ def _run(writer: DataStreamWriter, name: str, store: Store, settings: Settings)
         query.awaitTermination()
     finally:
         query.stop()
+    states = (state for batch in query.recentProgress for state in batch.stateOperators)
+    if any(state.numRowsDroppedByWatermark for state in states):
+        log.warning("%s has left out events that were delivered after their window closed", name)
 
 
 def _touched(rows: DataFrame, table: Table, step: timedelta) -> list[Period]:

@@ -7,6 +7,8 @@ sink, which whatever delivers the notifications can follow as a stream of its ow
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.functions.times import utc_month
@@ -38,8 +40,9 @@ def stream_live_service_metrics(
 ) -> DataFrame:
     """Each service's five-minute windows, written once as the watermark closes them."""
     store = Store.of(spark, settings)
-    requests = Feeds(spark, data_dir, settings).request_stream(SERVICE, *OUTCOME)
-    windows = live.closed_windows(requests, settings.settle_time)
+    # A backlog is taken in one batch, so the order of its files cannot close a window early.
+    feeds = Feeds(spark, data_dir, replace(settings, max_files_per_batch=None))
+    windows = live.closed_windows(feeds.request_stream(SERVICE, *OUTCOME), settings.settle_time)
     LIVE_METRICS.fill(windows, utc_month("window_end"), store, settings)
     return LIVE_METRICS.read(store).drop("month")
 

@@ -101,7 +101,7 @@ def requests(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return frame(spark, rows, REQUEST_SCHEMA)
 
 
-def add_file(data_dir: str, name: str, rows: Iterable[Mapping]) -> None:
+def add_file(data_dir: str, name: str, rows: Iterable[Mapping]) -> Path:
     """Deliver rows to a feed as one more Parquet file, with timestamps that carry no zone."""
     schema = to_arrow_schema(StructType.fromDDL(FEED_SCHEMAS[name]), timestamp_utc=False)
     folder = Path(data_dir) / f"{name}.parquet"
@@ -109,7 +109,7 @@ def add_file(data_dir: str, name: str, rows: Iterable[Mapping]) -> None:
     # A running stream must not see the file before it is complete.
     draft = folder / f".{uuid.uuid4().hex}"
     pq.write_table(pa.Table.from_pylist(list(rows), schema), draft)
-    draft.rename(folder / f"{draft.name[1:]}.parquet")
+    return draft.rename(folder / f"{draft.name[1:]}.parquet")
 
 
 def write_feeds(data_dir: str, **feeds: Iterable[Mapping]) -> str:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 from searchlens.jobs.monitoring_run import Task, every, scheduled_monitoring_run
 from searchlens.periods import DAY, HOUR
@@ -17,6 +17,7 @@ def test_a_run_after_a_stop_catches_up_on_everything(spark, data_dir, settings):
     feeds["raw_events"] = [
         row for row in feeds["raw_events"] if row["event_timestamp"] > ago(days=12)
     ]
+    feeds["rollup_archive"].append({"metric_date": date(2025, 10, 1), "user_name": "unlogged"})
     write_feeds(data_dir, **feeds)
 
     first = scheduled_monitoring_run(spark, data_dir, replace(settings, as_of=ago(days=8)))
@@ -39,6 +40,7 @@ def test_a_run_after_a_stop_catches_up_on_everything(spark, data_dir, settings):
     oldest = "SELECT min(metric_date) FROM rollup_archive WHERE metric_date >= '2023-11-05'"
     kept = spark.sql("SELECT min(metric_date) FROM stored_user_daily_metrics")
     assert rows_of(kept) == sql_rows(oldest, data_dir)
+    assert spark.table("stored_user_daily_metrics").where("user_name = 'unlogged'").count() == 1
 
 
 def test_a_failure_blocks_only_its_dependents_and_is_tried_again(spark, data_dir, settings):

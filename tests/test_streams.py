@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -66,6 +67,13 @@ def test_streams_share_the_request_table_once_the_store_has_one(spark, data_dir,
     assert sources == {"arrival_totals": "raw_events", "hourly_service_totals": "requests"}
 
 
+def test_a_file_with_an_old_date_is_still_consumed(spark, data_dir, settings):
+    add_file(data_dir, "raw_events", [event()])
+    ingest.stream_request_ingest(spark, data_dir, settings)
+    os.utime(add_file(data_dir, "raw_events", [event()]), (0, 0))
+    assert ingest.stream_request_ingest(spark, data_dir, settings).count() == 2
+
+
 def test_late_fast_requests_withdraw_a_p95_alert(spark, data_dir, settings):
     add_file(data_dir, "raw_events", [event(ago(minutes=58), latency=9000)])
     raised = alerts.stream_p95_alerts(spark, data_dir, settings)
@@ -140,6 +148,16 @@ def test_a_silent_service_is_resolved_and_stragglers_are_counted(spark, data_dir
     ]
 
 
+def test_a_delivery_for_a_closed_window_is_warned_about(spark, data_dir, settings, caplog):
+    add_file(data_dir, "raw_events", [event(ago(hours=1)), event()])
+    live.stream_live_service_metrics(spark, data_dir, settings)
+    assert "left out" not in caplog.text
+    add_file(data_dir, "raw_events", [event(ago(hours=1))])
+    windows = live.stream_live_service_metrics(spark, data_dir, settings)
+    assert rows_of(windows, "request_count") == [(1,)]
+    assert "left out" in caplog.text
+
+
 def test_a_running_stream_takes_up_new_files(spark, data_dir, settings):
     table = Store.of(spark, settings).table(totals.ARRIVAL_TOTALS)
     following = replace(settings, stream_interval=timedelta(seconds=0.2))
