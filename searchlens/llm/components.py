@@ -19,7 +19,7 @@ def component_roots(links: DataFrame) -> DataFrame:
     shared storage, so that a lost executor costs one step at most.
     """
     while True:
-        links = materialize(links.distinct())
+        links = materialize(links.select("high", "low").distinct())
         nodes = materialize(_nodes(links))
         # In a forest of stars, a node has one link to its root, or only links from its members.
         if nodes.where(F.col("links_down") + F.col("has_link_up") > 1).isEmpty():
