@@ -2,14 +2,32 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from searchlens.functions.exact import WHOLE
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,3})?\z"
+_DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,3})?\z"
+
+# A key that no logged document can know.
+_MARKER = uuid.uuid4().hex[:16]
+
+# How the parser's own spelling of a fraction, a zero, an overflow, an object or an array begins.
+_RESPELLED = r"""\A(?:-?\d++\.|-?0\z|"-?Infinity"\z|[{\[])"""
+_DEEPEST_LITERAL = 16
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NESTED = reduce(
+    lambda inner, _: rf'[{{\[](?:[^"{{}}\[\]]++|{_STRING}|{inner})*+[}}\]]',
+    range(_DEEPEST_LITERAL),
+    "(?!)",
+)
+_VALUE = rf"(?:{_STRING}|[\w.+-]++|{_NESTED})"
 
 ANY_KEYS = MapType(StringType(), StringType())
 
@@ -22,21 +40,47 @@ def text_fields(*names: str) -> StructType:
     return schema
 
 
-def parse_document(text: Column | str, schema: DataType) -> Column:
-    """Parse a JSON object into ``struct<fields, complete>``.
+def parse_document(text: Column | str, schema: StructType | MapType) -> Column:
+    """Parse a JSON object, for ``fields_of`` to read.
 
     ``from_json`` keeps what it read before an error and ignores anything after the closing
-    brace. So the text is parsed inside a wrapper that ends in a marker, and ``complete`` is true
-    only if the parser got there in step with the document's braces.
+    brace. So the text is parsed inside an array that goes on with a marker. The marker comes second
+    only if the text is exactly one whole value.
     """
-    wrapped = F.concat(F.lit('{"fields":'), text, F.lit(',"complete":true}'))
-    wrapper = StructType().add("fields", schema).add("complete", BooleanType())
-    return F.from_json(wrapped, wrapper, _STRICT_JSON)
+    wrapped = F.concat(F.lit('{"fields":['), text, F.lit(f',{{"{_MARKER}":""}}]}}'))
+    marked = schema if isinstance(schema, MapType) else StructType([*schema, *text_fields(_MARKER)])
+    wrapper = StructType().add("fields", ArrayType(marked))
+    return F.from_json(wrapped, wrapper, _STRICT_JSON)["fields"]
 
 
 def fields_of(document: Column) -> Column:
     """The fields of a ``parse_document``; null unless it was valid as a whole."""
-    return F.when(document["complete"], document["fields"])
+    return F.when(F.get(document, 1)[_MARKER].isNotNull(), F.get(document, 0))
+
+
+def has_text(text: Column | str, key: str, value: str) -> Column:
+    """Whether a JSON document is valid and holds this string under this top-level key."""
+
+    def element(*texts: str | None) -> Column:
+        return F.struct(*map(F.lit, texts)).cast(text_fields(key, _MARKER))
+
+    expected = F.array(element(value, None), element(None, ""))
+    return parse_document(text, text_fields(key)) == expected
+
+
+def as_logged(parsed: Column, text: Column | str, keys: Sequence[str]) -> Column:
+    """A field of a valid document, with any value but a string spelled as the document has it.
+
+    The parser writes such values anew: ``1.50`` as ``1.5``, or an object without its spaces. So the
+    few fields that look like its work are cut out of the text, by the ``keys`` that lead to them.
+    In a document nested over sixteen levels deep, the parser's spelling stays.
+    """
+    for key in keys:
+        wanted = rf"{_spellings(key)}\s*+:\s*+({_VALUE})"
+        member = rf"\s*+(?:{wanted}|{_STRING}\s*+:\s*+{_VALUE})\s*+[,}}]"
+        text = F.regexp_extract(text, rf"\A\s*+\{{(?:{member})*+\s*+\z", 1)
+    literal = F.when(text.rlike(r'\A[^"]'), text).otherwise(parsed)
+    return F.when(parsed.rlike(_RESPELLED), literal).otherwise(parsed)
 
 
 def computed_once(value: Column) -> Column:
@@ -59,3 +103,9 @@ def top_level_keys(text: Column | str) -> Column:
 def whole_number(text: Column) -> Column:
     """A decimal number rounded half away from zero; null for any other text or beyond 64 bits."""
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast(WHOLE).try_cast("long"))
+
+
+def _spellings(key: str) -> str:
+    """A pattern for a key as a JSON string, in which any character may be escaped."""
+    each = (rf"(?:\x{{{ord(letter):x}}}|\\u(?i:{ord(letter):04x}))" for letter in key)
+    return '"' + "".join(each) + '"'

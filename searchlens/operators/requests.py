@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import json
+import operator
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.documents import (
+    as_logged,
     computed_once,
     fields_of,
+    has_text,
     parse_document,
     text_fields,
     whole_number,
@@ -66,9 +69,7 @@ def is_request(log_format: LogFormat = LogFormat()) -> Column:
     name = log_format.request_event
     # Most records hold the name and nothing else, and comparing those is cheaper than parsing.
     is_plain = F.col("record_json") == json.dumps({"name": name}, separators=(",", ":"))
-    fields = F.struct(F.lit(name).alias("name"))
-    named = F.struct(fields.alias("fields"), F.lit(True).alias("complete"))
-    return is_plain | (parse_document("record_json", text_fields("name")) == named)
+    return is_plain | has_text("record_json", "name", name)
 
 
 def is_error() -> Column:
@@ -162,13 +163,17 @@ def _layout(log_format: LogFormat, fields: tuple[str, ...]) -> tuple[list[Column
         for name, schema in schemas.items()
         if schema.names
     ]
-    value, attributes = (fields_of(F.col(name)) for name in schemas)
-    texts = {
-        **{name: attributes[key] for name, key in attribute_keys.items()},
-        **{name: value[key] for name, key in value_keys.items()},
-        **{name: value[prefix + BODY_KEY][key] for name, key in body_keys.items()},
+    places = {
+        **{name: ("attributes", key) for name, key in attribute_keys.items()},
+        **{name: ("value", key) for name, key in value_keys.items()},
+        **{name: ("value", prefix + BODY_KEY, key) for name, key in body_keys.items()},
     }
-    return documents, [texts[name].alias(name) for name in fields]
+    return documents, [_text_at(*places[name]).alias(name) for name in fields]
+
+
+def _text_at(document: str, *keys: str) -> Column:
+    parsed = reduce(operator.getitem, keys, fields_of(F.col(document)))
+    return as_logged(parsed, f"{document}_json", keys)
 
 
 @cache

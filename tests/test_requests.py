@@ -9,7 +9,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from searchlens import LogFormat
+from searchlens.operators.log_quality import key_presence
 from searchlens.operators.requests import (
+    LATENCY,
     enrich_requests,
     malformed_numbers,
     parse_requests,
@@ -50,6 +52,38 @@ def test_text_is_kept_exactly_and_other_values_give_their_literal(spark):
     assert parsed == {str(n): text for n, (_, text) in enumerate(cases)}
 
 
+def test_literals_keep_their_logged_spelling(spark):
+    literals = ["1.50", "1e3", "-0", "4111111111111111.0", "1E400"]
+    literals += ['{ "a" : [1.0, "}\\""] }', "[ ]"]
+    cases = {f'"query": {literal} ': literal for literal in literals} | {
+        '"query":"1.50"': "1.50",
+        '"x":{"query":9.0},"q\\u0075ery":2.50,"y":"\\"query\\":3.0"': "2.50",
+        '"query":1.0,"query":2.00': "2.00",
+        f'"pad":"{"\\n" * 50_000}","query":[{"1.0," * 50_000}2]': f"[{'1.0,' * 50_000}2]",
+    }
+    events = (
+        event(user=str(n)) | {"value_json": '{"ai.obs.request_body": {%s}}' % body}
+        for n, body in enumerate(cases)
+    )
+    parsed = by_key(parse_requests(log(spark, *events)), "user_name", "query_text")
+    assert parsed == {str(n): text for n, text in enumerate(cases.values())}
+
+
+def test_a_number_is_rounded_from_its_logged_digits(spark):
+    value = '{"ai.obs.response_time_ms":12.49999999999999999999}'
+    assert only_row(parse_requests(log(spark, event() | {"value_json": value})))[LATENCY] == 12
+
+
+@pytest.mark.parametrize("tail", [',"x":1', ",{}", '],"x":[{}', "]}", ',"complete":true}'])
+def test_a_document_with_a_tail_has_no_keys(spark, tail):
+    whole = event()
+    documents = ("record_json", "attributes_json", "value_json")
+    events = log(spark, *(whole | {name: whole[name] + tail} for name in documents))
+    assert rows_of(parse_requests(events), "user_name", LATENCY) == [("ann", None), (None, 100)]
+    keys = rows_of(key_presence(events), "has_service", "has_latency")
+    assert keys == [(False, True), (True, False), (True, True)]
+
+
 def test_only_the_top_level_name_makes_a_request(spark):
     records = {
         '{"name":"SEARCH_REQUEST"}': True,
