@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -147,7 +148,11 @@ def abuse_detection(
 
 def session_traces(requests: DataFrame) -> DataFrame:
     """Each client session's size, reach, span and outcome."""
-    latest = F.max(F.struct(EVENT_TIME, "status_code"))
+    # Time and status as one number, since the greatest struct would need the requests sorted.
+    shift, room = F.lit(Decimal(2**63 + 1)), F.lit(Decimal(10**20))
+    status = F.coalesce(F.col("status_code") + shift, F.lit(0))
+    latest = F.max(F.unix_micros(EVENT_TIME) * room + status)
+    last_status = F.nullif(F.pmod(latest, room), F.lit(0)) - shift
     return (
         requests.where(F.col("session_id").isNotNull())
         .groupBy("session_id")
@@ -159,7 +164,7 @@ def session_traces(requests: DataFrame) -> DataFrame:
             F.min(EVENT_TIME).alias("first_request"),
             F.max(EVENT_TIME).alias("last_request"),
             F.count_if(is_error()).alias("error_count"),
-            latest["status_code"].alias("last_status"),
+            last_status.cast("long").alias("last_status"),
         )
     )
 

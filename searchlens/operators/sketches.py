@@ -9,23 +9,26 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.times import utc_date
 from searchlens.operators.requests import LATENCY
+from searchlens.operators.tallies import latency_percentile, request_count
 
 PERIOD_KEYS = ("grain", "period_start", "service_name")
 
 
-def approx_latency_percentiles(requests: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Latency percentiles per service by day, week and month, each within ``rank_error``."""
-    ranks = (50, 95, 99)
-    estimates = F.percentile_approx(
-        LATENCY, [rank / 100 for rank in ranks], math.ceil(1 / rank_error)
-    )
+def approx_latency_percentiles(requests: DataFrame) -> DataFrame:
+    """Latency percentiles per service by day, week and month, from daily histograms.
+
+    Requests are counted per day and millisecond first, and only these counts go on to the weeks and
+    months. The bins are so fine that the percentiles come out exact.
+    """
+    timed = requests.where(F.col(LATENCY).isNotNull())
+    bins = timed.groupBy("service_name", utc_date().alias("day"), LATENCY)
     return (
-        requests.where(F.col(LATENCY).isNotNull())
-        .select("service_name", LATENCY, _periods_of(utc_date()))
+        bins.agg(F.count("*").alias("requests"))
+        .select("*", _periods_of(F.col("day")))
         .groupBy(*PERIOD_KEYS)
         .agg(
-            F.count("*").alias("request_count"),
-            *(estimates[i].cast("double").alias(f"p{rank}_ms") for i, rank in enumerate(ranks)),
+            request_count().alias("request_count"),
+            *(latency_percentile(rank).alias(f"p{rank}_ms") for rank in (50, 95, 99)),
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 16
-HOT_KEYS = 4096
+CELLS_PER_VALUE = 4096
 
 
 def salted_join(
@@ -38,23 +38,32 @@ def salted_join(
     return salted.join(copies, matches, how).drop("salt", "lookup_salt", *renamed.values())
 
 
-def with_frequency(rows: DataFrame, key: str, name: str, hot_keys: int = HOT_KEYS) -> DataFrame:
+def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys, nulls included, also occur among ``others``."""
+    key = F.struct(*keys).alias("shared_key")
+    joined = salted_join(rows.select("*", key), others.select(key).distinct(), ["shared_key"])
+    return joined.drop("shared_key")
+
+
+def with_frequency(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add the number of rows that share each row's value of the text column ``key``.
 
-    A window would gather all rows of a value in one task. So the values with over ``1 / hot_keys``
-    of the rows are counted beforehand, and their rows stay spread out. There are fewer than
-    ``hot_keys`` such values, which bounds the broadcast of their digests and counts.
+    A window would gather all rows of a value in one task. So the rows are shuffled once, each to
+    one of many cells of its value, and stay there. Only the cells' counts travel on to be summed.
     """
-    # A shuffle on every column cannot be pruned, so both passes read its files, and whatever it
-    # took to compute the rows is spent once.
-    shuffled = rows.withColumn("scatter", _scatter(rows)).repartition("scatter", *rows.columns)
-    digest = F.unhex(F.sha2(key, 256))
-    counts = shuffled.groupBy(digest.alias("hot_digest")).agg(F.count("*").alias("hot_count"))
-    hot = counts.where(F.col("hot_count") * hot_keys > counts.agg(F.sum("hot_count")).scalar())
-    marked = shuffled.join(F.broadcast(hot), digest.eqNullSafe(F.col("hot_digest")), "left")
-    marked = marked.withColumn("salt", F.when(F.col("hot_count").isNotNull(), F.col("scatter")))
-    count_here = F.count("*").over(Window.partitionBy("salt", key))
-    return marked.select(*rows.columns, F.coalesce("hot_count", count_here).alias(name))
+    digest = F.coalesce(F.unhex(F.sha2(key, 256)), F.lit(b""))
+    # A shuffle on a hash of every column cannot be pruned, so counting and joining both read its
+    # files, and whatever it took to compute the rows is spent once.
+    cell = F.hash("task", *rows.columns).bitwiseAND(CELLS_PER_VALUE - 1)
+    spread = rows.withColumns({"digest": digest, "task": F.spark_partition_id()})
+    spread = spread.repartition("digest", cell)
+    counts = (
+        spread.groupBy(F.col("digest").alias("counted"), cell.alias("cell"))
+        .count()
+        .select("counted", "cell", F.sum("count").over(Window.partitionBy("counted")).alias(name))
+    )
+    in_cell = (F.col("digest") == F.col("counted")) & (cell == F.col("cell"))
+    return spread.join(counts.hint("shuffle_hash"), in_cell).select(*rows.columns, name)
 
 
 def _scatter(rows: DataFrame) -> Column:

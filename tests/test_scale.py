@@ -37,9 +37,9 @@ def largest_share(rows) -> float:
 def test_reports_stay_in_the_jvm_and_parse_each_document_once(unassisted, sample_dir, name):
     plan = REPORTS[name](unassisted, sample_dir)._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|CartesianProduct|BroadcastNestedLoopJoin", plan)
-    assert "BroadcastExchange" not in plan or name == "query_fingerprints"
+    assert "BroadcastExchange" not in plan
     for document in ("attributes_json", "value_json"):
-        assert len(re.findall(rf'"fields":, {document}', plan)) <= 1
+        assert len(re.findall(rf'"fields":\[, {document}', plan)) <= 1
 
 
 def test_counting_requests_reads_no_payload(spark, sample_dir):
@@ -47,10 +47,25 @@ def test_counting_requests_reads_no_payload(spark, sample_dir):
     assert "attributes_json" not in plan and "value_json" not in plan
 
 
+def test_fingerprinted_rows_are_read_and_shuffled_once(spark, sample_dir):
+    plan = final_plan(REPORTS["query_fingerprints"](spark, sample_dir))
+    assert plan.count("FileScan") == plan.count("- Exchange hashpartitioning(digest") == 1
+
+
+def test_sessions_are_combined_by_hashing_before_any_sort(spark, sample_dir):
+    plan = final_plan(REPORTS["session_traces"](spark, sample_dir))
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_latencies_are_tallied_before_they_fan_out_to_weeks(spark, sample_dir):
+    plan = final_plan(REPORTS["approx_latency_percentiles"](spark, sample_dir))
+    assert "partial_count" in plan.partition("Generate inline")[2]
+
+
 def test_a_common_value_is_counted_without_gathering_its_copies(unassisted):
     number = F.col("id")
     text = F.when(number % 4 > 0, "hot").when(number % 8 > 0, (number % 800).cast("string"))
-    counted = with_frequency(unassisted.range(0, 8000, 1, 32).select(text.alias("t")), "t", "n", 2)
+    counted = with_frequency(unassisted.range(0, 8000, 1, 32).select(text.alias("t")), "t", "n")
     rows = rows_of(counted)
     exact = Counter(value for value, _ in rows)
     assert (len(rows), exact["hot"], exact[None]) == (8000, 6000, 1000)
