@@ -42,7 +42,7 @@ def learned_volume_anomalies(
 def forecast_from_stored_model(spark: SparkSession, settings: Settings, days: Period) -> DataFrame:
     """Expected requests with a 95% interval for any days, without training or reading the log."""
     model = Store.of(spark, settings).table(VOLUME_MODEL).read()
-    return volume_model.predict(model, days, volume_model.FORECAST_DEVIATIONS)
+    return volume_model.predict(model, days)
 
 
 def score_with_stored_model(

@@ -26,7 +26,8 @@ SPIKE_CAP = 1.5
 # However noisy a service is, a day this many times its busiest training day is not normal.
 NEVER_NORMAL = 3
 
-FORECAST_DEVIATIONS = 1.96
+# Student's 97.5% point for the fourteen days that such weights are worth.
+FORECAST_DEVIATIONS = 2.145
 ANOMALY_DEVIATIONS = 4.0
 
 
@@ -74,29 +75,31 @@ def fit(daily: DataFrame, training: Period) -> DataFrame:
     )
 
 
-def predict(model: DataFrame, days: Period, deviations: float) -> DataFrame:
-    """Expected requests per service and day, within bounds of so many standard deviations."""
-    expected = F.col("level") * F.pow("daily_growth", F.datediff("day_bucket", "trained_through"))
-    margin = deviations * F.sqrt(expected + F.col("dispersion") * expected * expected)
-    # Small counts are skewed upwards, which a symmetric margin would understate.
-    skew = (deviations**2 - 1) / 6
-    upper = F.least(expected + margin + skew, F.col("busiest_day") * NEVER_NORMAL)
-    return (
-        model.withColumn("day_bucket", _each_day(days))
-        .where(day_of_week("day_bucket") == F.col("dow"))
-        .select(
-            "service_name",
-            "day_bucket",
-            expected.alias("expected_requests"),
-            F.greatest(expected - margin, F.lit(0.0)).alias("lower_bound"),
-            F.greatest(upper, expected).alias("upper_bound"),
-        )
-    )
+def predict(model: DataFrame, days: Period) -> DataFrame:
+    """Expected requests per service and day, with a 95% interval.
+
+    Beside a day's own noise, it allows for the error of the level and for its drift over the days
+    ahead, as is usual for exponential smoothing, and for counts being whole and skewed upwards.
+    """
+    smoothing = 1 - 0.5 ** (1 / HALF_LIFE_DAYS)
+    drift = F.greatest(F.col("days_ahead") - 1, F.lit(0)) * smoothing**2
+    variance = F.col("variance") * (1 + smoothing / (2 - smoothing) + drift)
+    expected, margin = F.col("expected_requests"), FORECAST_DEVIATIONS * F.sqrt(variance) + 0.5
+    skew = _skew(FORECAST_DEVIATIONS) * (1 + 2 * F.col("dispersion") * expected)
+    return _bounded(model, days, expected - margin, expected + margin + skew)
+
+
+def normal_range(model: DataFrame, days: Period) -> DataFrame:
+    """Expected requests per service and day, with the bounds beyond which a day is an anomaly."""
+    expected, margin = F.col("expected_requests"), ANOMALY_DEVIATIONS * F.sqrt("variance")
+    never_normal = F.col("busiest_day") * NEVER_NORMAL
+    upper = F.least(expected + margin + _skew(ANOMALY_DEVIATIONS), never_normal)
+    return _bounded(model, days, expected - margin, upper)
 
 
 def forecast(model: DataFrame, daily: DataFrame, days: Period) -> DataFrame:
     """The forecast for the days with its 95% interval, beside what really happened."""
-    return _with_actuals(predict(model, days, FORECAST_DEVIATIONS), daily).withColumnsRenamed(
+    return _with_actuals(predict(model, days), daily).withColumnsRenamed(
         {
             "day_bucket": "forecast_date",
             "daily_requests": "actual_requests",
@@ -108,10 +111,34 @@ def forecast(model: DataFrame, daily: DataFrame, days: Period) -> DataFrame:
 def flag_anomalies(model: DataFrame, daily: DataFrame, days: Period) -> DataFrame:
     """Each service's days with their normal range, flagged where the traffic left it."""
     is_normal = F.col("daily_requests").between(F.col("lower_bound"), F.col("upper_bound"))
-    scored = _with_actuals(predict(model, days, ANOMALY_DEVIATIONS), daily)
+    scored = _with_actuals(normal_range(model, days), daily)
     return scored.withColumn("is_anomaly", ~is_normal)
 
 
+def _bounded(model: DataFrame, days: Period, lower: Column, upper: Column) -> DataFrame:
+    """The bounds may refer to ``days_ahead``, ``expected_requests`` and its ``variance``."""
+    expected = F.col("expected_requests")
+    return (
+        model.withColumn("day_bucket", _each_day(days))
+        .where(day_of_week("day_bucket") == F.col("dow"))
+        .withColumn("days_ahead", F.datediff("day_bucket", "trained_through"))
+        .withColumn("expected_requests", F.col("level") * F.pow("daily_growth", "days_ahead"))
+        .withColumn("variance", expected + F.col("dispersion") * expected * expected)
+        .select(
+            "service_name",
+            "day_bucket",
+            expected,
+            F.greatest(lower, F.lit(0.0)).alias("lower_bound"),
+            F.greatest(upper, expected).alias("upper_bound"),
+        )
+    )
+
+
+def _skew(deviations: float) -> float:
+    """Small counts are skewed upwards, which a symmetric margin would understate by this much."""
+    return (deviations**2 - 1) / 6
+
+
 def _training_series(daily: DataFrame, training: Period) -> DataFrame:
     """A row for every service and training day, with one-day spikes trimmed in ``requests``."""
     seen = daily.where(training.touches("day_bucket"))

@@ -155,9 +155,10 @@ def test_held_out_days_do_not_influence_the_stored_model(spark, data_dir, settin
     add_file(data_dir, "raw_events", flood * 100)
     scored = model_jobs.score_with_stored_model(spark, data_dir, settings, HELD_OUT)
     assert ("once", 100) in rows_of(scored.where("is_anomaly"), "service_name", "daily_requests")
+    by_first_model = rows_of(scored)
 
     retrained = model_jobs.learned_volume_anomalies(spark, data_dir, settings)
-    assert_same_rows(rows_of(retrained), rows_of(scored))
+    assert_same_rows(rows_of(retrained), by_first_model)
     after = model_jobs.forecast_from_stored_model(spark, settings, HELD_OUT)
     assert_same_rows(rows_of(after), before)
 
@@ -170,7 +171,7 @@ def test_on_sample_traffic_the_model_beats_the_mean_and_flags_little(spark, samp
     naive = sum(abs(row["actual_requests"] - totals[row["service_name"]] / 35) for row in days)
     assert error <= 0.95 * naive
     hits = sum(row["lower_bound"] <= row["actual_requests"] <= row["upper_bound"] for row in days)
-    assert hits >= 0.85 * len(days)
+    assert 0.92 <= hits / len(days) <= 0.98
 
     scored = model_jobs.score_with_stored_model(spark, sample_dir, settings, HELD_OUT)
     assert 0 < scored.where("is_anomaly").count() <= 0.1 * len(days)
