@@ -22,9 +22,8 @@ def volume_anomalies(
 
 
 def silent_services(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Whether a service has been silent for longer than ever before in the last thirty days."""
-    feeds = Feeds(spark, data_dir, settings)
-    requests = feeds.requests(settings.last(baselines.ANOMALY_HISTORY), fields=[SERVICE])
+    """Whether a service has been silent for longer than ever before."""
+    requests = Feeds(spark, data_dir, settings).requests(settings.history, fields=[SERVICE])
     return baselines.silent_services(requests, settings.as_of)
 
 

@@ -6,7 +6,7 @@ WITH pauses AS (
             event_timestamp
         ) - 1 AS empty_hours
     FROM requests
-    WHERE service_name IS NOT NULL AND event_timestamp BETWEEN as_of - INTERVAL 30 DAY AND as_of
+    WHERE service_name IS NOT NULL AND event_timestamp <= as_of
 )
 SELECT service_name,
     max(event_timestamp) AS last_request,
