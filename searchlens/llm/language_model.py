@@ -7,11 +7,13 @@ word frequencies.
 
 The minimum share bounds the tree at ``2 * max_depth / min_share`` nodes whatever the corpus, so the
 tree is broadcast. The vocabulary and the counts of what follows each context have no bound and no
-cutoff. They stay in a table, sharded by word, and the tokens to score go to them.
+cutoff, and stay in a table that is sharded by word. To score a slice of texts, each shard is asked
+about the slice's distinct pairs of word and state, and the answers are added up per text.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -28,6 +30,7 @@ from searchlens.llm.batches import (
     map_batches,
     map_groups,
     map_texts,
+    offsets_of,
     records_of,
 )
 from searchlens.llm.context_tree import END, ROOT, SIGHTINGS, ContextTree, Tokens
@@ -36,19 +39,25 @@ from searchlens.llm.word_shards import (
     COUNTS,
     Counts,
     Sharding,
-    numbers_in,
     pack,
     pack_words,
     unpack,
     unpack_words,
 )
 
-_ROW_KEY = ("id", "tag")
-_TOTALS = ("n_ends", "n_tokens", "n_known")
-_SCORES = ("base_score", "score")
-_TOKENS = pa.schema([*COUNTS, *((name, pa.binary()) for name in ("rows", *_ROW_KEY))])
-_SUMS = pa.schema(
-    [*((name, pa.int64()) for name in _ROW_KEY + _TOTALS), *((name, pa.float64()) for name in _SCORES)]
+# Log probabilities travel as whole multiples of this, which also makes their sums exact.
+_LOG_UNIT = -(2.0**-26)
+
+_ADDRESS = [("slice", pa.binary()), ("part", pa.int64())]
+_LAYOUTS = pa.schema(
+    [*_ADDRESS, ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.binary()), ("pairs", pa.binary())]
+)
+_QUESTIONS = pa.schema([*_ADDRESS, *(field for field in COUNTS if field.name != "counts")])
+_PREPARED = pa.unify_schemas([_LAYOUTS, _QUESTIONS])
+_ANSWERS = pa.schema([*_ADDRESS, *((name, pa.binary()) for name in ("runs", "seen", "costs"))])
+_SCORES = pa.schema(
+    [(name, pa.int64()) for name in ("doc_id", "n_tokens", "n_known")]
+    + [(name, pa.float64()) for name in ("base_score", "score")]
 )
 
 
@@ -147,7 +156,7 @@ class SuffixTreeModel:
         Tokens are the words with A to Z in lower case, and then an end token, which is all that a
         null or empty text has. A model of no documents gives every token probability 1.
         """
-        texts = _keyed_texts(docs, id_col, text_col)
+        texts = _salted_texts(docs, id_col, text_col)
         tree, sharding = _candidates(texts, settings)
         counts = materialize(_count(texts, tree, sharding))
         tokens, types = _sums_per_node(counts, tree, lambda c: (c.counts, np.ones(len(c.keys))), 2)
@@ -170,42 +179,28 @@ class SuffixTreeModel:
         give no rows. A null or empty text is scored by its end token.
         """
         shared = broadcast(docs.sparkSession, self.nodes)
-        texts = _keyed_texts(docs, id_col, text_col)
-        tokens = map_texts(texts, lambda batch: _token_parcels(shared.value, batch), _TOKENS)
+        texts = _salted_texts(docs, id_col, text_col)
+        prepared = materialize(map_texts(texts, lambda batch: _ask(shared.value, batch), _PREPARED))
+        questions = prepared.where(F.col("slot").isNotNull()).select(*_QUESTIONS.names)
+        layouts = prepared.where(F.col("slot").isNull()).select(*_LAYOUTS.names)
         counts = map_batches(self.counts, lambda rows: _replicate(shared.value, rows), COUNTS)
-        sums = map_groups(
-            tokens.unionByName(counts, allowMissingColumns=True),
+        answers = map_groups(
+            questions.unionByName(counts, allowMissingColumns=True),
             "slot",
-            lambda _, records: _score_slot(shared.value, records),
-            _SUMS,
+            lambda _, records: _answer(shared.value, records),
+            _ANSWERS,
             F.col("counts").isNull(),
         )
-        # Repeats of a row share its key. Each brought one end token.
-        repeats = F.col("n_ends")
-        return (
-            sums.groupBy(*_ROW_KEY)
-            .agg(*(F.sum(name).alias(name) for name in _TOTALS + _SCORES))
-            .withColumn("repeat", F.explode(F.sequence(F.lit(1), repeats)))
-            .select(
-                F.when(F.col("tag") % 2 == 0, F.col("id")).alias("doc_id"),
-                *((F.col(name) / repeats).cast("long").alias(name) for name in _TOTALS[1:]),
-                *((F.col(name) / repeats).alias(name) for name in _SCORES),
-            )
+        answered = answers.unionByName(layouts, allowMissingColumns=True)
+        return map_groups(
+            answered, "slice", lambda _, parts: _add_up(shared.value, parts), _SCORES, F.col("part")
         )
 
 
-def _keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Texts with a short key without nulls, and the salt that picks their replicas.
-
-    The tag tells apart texts of one id. It is odd where the text's hash stands in for a null id.
-    """
-    no_id = F.col("doc_id").isNull().cast("long")
-    return texts_of(docs, id_col, text_col).select(
-        F.coalesce("doc_id", "text_hash").alias("id"),
-        (2 * F.pmod("text_hash", F.lit(1 << 31)) + no_id).alias("tag"),
-        F.xxhash64("doc_id", "text_hash").alias("salt"),
-        "text",
-    )
+def _salted_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Texts with the salt that picks their replicas. A retried task finds the same salts."""
+    salt = F.xxhash64("doc_id", "text_hash").alias("salt")
+    return texts_of(docs, id_col, text_col).select("doc_id", salt, "text")
 
 
 def _candidates(texts: DataFrame, settings: TreeSettings) -> tuple[ContextTree, Sharding]:
@@ -276,19 +271,22 @@ def _sums_per_node(
     return sums
 
 
-def _token_parcels(nodes: Nodes, batch: pa.RecordBatch) -> Columns:
-    """Per slot, each token's word, state and row, and the keys of these rows."""
-    tokens = Tokens(batch["text"])
+def _ask(nodes: Nodes, batch: pa.RecordBatch) -> Columns:
+    """A slice's distinct pairs of word and state by slot, and its layout: each token's pair."""
+    tokens, name = Tokens(batch["text"]), uuid.uuid4().bytes
     states = nodes.tree.longest_marked(nodes.retained)[nodes.tree.states(tokens)]
-    keys = {name: batch[name].to_numpy() for name in _ROW_KEY}
-    records = []
+    pair_of_token, asked, records = np.empty(len(tokens), np.int64), 0, []
     for parcel in nodes.sharding.deal(tokens, batch["salt"].to_numpy()):
-        texts, rows = np.unique(tokens.text[parcel.places], return_inverse=True)
-        arrays = {"runs": parcel.runs, "nodes": states[parcel.places], "rows": rows}
-        arrays |= {name: values[texts] for name, values in keys.items()}
-        packed = {name: pack(values) for name, values in arrays.items()}
-        records.append({"slot": parcel.slot, "words": pack_words(parcel.words), **packed})
-    return columns_of(records, _TOKENS)
+        pairs = Counts.of_parcel(parcel, states)
+        pair_of_token[parcel.places] = asked + pairs.place_of(parcel.word, states[parcel.places])
+        asked += len(pairs.keys)
+        records.append({"slice": name, "part": len(records), **pairs.record(parcel.slot)})
+    layout = {
+        "doc_ids": batch["doc_id"].to_pylist(),
+        "lengths": pack(np.bincount(tokens.text)),
+        "pairs": pack(pair_of_token),
+    }
+    return columns_of([{"slice": name, "part": -1, **layout}, *records], _PREPARED)
 
 
 def _replicate(nodes: Nodes, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -298,24 +296,38 @@ def _replicate(nodes: Nodes, batches: Iterator[pa.RecordBatch]) -> Iterator[Colu
             yield columns_of([shard | {"slot": slot}], COUNTS)
 
 
-def _score_slot(nodes: Nodes, records: Iterator[Record]) -> Iterator[Columns]:
-    """Sums per row for each parcel of a slot. The shard's counts, if it has any, come first."""
+def _answer(nodes: Nodes, records: Iterator[Record]) -> Iterator[Columns]:
+    """Each asked word's count and each pair's cost. The shard's counts, if any, come first."""
     counts, known = Counts([], *np.empty((2, 0), np.int64)), {}
     for record in records:
         if record["counts"] is not None:
             counts = Counts.read(record)
             known = {word: number for number, word in enumerate(counts.words)}
             continue
-        words, runs, rows = unpack_words(record["words"]), unpack(record["runs"]), unpack(record["rows"])
-        number = numbers_in(known, words)
-        seen = counts.count_of(number, np.full(len(words), ROOT))
-        is_end = numbers_in({END.encode(): 0}, words) == 0
-        chances = nodes.probabilities(counts, np.repeat(number, runs), unpack(record["nodes"]))
-        yield {
-            **{name: unpack(record[name]) for name in _ROW_KEY},
-            "n_ends": np.bincount(rows, np.repeat(is_end, runs)).astype(np.int64),
-            "n_tokens": np.bincount(rows),
-            "n_known": np.bincount(rows, np.repeat(seen > 0, runs)).astype(np.int64),
-            "base_score": np.bincount(rows, np.repeat(np.log10(nodes.base(seen)), runs)),
-            "score": np.bincount(rows, np.log10(chances)),
-        }
+        word = np.array([known.get(asked, -1) for asked in unpack_words(record["words"])])
+        word_of_pair = np.repeat(word, unpack(record["runs"]))
+        chances = nodes.probabilities(counts, word_of_pair, unpack(record["nodes"]))
+        seen = counts.count_of(word, np.full(len(word), ROOT))
+        costs = np.rint(np.log10(chances) / _LOG_UNIT)
+        yield columns_of([record | {"seen": pack(seen), "costs": pack(costs)}], _ANSWERS)
+
+
+def _add_up(nodes: Nodes, records: Iterator[Record]) -> Iterator[Columns]:
+    """The sums of a slice's texts, from its layout and its answers in the order of asking."""
+    layout, *answers = records
+    runs, seen, costs = (
+        np.concatenate([unpack(answer[name]) for answer in answers])
+        for name in ("runs", "seen", "costs")
+    )
+    lengths, pair_of_token = unpack(layout["lengths"]), unpack(layout["pairs"])
+
+    def per_text(per_pair: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(per_pair[pair_of_token], offsets_of(lengths)[:-1])
+
+    yield {
+        "doc_id": layout["doc_ids"],
+        "n_tokens": lengths,
+        "n_known": per_text(np.repeat(np.sign(seen), runs)),
+        "base_score": per_text(np.repeat(np.log10(nodes.base(seen)), runs)),
+        "score": per_text(costs) * _LOG_UNIT,
+    }

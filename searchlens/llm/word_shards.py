@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count, pairwise, repeat
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +38,11 @@ class Parcel(NamedTuple):
     runs: np.ndarray
     places: np.ndarray
 
+    @property
+    def word(self) -> np.ndarray:
+        """Each token's number in ``words``."""
+        return np.repeat(np.arange(len(self.words)), self.runs)
+
 
 @dataclass(frozen=True)
 class Sharding:
@@ -88,8 +93,8 @@ class Counts:
 
     @classmethod
     def of_parcel(cls, parcel: Parcel, states: np.ndarray) -> Counts:
-        word = np.repeat(np.arange(len(parcel.words)), parcel.runs)
-        return cls(parcel.words, *np.unique(_keys(word, states[parcel.places]), return_counts=True))
+        keys = _keys(parcel.word, states[parcel.places])
+        return cls(parcel.words, *np.unique(keys, return_counts=True))
 
     @classmethod
     def read(cls, record: Record) -> Counts:
@@ -151,10 +156,6 @@ class Counts:
         return np.where(self.keys[place] == _keys(word, node), self.counts[place], 0)
 
 
-def numbers_in(known: dict[bytes, int], words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(known.get, words, repeat(-1)), np.int64, len(words))
-
-
 def pack(numbers: np.ndarray) -> bytes:
     """Compress integers byte plane by byte plane, without the planes that are all zero."""
     unsigned = numbers.astype("<i8", copy=False).view("<u8")

@@ -88,7 +88,10 @@ def test_scores_equal_those_of_a_plain_tree(spark, training, model):
     expected = by_id((doc_id, *plain.score(text)) for doc_id, text in rows)
     found = by_id(model.score(documents(spark, rows)).collect())
     assert [row[:3] for row in found] == [row[:3] for row in expected]
-    assert np.allclose([row[3:] for row in found], [row[3:] for row in expected], rtol=1e-10)
+    for (_, n_tokens, _, base_score, score), (*_, plain_base, plain_score) in zip(found, expected):
+        assert base_score == pytest.approx(plain_base, rel=1e-10)
+        # Each token's log probability is rounded to a multiple of 2 ** -26.
+        assert score == pytest.approx(plain_score, rel=0, abs=n_tokens * 2**-27)
     depths = Counter(model.nodes.tree.depth[model.nodes.retained].tolist())
     assert depths == Counter(map(len, plain.retained))
     assert {("top", "of", "the"), ("end", "of", "the")} <= plain.retained
