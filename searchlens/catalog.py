@@ -10,6 +10,7 @@ from searchlens.jobs import (
     alerts,
     configuration,
     dashboard,
+    event_log,
     ingest,
     monitoring_run,
     notifications,
@@ -24,6 +25,7 @@ from searchlens.streaming import live, metrics, sla_audit, totals
 from searchlens.views import REPORTS, entry_points
 
 JOBS = entry_points(
+    event_log,
     ingest,
     rollups,
     configuration,

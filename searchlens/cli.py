@@ -20,7 +20,7 @@ from searchlens.streaming.ingest import with_request_table
 from searchlens.views import REPORTS, register_tables, register_views, report_as
 
 # Options that only some jobs take, under the name of their parameter.
-_JOB_OPTIONS = ("day", "first_day", "last_day", "years", "strict", "role")
+_JOB_OPTIONS = ("day", "first_day", "last_day", "days", "years", "strict", "role")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -33,10 +33,6 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(level=logging.WARNING)
     spark = build_session(args.master, dict(args.conf))
-    if args.command == "superseded":
-        print(*Store(spark, args.store).superseded(), sep="\n")
-        return 0
-
     settings = _settings(args)
     if args.store and (args.command == "sql" or args.name in REPORTS):
         settings = with_request_table(spark, args.data, replace(settings, stream_interval=None))
@@ -94,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name", choices=EVERYTHING, metavar="name")
     for option in ("--day", "--first-day", "--last-day"):
         run.add_argument(option, type=date.fromisoformat, help="for the rollup jobs")
+    run.add_argument("--days", type=int, help="days that the event log keeps")
     run.add_argument("--years", type=int, help="years that the retention job keeps")
     run.add_argument("--strict", action="store_true", default=None, help="fail on a bad number")
     run.add_argument("--follow", type=float, metavar="SECONDS", help="keep a stream running")
@@ -102,9 +99,6 @@ def _parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", parents=[common], help="query the reports and stored tables")
     sql.add_argument("statement")
     sql.set_defaults(follow=None, max_files=None)
-
-    superseded = commands.add_parser("superseded", help="list folders that no table uses any more")
-    superseded.add_argument("--store", required=True)
     return parser
 
 

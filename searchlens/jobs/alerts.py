@@ -15,6 +15,7 @@ from searchlens.jobs.alert_definitions import (
     STANDING_ALERTS,
     alert_inputs,
 )
+from searchlens.jobs.index_log import log_index_snapshots, logged_snapshots
 from searchlens.operators import alert_rules as rules
 from searchlens.operators import freshness
 from searchlens.operators.merges import stacked
@@ -22,23 +23,17 @@ from searchlens.periods import Period
 from searchlens.plans.health import health_checks
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
-from searchlens.sources.schemas import FEED_SCHEMAS
-from searchlens.sources.tables import Store, TableSpec
+from searchlens.sources.tables import Store, TableSpec, with_fixed_store
 
 __all__ = ["alert_sweep", "alert_evidence", "index_freshness_check", "monitoring_health"]
 
+HEALTH_CHECKS = "latest_health_checks"
 OUTBOX = TableSpec(
     "alert_outbox",
     "alert_name string, fired_at timestamp, observed double, threshold double",
     time_column="fired_at",
     unit="month",
 )
-FRESHNESS_LOG = TableSpec(
-    "freshness_log",
-    FEED_SCHEMAS["freshness_log"],
-    time_column=freshness.POLLED_AT,
-    order=("service_name",),
-)
 
 
 def alert_sweep(
@@ -75,10 +70,10 @@ def index_freshness_check(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Log the index snapshots not logged yet, alert if any is stale, and return each status."""
-    snapshots, store = Feeds(spark, data_dir, settings).snapshots(), Store.of(spark, settings)
-    log = store.table(FRESHNESS_LOG)
-    log.insert_missing(snapshots.distinct(), snapshots.columns)
-    statuses = freshness.freshness_status(log.read(settings.history))
+    settings = with_fixed_store(spark, settings)
+    store = Store.of(spark, settings)
+    log_index_snapshots(spark, data_dir, settings)
+    statuses = freshness.freshness_status(logged_snapshots(store, Period.at(settings.as_of)))
     stale = rules.entities_over(rules.stale_indexes(statuses))
     _record(store, settings, _named(STALE_INDEX, stale))
     return statuses
@@ -93,7 +88,7 @@ def monitoring_health(
     """Check the monitoring's own rollup, event flow and stream, and alert if any is critical."""
     store = Store.of(spark, settings)
     checks = health_checks(spark, data_dir, settings, consumed_through)
-    checks = store.saved("latest_health_checks", checks)
+    checks = store.saved(HEALTH_CHECKS, checks)
     critical = rules.entities_over(rules.critical_checks(checks))
     _record(store, settings, _named(MONITORING_STALE, critical))
     return checks

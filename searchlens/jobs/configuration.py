@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchlens.operators.merges import upserted
 from searchlens.operators.pricing import DEFAULT_PRICE, PRICE_KEY
 from searchlens.operators.sla_edits import ADDED_BY_EDIT, apply_sla_edits
-from searchlens.operators.slas import STARTER_SLAS
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
 from searchlens.sources.literals import literal_frame
@@ -29,14 +29,21 @@ def pricing_default_merge(
     """
     prices = Feeds(spark, data_dir, settings).read("pricing")
     table = Store.of(spark, settings).seeded(PRICING, prices)
-    table.insert_missing(literal_frame(spark, [DEFAULT_PRICE], PRICING.schema), PRICE_KEY)
+    table.insert_missing(_default_price(spark), PRICE_KEY)
     return table.read()
 
 
+def refresh_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
+    """Make the stored prices those of the feed as it is now, with the default if it lacks that."""
+    prices = Feeds(spark, data_dir, settings).read("pricing")
+    table = Store.of(spark, settings).table(PRICING)
+    table.overwrite(upserted(_default_price(spark), prices, PRICE_KEY))
+
+
 def sla_edits_merge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Apply the operators' edits to the stored SLA targets, and return the targets.
 
-    The table starts as a copy of the ``slas`` feed.
+    The table starts as a copy of the ``slas`` feed, or without one from a few starter targets.
     """
     feeds = Feeds(spark, data_dir, settings)
     unedited = feeds.read("slas").withColumn(ADDED_BY_EDIT, F.lit(False))
@@ -45,7 +52,5 @@ def sla_edits_merge(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return table.read().drop(ADDED_BY_EDIT)
 
 
-def starter_slas(spark: SparkSession, settings: Settings = DEFAULTS) -> DataFrame:
-    """Targets for a deployment that has none yet; pass them as the ``slas`` override."""
-    rows = [(*target, settings.as_of, settings.as_of) for target in STARTER_SLAS]
-    return literal_frame(spark, rows, FEED_SCHEMAS["slas"])
+def _default_price(spark: SparkSession) -> DataFrame:
+    return literal_frame(spark, [DEFAULT_PRICE], PRICING.schema)

@@ -26,7 +26,7 @@ def ingest_request_log(
     """
     feeds = Feeds(spark, data_dir, settings)
     if strict:
-        events = feeds.events_to_parse(settings.recent)
+        events = feeds.events(settings.recent)
         requests = parse_requests(events, settings.log_format, strict=True)
     else:
         requests = feeds.recent_requests()

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -13,15 +14,18 @@ from pyspark.sql import functions as F
 
 from searchlens.functions.times import utc_date
 from searchlens.jobs import alerts, configuration, notifications, publishing, rollups, self_checks
-from searchlens.jobs.alert_definitions import MONITORING_STALE, STALE_INDEX, STANDING_ALERTS
+from searchlens.jobs.due_alerts import check_due_alerts
+from searchlens.jobs.index_log import log_index_snapshots
 from searchlens.operators.traffic import NIGHTLY_ROLLUP_TIME
-from searchlens.periods import DAY, HOUR, MINUTE, WEEK, floor_moment, midnight
+from searchlens.periods import DAY, HOUR, MICROSECOND, MINUTE, WEEK, floor_moment, midnight
+from searchlens.plans.health import health_checks
 from searchlens.session import map_concurrently, summary_of
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
 from searchlens.sources.literals import literal_frame
-from searchlens.sources.tables import Store, Table, TableSpec, with_fixed_store
-from searchlens.streaming import ingest, metrics, sla_audit, totals
+from searchlens.sources.tables import Store, TableSpec, with_fixed_store
+from searchlens.streaming import alerts as stream_alerts
+from searchlens.streaming import folding, ingest, metrics, sla_audit, totals
 from searchlens.views import register_tables, register_views
 
 __all__ = ["scheduled_monitoring_run"]
@@ -40,6 +44,8 @@ TASK_LOG = TableSpec(
     unit="month",
 )
 
+_COMPLETED = "completed_tasks"
+
 Schedule = Callable[[datetime], datetime]
 
 
@@ -99,51 +105,52 @@ def _first_logged_day(turn: Turn) -> date | None:
     return feeds.request_times(turn.settings.monitored).agg(F.min(utc_date())).first()[0]
 
 
-def _roll_up_users(turn: Turn) -> None:
-    first_day, last_day = _missed_days(turn)
-    turn.call(rollups.nightly_user_rollup, day=last_day, first_day=first_day)
-
+def _nightly(job: Callable[..., object], *needs: str) -> Task:
+    def work(turn: Turn) -> None:
+        first_day, last_day = _missed_days(turn)
+        turn.call(job, day=last_day, first_day=first_day)
 
-def _roll_up_services(turn: Turn) -> None:
-    first_day, last_day = _missed_days(turn)
-    if first_day == last_day:
-        turn.call(rollups.nightly_priced_rollup, day=last_day)
-    else:
-        turn.call(rollups.backfill_priced_rollup, first_day=first_day, last_day=last_day)
+    return Task(job.__name__, _NIGHTLY, work, needs)
 
 
 def _check_health(turn: Turn) -> None:
     """The stream has consumed what had arrived when its last completed turn fell due."""
-    ingested = _completed(Store.of(turn.spark, turn.settings).table(TASK_LOG)).get(_INGEST)
-    turn.call(alerts.monitoring_health, consumed_through=ingested or turn.settings.monitoring_start)
+    store = Store.of(turn.spark, turn.settings)
+    ingested = _completed(store).get(_INGEST, turn.settings.monitoring_start)
+    checks = health_checks(turn.spark, turn.data_dir, turn.settings, ingested)
+    store.saved(alerts.HEALTH_CHECKS, checks)
+
 
+def _check_alerts(turn: Turn) -> None:
+    settings = replace(turn.settings, as_of=turn.due_at)
+    check_due_alerts(turn.spark, turn.data_dir, settings, checked_through=turn.completed)
 
-def _sweep_due_alerts(turn: Turn) -> None:
-    """The spike, index and health alerts are left to the tasks that record them."""
-    elsewhere = (*notifications.SPIKE_ALERTS, STALE_INDEX, MONITORING_STALE)
-    due = [
-        name
-        for name, alert in STANDING_ALERTS.items()
-        if name not in elsewhere
-        and (not turn.completed or floor_moment(turn.due_at, alert.every) > turn.completed)
-    ]
-    if due:
-        turn.call(alerts.alert_sweep, names=due)
+
+def _file_reports(turn: Turn) -> None:
+    """Every report that has fallen due since the last, each as of its own due time."""
+    results = Feeds(turn.spark, turn.data_dir, turn.settings).read("check_results")
+    due_at = turn.due_at
+    while due_at > (turn.completed or turn.due_at - MICROSECOND):
+        then = replace(turn.settings, as_of=due_at)
+        known = results.where(then.history.contains("executed_at"))
+        publishing.executive_report(turn.spark, turn.data_dir, then.using(check_results=known))
+        due_at -= WEEK
 
 
 _OFTEN = every(5 * MINUTE)
 _HOURLY = every(HOUR)
 _NIGHTLY = every(DAY, NIGHTLY_ROLLUP_TIME)
 _INGEST = ingest.stream_request_ingest.__name__
+_PRICES = configuration.refresh_prices.__name__
 
 # A stage starts when the one before has ended. Its tasks run side by side and share no table.
 STAGES: Sequence[Sequence[Task]] = (
     (
         _plain(ingest.stream_request_ingest, every(MINUTE)),
         _plain(sla_audit.stream_sla_change_audit, _OFTEN),
-        _plain(alerts.index_freshness_check, _OFTEN),
+        _plain(log_index_snapshots, _OFTEN),
         _plain(configuration.sla_edits_merge, _OFTEN),
-        _plain(configuration.pricing_default_merge, _NIGHTLY),
+        _plain(configuration.refresh_prices, _OFTEN),
         _plain(rollups.rollup_retention_purge, monthly(3 * HOUR)),
     ),
     (
@@ -151,17 +158,21 @@ STAGES: Sequence[Sequence[Task]] = (
         _plain(totals.stream_daily_user_rollup, _OFTEN, _INGEST),
         _plain(totals.stream_hourly_service_rollup, _OFTEN, _INGEST),
         _plain(totals.stream_alert_check, _OFTEN, _INGEST),
+        _plain(stream_alerts.stream_alert_state, _OFTEN, _INGEST),
+        _plain(stream_alerts.stream_p95_alerts, _OFTEN, _INGEST),
+        _plain(stream_alerts.stream_abuse_alerts, _OFTEN, _INGEST),
         _plain(notifications.alert_cooldown_outbox, _OFTEN, _INGEST),
-        Task("nightly_user_rollup", _NIGHTLY, _roll_up_users, (_INGEST,)),
-        Task("nightly_priced_rollup", _NIGHTLY, _roll_up_services, (_INGEST,)),
+        _nightly(rollups.nightly_user_rollup, _INGEST),
+        _nightly(rollups.nightly_priced_rollup, _INGEST, _PRICES),
     ),
     (
         _plain(self_checks.validation_suite_run, _HOURLY),
         Task("monitoring_health", _HOURLY, _check_health),
     ),
     (
-        Task("alert_sweep", every(MINUTE), _sweep_due_alerts),
-        _plain(publishing.executive_report, weekly(8 * HOUR), _INGEST),
+        Task("check_due_alerts", every(MINUTE), _check_alerts),
+        Task("executive_report", weekly(8 * HOUR), _file_reports, (_INGEST,)),
+        _plain(folding.fold_batches, _NIGHTLY),
     ),
 )
 
@@ -177,12 +188,13 @@ def scheduled_monitoring_run(
 
     The first run creates the tables. A task is due until it has completed, so after a stop or a
     failure the next run picks it up: streams resume from their checkpoints, the nightly rollups
-    cover all missed days at once, and the spike alerts replay every missed check.
+    cover all missed days at once, every alert replays its missed checks, and missed reports are
+    filed under their own dates.
 
     Unless ``views`` is off, the session then has a view of each stored table and each report.
     """
     settings = with_fixed_store(spark, settings)
-    task_log = Store.of(spark, settings).table(TASK_LOG)
+    store = Store.of(spark, settings)
     outcomes: dict[str, tuple[datetime, str, str | None]] = {}
 
     def attempt(task: Task, live: Settings, completed: dict[str, datetime]) -> tuple:
@@ -201,27 +213,27 @@ def scheduled_monitoring_run(
     # The first stage builds the stored tables from the feeds; the later ones read those tables.
     live = settings
     for stage in stages:
-        completed = _completed(task_log)
+        completed = _completed(store)
         results = map_concurrently(spark, partial(attempt, live=live, completed=completed), stage)
         outcomes.update(zip((task.name for task in stage), results))
-        task_log.mark(
-            {name: at.isoformat() for name, (at, status, _) in outcomes.items() if status == DONE}
-        )
+        completed |= {name: at for name, (at, status, _) in outcomes.items() if status == DONE}
+        store.set_note(_COMPLETED, json.dumps(completed, default=datetime.isoformat))
         ingested = outcomes.get(_INGEST, (None, FAILED))[1] in (DONE, NOT_DUE)
         live = _on_stored_tables(spark, data_dir, settings, ingested)
 
     rows = [(settings.as_of, name, *outcome) for name, outcome in outcomes.items()]
     entries = literal_frame(spark, rows, TASK_LOG.schema)
-    task_log.append(entries)
+    store.table(TASK_LOG).append(entries)
     if views:
-        register_tables(Store.of(spark, settings))
+        register_tables(store)
         register_views(spark, data_dir, live)
     return entries
 
 
-def _completed(task_log: Table) -> dict[str, datetime]:
+def _completed(store: Store) -> dict[str, datetime]:
     """The due time that each task has last completed."""
-    return {name: datetime.fromisoformat(at) for name, at in task_log.marks().items()}
+    noted = json.loads(store.note(_COMPLETED) or "{}")
+    return {name: datetime.fromisoformat(at) for name, at in noted.items()}
 
 
 def _on_stored_tables(

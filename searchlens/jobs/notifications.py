@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.jobs.alert_definitions import DAILY_COST, SILENCE, STANDING_ALERTS
 from searchlens.operators import cooldown, replay
-from searchlens.operators.requests import OUTCOME
-from searchlens.periods import DAY, Period, Ticks
-from searchlens.session import cached
+from searchlens.periods import DAY, Ticks
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import Feeds
 from searchlens.sources.schemas import ALERT_STATE_SCHEMA
-from searchlens.sources.tables import Store, TableSpec
+from searchlens.sources.tables import Store, TableSpec, with_fixed_store
+from searchlens.streaming.alerts import CHECK_EVERY, slot_totals
 
 __all__ = ["alert_cooldown_outbox", "alert_daily_cost_replay", "alert_silence_replay"]
 
-SPIKE_ALERTS = (replay.LATENCY_SPIKE, replay.ERROR_SPIKE)
-_CHECKED_THROUGH = "spikes_checked_through"
-
 ALERT_STATE = TableSpec("alert_state", f"alert_name string, {ALERT_STATE_SCHEMA}")
 SPIKE_OUTBOX = TableSpec(
     "spike_outbox",
@@ -34,30 +28,20 @@ SPIKE_OUTBOX = TableSpec(
 def alert_cooldown_outbox(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Run the spike alerts at every check not run yet, and return all notifications so far.
+    """Run the spike alerts at every check so far, and return all notifications.
 
-    A run goes on from the stored state, so it reads only the log since the run before.
+    A run reads only the log's new files, into stored totals per check. So an event raises the alert
+    of its own check however late it comes, and what has been sent is neither repeated nor changed.
     """
+    settings = with_fixed_store(spark, settings)
     store = Store.of(spark, settings)
-    outbox, states = store.table(SPIKE_OUTBOX), store.table(ALERT_STATE)
-    ticks = settings.ticks(STANDING_ALERTS[replay.ERROR_SPIKE].every)
-    period, earlier = ticks.seen(replay.SPIKE_WINDOW), None
-    if checked_through := states.marks().get(_CHECKED_THROUGH):
-        # The last cooldown is read again to see whether an alert has signalled without a break.
-        resume_at = datetime.fromisoformat(checked_through) - cooldown.COOLDOWN
-        period = Period(max(period.start, resume_at), period.end)
-        earlier = states.read().where(F.col("alert_name").isin(*SPIKE_ALERTS))
-
-    requests = Feeds(spark, data_dir, settings).requests(period, fields=OUTCOME)
-    signals = replay.spike_signals(requests, ticks).where(F.col("alert_name").isin(*SPIKE_ALERTS))
-    with cached(cooldown.fire(signals, ticks, states=earlier)) as firings:
-        unsent = firings.where("is_new")
-        outbox.insert_missing(unsent, ["alert_name", "fired_at"], Period(start=period.start))
-        states.upsert(
-            cooldown.alert_states(firings, earlier=earlier),
-            ["alert_name"],
-            {_CHECKED_THROUGH: period.end.isoformat()},
-        )
+    outbox, ticks = store.table(SPIKE_OUTBOX), settings.ticks(CHECK_EVERY)
+    signals = replay.fleet_spike_signals(slot_totals(Feeds(spark, data_dir, settings)), ticks)
+    sent = outbox.read() if outbox.exists() else None
+    # Stored first, because appending to the outbox changes what they are computed from.
+    firings = store.saved("spike_firings", cooldown.fire(signals, ticks, sent=sent))
+    outbox.append(firings.where("is_new"))
+    store.table(ALERT_STATE).upsert(cooldown.alert_states(firings), ["alert_name"])
     return outbox.read()
 
 

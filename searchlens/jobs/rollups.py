@@ -31,7 +31,6 @@ USER_DAILY = TableSpec(
     "user_daily_metrics",
     FEED_SCHEMAS["rollup_archive"],
     time_column="metric_date",
-    unit="month",
     order=("service_name", "user_name"),
 )
 PRICED_DAILY = TableSpec(
@@ -67,14 +66,20 @@ def nightly_user_rollup(
 
 
 def nightly_priced_rollup(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, day: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    day: date | None = None,
+    first_day: date | None = None,
 ) -> DataFrame:
     """Store and return a day's traffic and estimated credits per service, by default yesterday's.
 
-    A day without a price in force is left unpriced, so that the gap gets noticed.
+    A day without a price in force is left unpriced, so that the gap gets noticed. ``first_day``
+    extends the run back over missed nights, by the same rule.
     """
     day = day or settings.yesterday
-    return _store_priced(Feeds(spark, data_dir, settings), Period.of_days(day, day), None)
+    days = Period.of_days(first_day or day, day)
+    return _store_priced(Feeds(spark, data_dir, settings), days, None)
 
 
 def backfill_priced_rollup(
@@ -84,7 +89,7 @@ def backfill_priced_rollup(
     first_day: date | None = None,
     last_day: date | None = None,
 ) -> DataFrame:
-    """Rebuild and return a range of days of the priced table, in one job and one commit.
+    """Rebuild and return a range of days of the priced table, in one job.
 
     The range defaults to all finished days since monitoring began. Days without a price in force
     get the default price.
@@ -101,7 +106,7 @@ def rollup_retention_purge(
 ) -> DataFrame:
     """Delete the long-term table's days of more than ``years`` ago, and return what is left.
 
-    Only the month in which the cut-off falls is rewritten.
+    Their partitions are moved out of the table, and no other is touched.
     """
     table = _long_term_table(Feeds(spark, data_dir, settings))
     table.delete(expired(settings, years))

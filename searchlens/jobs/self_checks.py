@@ -59,12 +59,12 @@ class Probe:
 
 def _intake_counts(feeds: Feeds) -> DataFrame:
     settings = feeds.settings
-    logged = key_presence(feeds.events_to_parse(settings.recent), settings.log_format).agg(
+    logged = key_presence(feeds.events(settings.recent), settings.log_format).agg(
         F.count("*").alias("events_flowing"),
         F.count_if("is_request").alias("requests_present"),
         F.expr("count_if(is_request AND has_service AND has_latency)").alias("key_fields_present"),
     )
-    parsed = feeds.request_times(settings.recent).agg(F.count("*")).scalar()
+    parsed = feeds.requests(settings.recent).agg(F.count("*")).scalar()
     return logged.withColumn("counts_reconcile", F.col("requests_present") - parsed)
 
 

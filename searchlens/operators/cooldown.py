@@ -20,24 +20,28 @@ def fire(
     ticks: Ticks,
     key: str = "alert_name",
     cooldown: timedelta = COOLDOWN,
-    states: DataFrame | None = None,
+    sent: DataFrame | None = None,
 ) -> DataFrame:
     """The signals that fire: each alert's first, then the first one a cooldown after a firing.
 
     ``signals`` has at most one row per ``key`` and ``tick``. The result keeps its columns and adds
     ``fire_count``, ``fired_at`` and ``resolved_at``, the first quiet tick after the firing if there
-    has been one. With earlier ``states``, each alert goes on from its last firing, which is
-    returned again with ``is_new`` false.
+    has been one. Firings already ``sent`` stand, and are returned again with ``is_new`` false. A
+    signal that late events have raised among them fires unless one of them lies within a cooldown
+    on either side, and is numbered after them all.
 
     Whether a signal fires depends on the firings before it, so they have to be found in order.
     But a signal that follows a whole cooldown of quiet always fires, so each burst of signals is
     walked on its own. A burst holds at most one row per tick.
     """
     details = [name for name in signals.columns if name not in (key, "tick")]
-    if states is None:
+    if sent is None:
         signals = signals.withColumn("earlier_count", F.lit(None).cast("long"))
     else:
-        signals = _resumed(signals, states, ticks, key)
+        sent = sent.select(
+            key, ticks.slot_of("fired_at").alias("tick"), F.col("fire_count").alias("earlier_count")
+        )
+        signals = signals.join(sent, [key, "tick"], "full")
 
     tick, gap = F.col("tick"), math.ceil(cooldown / ticks.every)
     in_order = Window.partitionBy(key).orderBy("tick")
@@ -48,8 +52,10 @@ def fire(
         {
             "burst": F.sum("starts_burst").over(in_order),
             "quiet_tick": F.max("tick").over(Window.partitionBy(key, "streak")) + 1,
+            "sent_nearby": F.count("earlier_count").over(in_order.rangeBetween(1 - gap, gap - 1)),
         }
     )
+    is_new = F.col("earlier_count").isNull()
 
     def keep_if_cooled(fired: Column, signal: Column) -> Column:
         has_cooled = signal["tick"] - F.element_at(fired, -1)["tick"] >= gap
@@ -57,47 +63,30 @@ def fire(
 
     burst = F.sort_array(F.collect_list(F.struct("tick", "quiet_tick", "earlier_count", *details)))
     firings = (
-        marked.groupBy(key, "burst")
+        marked.where(~is_new | (F.col("sent_nearby") == 0))
+        .groupBy(key, "burst")
         .agg(burst.alias("signals"))
         .select(key, F.inline(F.aggregate("signals", F.slice("signals", 1, 1), keep_if_cooled)))
     )
-    first_count = F.coalesce(F.max("earlier_count").over(in_order), F.lit(1))
+    new_count = F.count("earlier_count").over(Window.partitionBy(key))
+    new_count += F.count_if(is_new).over(in_order)
     quiet_tick = F.col("quiet_tick")
     return firings.select(
         key,
         *details,
-        (first_count + F.row_number().over(in_order) - 1).alias("fire_count"),
+        F.coalesce("earlier_count", new_count).alias("fire_count"),
         ticks.time_of(tick).alias("fired_at"),
         F.when(quiet_tick <= ticks.last, ticks.time_of(quiet_tick)).alias("resolved_at"),
-        F.col("earlier_count").isNull().alias("is_new"),
+        is_new.alias("is_new"),
     )
 
 
-def alert_states(
-    firings: DataFrame, key: str = "alert_name", earlier: DataFrame | None = None
-) -> DataFrame:
-    """Where each alert that has fired stands after the last tick.
-
-    Pass the ``earlier`` states that ``fire`` went on from, to keep their last resolution.
-    """
-    rows = firings.select(key, "fired_at", "resolved_at", "fire_count")
-    if earlier is not None:
-        resolutions = earlier.select(key, F.col("last_resolved").alias("resolved_at"))
-        rows = rows.unionByName(resolutions, allowMissingColumns=True)
+def alert_states(firings: DataFrame, key: str = "alert_name") -> DataFrame:
+    """Where each alert that has fired stands after the last tick."""
     is_resolved = F.max("resolved_at") > F.max("fired_at")
-    return rows.groupBy(key).agg(
+    return firings.groupBy(key).agg(
         F.max("fired_at").alias("last_fired"),
         F.max("resolved_at").alias("last_resolved"),
         F.when(is_resolved, RESOLVED).otherwise(FIRING).alias("current_state"),
         F.max("fire_count").alias("fire_count"),
     )
-
-
-def _resumed(signals: DataFrame, states: DataFrame, ticks: Ticks, key: str) -> DataFrame:
-    """Each alert's last firing, standing in for its whole past, and its signals since."""
-    last = states.select(
-        key, ticks.slot_of("last_fired").alias("tick"), F.col("fire_count").alias("earlier_count")
-    )
-    since = signals.join(last.select(key, F.col("tick").alias("last_tick")), key, "left")
-    is_later = F.col("last_tick").isNull() | (F.col("tick") > F.col("last_tick"))
-    return since.where(is_later).drop("last_tick").unionByName(last, allowMissingColumns=True)

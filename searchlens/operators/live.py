@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
@@ -22,33 +22,49 @@ _STATE = "last_fired bigint, quiet_at bigint, fire_count bigint"
 _CHANGES = "service_name string, at bigint, new_state string, rate double, fire_count bigint"
 
 
-def closed_windows(
-    requests: DataFrame, settle_time: timedelta, length: timedelta = SPIKE_WINDOW
+def window_parts(
+    requests: DataFrame, newest: datetime, settle_time: timedelta, length: timedelta = SPIKE_WINDOW
 ) -> DataFrame:
-    """Each service's requests per window, final once ``settle_time`` has passed after its end.
+    """What one batch adds to each service's windows, when earlier batches had reached ``newest``.
 
-    A request that arrives later than that is counted in ``late_count`` of the window in which it
-    arrived. So the watermark drops nothing from a log that is delivered in order of arrival. A
-    request dated after its own arrival counts at its arrival, and cannot close windows early.
+    A window closes ``settle_time`` after its end. A request that arrives later than that is counted
+    in ``late_count`` of the window in which it arrived. If its file was overtaken by others, so
+    that this window has closed too, it is late in the window of ``newest``. A request dated after
+    its own arrival counts at its arrival, and cannot close windows early.
     """
-    arrival = F.col("arrived_at")
+
+    def closes_at(moment: Column) -> Column:
+        return shifted(floor_time(moment, length), length + settle_time)
+
+    arrival, latency = F.col("arrived_at"), F.col(LATENCY)
     happened = F.least(EVENT_TIME, arrival)
-    is_on_time = arrival < shifted(floor_time(happened, length), length + settle_time)
-    counted_at = F.when(is_on_time, happened).otherwise(arrival)
-    on_time, latency = F.col("on_time"), F.col(LATENCY)
+    came_in_time = arrival < closes_at(happened)
+    due_at = F.when(came_in_time, happened).otherwise(arrival)
+    is_overtaken = closes_at(due_at) <= newest
+    counted_at = F.when(is_overtaken, F.lit(newest)).otherwise(due_at)
+    on_time, window_end = F.col("on_time"), shifted(floor_time("counted_at", length), length)
     return (
-        requests.withColumns({"on_time": is_on_time, "counted_at": counted_at})
-        .withWatermark("counted_at", _interval(settle_time))
-        .groupBy(F.window("counted_at", _interval(length)), SERVICE)
+        requests.withColumns({"on_time": came_in_time & ~is_overtaken, "counted_at": counted_at})
+        .groupBy(window_end.alias("window_end"), SERVICE)
         .agg(
             F.count_if(on_time).alias("request_count"),
-            F.avg(F.when(on_time, latency)).alias("avg_latency_ms"),
+            F.count(F.when(on_time, latency)).alias("timed_count"),
+            F.sum(F.when(on_time, latency.cast("double"))).alias("latency_total"),
             F.count_if(on_time & (latency > SLOW_MS)).alias("slow_count"),
             F.count_if(on_time & is_error()).alias("error_count"),
             F.count_if(~on_time).alias("late_count"),
+            F.count_if(is_overtaken).alias("overtaken_count"),
+            F.max("counted_at").alias("newest"),
         )
-        .select(F.col("window.end").alias("window_end"), "*")
-        .drop("window")
+    )
+
+
+def whole_windows(parts: DataFrame) -> DataFrame:
+    """Each service's windows, from the ``window_parts`` of all batches."""
+    return parts.groupBy("window_end", SERVICE).agg(
+        F.sum("request_count").alias("request_count"),
+        F.try_divide(F.sum("latency_total"), F.sum("timed_count")).alias("avg_latency_ms"),
+        *(F.sum(name).alias(name) for name in ("slow_count", "error_count", "late_count")),
     )
 
 
@@ -110,7 +126,3 @@ def notifications(
             "fire_count",
         )
     )
-
-
-def _interval(span: timedelta) -> str:
-    return f"{span // MILLISECOND} milliseconds"

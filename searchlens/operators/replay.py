@@ -18,7 +18,9 @@ from searchlens.functions.times import EVENT_TIME, day_start, shifted, utc_date,
 from searchlens.operators import alert_rules as rules
 from searchlens.operators.baselines import BASELINE_WEEKS, SPIKE_DEVIATIONS
 from searchlens.operators.freshness import POLLED_AT, STATE, is_stale
+from searchlens.operators.health import CRITICAL, EVENT_AGE, ROLLUP_AGE
 from searchlens.operators.requests import LATENCY, is_error
+from searchlens.operators.skew import sharing_keys
 from searchlens.operators.tallies import latency_percentile, request_count
 from searchlens.periods import DAY, HOUR, MICROSECOND, MINUTE, WEEK, Ticks
 
@@ -100,11 +102,40 @@ def service_error_signals(
     )
 
 
-def p95_signals(tallies: DataFrame, ticks: Ticks, limit_ms: float = rules.MAX_P95_MS) -> DataFrame:
-    """The ticks at which a service's p95 is too high, from its tallies per ``slot_start``."""
+def fleet_spike_signals(
+    totals: DataFrame,
+    ticks: Ticks,
+    max_slow: int = rules.MAX_SLOW_REQUESTS,
+    max_error_pct: float = rules.MAX_ERROR_RATE_PCT,
+) -> DataFrame:
+    """The ticks at which the two notifying spike alerts signal, from totals per ``slot_start``."""
+    slots = totals.withColumn("slot", ticks.slot_of("slot_start"))
+    limit = F.when(F.col("alert_name") == LATENCY_SPIKE, max_slow).otherwise(max_error_pct)
+    return (
+        _seen_by_ticks(slots, ticks, SPIKE_WINDOW)
+        .groupBy("tick")
+        .agg(
+            F.sum("slow_count").cast("double").alias(LATENCY_SPIKE),
+            (F.sum("error_count") * 100 / F.sum("request_count")).alias(ERROR_SPIKE),
+        )
+        .unpivot("tick", [LATENCY_SPIKE, ERROR_SPIKE], "alert_name", "observed")
+        .where(F.col("observed") > limit)
+    )
+
+
+def p95_checks(tallies: DataFrame, ticks: Ticks) -> DataFrame:
+    """Each ``tick`` and service whose p95 depends on any of these tallies."""
+    slots = tallies.select("service_name", ticks.slot_of("slot_start").alias("slot")).distinct()
+    return _seen_by_ticks(slots, ticks, P95_WINDOW).drop("slot")
+
+
+def p95_signals(
+    tallies: DataFrame, ticks: Ticks, checks: DataFrame, limit_ms: float = rules.MAX_P95_MS
+) -> DataFrame:
+    """The ``checks`` at which the service's p95 is too high, from tallies per ``slot_start``."""
     slots = tallies.withColumn("slot", ticks.slot_of("slot_start"))
     return (
-        _seen_by_ticks(slots, ticks, P95_WINDOW)
+        sharing_keys(_seen_by_ticks(slots, ticks, P95_WINDOW), checks, ("tick", "service_name"))
         .groupBy("tick", "service_name")
         .agg(latency_percentile(95).alias("p95_latency_ms"), request_count().alias("request_count"))
         .where(F.col("p95_latency_ms") > limit_ms)
@@ -280,6 +311,38 @@ def silence_signals(
     )
 
 
+def failing_run_signals(runs: DataFrame, ticks: Ticks) -> DataFrame:
+    """The ticks that are the first to follow self-check runs with failures, and how many."""
+    failing = runs.where(F.col("failed_tests") > 0)
+    counts = failing.groupBy(ticks.next_tick("completed_at").alias("tick")).count()
+    return counts.where(F.col("tick").between(1, ticks.last))
+
+
+def stale_monitoring_signals(requests: DataFrame, archive: DataFrame, ticks: Ticks) -> DataFrame:
+    """The ticks at which the newest request or rolled-up day was critically old, and how many.
+
+    A rolled-up day is known from its end, or at the last tick if that comes sooner.
+    """
+    day = day_start("metric_date")
+    known_from = F.least(ticks.next_tick(shifted(day, DAY)), F.lit(ticks.last))
+    arrivals = (
+        requests.select(ticks.next_tick(EVENT_TIME).alias("tick"), utc_hour().alias("hour"))
+        .unionByName(archive.select(known_from.alias("tick"), day.alias("day")), True)
+        .unionByName(ticks.numbers(requests.sparkSession), True)
+        .groupBy(F.greatest("tick", F.lit(1)).alias("tick"))
+        .agg(F.max("hour").alias("hour"), F.max("day").alias("day"))
+    )
+
+    # The window sees one row per tick.
+    def is_critical(newest: str, hours: int) -> Column:
+        limit = shifted(F.max(newest).over(Window.orderBy("tick")), hours * HOUR)
+        return holds(utc_hour(ticks.time_of(F.col("tick"))) > limit).cast("int")
+
+    count = is_critical("hour", EVENT_AGE[CRITICAL]) + is_critical("day", ROLLUP_AGE[CRITICAL])
+    counts = arrivals.select("tick", count.alias("count"))
+    return counts.where((F.col("tick") <= ticks.last) & (F.col("count") > 0))
+
+
 def _seen_by_ticks(slots: DataFrame, ticks: Ticks, window: timedelta) -> DataFrame:
     """Each row once for every ``tick`` whose window holds the row's ``slot``."""
     slot = F.col("slot")

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import calendar
-import heapq
 import operator
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, time, timedelta, timezone
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,11 +98,6 @@ class Period:
     def overlaps(self, other: Period) -> bool:
         return self.start < other.end and other.start < self.end
 
-    def share_of(self, whole: Period) -> float:
-        """The part of ``whole`` that lies in this period, from 0 to 1."""
-        common = min(self.end, whole.end) - max(self.start, whole.start)
-        return common / (whole.end - whole.start) if common > timedelta(0) else 0.0
-
     def covers(self, other: Period) -> bool:
         return self.start <= other.start and other.end <= self.end
 
@@ -139,18 +132,6 @@ def merge_periods(periods: Iterable[Period]) -> list[Period]:
     return merged
 
 
-def bridge_gaps(periods: Iterable[Period], limit: int) -> list[Period]:
-    """At most ``limit`` periods that cover the given ones, leaving only the widest gaps open."""
-    merged = merge_periods(periods)
-    if len(merged) <= limit:
-        return merged
-    gaps = (Period(before.end, after.start) for before, after in pairwise(merged))
-    widest = sorted(heapq.nlargest(limit - 1, gaps, key=lambda gap: gap.end - gap.start))
-    starts = [merged[0].start, *(gap.end for gap in widest)]
-    ends = [*(gap.start for gap in widest), merged[-1].end]
-    return list(map(Period, starts, ends))
-
-
 def in_any(periods: Iterable[Period], moment: Column | str) -> Column:
     """Whether the timestamp column lies in at least one of the periods."""
     return reduce(operator.or_, (period.contains(moment) for period in periods), F.lit(False))
@@ -173,6 +154,10 @@ class Ticks:
     def last(self) -> int:
         return max((self.until - self.origin) // self.every, 0)
 
+    def after(self, moment: datetime) -> Ticks:
+        """The ticks that come after a moment, numbered anew from 1."""
+        return replace(self, origin=self.origin + replace(self, until=moment).last * self.every)
+
     def slots_in(self, span: timedelta) -> int:
         """How many slots make up ``span``."""
         slots, rest = divmod(span, self.every)

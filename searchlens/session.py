@@ -18,7 +18,6 @@ Result = TypeVar("Result")
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 6
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SESSION_CONFIG = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -38,8 +37,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_SESSION_CONFIG, **(config or {})}).getOrCreate()
-    if _is_local(spark) and not spark.conf.get(_SHUFFLE_PARTITIONS, None):
-        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    if _is_local(spark):
+        on_one_machine = {
+            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+            # A job that lists a table's partitions gains nothing here.
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": 10_000,
+        }
+        for key, value in on_one_machine.items():
+            spark.conf.set(key, spark.conf.get(key, None) or value)
     return spark
 
 

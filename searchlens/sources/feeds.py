@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
+from datetime import datetime
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,36 +12,39 @@ from pyspark.sql import DataFrame, SparkSession
 from searchlens.functions.times import EVENT_TIME
 from searchlens.operators.privacy import mask_text
 from searchlens.operators.requests import ALL_FIELDS, QUERY, parse_requests, with_defaults
-from searchlens.periods import ALL_TIME, DAY, Period, in_any
+from searchlens.operators.slas import STARTER_SLAS
+from searchlens.periods import DAY, Period, in_any
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.files import Files
 from searchlens.sources.literals import literal_frame
-from searchlens.sources.scans import row_group_filter, spread_over_idle_cores, stream_reader
+from searchlens.sources.scans import stream_reader
 from searchlens.sources.schemas import FEED_SCHEMAS
 
 EVENT_LOG = "raw_events"
 REQUESTS = "requests"
 EVENT_DATE = "event_date"
 
-# These hold what earlier monitoring has produced. A new deployment may leave them out.
-HISTORY_FEEDS = ("rollup_archive", "check_results")
+# A new deployment may leave these out. It then has no history, and a few targets to start from.
+OPTIONAL_FEEDS = ("rollup_archive", "check_results", "slas")
 
 
 class Feeds:
     """Each feed is a file or a folder named ``<feed>.<format>`` inside ``data_dir``.
 
-    Reading the same rows again through one instance does not list the feed's files again.
+    Reading a feed again through one instance does not list its files again.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
         self.spark = spark
         self.data_dir = str(data_dir)
         self.settings = settings
-        self._scans: dict[tuple, DataFrame] = {}
+        self._scans = dict(settings.overrides)
 
     def read(self, name: str) -> DataFrame:
         """All rows of a feed."""
-        return self._scan(name)
+        if name not in self._scans:
+            self._scans.setdefault(name, self._scan(name))
+        return self._scans[name]
 
     def read_stream(self, name: str) -> DataFrame:
         """Follow a feed as files are added to it."""
@@ -54,25 +58,18 @@ class Feeds:
 
     def events(self, *periods: Period) -> DataFrame:
         """Raw events of every kind that happened in any of the periods, or at any time."""
-        return during(self._scan(EVENT_LOG, EVENT_TIME, *periods), *periods)
-
-    def events_to_parse(self, *periods: Period) -> DataFrame:
-        """The same events, on enough tasks to keep every core busy with their documents."""
-        log = self._scan(EVENT_LOG, EVENT_TIME, *periods)
-        share = sum(period.share_of(self.settings.monitored) for period in periods or [ALL_TIME])
-        return spread_over_idle_cores(during(log, *periods), log, share)
+        return during(self.read(EVENT_LOG), *periods)
 
     def arrivals(self, period: Period) -> DataFrame:
         """Raw events of every kind that reached the log in the period."""
-        return self._scan(EVENT_LOG, "arrived_at", period).where(period.contains("arrived_at"))
+        return self.read(EVENT_LOG).where(period.contains("arrived_at"))
 
     def requests(self, *periods: Period, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
         """Typed search requests of the periods, with at least ``fields``; missing ones are null."""
         if REQUESTS in self.settings.overrides:
             requests = during(self.settings.overrides[REQUESTS], *periods)
         else:
-            events = self.events_to_parse(*periods) if fields else self.events(*periods)
-            requests = parse_requests(events, self.settings.log_format, fields)
+            requests = parse_requests(self.events(*periods), self.settings.log_format, fields)
         audience = self.settings.masked_for
         return mask_text(requests, audience) if audience and QUERY in fields else requests
 
@@ -88,18 +85,19 @@ class Feeds:
         """Just the times of the periods' requests, for which no document has to be read."""
         return self.requests(*periods, fields=())
 
-    def newest_request_times(self) -> DataFrame:
-        """Request times that include the newest one at ``as_of``.
+    def newest_request_times(self, since: datetime | None = None) -> DataFrame:
+        """Request times that include the newest one at ``as_of``, or at any time ``since``.
 
-        Looks into the last day first, so that only a long silence has all history searched.
+        Looks into the day before first, so that only a long silence has all history searched.
         """
-        last_day = self.request_times(self.settings.last(DAY))
-        return self.request_times(self.settings.history) if last_day.isEmpty() else last_day
+        history, day_before = self.settings.history, Period.last(since or self.settings.as_of, DAY)
+        if self.request_times(day_before).isEmpty():
+            return self.request_times(history)
+        return self.request_times(Period(day_before.start, history.end))
 
     def request_stream(self, *fields: str) -> DataFrame:
         """Fields of the search requests as they are added to the log; missing ones are null."""
-        events = spread_over_idle_cores(self.read_stream(EVENT_LOG), self.events())
-        return parse_requests(events, self.settings.log_format, fields)
+        return parse_requests(self.read_stream(EVENT_LOG), self.settings.log_format, fields)
 
     def usage(self, period: Period) -> DataFrame:
         """The rows of the daily bill that are dated in the period."""
@@ -118,35 +116,17 @@ class Feeds:
         """The index snapshots that had been taken by ``as_of``."""
         return self.read("freshness_log").where(self.settings.history.contains("check_timestamp"))
 
-    def documents(self) -> DataFrame:
-        """The long texts, whose row groups are too large for a scan to split finely."""
-        texts = self.read("documents")
-        return spread_over_idle_cores(texts, texts, large_row_groups=True)
-
-    def _scan(self, name: str, time_column: str = "", *periods: Period) -> DataFrame:
-        """At least those rows of a feed whose ``time_column`` lies in one of the periods."""
-        if name in self.settings.overrides:
-            return self.settings.overrides[name]
-        if name in HISTORY_FEEDS and self._is_left_out(name):
-            return literal_frame(self.spark, [], FEED_SCHEMAS[name])
-        key = (name, time_column, periods)
-        if key not in self._scans:
-            reader = self.spark.read.schema(FEED_SCHEMAS[name]).option("timeZone", "UTC")
-            if periods and self._has_statistics(name, time_column):
-                reader = reader.options(**row_group_filter(self.spark, time_column, periods))
-            rows = reader.format(self.settings.feed_format).load(self._path(name))
-            self._scans.setdefault(key, rows)
-        return self._scans[key]
+    def _scan(self, name: str) -> DataFrame:
+        if name in OPTIONAL_FEEDS and self._is_left_out(name):
+            began = self.settings.monitoring_start
+            rows = [(*target, began, began) for target in STARTER_SLAS] if name == "slas" else []
+            return literal_frame(self.spark, rows, FEED_SCHEMAS[name])
+        reader = self.spark.read.schema(FEED_SCHEMAS[name]).option("timeZone", "UTC")
+        return reader.format(self.settings.feed_format).load(self._path(name))
 
     def _is_left_out(self, name: str) -> bool:
         return not self._files.exists(self._path(name)) and self._files.exists(self.data_dir)
 
-    def _has_statistics(self, name: str, time_column: str) -> bool:
-        """Parquet knows the time range of a row group, except in its legacy 96-bit encoding."""
-        if self.settings.feed_format != "parquet":
-            return False
-        return f" int64 {time_column} " in self._files.parquet_schema(self._path(name))
-
     @cached_property
     def _files(self) -> Files:
         return Files(self.spark, self.data_dir)

@@ -3,27 +3,21 @@
 from __future__ import annotations
 
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
-from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 _HIDDEN = ("_", ".")
 
 
-def java_class(spark: SparkSession, name: str) -> JavaClass:
-    """A class of Hadoop or Parquet, neither of which has a Python interface."""
-    return getattr(spark._jvm, name)
-
-
 class Files:
-    """Lists folders and handles small text files through Hadoop. It never deletes anything."""
+    """Lists and renames folders, and handles small text files, through Hadoop."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark = spark
-        self._path = java_class(spark, "org.apache.hadoop.fs.Path")
-        self._config = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._path(root).getFileSystem(self._config)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        config = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(root).getFileSystem(config)
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -31,39 +25,38 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
-    def subfolders(self, folder: str) -> list[str]:
-        """The sorted names of a folder's visible subfolders; none if it does not exist."""
+    def names_in(self, folder: str) -> list[str]:
+        """The sorted names of a folder's visible entries; none if it does not exist."""
         if not self.exists(folder):
             return []
-        entries = self._fs.listStatus(self._path(folder))
-        names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(_HIDDEN))
 
-    def parquet_schema(self, path: str) -> str:
-        """The physical schema of the first Parquet file at or below a path; empty without one."""
-        if not self.exists(path):
-            return ""
-        root = self._fs.makeQualified(self._path(path)).toString()
-        entries = self._fs.listFiles(self._path(path), True)
-        while entries.hasNext():
-            entry = entries.next()
-            below = entry.getPath().toString().removeprefix(root).split("/")
-            if entry.getLen() and not any(name.startswith(_HIDDEN) for name in below):
-                inputs = java_class(self._spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
-                readers = java_class(self._spark, "org.apache.parquet.hadoop.ParquetFileReader")
-                with closing(readers.open(inputs.fromStatus(entry, self._config))) as reader:
-                    return reader.getFileMetaData().getSchema().toString()
-        return ""
+    def make_folder(self, path: str) -> None:
+        self._fs.mkdirs(self._path(path))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a name that is not taken."""
+        self._fs.mkdirs(self._path(target).getParent())
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
 
     def read_text(self, path: str) -> str:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Create a file that appears whole or not at all; fail if the name is taken."""
-        target = self._path(path)
-        draft = self._path(target.getParent(), f".{uuid.uuid4().hex}")
-        with closing(self._fs.create(draft, False)) as stream:
+    def write_text(self, path: str, text: str) -> None:
+        """Create a file; fail if the name is taken."""
+        with closing(self._fs.create(self._path(path), False)) as stream:
             stream.write(text.encode())
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(path)
+
+    @contextmanager
+    def scratch(self, parent: str) -> Iterator[str]:
+        """A new, unique path to write to. Whatever is left there afterwards is deleted."""
+        path = f"{parent}/{uuid.uuid4().hex}"
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._path(path), True)

@@ -1,19 +1,10 @@
-"""Scans that miss no file, skip the row groups of other times, and leave no core idle."""
+"""Following a folder without missing a file."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from searchlens.periods import EPOCH, MICROSECOND, MILLISECOND, Period
-from searchlens.sources.files import java_class
-
-# Fewer bytes than this are worked through before a shuffle of them would be done.
-WORTH_SPREADING = 512 * 1024
-
 
 def stream_reader(spark: SparkSession, schema: str, max_files: int | None) -> DataStreamReader:
     """A reader that follows a folder, in batches of up to ``max_files``.
@@ -22,51 +13,3 @@ def stream_reader(spark: SparkSession, schema: str, max_files: int | None) -> Da
     """
     reader = spark.readStream.schema(schema).options(timeZone="UTC", maxFileAge="36500d")
     return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
-
-
-def row_group_filter(spark: SparkSession, column: str, periods: Sequence[Period]) -> dict[str, str]:
-    """Reader options under which Parquet skips the row groups that lie outside all periods.
-
-    Spark lists a time filter as pushed down, but hands it to Parquet only if the timestamps are
-    stored with a zone. The feeds' are not, so a report on one hour would decode all history. The
-    bounds are given in both units that a file may use; rows still need their own filter.
-    """
-    filters = java_class(spark, "org.apache.parquet.filter2.predicate.FilterApi")
-    stored = filters.longColumn(column)
-    both, either = getattr(filters, "and"), getattr(filters, "or")
-    ranges = (
-        both(
-            filters.gtEq(stored, _as_long((period.start - EPOCH) // unit, outwards=-1)),
-            filters.ltEq(stored, _as_long((period.end - EPOCH) // unit, outwards=1)),
-        )
-        for period in periods
-        for unit in (MICROSECOND, MILLISECOND)
-    )
-    options = java_class(spark, "org.apache.hadoop.conf.Configuration")(False)
-    parquet = java_class(spark, "org.apache.parquet.hadoop.ParquetInputFormat")
-    parquet.setFilterPredicate(options, reduce(either, ranges))
-    return {parquet.FILTER_PREDICATE: options.get(parquet.FILTER_PREDICATE)}
-
-
-def spread_over_idle_cores(
-    rows: DataFrame, feed: DataFrame, share: float = 1.0, large_row_groups: bool = False
-) -> DataFrame:
-    """Deal out rows evenly if their scan would occupy at most half of the cores.
-
-    ``rows`` are about ``share`` of ``feed`` and lie next to each other in its files. Parsing or
-    redacting a row costs several times as much as shuffling it. Input that fills the cores is
-    worked on where it is read, so this shuffle stays at about half a split per core.
-    """
-    spark = feed.sparkSession
-    cores, config = spark.sparkContext.defaultParallelism, spark._jconf
-    feed_bytes = int(feed._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    split = config.filesMaxPartitionBytes()
-    if not large_row_groups:
-        split = min(split, max(feed_bytes / cores, config.filesOpenCostInBytes()))
-    leaves_cores_idle = WORTH_SPREADING <= feed_bytes * share <= split * cores / 2
-    return rows.repartition(cores) if leaves_cores_idle else rows
-
-
-def _as_long(bound: int, outwards: int) -> int:
-    """A bound near 1970 would reach Java as a 32-bit integer, so it is moved out of that range."""
-    return bound if abs(bound) > 2**31 else outwards * 2**32

@@ -60,8 +60,8 @@ ALERT_STATE_SCHEMA = """
     last_fired timestamp, last_resolved timestamp, current_state string, fire_count bigint
 """
 
-# Totals that later batches add to, and what follows from them; the columns after the group's keys.
+# Totals that later batches add to; the columns after the group's keys.
 TOTALS_SCHEMA = """
     request_count bigint, timed_count bigint, latency_total decimal(38,0), max_latency_ms bigint,
-    error_count bigint, slow_count bigint, avg_latency_ms double, error_rate_pct double
+    error_count bigint, slow_count bigint
 """

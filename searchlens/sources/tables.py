@@ -1,43 +1,35 @@
-"""Stored Parquet tables that a stopped job can never leave half written.
+"""Stored tables: plain Parquet folders, partitioned by day or month, that any tool can read.
 
-Overwriting Parquet in place deletes the old files before the new ones are complete. Here every
-write goes to a new folder, and a small commit file then names the folders that make up the table.
-Until that file exists, readers see the table as it was. No file is ever deleted;
-``Store.superseded`` lists the folders that have gone out of use. A table has one writer at a time.
+Spark writes, lists and prunes them. A partition, or a whole table, is replaced by swapping folders,
+so a stop leaves the old rows or the new ones. A table has one writer at a time, and as with any
+Parquet folder, a frame has to be read anew after the table has changed.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+import operator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, datetime
+from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from searchlens.functions.times import day_start, utc_date
 from searchlens.operators.merges import missing_rows, stacked, upserted
-from searchlens.periods import ALL_TIME, DAY, Period, add_months, in_any, merge_periods, midnight
+from searchlens.periods import DAY, Period, add_months, in_any, merge_periods, midnight
 from searchlens.session import new_shared_folder
 from searchlens.settings import Settings
 from searchlens.sources.files import Files
 from searchlens.sources.literals import literal_frame
+from searchlens.sources.swaps import Swaps
 
 CHECKPOINTS = "checkpoints"
-MAX_PILE = 32
 
-_COMMITS = "commits"
-_DATA = "data"
-_PARTITION = "period"
-_FILE_SINK_LOG = "_spark_metadata"
-
-Marks = Mapping[str, int | str]
+_NOTES = "_notes"
 
 
 @dataclass(frozen=True)
@@ -47,8 +39,9 @@ class TableSpec:
     Attributes:
         name: The table's folder within the store.
         schema: The columns, as DDL.
-        time_column: A date or timestamp, never null, by which the table is split into folders.
-        unit: How much time a folder holds; ``month`` spares small tables many tiny files.
+        time_column: A date or timestamp, never null, by which the table is partitioned.
+        unit: How much time a partition holds. ``month`` is for tables that grow with the calendar
+            only, and spares them many tiny files.
         order: Columns by which the rows of one time are sorted within the files.
     """
 
@@ -70,6 +63,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.files = Files(spark, self.root)
+        self.swaps = Swaps(self.files, self.root)
 
     @classmethod
     def of(cls, spark: SparkSession, settings: Settings) -> Store:
@@ -78,8 +73,12 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def has(self, name: str) -> bool:
+        self.swaps.recover(name)
+        return self.files.exists(self.path(name))
+
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.path(spec.name), spec)
+        return Table(self, spec)
 
     def seeded(self, spec: TableSpec, first_rows: DataFrame) -> Table:
         """The table, started as a copy of ``first_rows`` if it has never been written."""
@@ -95,208 +94,147 @@ class Store:
         return table.read()
 
     def names(self) -> list[str]:
-        """The names of all tables in the store."""
-        return list(_table_names(Files(self.spark, self.root), self.root))
+        """The names of all tables in the store that have any file."""
+        return list(self._tables_below(""))
 
     def read(self, name: str) -> DataFrame:
-        """All rows of any table in the store, with the columns that it was written with."""
-        latest = _latest_commit(Files(self.spark, self.root), self.path(name))
-        if not latest.number:
-            return self.spark.read.parquet(self.path(name))
-        return self.table(TableSpec(name, latest.schema)).read()
-
-    def superseded(self) -> list[str]:
-        """The data folders that only earlier versions of a table, or failed writes, have used.
-
-        They can be removed once no job is writing, or still reading an earlier version.
-        """
-        files = Files(self.spark, self.root)
-        return [folder for name in self.names() for folder in _superseded(files, self.path(name))]
+        """Any table as Spark finds it, with its partition columns."""
+        return self.spark.read.parquet(self.path(name))
+
+    def note(self, name: str) -> str | None:
+        """A short text that a job has left for its next run, if it has."""
+        name = f"{_NOTES}/{name}"
+        return self.files.read_text(self.path(name)) if self.has(name) else None
+
+    def set_note(self, name: str, text: str) -> None:
+        if self.note(name) != text:
+            with self.swaps.draft() as draft:
+                self.files.write_text(draft, text)
+                self.swaps.put(draft, f"{_NOTES}/{name}")
+
+    def _tables_below(self, folder: str) -> Iterator[str]:
+        entries = self.files.names_in(self.path(folder))
+        if any("=" in entry or entry.startswith("part-") for entry in entries):
+            yield folder.rstrip("/")
+            return
+        for entry in entries:
+            if entry != CHECKPOINTS and not self.files.is_file(self.path(folder + entry)):
+                yield from self._tables_below(f"{folder}{entry}/")
 
 
 class Table:
-    """One stored table. Each change is atomic, and may be computed from the table's own rows.
+    """One stored table. A change may be computed from the table's own rows.
 
-    A change can carry ``marks``, small values such as the number of the last micro-batch. They
-    are committed with the rows, so a restarted job can tell exactly what is already included.
+    A table by day with a date column is partitioned by that. Any other gets a partition column
+    named ``day`` or ``month``, which ``read`` leaves out.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
-        self.spark = spark
-        self.path = path
+    def __init__(self, store: Store, spec: TableSpec) -> None:
+        self.store = store
         self.spec = spec
+        self.path = store.path(spec.name)
         self._schema = StructType.fromDDL(spec.schema)
-        self._files = Files(spark, path)
+        self._has_dates = spec.time_column and self._schema[spec.time_column].dataType == DateType()
+        self._partition = spec.time_column if self._has_dates and spec.unit == "day" else spec.unit
 
     def exists(self) -> bool:
-        return self._latest().number > 0
+        return self.store.has(self.spec.name)
 
-    def marks(self) -> Marks:
-        return self._latest().marks
+    def read(self, *periods: Period) -> DataFrame:
+        """The rows of the periods, or all rows."""
+        return self._scan(periods).select(*self._schema.fieldNames())
 
-    def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now, for other tools to read."""
-        return [f"{self.path}/{folder}" for folder in self._latest().folders]
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, all at once."""
+        with self.store.swaps.draft() as draft:
+            self._writer(rows, whole=True).parquet(draft)
+            self.store.swaps.recover(self.spec.name)
+            self.store.swaps.put(draft, self.spec.name)
 
-    def moment(self) -> Column:
-        """The time column as a timestamp; a date stands for its midnight."""
-        column = self.spec.time_column
-        is_date = isinstance(self._schema[column].dataType, DateType)
-        return day_start(column) if is_date else F.col(column)
+    def append(self, rows: DataFrame) -> None:
+        self.store.swaps.recover(self.spec.name)
+        self._writer(rows).mode("append").parquet(self.path)
 
-    def read(self, *periods: Period) -> DataFrame:
-        """The rows of the periods, or all rows. Later changes do not affect the returned frame."""
-        folders = self._latest().folders
-        if not periods:
-            return self._scan(folders)
-        wanted = [folder for folder in folders if any(map(self._span(folder).overlaps, periods))]
-        return self._scan(wanted).where(in_any(periods, self.moment()))
-
-    def overwrite(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        latest = self._latest()
-        self._commit(latest, self._write(rows), marks)
-
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows. Once many appends have piled up for one day or month, they are rewritten."""
-        latest, added = self._latest(), self._write(rows)
-        folders = latest.folders + added
-        pile_sizes = Counter(map(self._span, folders))
-        piled = [folder for folder in folders if pile_sizes[self._span(folder)] > MAX_PILE]
-        if piled:
-            folders = sorted(set(folders) - set(piled)) + self._write(self._scan(piled))
-        self._commit(replace(latest, last_appended=added), folders, marks)
-
-    def last_appended(self) -> DataFrame:
-        """The rows that the latest ``append`` added."""
-        return self._scan(self._latest().last_appended)
-
-    def replace(
-        self, rows: DataFrame | None, periods: Sequence[Period], marks: Marks | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame | None, periods: Sequence[Period]) -> None:
         """Make ``rows``, which lie in the periods, the only rows of those periods.
 
-        A period without new rows ends up empty. Folders outside the periods are not rewritten.
+        A period without new rows ends up empty. Each partition changes at once, and those outside
+        the periods are not touched.
         """
-        latest = self._latest()
         periods = merge_periods(periods)
-        kept, cut = [], []
-        for folder in latest.folders:
-            span = self._span(folder)
-            if not any(period.overlaps(span) for period in periods):
-                kept.append(folder)
-            elif not any(period.covers(span) for period in periods):
-                cut.append(folder)
+        spans = {name: self._span(name) for name in self._partitions()}
+        stale = {name: span for name, span in spans.items() if any(map(span.overlaps, periods))}
+        cut = [span for span in stale.values() if not any(each.covers(span) for each in periods)]
         parts = [] if rows is None else [self._conform(rows)]
         if cut:
-            parts.append(self._scan(cut).where(~in_any(periods, self.moment())))
-        self._commit(latest, kept + (self._write(stacked(parts)) if parts else []), marks)
+            parts.append(self.read(*cut).where(~in_any(periods, self._moment())))
+        with self.store.swaps.draft() as draft:
+            if parts:
+                self._writer(stacked(parts)).parquet(draft)
+            for name in self.store.files.names_in(draft):
+                self.store.swaps.put(f"{draft}/{name}", f"{self.spec.name}/{name}")
+                stale.pop(name, None)
+        for name in stale:
+            self.store.swaps.retire(f"{self.spec.name}/{name}")
 
     def delete(self, period: Period) -> None:
-        """Remove the rows of a period from the table."""
+        """Take the rows of a period out of the table."""
         self.replace(None, [period])
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str], *within: Period) -> None:
         """Append the rows whose keys are not stored yet; ``within`` narrows where to look."""
         self.append(missing_rows(rows, self.read(*within), keys) if self.exists() else rows)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], marks: Marks | None = None) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store the rows in place of those with the same keys. Rewrites the whole table."""
         rows = self._conform(rows)
-        self.overwrite(upserted(self.read(), rows, keys) if self.exists() else rows, marks)
-
-    def mark(self, marks: Marks) -> None:
-        """Commit marks without changing any row."""
-        latest = self._latest()
-        self._commit(latest, latest.folders, marks)
+        self.overwrite(upserted(self.read(), rows, keys) if self.exists() else rows)
+
+    def _scan(self, periods: Sequence[Period], *inner_partitions: str) -> DataFrame:
+        columns = [self.spec.schema]
+        if self.spec.time_column not in (None, self._partition):
+            columns.append(f"{self._partition} date")
+        schema, spark = ", ".join([*columns, *inner_partitions]), self.store.spark
+        if not self.exists():
+            return literal_frame(spark, [], schema)
+        rows = spark.read.schema(schema).parquet(self.path)
+        if not periods:
+            return rows
+        widened = (replace(period, start=self._start_of(period)) for period in periods)
+        in_partitions = reduce(operator.or_, (each.touches(self._partition) for each in widened))
+        return rows.where(in_partitions & in_any(periods, self._moment()))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folder = f"{_DATA}/{uuid.uuid4().hex}"
+    def _writer(self, rows: DataFrame, whole: bool = False) -> DataFrameWriter:
         rows = self._conform(rows)
         if not self.spec.time_column:
-            rows.write.parquet(f"{self.path}/{folder}")
-            return [folder]
-        rows = rows.withColumn(_PARTITION, self._first_day())
+            return rows.write
+        day = utc_date(self._moment())
+        partition = self._partition
+        rows = rows.withColumn(partition, day if self.spec.unit == "day" else F.trunc(day, "month"))
         if self.spec.order:
-            # Rebalancing gives a small folder one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", _PARTITION)
-            rows = rows.sortWithinPartitions(_PARTITION, self.spec.time_column, *self.spec.order)
-        rows.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
-        return [f"{folder}/{name}" for name in self._files.subfolders(f"{self.path}/{folder}")]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return literal_frame(self.spark, [], self.spec.schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(self._schema).parquet(*paths)
+            # A whole table has enough partitions for all cores. Of a few, rebalancing gives a
+            # small one a single file and splits a large one over many tasks.
+            if whole:
+                rows = rows.repartition(self.store.spark.sparkContext.defaultParallelism, partition)
+            else:
+                rows = rows.hint("rebalance", partition)
+            rows = rows.sortWithinPartitions(partition, self.spec.time_column, *self.spec.order)
+        return rows.write.partitionBy(partition)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._schema.fieldNames()).to(self._schema)
 
-    def _span(self, folder: str) -> Period:
-        if not self.spec.time_column:
-            return ALL_TIME
-        start = midnight(date.fromisoformat(folder.rpartition("=")[2]))
-        return Period(start, start + DAY if self.spec.unit == "day" else add_months(start, 1))
-
-    def _first_day(self) -> Column:
-        day = utc_date(self.moment())
-        return day if self.spec.unit == "day" else F.trunc(day, "month")
+    def _partitions(self) -> list[str]:
+        return self.store.files.names_in(self.path) if self.exists() else []
 
-    def _latest(self) -> _Commit:
-        return _latest_commit(self._files, self.path)
-
-    def _commit(self, base: _Commit, folders: list[str], marks: Marks | None) -> None:
-        marks = {**base.marks, **(marks or {})}
-        commit = _Commit(base.number + 1, self._schema.toDDL(), folders, base.last_appended, marks)
-        path = _commit_file(self.path, commit.number)
-        self._files.create_text(path, json.dumps(vars(commit), indent=1))
-
-
-@dataclass(frozen=True)
-class _Commit:
-    number: int
-    schema: str
-    folders: list[str]
-    last_appended: list[str]
-    marks: Marks
-
-
-def _commit_file(table: str, number: int) -> str:
-    return f"{table}/{_COMMITS}/{number:010d}.json"
-
-
-def _latest_commit(files: Files, table: str) -> _Commit:
-    """Commits are numbered without gaps, so the last is found without listing them all."""
-
-    def is_unused(number: int) -> bool:
-        return not files.exists(_commit_file(table, number))
-
-    beyond = 1
-    while not is_unused(beyond):
-        beyond *= 2
-    if beyond == 1:
-        return _Commit(0, "", [], [], {})
-    first_unused = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused)
-    return _Commit(**json.loads(files.read_text(_commit_file(table, first_unused - 1))))
-
-
-def _table_names(files: Files, folder: str) -> Iterator[str]:
-    """A table has commits, or is a stream's file sink that has been written to."""
-    for name in files.subfolders(folder):
-        path = f"{folder}/{name}"
-        is_sink = files.exists(f"{path}/{_FILE_SINK_LOG}") and files.subfolders(path)
-        if is_sink or files.exists(_commit_file(path, 1)):
-            yield name
-        elif name != CHECKPOINTS:
-            yield from (f"{name}/{inner}" for inner in _table_names(files, path))
+    def _moment(self) -> Column:
+        """The time column as a timestamp; a date stands for its midnight."""
+        return day_start(self.spec.time_column) if self._has_dates else F.col(self.spec.time_column)
 
+    def _start_of(self, period: Period) -> datetime:
+        day = period.first_day
+        return midnight(day if self.spec.unit == "day" else day.replace(day=1))
 
-def _superseded(files: Files, table: str) -> Iterator[str]:
-    in_use = {f"{table}/{name}" for name in _latest_commit(files, table).folders}
-    for write in (f"{table}/{_DATA}/{name}" for name in files.subfolders(f"{table}/{_DATA}")):
-        parts = {f"{write}/{name}" for name in files.subfolders(write)}
-        if parts & in_use:
-            yield from sorted(parts - in_use)
-        elif write not in in_use:
-            yield write
+    def _span(self, partition: str) -> Period:
+        start = midnight(date.fromisoformat(partition.rpartition("=")[2]))
+        return Period(start, start + DAY if self.spec.unit == "day" else add_months(start, 1))

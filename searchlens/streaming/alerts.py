@@ -3,22 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.functions.times import EVENT_TIME
 from searchlens.operators import behavior, cooldown, replay
-from searchlens.operators.requests import CALLER, OUTCOME, SERVICE, with_defaults
+from searchlens.operators.merges import missing_rows, upserted
+from searchlens.operators.requests import CALLER, OUTCOME, SERVICE
+from searchlens.operators.skew import sharing_keys
 from searchlens.operators.tallies import tally
-from searchlens.periods import MINUTE, Period, Ticks, in_any
+from searchlens.periods import MINUTE, Period, Ticks
 from searchlens.settings import DEFAULTS, Settings
+from searchlens.sources.batch_tables import BATCH, BatchSpec, BatchTable
 from searchlens.sources.feeds import Feeds
-from searchlens.sources.schemas import ALERT_STATE_SCHEMA, TOTALS_SCHEMA
-from searchlens.sources.tables import Store, TableSpec
-from searchlens.streaming.batches import Batch, for_each_batch
+from searchlens.sources.schemas import ALERT_STATE_SCHEMA
+from searchlens.sources.tables import Store, TableSpec, with_fixed_store
+from searchlens.streaming.batches import for_each_batch
 from searchlens.streaming.ingest import requests_for
-from searchlens.streaming.totals import add_totals
+from searchlens.streaming.totals import keep_totals, totals_by
 
 __all__ = ["stream_p95_alerts", "stream_abuse_alerts", "stream_alert_state"]
 
@@ -28,11 +32,17 @@ _SERVICE_SLOT = ("slot_start", "service_name")
 _CALLER_MINUTE = """minute_bucket timestamp, user_name string, role_name string,
     service_name string, requests_per_minute bigint"""
 
-SLOT_LATENCIES = TableSpec(
+
+def _summed(count: str, entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*entries.drop(count, BATCH).columns).agg(F.sum(count).alias(count))
+
+
+SLOT_LATENCIES = BatchSpec(
     "slot_latencies",
     "slot_start timestamp, service_name string, response_time_ms bigint, requests bigint",
     time_column="slot_start",
     order=("service_name",),
+    merge=partial(_summed, "requests"),
 )
 P95_ALERTS = TableSpec(
     "p95_alerts",
@@ -41,21 +51,21 @@ P95_ALERTS = TableSpec(
     unit="month",
     order=("service_name",),
 )
-MINUTE_COUNTS = TableSpec("minute_counts", _CALLER_MINUTE, "minute_bucket", order=("user_name",))
+MINUTE_COUNTS = BatchSpec(
+    "minute_counts",
+    _CALLER_MINUTE,
+    time_column="minute_bucket",
+    order=("user_name",),
+    merge=partial(_summed, "requests_per_minute"),
+)
 ABUSE_ALERTS = TableSpec(
     "abuse_alerts",
     f"{_CALLER_MINUTE}, abuse_classification string",
     time_column="minute_bucket",
-    unit="month",
     order=("user_name",),
 )
-SLOT_TOTALS = TableSpec(
-    "slot_totals",
-    f"slot_start timestamp, service_name string, {TOTALS_SCHEMA}",
-    time_column="slot_start",
-    unit="month",
-    order=("service_name",),
-)
+SLOT_TOTALS = totals_by("slot_totals", "month", slot_start="timestamp", service_name="string")
+FLEET_SLOT_TOTALS = totals_by("fleet_slot_totals", "month", slot_start="timestamp")
 SERVICE_ALERT_STATE = TableSpec("service_alert_state", f"service_name string, {ALERT_STATE_SCHEMA}")
 
 
@@ -64,22 +74,24 @@ def stream_p95_alerts(
 ) -> DataFrame:
     """Every five-minute check at which a service's p95 over fifteen minutes exceeded 3 seconds.
 
-    Requests are stored as counts per latency, from which the windows around each batch's hours are
-    recomputed. So a late event can raise an alert or withdraw one.
+    Requests are stored as counts per latency, from which the windows that see a batch's requests
+    are recomputed. So a late event can raise an alert or withdraw one.
     """
     store, ticks = Store.of(spark, settings), settings.ticks(CHECK_EVERY)
-    latencies, alerts = store.table(SLOT_LATENCIES), store.table(P95_ALERTS)
-    window = replay.P95_WINDOW
+    latencies, alerts = BatchTable(store, SLOT_LATENCIES), store.table(P95_ALERTS)
+    window, check = replay.P95_WINDOW, ("evaluated_at", SERVICE)
 
-    def handle(batch: Batch) -> None:
-        if hours := batch.append_to(latencies, tally(batch.rows, _SERVICE_SLOT)):
-            checks = [Period(period.start, period.end + window) for period in hours]
-            seen = [Period(period.start - window, period.end) for period in checks]
+    def handle(rows: DataFrame, number: int) -> None:
+        if days := latencies.add(tally(rows, _SERVICE_SLOT), number):
+            periods = [Period(period.start, period.end + window) for period in days]
+            seen = latencies.entries(*(Period(each.start - window, each.end) for each in periods))
             # Checks after ``as_of`` are stored too, since their events will not come again.
-            reached = replace(ticks, until=checks[-1].end)
-            signals = replay.p95_signals(latencies.read(*seen), reached)
-            signals = replay.with_tick_times(signals, ticks).where(in_any(checks, "evaluated_at"))
-            alerts.replace(signals, checks)
+            reached = replace(ticks, until=periods[-1].end)
+            touched = replay.p95_checks(latencies.batch(number, *days), reached)
+            signals = replay.with_tick_times(replay.p95_signals(seen, reached, touched), ticks)
+            redone = replay.with_tick_times(touched, ticks)
+            others = missing_rows(alerts.read(*periods), redone, check)
+            alerts.replace(others.unionByName(signals), periods)
 
     feeds = Feeds(spark, data_dir, settings)
     requests = requests_for(P95_ALERTS.name, feeds, store, SERVICE, *OUTCOME)
@@ -93,16 +105,14 @@ def stream_abuse_alerts(
 ) -> DataFrame:
     """Every minute in which one caller sent a service more than fifty requests."""
     store = Store.of(spark, settings)
-    counts, alerts = store.table(MINUTE_COUNTS), store.table(ABUSE_ALERTS)
+    counts, alerts = BatchTable(store, MINUTE_COUNTS), store.table(ABUSE_ALERTS)
+    keys = ("minute_bucket", *behavior.ABUSE_KEYS)
 
-    def handle(batch: Batch) -> None:
-        if hours := batch.append_to(counts, behavior.requests_per_minute(batch.rows)):
-            minutes = (
-                counts.read(*hours)
-                .groupBy("minute_bucket", *behavior.ABUSE_KEYS)
-                .agg(F.sum("requests_per_minute").alias("requests_per_minute"))
-            )
-            alerts.replace(behavior.abusive_minutes(minutes), hours)
+    def handle(rows: DataFrame, number: int) -> None:
+        if days := counts.add(behavior.requests_per_minute(rows), number):
+            touched = sharing_keys(counts.entries(*days), counts.batch(number, *days), keys)
+            abusive = behavior.abusive_minutes(MINUTE_COUNTS.merge(touched))
+            alerts.replace(upserted(alerts.read(*days), abusive, keys), days)
 
     requests = requests_for(ABUSE_ALERTS.name, Feeds(spark, data_dir, settings), store, *CALLER)
     for_each_batch(requests.select(EVENT_TIME, *CALLER), ABUSE_ALERTS.name, store, settings, handle)
@@ -115,28 +125,25 @@ def stream_alert_state(
     """Where each service's error alert stands: last firing, last resolution, state and count.
 
     A late event can change an old check and with it every cooldown since. So the states are
-    derived anew after each batch, from stored totals of one row per service and check.
+    derived anew once the stream has caught up, from totals of one row per service and check.
     """
-    store, ticks = Store.of(spark, settings), settings.ticks(CHECK_EVERY)
-    totals, states = store.table(SLOT_TOTALS), store.table(SERVICE_ALERT_STATE)
-
-    def refresh_states() -> None:
-        signals = replay.service_error_signals(totals.read(), ticks)
-        firings = cooldown.fire(signals, ticks, "service_name")
-        states.overwrite(cooldown.alert_states(firings, "service_name"), {"last_tick": ticks.last})
+    settings = with_fixed_store(spark, settings)
+    ticks = settings.ticks(CHECK_EVERY)
+    totals = slot_totals(Feeds(spark, data_dir, settings), per_service=True)
+    firings = cooldown.fire(replay.service_error_signals(totals, ticks), ticks, SERVICE)
+    states = Store.of(spark, settings).table(SERVICE_ALERT_STATE)
+    states.overwrite(cooldown.alert_states(firings, SERVICE))
+    return states.read()
 
-    def handle(batch: Batch) -> None:
-        add_totals(totals, _SERVICE_SLOT, batch)
-        refresh_states()
 
-    feeds = Feeds(spark, data_dir, settings)
-    requests = requests_for(SERVICE_ALERT_STATE.name, feeds, store, SERVICE, *OUTCOME)
-    stream = with_defaults(requests).select(_slot_start(ticks), SERVICE, *OUTCOME)
-    for_each_batch(stream, SERVICE_ALERT_STATE.name, store, settings, handle)
-    # Time passes without events too, and a quiet check resolves an alert.
-    if states.marks().get("last_tick") != ticks.last:
-        refresh_states()
-    return states.read()
+def slot_totals(feeds: Feeds, per_service: bool = False) -> DataFrame:
+    """Catch up on the log, and return the totals between each two checks, with stand-ins."""
+    if feeds.settings.stream_interval:
+        raise ValueError("alert states hold for one instant, so run this periodically instead")
+    keys = {"slot_start": _slot_start(feeds.settings.ticks(CHECK_EVERY))}
+    if per_service:
+        return keep_totals(feeds, SLOT_TOTALS, keys | {SERVICE: F.col(SERVICE)}, stand_ins=True)
+    return keep_totals(feeds, FLEET_SLOT_TOTALS, keys, stand_ins=True)
 
 
 def _slot_start(ticks: Ticks) -> Column:

@@ -1,29 +1,17 @@
-"""Running a stream, and getting each micro-batch into a stored table exactly once."""
+"""Running a stream from its checkpoint in the store."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from searchlens.functions.times import floor_time
-from searchlens.periods import DAY, EPOCH, HOUR, Period, bridge_gaps
-from searchlens.session import cached
 from searchlens.settings import Settings
 from searchlens.sources.scans import stream_reader
-from searchlens.sources.tables import CHECKPOINTS, Marks, Store, Table
-
-log = logging.getLogger(__name__)
-
-# Each period is a condition in a filter. Beyond this many, the time between the closest ones is
-# recomputed along with them.
-MAX_PERIODS = 16
+from searchlens.sources.tables import CHECKPOINTS, Store
 
 
 @dataclass(frozen=True)
@@ -57,64 +45,26 @@ class AppendOnlyTable:
         return f"{self.schema}, {self.split_by} date"
 
 
-@dataclass(frozen=True)
-class Batch:
-    """A micro-batch. After a stop, Spark hands over the unfinished one again.
-
-    The batch's number is committed together with its rows, so a table skips a batch that it
-    already has.
-    """
-
-    rows: DataFrame
-    stream_id: str
-    number: int
-
-    def append_to(self, table: Table, rows: DataFrame) -> list[Period]:
-        """Add rows computed from the batch to a table; returns whole hours that cover them.
-
-        They are returned on a second attempt too, so that whatever is derived from the table still
-        gets refreshed.
-        """
-        if self._is_new_to(table):
-            table.append(rows, self._marks)
-        return _touched(table.last_appended(), table, HOUR)
-
-    def merge_into(
-        self, table: Table, totals: DataFrame, combine: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Combine the batch's totals with those stored for the same days."""
-        if not table.exists():
-            table.overwrite(combine(totals), self._marks)
-        elif self._is_new_to(table):
-            with cached(totals):
-                if days := _touched(totals, table, DAY):
-                    both = table.read(*days).select(*totals.columns).unionByName(totals)
-                    table.replace(combine(both), days, self._marks)
-
-    @property
-    def _marks(self) -> Marks:
-        return {"stream_id": self.stream_id, "batch": self.number}
-
-    def _is_new_to(self, table: Table) -> bool:
-        marks = table.marks()
-        if marks.get("stream_id", self.stream_id) != self.stream_id:
-            raise RuntimeError(
-                f"{table.path} was filled under another checkpoint, and starting over would "
-                "count its events twice; restore the checkpoint or use a new store"
-            )
-        return self.number > marks.get("batch", -1)
-
-
 def for_each_batch(
-    stream: DataFrame, name: str, store: Store, settings: Settings, handle: Callable[[Batch], None]
+    stream: DataFrame,
+    name: str,
+    store: Store,
+    settings: Settings,
+    handle: Callable[[DataFrame, int], object],
 ) -> None:
-    """Hand every new micro-batch of the stream to ``handle``."""
+    """Hand every new micro-batch and its number to ``handle``; after a stop, the unfinished one."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if store.note(f"{name}.stream") not in (None, stream_id):
+            raise RuntimeError(
+                f"{name} was filled under another checkpoint, and starting over would count its "
+                "events twice; restore the checkpoint or use a new store"
+            )
+        store.set_note(f"{name}.stream", stream_id)
         # The stream's own copy of the session may have adaptive execution switched off.
         rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
-        handle(Batch(rows, stream_id, number))
+        handle(rows, number)
 
     _run(stream.writeStream.foreachBatch(on_batch), name, store, settings)
 
@@ -130,13 +80,3 @@ def _run(writer: DataStreamWriter, name: str, store: Store, settings: Settings)
         query.awaitTermination()
     finally:
         query.stop()
-    states = (state for batch in query.recentProgress for state in batch.stateOperators)
-    if any(state.numRowsDroppedByWatermark for state in states):
-        log.warning("%s has left out events that were delivered after their window closed", name)
-
-
-def _touched(rows: DataFrame, table: Table, step: timedelta) -> list[Period]:
-    """Whole hours or days that cover the rows. What is collected is bounded by the calendar."""
-    starts = rows.select(F.unix_seconds(floor_time(table.moment(), step))).distinct().collect()
-    moments = (EPOCH + timedelta(seconds=seconds) for (seconds,) in starts)
-    return bridge_gaps((Period(start, start + step) for start in moments), MAX_PERIODS)

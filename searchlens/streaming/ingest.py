@@ -8,9 +8,8 @@ from searchlens.functions.times import utc_date
 from searchlens.operators.requests import parse_requests
 from searchlens.settings import DEFAULTS, Settings
 from searchlens.sources.feeds import EVENT_DATE, EVENT_LOG, REQUESTS, Feeds
-from searchlens.sources.files import Files
 from searchlens.sources.schemas import REQUEST_SCHEMA
-from searchlens.sources.tables import CHECKPOINTS, Store
+from searchlens.sources.tables import Store
 from searchlens.streaming.batches import AppendOnlyTable
 
 __all__ = ["stream_request_ingest"]
@@ -41,10 +40,9 @@ def requests_for(stream: str, feeds: Feeds, store: Store, *fields: str) -> DataF
     stream that catches up brings the request table up to date first. One that is kept running
     relies on ``stream_request_ingest`` running beside it.
     """
-    files, choice = Files(store.spark, store.root), store.path(f"{CHECKPOINTS}/{stream}.source")
-    if not files.exists(choice):
-        files.create_text(choice, REQUESTS if files.exists(store.path(REQUESTS)) else EVENT_LOG)
-    if files.read_text(choice) == EVENT_LOG:
+    source = store.note(f"{stream}.source") or (REQUESTS if store.has(REQUESTS) else EVENT_LOG)
+    store.set_note(f"{stream}.source", source)
+    if source == EVENT_LOG:
         return feeds.request_stream(*fields)
     if REQUESTS not in feeds.settings.overrides and not feeds.settings.stream_interval:
         _catch_up(feeds, store)

@@ -1,31 +1,48 @@
 """The path to the pager: figures that are out within minutes and are never revised.
 
 The other streams correct the past when late events arrive, which suits reports. A notification
-cannot be taken back, so these two only ever append. Both write plain Parquet through Spark's file
-sink, which whatever delivers the notifications can follow as a stream of its own.
+cannot be taken back, so these two only ever append. Both write plain Parquet, which whatever
+delivers the notifications can follow as a stream of its own.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searchlens.functions.times import utc_month
 from searchlens.operators import live
 from searchlens.operators.requests import OUTCOME, SERVICE
+from searchlens.periods import DAY, EPOCH, MICROSECOND, Period, floor_moment
 from searchlens.settings import DEFAULTS, Settings
+from searchlens.sources.batch_tables import BATCH, BatchSpec, BatchTable
 from searchlens.sources.feeds import Feeds
+from searchlens.sources.scans import stream_reader
 from searchlens.sources.tables import Store, with_fixed_store
-from searchlens.streaming.batches import AppendOnlyTable
+from searchlens.streaming.batches import AppendOnlyTable, for_each_batch
 
 __all__ = ["stream_live_service_metrics", "stream_live_notifications"]
 
-LIVE_METRICS = AppendOnlyTable(
+log = logging.getLogger(__name__)
+
+OPEN_WINDOWS = BatchSpec(
+    "live_open_windows",
+    """window_end timestamp, service_name string, request_count bigint, timed_count bigint,
+    latency_total double, slow_count bigint, error_count bigint, late_count bigint,
+    overtaken_count bigint, newest timestamp""",
+    time_column="window_end",
+    order=(SERVICE,),
+)
+LIVE_METRICS = BatchSpec(
     "live_service_metrics",
     """window_end timestamp, service_name string, request_count bigint, avg_latency_ms double,
     slow_count bigint, error_count bigint, late_count bigint""",
-    split_by="month",
+    time_column="window_end",
+    unit="month",
 )
 LIVE_NOTIFICATIONS = AppendOnlyTable(
     "live_notifications",
@@ -38,13 +55,27 @@ LIVE_NOTIFICATIONS = AppendOnlyTable(
 def stream_live_service_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Each service's five-minute windows, written once as the watermark closes them."""
-    store = Store.of(spark, settings)
+    """Each service's five-minute windows, written once as newer requests close them.
+
+    No request is dropped: one whose window has closed is counted as late in a window still open.
+    """
+    store, settle_time = Store.of(spark, settings), settings.settle_time
+    parts, closed = BatchTable(store, OPEN_WINDOWS), BatchTable(store, LIVE_METRICS)
+
+    def handle(rows: DataFrame, number: int) -> None:
+        before = _newest(parts.entries().where(F.col(BATCH) < number))
+        parts.add(live.window_parts(rows, before, settle_time), number)
+        if overtaken := parts.batch(number).agg(F.sum("overtaken_count")).first()[0]:
+            log.warning("batch %d has %d requests for windows already closed", number, overtaken)
+        ends = (moment - settle_time + MICROSECOND for moment in (before, _newest(parts.entries())))
+        closed.add(live.whole_windows(parts.read(Period(*ends))), number)
+        parts.delete(Period(end=floor_moment(before - settle_time, DAY)))
+
     # A backlog is taken in one batch, so the order of its files cannot close a window early.
     feeds = Feeds(spark, data_dir, replace(settings, max_files_per_batch=None))
-    windows = live.closed_windows(feeds.request_stream(SERVICE, *OUTCOME), settings.settle_time)
-    LIVE_METRICS.fill(windows, utc_month("window_end"), store, settings)
-    return LIVE_METRICS.read(store).drop("month")
+    requests = feeds.request_stream(SERVICE, *OUTCOME).drop("raw_event")
+    for_each_batch(requests, LIVE_METRICS.name, store, settings, handle)
+    return closed.read()
 
 
 def stream_live_notifications(
@@ -59,6 +90,13 @@ def stream_live_notifications(
     store = Store.of(spark, settings)
     if not settings.stream_interval:
         stream_live_service_metrics(spark, data_dir, settings)
-    changes = live.notifications(LIVE_METRICS.follow(store))
+    windows = store.path(LIVE_METRICS.name)
+    store.files.make_folder(windows)
+    reader = stream_reader(spark, LIVE_METRICS.schema, None).option("recursiveFileLookup", True)
+    changes = live.notifications(reader.parquet(windows))
     LIVE_NOTIFICATIONS.fill(changes, utc_month("changed_at"), store, settings)
     return LIVE_NOTIFICATIONS.read(store).drop("month")
+
+
+def _newest(parts: DataFrame) -> datetime:
+    return EPOCH + (parts.agg(F.unix_micros(F.max("newest"))).first()[0] or 0) * MICROSECOND

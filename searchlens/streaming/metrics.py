@@ -1,8 +1,8 @@
 """Exact hourly and daily metrics over the settled part of the lookback.
 
 Percentiles and distinct counts cannot be added up. So the stream keeps the lookback's requests,
-and recomputes just the hours that a batch touches, then just their days. When ``as_of`` moves on,
-the hours and days at both edges of the lookback are recomputed as well.
+and recomputes and writes just the cells, one caller's hour each, that a batch touches, and then the
+summaries of their days. When ``as_of`` moves on, so do the cells at both edges of the lookback.
 """
 
 from __future__ import annotations
@@ -11,33 +11,47 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from searchlens.functions.times import EVENT_TIME
+from searchlens.functions.times import EVENT_TIME, utc_hour
 from searchlens.operators.requests import CALLER, OUTCOME, QUERY, with_defaults
 from searchlens.operators.rollups import daily_service_summary, hourly_metrics
-from searchlens.periods import DAY, HOUR, Period, merge_periods
+from searchlens.operators.skew import sharing_keys
+from searchlens.periods import DAY, Period, merge_periods
 from searchlens.settings import DEFAULTS, Settings
+from searchlens.sources.batch_tables import BATCH, BatchSpec, BatchTable
 from searchlens.sources.feeds import Feeds
 from searchlens.sources.tables import Store, TableSpec
-from searchlens.streaming.batches import Batch, for_each_batch
+from searchlens.streaming.batches import for_each_batch
 from searchlens.streaming.ingest import requests_for
 
 __all__ = ["stream_hourly_metrics", "stream_daily_service_summary"]
 
-LOOKBACK_REQUESTS = TableSpec(
+_CELL = ("hour_bucket", *CALLER)
+
+
+def _newest_cells(entries: DataFrame) -> DataFrame:
+    """Each cell as last computed. One that was then left without figures has expired."""
+    newest_first = Window.partitionBy(*_CELL).orderBy(F.desc(BATCH), F.desc("request_count"))
+    ranked = entries.withColumn("age", F.row_number().over(newest_first))
+    return ranked.where("age = 1 AND request_count IS NOT NULL").drop("age")
+
+
+LOOKBACK_REQUESTS = BatchSpec(
     "lookback_requests",
     """event_timestamp timestamp, service_name string, user_name string, role_name string,
     query_text string, response_time_ms bigint, status_code bigint""",
     time_column=EVENT_TIME,
 )
-HOURLY_METRICS = TableSpec(
+HOURLY_METRICS = BatchSpec(
     "hourly_metrics",
     """hour_bucket timestamp, service_name string, user_name string, role_name string,
     request_count bigint, avg_latency_ms double, p50_ms double, p95_ms double, p99_ms double,
     max_latency_ms bigint, error_count bigint, error_rate_pct double, unique_queries bigint""",
     time_column="hour_bucket",
     order=("service_name",),
+    merge=_newest_cells,
 )
 DAILY_SERVICE_SUMMARY = TableSpec(
     "daily_service_summary",
@@ -70,8 +84,8 @@ class _Metrics:
         self.feeds = feeds
         self.settings = feeds.settings
         self.store = Store.of(feeds.spark, feeds.settings)
-        self.requests = self.store.table(LOOKBACK_REQUESTS)
-        self.hourly = self.store.table(HOURLY_METRICS)
+        self.requests = BatchTable(self.store, LOOKBACK_REQUESTS)
+        self.hourly = BatchTable(self.store, HOURLY_METRICS)
         self.daily = self.store.table(DAILY_SERVICE_SUMMARY)
 
     def catch_up(self) -> _Metrics:
@@ -84,26 +98,39 @@ class _Metrics:
         for_each_batch(stream, HOURLY_METRICS.name, self.store, self.settings, self._add)
         return self
 
-    def _add(self, batch: Batch) -> None:
-        self._refresh(batch.append_to(self.requests, batch.rows))
+    def _add(self, rows: DataFrame, number: int) -> None:
+        if days := self.requests.add(rows, number):
+            requests = self._settled(days)
+            if number > 0:
+                requests = sharing_keys(requests, _cells(self.requests.batch(number, *days)), _CELL)
+            self._store(hourly_metrics(requests), days)
 
     def _move_lookback(self) -> None:
-        """The daily table is written last, so its mark says that the whole chain has moved."""
-        as_of = self.settings.as_of
-        before = datetime.fromisoformat(self.daily.marks().get("as_of", as_of.isoformat()))
+        """The new instant is noted last, so a move that was stopped is made again."""
+        as_of, note = self.settings.as_of, f"{HOURLY_METRICS.name}.as_of"
+        before = datetime.fromisoformat(self.store.note(note) or as_of.isoformat())
         if as_of < before:
             raise ValueError(f"the stored metrics are as of {before} and cannot go back to {as_of}")
         if as_of > before:
             old, new = replace(self.settings, as_of=before).settled, self.settings.settled
+            expired = Period(end=new.widened_to(DAY).start)
+            for table in (self.requests, self.hourly, self.daily):
+                table.delete(expired)
             edges = (Period(old.start, new.start), Period(old.end, new.end))
-            self._refresh([edge.widened_to(HOUR) for edge in edges])
-            self.requests.delete(Period(end=new.widened_to(DAY).start))
-        self.daily.mark({"as_of": as_of.isoformat()})
-
-    def _refresh(self, hours: Sequence[Period]) -> None:
-        if not hours:
-            return
-        requests = self.requests.read(*hours).where(self.settings.settled.contains(EVENT_TIME))
-        self.hourly.replace(hourly_metrics(requests), hours)
-        days = merge_periods(period.widened_to(DAY) for period in hours)
+            days = merge_periods(edge.widened_to(DAY) for edge in edges)
+            cells = _cells(self.requests.entries(*edges))
+            metrics = hourly_metrics(sharing_keys(self._settled(days), cells, _CELL))
+            self._store(metrics.unionByName(cells, allowMissingColumns=True), days)
+        self.store.set_note(note, as_of.isoformat())
+
+    def _settled(self, days: Sequence[Period]) -> DataFrame:
+        requests = self.requests.read(*days).where(self.settings.settled.contains(EVENT_TIME))
+        return requests.withColumn("hour_bucket", utc_hour())
+
+    def _store(self, cells: DataFrame, days: Sequence[Period]) -> None:
+        self.hourly.add(cells)
         self.daily.replace(daily_service_summary(self.hourly.read(*days)), days)
+
+
+def _cells(requests: DataFrame) -> DataFrame:
+    return requests.select(utc_hour().alias("hour_bucket"), *CALLER).distinct()

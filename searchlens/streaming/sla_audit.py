@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searchlens.operators.sla_edits import sla_change_history
 from searchlens.settings import DEFAULTS, Settings
+from searchlens.sources.batch_tables import BatchSpec, BatchTable
 from searchlens.sources.feeds import Feeds
 from searchlens.sources.schemas import FEED_SCHEMAS
 from searchlens.sources.tables import Store, TableSpec
-from searchlens.streaming.batches import Batch, for_each_batch
+from searchlens.streaming.batches import for_each_batch
 
 __all__ = ["stream_sla_change_audit"]
 
-EDIT_LOG = TableSpec("sla_edit_log", FEED_SCHEMAS["sla_edits"], "edited_at", "month")
+EDIT_LOG = BatchSpec("sla_edit_log", FEED_SCHEMAS["sla_edits"], "edited_at", "month")
 SLA_HISTORY = TableSpec(
     "sla_history",
     """change_id string, change_timestamp timestamp, action string, service_name string,
@@ -30,10 +31,10 @@ def stream_sla_change_audit(
     kept, and the history is derived from all of them; a change keeps its id when that happens.
     """
     feeds, store = Feeds(spark, data_dir, settings), Store.of(spark, settings)
-    edits, history = store.table(EDIT_LOG), store.table(SLA_HISTORY)
+    edits, history = BatchTable(store, EDIT_LOG), store.table(SLA_HISTORY)
 
-    def handle(batch: Batch) -> None:
-        if batch.append_to(edits, batch.rows):
+    def handle(rows: DataFrame, number: int) -> None:
+        if edits.add(rows, number):
             history.overwrite(sla_change_history(feeds.read("slas"), edits.read()))
 
     for_each_batch(feeds.read_stream("sla_edits"), SLA_HISTORY.name, store, settings, handle)

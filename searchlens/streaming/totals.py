@@ -1,41 +1,45 @@
-"""All-history tables of counts and sums, to which each batch adds its own."""
+"""All-history tables of counts and sums, to which each batch adds its own.
+
+A batch writes only its own totals, however late its events are. They are summed on reading.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.functions.times import floor_time, utc_date, utc_hour
-from searchlens.operators.requests import CALLER, OUTCOME
+from searchlens.operators.requests import CALLER, OUTCOME, with_defaults
 from searchlens.operators.rollups import combine_totals, running_totals
 from searchlens.periods import MINUTE
 from searchlens.settings import DEFAULTS, Settings
+from searchlens.sources.batch_tables import BatchSpec, BatchTable
 from searchlens.sources.feeds import Feeds
 from searchlens.sources.schemas import TOTALS_SCHEMA
-from searchlens.sources.tables import Store, Table, TableSpec
-from searchlens.streaming.batches import Batch, for_each_batch
+from searchlens.sources.tables import Store
+from searchlens.streaming.batches import for_each_batch
 from searchlens.streaming.ingest import requests_for
 
 __all__ = ["stream_alert_check", "stream_hourly_service_rollup", "stream_daily_user_rollup"]
 
-ARRIVAL_TOTALS = TableSpec(
-    "arrival_totals", f"arrival_start timestamp, {TOTALS_SCHEMA}", "arrival_start", "month"
-)
-HOURLY_SERVICE_TOTALS = TableSpec(
-    "hourly_service_totals",
-    f"hour_bucket timestamp, service_name string, {TOTALS_SCHEMA}",
-    time_column="hour_bucket",
-    unit="month",
-    order=("service_name",),
+
+def totals_by(name: str, unit: Literal["day", "month"], **keys: str) -> BatchSpec:
+    """A table of ``running_totals`` by these typed keys, of which the first is the time."""
+    columns = ", ".join(f"{key} {kind}" for key, kind in keys.items())
+    merge = partial(combine_totals, keys=list(keys))
+    return BatchSpec(name, f"{columns}, {TOTALS_SCHEMA}", next(iter(keys)), unit, (*keys,), merge)
+
+
+ARRIVAL_TOTALS = totals_by("arrival_totals", "month", arrival_start="timestamp")
+HOURLY_SERVICE_TOTALS = totals_by(
+    "hourly_service_totals", "month", hour_bucket="timestamp", service_name="string"
 )
-DAILY_USER_TOTALS = TableSpec(
-    "daily_user_totals",
-    f"day_bucket date, service_name string, user_name string, {TOTALS_SCHEMA}",
-    time_column="day_bucket",
-    order=("service_name", "user_name"),
+DAILY_USER_TOTALS = totals_by(
+    "daily_user_totals", "day", day_bucket="date", service_name="string", user_name="string"
 )
 
 
@@ -44,7 +48,7 @@ def stream_alert_check(
 ) -> DataFrame:
     """Slow and failed requests per five minutes of arrival, so alerts need not reread the log."""
     keys = {"arrival_start": floor_time("arrived_at", 5 * MINUTE)}
-    return _keep_totals(Feeds(spark, data_dir, settings), ARRIVAL_TOTALS, keys).select(
+    return keep_totals(Feeds(spark, data_dir, settings), ARRIVAL_TOTALS, keys).select(
         *keys,
         F.col("request_count").alias("new_event_count"),
         F.col("slow_count").alias("high_latency_count"),
@@ -58,7 +62,7 @@ def stream_hourly_service_rollup(
 ) -> DataFrame:
     """Requests, mean latency and errors per hour and service."""
     keys = {"hour_bucket": utc_hour(), "service_name": F.col("service_name")}
-    totals = _keep_totals(Feeds(spark, data_dir, settings), HOURLY_SERVICE_TOTALS, keys)
+    totals = keep_totals(Feeds(spark, data_dir, settings), HOURLY_SERVICE_TOTALS, keys)
     return totals.select(*keys, "request_count", "avg_latency_ms", "error_count")
 
 
@@ -71,24 +75,23 @@ def stream_daily_user_rollup(
         "service_name": F.col("service_name"),
         "user_name": F.col("user_name"),
     }
-    totals = _keep_totals(Feeds(spark, data_dir, settings), DAILY_USER_TOTALS, keys)
+    totals = keep_totals(Feeds(spark, data_dir, settings), DAILY_USER_TOTALS, keys)
     return totals.select(*keys, "request_count", "avg_latency_ms", "max_latency_ms", "error_count")
 
 
-def add_totals(table: Table, keys: Sequence[str], batch: Batch) -> None:
-    """Add the batch's ``running_totals`` to those of the table."""
-    totals = running_totals(batch.rows, keys)
-    batch.merge_into(table, totals, lambda both: combine_totals(both, keys))
-
-
-def _keep_totals(feeds: Feeds, spec: TableSpec, keys: Mapping[str, Column]) -> DataFrame:
+def keep_totals(
+    feeds: Feeds, spec: BatchSpec, keys: Mapping[str, Column], stand_ins: bool = False
+) -> DataFrame:
+    """Add the new requests to a table of totals, and return the table."""
     store = Store.of(feeds.spark, feeds.settings)
-    table = store.table(spec)
+    table = BatchTable(store, spec)
     fields = [name for name in CALLER if name in keys]
+    requests = requests_for(spec.name, feeds, store, *fields, *OUTCOME)
     # A batch arrives fully computed, so unused fields have to be dropped on the stream.
-    requests = requests_for(spec.name, feeds, store, *fields, *OUTCOME).select(
-        *(key.alias(name) for name, key in keys.items()), *OUTCOME
-    )
-    add = partial(add_totals, table, list(keys))
+    requests = requests.select(*(key.alias(name) for name, key in keys.items()), *OUTCOME)
+
+    def add(rows: DataFrame, number: int) -> None:
+        table.add(running_totals(with_defaults(rows) if stand_ins else rows, list(keys)), number)
+
     for_each_batch(requests, spec.name, store, feeds.settings, add)
     return table.read()

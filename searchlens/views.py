@@ -26,7 +26,9 @@ from searchlens.plans import (
 from searchlens.plans import privacy as privacy_reports
 from searchlens.session import map_concurrently, summary_of
 from searchlens.settings import DEFAULTS, Settings
+from searchlens.sources.batch_tables import BatchTable
 from searchlens.sources.tables import Store
+from searchlens.streaming.folding import MERGED_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -117,5 +119,6 @@ def register_tables(store: Store) -> list[str]:
     """Make each table of a store available to ``spark.sql`` as ``stored_<name>``, unmasked."""
     views = {"stored_" + re.sub(r"\W", "_", name): name for name in store.names()}
     for view, name in views.items():
-        store.read(name).createOrReplaceTempView(view)
+        spec = MERGED_TABLES.get(name)
+        (BatchTable(store, spec).read() if spec else store.read(name)).createOrReplaceTempView(view)
     return list(views)

@@ -6,6 +6,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
+from searchlens.sources.files import Files
+from searchlens.sources.swaps import RETIRED
 from searchlens.sources.tables import Table, TableSpec
 
 
@@ -14,27 +16,35 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_before_changing(*specs: TableSpec) -> Iterator[None]:
-    """Stop whatever has written new files for one of these tables, before they are committed."""
-    with _stopping(specs, commits=False):
+def stop_before_changing(spec: TableSpec) -> Iterator[None]:
+    """Stop before files enter or leave the table. In a swap, the old ones have stepped aside."""
+    append = Table.append
+
+    def append_or_stop(table, rows):
+        if table.spec == spec:
+            raise Stopped(spec.name)
+        append(table, rows)
+
+    with _stopping(spec, moves=False), patch.object(Table, "append", append_or_stop):
         yield
 
 
 @contextmanager
-def stop_after_changing(*specs: TableSpec) -> Iterator[None]:
-    """Stop whatever has changed one of these tables, before it can note that anywhere else."""
-    with _stopping(specs, commits=True):
+def stop_after_changing(spec: TableSpec) -> Iterator[None]:
+    """Stop as soon as one partition of the table has its new files, before any other has."""
+    with _stopping(spec, moves=True):
         yield
 
 
-def _stopping(specs: tuple[TableSpec, ...], commits: bool):
-    commit = Table._commit
+def _stopping(spec: TableSpec, moves: bool):
+    move = Files.move
 
-    def commit_or_stop(table, base, folders, marks):
-        stops = table.spec in specs and folders != base.folders
-        if commits or not stops:
-            commit(table, base, folders, marks)
+    def move_or_stop(files, source, target):
+        changed = source if RETIRED in target else target
+        stops = f"/{spec.name}/" in f"{changed}/" and "/_" not in changed
+        if moves or not stops:
+            move(files, source, target)
         if stops:
-            raise Stopped(table.spec.name)
+            raise Stopped(spec.name)
 
-    return patch.object(Table, "_commit", commit_or_stop)
+    return patch.object(Files, "move", move_or_stop)

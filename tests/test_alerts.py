@@ -10,13 +10,13 @@ from decimal import Decimal
 import pytest
 
 from searchlens import Ticks
-from searchlens.jobs import alerts, notifications
+from searchlens.jobs import alerts, index_log, notifications
 from searchlens.jobs.alert_definitions import ADVISORY_ALERTS, STANDING_ALERTS
 from searchlens.operators import cooldown
 from searchlens.periods import MINUTE, as_utc
 from searchlens.sources.tables import Store
 from tests.building import AS_OF, BEGAN, add_file, ago, event, frame, write_feeds
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, rows_of, stored_files
 from tests.stopping import Stopped, stop_before_changing
 
 
@@ -81,10 +81,27 @@ def test_a_poll_is_logged_once_and_a_stale_index_alerts_once(spark, data_dir, se
     for _ in range(2):
         statuses = alerts.index_freshness_check(spark, data_dir, settings)
     assert rows_of(statuses, "freshness_status") == [("STALE",)]
-    assert store.table(alerts.FRESHNESS_LOG).read().count() == 2
+    assert store.table(index_log.FRESHNESS_LOG).read().count() == 2
     assert rows_of(store.table(alerts.OUTBOX).read()) == [("stale_index", AS_OF, 1, 0)]
 
 
+def test_a_later_run_opens_only_new_polls_and_their_days(spark, data_dir, settings):
+    def poll(days, service):
+        return {"check_timestamp": ago(days=days), "service_name": service, "indexing_state": "X"}
+
+    first = add_file(data_dir, "freshness_log", [poll(9, "old"), poll(3, "shop")])
+    alerts.index_freshness_check(spark, data_dir, settings)
+    log = Store.of(spark, settings).table(index_log.FRESHNESS_LOG)
+    for file in (first, min(stored_files(log.path))):
+        file.write_text("made up for the test: no longer Parquet")
+
+    add_file(data_dir, "freshness_log", [poll(3, "shop"), poll(3, "late"), poll(0, "shop")])
+    statuses = alerts.index_freshness_check(spark, data_dir, settings)
+    latest = [("late", ago(days=3)), ("old", ago(days=9)), ("shop", AS_OF)]
+    assert rows_of(statuses, "service_name", "check_timestamp") == latest
+    assert log.read(settings.recent).count() == 3
+
+
 def test_the_cooldown_equals_a_walk_through_every_tick(spark):
     rng = random.Random(1)
     ticks = Ticks(as_utc(BEGAN), as_utc(BEGAN) + 300 * MINUTE, 5 * MINUTE)
@@ -131,6 +148,19 @@ def test_later_runs_go_on_from_the_stored_state(spark, incident, settings):
     assert rows_of(state) == [("error_spike", ago(minutes=25), ago(minutes=15), "RESOLVED", 3)]
 
 
+def test_a_late_error_fires_unless_a_sent_firing_is_near(spark, data_dir, settings):
+    add_file(data_dir, "raw_events", [event(ago(minutes=11), status=500)])
+    notifications.alert_cooldown_outbox(spark, data_dir, replace(settings, as_of=ago(minutes=10)))
+    late = [event(ago(minutes=at), status=500, delay=(at - 6) * MINUTE) for at in (41, 21)]
+    add_file(data_dir, "raw_events", late)
+    for _ in range(2):
+        outbox = notifications.alert_cooldown_outbox(spark, data_dir, settings)
+        firings = rows_of(outbox, "fire_count", "fired_at")
+        assert firings == [(1, ago(minutes=10)), (2, ago(minutes=40))]
+    state = Store.of(spark, settings).table(notifications.ALERT_STATE).read()
+    assert rows_of(state) == [("error_spike", ago(minutes=10), ago(minutes=5), "RESOLVED", 2)]
+
+
 def test_a_stop_between_outbox_and_state_repeats_no_firing(spark, incident, settings):
     with stop_before_changing(notifications.ALERT_STATE), pytest.raises(Stopped):
         notifications.alert_cooldown_outbox(spark, incident, settings)

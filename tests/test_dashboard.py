@@ -20,7 +20,7 @@ def panel_sql(panel) -> str:
 
 def test_every_panel_is_stored_except_the_one_whose_feed_is_missing(spark, data_dir, settings):
     for name, rows in awkward_feeds(seed=6).items():
-        if name != "slas":
+        if name != "freshness_log":
             add_file(data_dir, name, rows)
     refreshed = records_of(dashboard_refresh(spark, data_dir, settings))
     statuses = {status["panel"]: status for status in refreshed}
@@ -30,8 +30,8 @@ def test_every_panel_is_stored_except_the_one_whose_feed_is_missing(spark, data_
     store = Store.of(spark, settings)
     for panel in PANELS:
         status = statuses[panel.report]
-        if panel.report == "sla_compliance":
-            assert status["status"] == "FAILED" and "slas" in status["error"]
+        if panel.report == "freshness_status":
+            assert status["status"] == "FAILED" and "freshness_log" in status["error"]
             continue
         stored = rows_of(store.read(f"dashboard/obs_admin/{panel.tab}/{panel.report}"))
         assert (status["status"], status["row_count"]) == ("OK", len(stored))

@@ -8,19 +8,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from searchlens import Period, Settings
 from searchlens.functions.times import utc_date
 from searchlens.periods import EPOCH, HOUR
 from searchlens.settings import DEFAULTS
-from searchlens.sources import scans
 from searchlens.sources.feeds import Feeds
 from searchlens.sources.schemas import FEED_SCHEMAS
 from tests.building import add_file, ago, event, feed
 from tests.comparing import rows_of
 
-MEGABYTE = 2**20
 HOURLY_EVENTS = [event(ago(hours=hours)) for hours in range(100)]
 
 
@@ -32,25 +29,33 @@ def scan_metric(frame, name):
 
 
 @pytest.mark.parametrize(
-    ("encoding", "decoded"),
+    "encoding",
     [
-        ({"coerce_timestamps": "us"}, 20),
-        ({"coerce_timestamps": "ms"}, 20),
-        ({"use_deprecated_int96_timestamps": True}, 100),
+        {"coerce_timestamps": "us"},
+        {"coerce_timestamps": "ms"},
+        {"use_deprecated_int96_timestamps": True},
     ],
 )
-def test_row_groups_of_other_times_are_skipped(spark, data_dir, encoding, decoded):
+def test_periods_are_found_in_any_encoding_of_time(spark, data_dir, encoding):
     table = pa.Table.from_pylist(HOURLY_EVENTS)
     pq.write_table(table, f"{data_dir}/raw_events.parquet", row_group_size=10, **encoding)
     feeds = Feeds(spark, data_dir)
     events = feeds.events(DEFAULTS.last(HOUR), Period.at(DEFAULTS.as_of - 99 * HOUR))
     assert rows_of(events, "event_timestamp") == [(ago(hours=hours),) for hours in (99, 1, 0)]
-    assert scan_metric(events, "numOutputRows") == decoded
     assert feeds.events(Period(end=DEFAULTS.as_of)).count() == 99
     assert feeds.events(Period(start=DEFAULTS.as_of)).count() == 1
     assert feeds.events(Period(start=EPOCH)).count() == 100
 
 
+def test_a_file_in_nanoseconds_raises_instead_of_vanishing(spark, data_dir):
+    folder = add_file(data_dir, "raw_events", HOURLY_EVENTS).parent
+    table = pa.Table.from_pylist(HOURLY_EVENTS)
+    table = table.set_column(0, "event_timestamp", table[0].cast(pa.timestamp("ns")))
+    pq.write_table(table, folder / "nanoseconds.parquet")
+    with pytest.raises(Exception, match="PARQUET_COLUMN_DATA_TYPE_MISMATCH"):
+        Feeds(spark, data_dir).events(DEFAULTS.last(HOUR)).collect()
+
+
 def test_folders_of_other_dates_are_skipped(spark, data_dir):
     log = feed(spark, "raw_events", HOURLY_EVENTS).withColumn("event_date", utc_date())
     log.write.partitionBy("event_date").parquet(f"{data_dir}/raw_events.parquet")
@@ -89,23 +94,3 @@ def test_the_declared_schemas_name_columns_that_the_feeds_have(spark, sample_dir
     for name in FEED_SCHEMAS:
         stored = pq.read_schema(f"{sample_dir}/{name}.parquet").names
         assert set(Feeds(spark, sample_dir).read(name).columns) <= set(stored)
-
-
-def test_only_input_that_would_leave_cores_idle_is_shuffled(spark):
-    def is_spread(size, share):
-        rows = spark.range(size // 8)
-        return scans.spread_over_idle_cores(rows, rows, share) is not rows
-
-    one_wave = 128 * MEGABYTE * spark.sparkContext.defaultParallelism
-    assert is_spread(MEGABYTE, 1) and is_spread(one_wave, 0.1)
-    assert not is_spread(1000, 1)
-    assert not is_spread(one_wave, 1)
-    assert not is_spread(100 * one_wave, 0.1)
-
-
-def test_copies_of_one_event_are_spread_too(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(scans, "WORTH_SPREADING", 0)
-    cores = spark.sparkContext.defaultParallelism
-    add_file(data_dir, "raw_events", [event()] * 10 * cores)
-    tasks = Feeds(spark, data_dir).events_to_parse().groupBy(F.spark_partition_id()).count()
-    assert rows_of(tasks, "count") == [(10,)] * cores

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from searchlens.jobs import configuration, ingest, publishing, rollups
+from searchlens.jobs import configuration, event_log, ingest, publishing, rollups
 from searchlens.operators.sla_edits import sla_change_log
+from searchlens.sources.feeds import Feeds
 from searchlens.sources.tables import Store
 from tests.awkward_feeds import awkward_feeds
 from tests.building import add_file, ago, event, feed, write_feeds
-from tests.comparing import in_order, rows_of
-from tests.stopping import Stopped, stop_before_changing
+from tests.comparing import in_order, rows_of, stored_files
+from tests.stopping import Stopped, stop_after_changing, stop_before_changing
 
 
 def november(day: int) -> date:
@@ -31,17 +32,56 @@ def test_the_nightly_rollup_replaces_its_day_even_after_a_stop(spark, data_dir,
     counts = ("metric_date", "total_requests")
 
     emptied = rollups.nightly_user_rollup(spark, data_dir, settings, november(2))
-    assert rows_of(emptied, *counts) == [(november(3), 99), (november(3), 99), (november(4), 99)]
+    old = [(november(3), 99), (november(3), 99), (november(4), 99)]
+    assert rows_of(emptied, *counts) == old
 
     with stop_before_changing(rollups.USER_DAILY), pytest.raises(Stopped):
         rollups.nightly_user_rollup(spark, data_dir, settings)
-    assert rows_of(Store.of(spark, settings).read(rollups.USER_DAILY.name)) == rows_of(emptied)
+    assert rows_of(Store.of(spark, settings).table(rollups.USER_DAILY).read(), *counts) == old
 
     for _ in range(2):
         table = rollups.nightly_user_rollup(spark, data_dir, settings)
         assert rows_of(table, *counts) == [(november(3), 99), (november(3), 99), (november(4), 2)]
 
 
+def test_a_night_writes_one_day_and_retention_empties_the_folder(spark, data_dir, settings):
+    archive = archived(date(2023, 11, 4), november(3), november(4))
+    write_feeds(data_dir, raw_events=[event(ago(days=1))], rollup_archive=archive)
+    folder = Store.of(spark, settings).path(rollups.USER_DAILY.name)
+    rollups.rollup_retention_purge(spark, data_dir, settings)
+    before = stored_files(folder)
+    rollups.nightly_user_rollup(spark, data_dir, settings)
+    written = stored_files(folder).keys() - before.keys()
+    assert [file.parent.name for file in written] == ["metric_date=2025-11-04"]
+    stored = rows_of(spark.read.parquet(folder), "metric_date", "total_requests")
+    assert stored == [(november(3), 99), (november(4), 1)]
+    assert sum(stored_files(folder).values()) == 2
+
+
+def test_the_event_log_takes_each_arrival_once_despite_a_stop(spark, data_dir, settings):
+    early = [event(ago(days=5)), event(ago(days=3), name="RERANK")]
+    later = [event(ago(days=4), delay=timedelta(days=3)), *[event(ago(hours=30))] * 2]
+    write_feeds(data_dir, raw_events=[*early, *later, event(), event(ago(minutes=0))])
+
+    def run(days_ago, days=90):
+        then = replace(settings, as_of=ago(days=days_ago))
+        return event_log.maintain_event_log(spark, data_dir, then, days)
+
+    untouched = max(run(2).inputFiles())
+    with stop_after_changing(event_log.STORED_LOG), pytest.raises(Stopped):
+        run(1)
+    for _ in range(2):
+        log = run(0, days=4)
+        assert rows_of(log, "event_date", "loaded_at") == [
+            (november(1), ago(days=1)),
+            (november(2), ago(days=2)),
+            *[(november(4), ago(days=1))] * 2,
+            (november(5), ago(days=0)),
+        ]
+    assert untouched in log.inputFiles()
+    assert Feeds(spark, settings.store_dir).requests(settings.last(timedelta(days=2))).count() == 3
+
+
 def test_a_backfill_in_overlapping_pieces_doubles_nothing(spark, data_dir, settings, caplog):
     price = {"service_type": "SEARCH", "credit_per_req": 0.5, "effective_from": november(3)}
     events = [event(datetime(2025, 11, day)) for day in (1, 2, 3, 3, 4)]
@@ -110,8 +150,15 @@ def test_edits_delivered_in_any_order_equal_edits_applied_in_turn(spark, data_di
     assert rows_of(stored) == in_order(tuple(map(row.get, stored.columns)) for row in expected)
 
 
-def test_an_update_is_logged_as_a_delete_and_an_insert(spark):
-    before = configuration.starter_slas(spark)
+def test_a_deployment_without_targets_starts_from_a_few(spark, data_dir, settings):
+    edit = {"edit_id": 1, "edited_at": ago(days=1), "edit_kind": "DELETE"}
+    target = {"service_name": "product_search", "sla_metric": "error_rate_pct"}
+    add_file(data_dir, "sla_edits", [edit | target])
+    assert configuration.sla_edits_merge(spark, data_dir, settings).count() == 5
+
+
+def test_an_update_is_logged_as_a_delete_and_an_insert(spark, data_dir):
+    before = Feeds(spark, data_dir).read("slas")
     changes = sla_change_log(before, before.replace(1500.0, 1200.0))
     assert rows_of(changes, "action", "new_threshold") == [("DELETE", 1500), ("INSERT", 1200)]
     assert sla_change_log(feed(spark, "slas", []), before).count() == 6

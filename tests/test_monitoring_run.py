@@ -4,12 +4,26 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, datetime
+from decimal import Decimal
 
-from searchlens.jobs.monitoring_run import Task, every, scheduled_monitoring_run
+from searchlens.catalog import plain_sql
+from searchlens.jobs.monitoring_run import STAGES, Task, every, scheduled_monitoring_run
 from searchlens.periods import DAY, HOUR
+from searchlens.sources.tables import Store
 from tests.awkward_feeds import awkward_feeds
-from tests.building import ago, write_feeds
-from tests.comparing import assert_matches_sql, by_key, rows_of, sql_rows
+from tests.building import add_file, ago, event, write_feeds
+from tests.comparing import assert_matches_sql, assert_same_rows, by_key, rows_of, sql_rows
+
+
+def run_only(tasks, spark, data_dir, settings, *instants):
+    """Run these tasks of the real schedule and the ingest at each instant; returns the store."""
+    wanted = {"stream_request_ingest", *tasks}
+    stages = [[task for task in stage if task.name in wanted] for stage in STAGES]
+    for as_of in instants:
+        then = replace(settings, as_of=as_of)
+        log = scheduled_monitoring_run(spark, data_dir, then, stages, views=False)
+        assert by_key(log, "task", "error") == dict.fromkeys(wanted)
+    return Store.of(spark, settings)
 
 
 def test_a_run_after_a_stop_catches_up_on_everything(spark, data_dir, settings):
@@ -26,14 +40,22 @@ def test_a_run_after_a_stop_catches_up_on_everything(spark, data_dir, settings):
         assert set(rows_of(log, "status", "error")) == {("DONE", None)}
 
     for name, view in {
-        "backfill_priced_rollup": "stored_priced_daily_metrics",
+        "stream_alert_state": "stored_service_alert_state",
+        "stream_abuse_alerts": "stored_abuse_alerts",
         "stream_hourly_metrics": "stored_hourly_metrics",
         "stream_daily_service_summary": "stored_daily_service_summary",
         "alert_cooldown_outbox": "stored_spike_outbox",
         "pricing_default_merge": "stored_pricing",
         "service_hourly_metrics": "service_hourly_metrics",
     }.items():
-        assert assert_matches_sql(spark.table(view), name, data_dir)
+        assert assert_matches_sql(spark.table(view).drop("day", "month"), name, data_dir)
+    every_day = plain_sql("backfill_priced_rollup")
+    traffic = f"SELECT * EXCLUDE total_estimated_credits FROM ({every_day})"
+    priced = spark.table("stored_priced_daily_metrics").drop("total_estimated_credits", "month")
+    assert_same_rows(rows_of(priced), sql_rows(traffic, data_dir))
+    silences = f"SELECT evaluated_at FROM ({plain_sql('alert_silence_replay')})"
+    outbox = spark.table("stored_alert_outbox").where("alert_name = 'silence'")
+    assert rows_of(outbox, "fired_at") == sql_rows(silences, data_dir)
     assert set(rows_of(spark.table("rollup_drift"), "drift_status")) == {("MATCHED",)}
     health = by_key(spark.table("stored_latest_health_checks"), "check_name", "health_status")
     assert health["STREAM_LAG"] == "CAUGHT_UP"
@@ -43,6 +65,65 @@ def test_a_run_after_a_stop_catches_up_on_everything(spark, data_dir, settings):
     assert spark.table("stored_user_daily_metrics").where("user_name = 'unlogged'").count() == 1
 
 
+def test_a_stop_across_an_incident_loses_no_alert(spark, data_dir, settings):
+    polls = [(ago(minutes=45), "FAILED"), (ago(minutes=25), "ACTIVE")]
+    used = {"warehouse_name": "monitor_wh", "credits_used": Decimal(11)}
+    write_feeds(
+        data_dir,
+        raw_events=[event(ago(minutes=113))] * 10_001 + [event(ago(minutes=20))],
+        freshness_log=[{"check_timestamp": at, "indexing_state": state} for at, state in polls],
+        metering=[used | {"start_time": ago(hours=1)}],
+        check_results=[{"test_suite_run_id": "run", "executed_at": ago(minutes=30)}],
+        rollup_archive=[{"metric_date": date(2025, 11, 3)}],
+    )
+    add_file(data_dir, "raw_events", [event(ago(weeks=1, minutes=-59))])
+    add_file(data_dir, "raw_events", [event(ago(minutes=19))])
+    tasks = ("log_index_snapshots", "check_due_alerts")
+    for name, minutes in (("stopped", (60, 0)), ("running", (60, 57, 40, 15, 0))):
+        own = replace(settings, store_dir=settings.store_dir + name, monitoring_start=ago(hours=1))
+        store = run_only(tasks, spark, data_dir, own, *(ago(minutes=at) for at in minutes))
+        fired = {
+            "check_failures": (0,),
+            "daily_cost": (0,),
+            "monitoring_stale": (0,),
+            "seasonal_volume": (0,),
+            "silence": (45, 30),
+            "stale_index": (40, 30),
+            "user_abuse": (58, 56, 54),
+        }
+        expected = [(alert, ago(minutes=at)) for alert in fired for at in fired[alert]]
+        assert rows_of(store.read("alert_outbox"), "alert_name", "fired_at") == expected
+        assert rows_of(store.read("alert_state")) == [
+            ("daily_cost", ago(minutes=0), None, "FIRING", 1),
+            ("silence", ago(minutes=30), ago(minutes=15), "RESOLVED", 2),
+        ]
+
+
+def test_prices_depend_neither_on_a_stop_nor_on_when_they_were_added(spark, data_dir, settings):
+    no_rate = {"service_type": "SEARCH", "effective_from": date(2025, 11, 1)}
+    write_feeds(data_dir, raw_events=[event(ago(days=n)) for n in (1, 2, 3)], pricing=[no_rate])
+    tasks = ("refresh_prices", "nightly_priced_rollup")
+    stopped = replace(settings, store_dir=settings.store_dir + "stopped")
+    run_only(tasks, spark, data_dir, settings, ago(days=2), ago(days=1))
+    run_only(tasks, spark, data_dir, stopped, ago(days=2))
+    price = {"service_type": "SEARCH", "credit_per_req": 0.5, "effective_from": date(2025, 11, 4)}
+    add_file(data_dir, "pricing", [price])
+    for own in (settings, stopped):
+        table = run_only(tasks, spark, data_dir, own, ago(days=0)).read("priced_daily_metrics")
+        credits = by_key(table, "metric_date", "total_estimated_credits")
+        assert list(credits.values()) == [None, None, 0.5]
+
+
+def test_missed_reports_are_filed_as_of_their_own_mondays(spark, data_dir, settings):
+    write_feeds(data_dir, raw_events=[event(ago(days=days)) for days in (1, 3, 10, 10)])
+    store = run_only(["executive_report"], spark, data_dir, settings, ago(days=15), ago(days=0))
+    assert rows_of(store.read("executive_reports"), "report_date", "total_requests") == [
+        (date(2025, 10, 20), 0),
+        (date(2025, 10, 27), 2),
+        (date(2025, 11, 3), 1),
+    ]
+
+
 def test_a_failure_blocks_only_its_dependents_and_is_tried_again(spark, data_dir, settings):
     failures = [OSError("disk full")]
     turns: list[datetime] = []

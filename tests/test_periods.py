@@ -8,7 +8,7 @@ import pytest
 
 from searchlens import Period, Settings, Ticks
 from searchlens.jobs.monitoring_run import every, monthly, weekly
-from searchlens.periods import ALL_TIME, DAY, HOUR, MINUTE, add_months, bridge_gaps, merge_periods
+from searchlens.periods import DAY, HOUR, MINUTE, add_months, merge_periods
 
 
 def utc(*parts: int) -> datetime:
@@ -36,16 +36,12 @@ def test_periods_that_overlap_or_adjoin_are_merged():
     assert merge_periods(periods) == [days(1, 5), days(7, 7)]
 
 
-def test_the_narrowest_gaps_are_bridged_first():
-    periods = [days(1, 1), days(3, 3), days(10, 10), days(14, 15)]
-    assert bridge_gaps(periods, 4) == periods
-    assert bridge_gaps(periods, 2) == [days(1, 3), days(10, 15)]
-    assert bridge_gaps(periods, 1) == [days(1, 15)]
-
-
-def test_a_share_counts_only_the_overlap():
-    shares = [period.share_of(days(1, 4)) for period in (days(4, 9), days(5, 9), ALL_TIME)]
-    assert shares == [0.25, 0, 1]
+def test_later_ticks_keep_the_schedule():
+    ticks = Ticks(utc(2025, 1, 1, 0, 1), utc(2025, 1, 1, 0, 30), 10 * MINUTE)
+    later = ticks.after(utc(2025, 1, 1, 0, 15))
+    assert (later.origin, later.last) == (utc(2025, 1, 1, 0, 11), 1)
+    assert ticks.after(utc(2025, 1, 1, 0, 21)).last == 0
+    assert ticks.after(utc(2024, 1, 1)) == ticks
 
 
 def test_days_must_be_in_order():

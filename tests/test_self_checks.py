@@ -8,6 +8,7 @@ import pytest
 
 from searchlens.jobs import self_checks
 from searchlens.jobs.self_checks import STANDARD_PROBES, Check, Probe, validation_suite_run
+from searchlens.operators.requests import parse_requests
 from searchlens.sources.tables import Store
 from tests.building import ABSENT, AS_OF, add_file, ago, event, write_feeds
 from tests.comparing import by_key, only_row, rows_of
@@ -47,6 +48,16 @@ def test_every_count_on_odd_rows(spark, data_dir, settings):
     assert verdicts == {("HAS_FAILURES", run["suite_run_id"])}
 
 
+def test_a_parser_that_loses_a_request_is_caught(spark, healthy, settings, monkeypatch):
+    def lossy(events, log_format, fields):
+        return parse_requests(events, log_format, fields).dropna(subset=list(fields[:1]))
+
+    add_file(healthy, "raw_events", [event(service=None)])
+    monkeypatch.setattr("searchlens.sources.feeds.parse_requests", lossy)
+    failed = validation_suite_run(spark, healthy, settings).where("NOT passed")
+    assert rows_of(failed, "test_name", "observed") == [("counts_reconcile", 1)]
+
+
 def test_a_check_that_raises_fails_alone(spark, healthy, settings):
     broken = Probe("OWN", lambda feeds: feeds.read("slas").select("nope"), (Check("own", "Ours"),))
     outcomes = validation_suite_run(spark, healthy, settings, (broken, *STANDARD_PROBES))

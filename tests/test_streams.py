@@ -14,12 +14,13 @@ from pyspark.errors import StreamingQueryException
 
 from searchlens.catalog import STREAMS
 from searchlens.operators.rollups import daily_service_summary, hourly_metrics
+from searchlens.sources.batch_tables import BatchTable
 from searchlens.sources.feeds import Feeds
 from searchlens.sources.tables import Store
-from searchlens.streaming import alerts, ingest, live, metrics, sla_audit, totals
+from searchlens.streaming import alerts, folding, ingest, live, metrics, sla_audit, totals
 from tests.awkward_feeds import awkward_feeds
 from tests.building import AS_OF, add_file, ago, event, write_feeds
-from tests.comparing import assert_matches_sql, assert_same_rows, by_key, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, by_key, rows_of, stored_files
 from tests.stopping import stop_after_changing
 
 FEEDS = awkward_feeds(seed=3)
@@ -53,6 +54,27 @@ def test_late_rows_and_a_stop_inside_a_batch_change_nothing(spark, data_dir, set
     assert assert_matches_sql(STREAMS[name](spark, data_dir, settings), name, data_dir)
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_hourly_metrics", "stream_daily_user_rollup", "stream_abuse_alerts"]
+)
+def test_late_rows_in_every_hour_write_only_their_own_cells(spark, data_dir, settings, name):
+    hours = [ago(hours=hour) for hour in range(1, 73)]
+    crowd = [event(at, user=f"user {number}") for at in hours for number in range(200)]
+    add_file(data_dir, "raw_events", crowd + [event(hours[0], user="user 0")] * 49)
+    STREAMS[name](spark, data_dir, settings)
+    before = {file.name for file in stored_files(settings.store_dir)}
+
+    add_file(data_dir, "raw_events", [event(at, user="user 0", latency=900) for at in hours])
+    with stop_after_changing(FIRST_TABLES[name]), pytest.raises(StreamingQueryException):
+        STREAMS[name](spark, data_dir, settings)
+    assert assert_matches_sql(STREAMS[name](spark, data_dir, settings), name, data_dir)
+    files = stored_files(settings.store_dir)
+    assert sum(rows for file, rows in files.items() if file.name not in before) <= 2 * 72 + 4
+
+    folding.fold_batches(spark, data_dir, settings)
+    assert assert_matches_sql(STREAMS[name](spark, data_dir, settings), name, data_dir)
+
+
 def test_streams_share_the_request_table_once_the_store_has_one(spark, data_dir, settings):
     add_file(data_dir, "raw_events", LATEST_EVENTS[0::3])
     add_file(data_dir, "raw_events", LATEST_EVENTS[1::3])
@@ -63,7 +85,7 @@ def test_streams_share_the_request_table_once_the_store_has_one(spark, data_dir,
     add_file(data_dir, "raw_events", LATEST_EVENTS[2::3])
     for name in ("stream_hourly_service_rollup", "stream_alert_check", "stream_request_ingest"):
         assert assert_matches_sql(STREAMS[name](spark, data_dir, settings), name, data_dir)
-    sources = {file.stem: file.read_text() for file in Path(settings.store_dir).rglob("*.source")}
+    sources = {file.stem: file.read_text() for file in Path(settings.store_dir).glob("*/*.source")}
     assert sources == {"arrival_totals": "raw_events", "hourly_service_totals": "requests"}
 
 
@@ -108,7 +130,7 @@ def test_the_metrics_follow_the_lookback_forwards_only(spark, data_dir, settings
 
 def test_a_table_refuses_a_stream_with_another_checkpoint(spark, data_dir, settings):
     add_file(data_dir, "raw_events", [event()])
-    Store.of(spark, settings).table(totals.ARRIVAL_TOTALS).mark({"stream_id": "lost", "batch": 7})
+    Store.of(spark, settings).set_note(f"{totals.ARRIVAL_TOTALS.name}.stream", "lost")
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         totals.stream_alert_check(spark, data_dir, settings)
 
@@ -148,23 +170,24 @@ def test_a_silent_service_is_resolved_and_stragglers_are_counted(spark, data_dir
     ]
 
 
-def test_a_delivery_for_a_closed_window_is_warned_about(spark, data_dir, settings, caplog):
-    add_file(data_dir, "raw_events", [event(ago(hours=1)), event()])
-    live.stream_live_service_metrics(spark, data_dir, settings)
-    assert "left out" not in caplog.text
-    add_file(data_dir, "raw_events", [event(ago(hours=1))])
-    windows = live.stream_live_service_metrics(spark, data_dir, settings)
-    assert rows_of(windows, "request_count") == [(1,)]
-    assert "left out" in caplog.text
+def test_a_delivery_for_a_closed_window_counts_as_late(spark, data_dir, settings, caplog):
+    for delivery in ([ago(hours=1), ago(minutes=10)], [ago(hours=1)] * 2, [ago(minutes=2)]):
+        add_file(data_dir, "raw_events", map(event, delivery))
+        windows = live.stream_live_service_metrics(spark, data_dir, settings)
+    assert rows_of(windows, "window_end", "request_count", "late_count") == [
+        (ago(minutes=55), 1, 0),
+        (ago(minutes=5), 1, 2),
+    ]
+    assert caplog.messages == ["batch 1 has 2 requests for windows already closed"]
 
 
 def test_a_running_stream_takes_up_new_files(spark, data_dir, settings):
-    table = Store.of(spark, settings).table(totals.ARRIVAL_TOTALS)
+    table = BatchTable(Store.of(spark, settings), totals.ARRIVAL_TOTALS)
     following = replace(settings, stream_interval=timedelta(seconds=0.2))
 
     def wait_for_batch(number):
         deadline = time.monotonic() + 120
-        while table.marks().get("batch") != number:
+        while table.batch(number).isEmpty():
             assert time.monotonic() < deadline and not running.done()
             time.sleep(0.1)
 

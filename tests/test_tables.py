@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from searchlens import Period, Settings
 from searchlens.session import CHECKPOINT_DIR
-from searchlens.sources import tables
-from searchlens.sources.files import Files
+from searchlens.sources.batch_tables import BatchSpec, BatchTable
 from searchlens.sources.literals import literal_frame
+from searchlens.sources.swaps import RETIRED
 from searchlens.sources.tables import Store, TableSpec
-from tests.comparing import rows_of
+from tests.comparing import rows_of, stored_files
+from tests.stopping import Stopped, stop_after_changing, stop_before_changing
 
 SPEC = TableSpec("counts", "day date, name string, n bigint", "day", "month", ("name",))
 JAN_1, JAN_2, FEB_1 = date(2025, 1, 1), date(2025, 1, 2), date(2025, 2, 1)
@@ -40,10 +41,10 @@ def test_a_table_is_seeded_only_once(store, table, rows):
 
 
 def test_replacing_a_day_keeps_its_neighbors_and_other_folders(table, rows):
-    february = table.folders()[1]
+    february = max(stored_files(table.path))
     table.replace(rows((JAN_2, "c", 9)), [Period.of_days(JAN_2, JAN_2)])
     assert rows_of(table.read()) == [*FIRST_ROWS[:2], (JAN_2, "c", 9), FIRST_ROWS[3]]
-    assert february in table.folders()
+    assert february in stored_files(table.path)
 
 
 def test_a_period_without_new_rows_ends_up_empty(table, rows):
@@ -51,24 +52,24 @@ def test_a_period_without_new_rows_ends_up_empty(table, rows):
     assert rows_of(table.read()) == FIRST_ROWS[:2]
 
 
-def test_reading_a_period_opens_only_its_folders(table):
-    february = table.read(Period.of_days(FEB_1, FEB_1))
-    assert rows_of(february) == FIRST_ROWS[3:]
-    assert len(february.inputFiles()) == 1
+def test_reading_a_period_opens_only_its_partitions(table):
+    min(stored_files(table.path)).write_text("made up for the test: no longer Parquet")
+    assert rows_of(table.read(Period.of_days(FEB_1, FEB_1))) == FIRST_ROWS[3:]
 
 
-def test_a_write_that_fails_changes_neither_rows_nor_marks(table, rows):
+def test_a_write_that_fails_changes_nothing(table, rows):
     doomed = rows((JAN_1, "x", 1)).withColumn("n", F.raise_error("name").cast("long"))
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        table.overwrite(doomed, {"batch": 1})
+        table.overwrite(doomed)
     assert rows_of(table.read()) == FIRST_ROWS
-    assert table.marks() == {}
 
 
-def test_a_frame_that_was_read_outlives_later_changes(table, rows):
-    before = table.read()
-    table.overwrite(rows())
-    assert (rows_of(before), rows_of(table.read())) == (FIRST_ROWS, [])
+def test_a_stop_inside_a_swap_leaves_the_old_table_or_the_new(table, rows):
+    new = [(FEB_1, "new", 1)]
+    for stop, expected in ((stop_before_changing, FIRST_ROWS), (stop_after_changing, new)):
+        with stop(SPEC), pytest.raises(Stopped):
+            table.overwrite(rows(*new))
+        assert rows_of(table.read()) == expected
 
 
 def test_keyed_merges_match_null_keys(table, rows):
@@ -77,38 +78,34 @@ def test_keyed_merges_match_null_keys(table, rows):
     assert rows_of(table.read(), "name", "n") == [("a", 8), ("b", 3), ("new", 7), (None, 2)]
 
 
-def test_piled_up_appends_are_rewritten_into_one_folder(table, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PILE", 2)
-    for n in (4, 5):
-        table.append(rows((FEB_1, "b", n)), {"batch": n})
-    assert rows_of(table.read()) == [*FIRST_ROWS, (FEB_1, "b", 4), (FEB_1, "b", 5)]
-    assert len(table.folders()) == 2
-    assert table.marks() == {"batch": 5}
+def test_batches_count_once_across_repeats_stops_and_folding(store, rows):
+    def summed(entries):
+        return entries.groupBy("day", "name").agg(F.sum("n").alias("n"))
 
+    table = BatchTable(store, BatchSpec("sums", SPEC.schema, "day", merge=summed))
+    table.add(rows(*FIRST_ROWS), 0)
+    second = rows((JAN_1, "a", 10), (JAN_2, None, 20))
+    with stop_after_changing(table.spec), pytest.raises(Stopped):
+        table.add(second, 1)
+    assert table.add(second, 1) == [Period.of_days(JAN_1, JAN_2)]
+    with stop_before_changing(table.spec), pytest.raises(Stopped):
+        table.fold()
+    february = max(stored_files(table.path))
+    table.fold()
+    table.add(second, 1)
+    folded = [(JAN_1, "a", 12, 1), (JAN_2, None, 22, 1), (FEB_1, "b", 3, 0)]
+    assert rows_of(table.entries()) == folded
+    assert february in stored_files(table.path)
 
-def test_the_latest_commit_is_found_among_any_number(store):
-    table = store.table(SPEC)
-    for number in range(20):
-        table.mark({"number": number})
-        assert table.marks() == {"number": number}
 
-
-def test_the_store_names_reads_and_accounts_for_its_tables(store, table, rows):
-    january, _ = table.folders()
+def test_tables_are_plain_parquet_and_no_file_is_deleted(spark, store, table, rows):
     table.delete(Period.of_days(JAN_1, date(2025, 1, 31)))
     store.saved("nested/empty", rows())
+    store.set_note("hidden", "text")
     assert store.names() == ["counts", "nested/empty"]
-    assert rows_of(store.read("counts")) == FIRST_ROWS[3:]
+    assert rows_of(spark.read.parquet(table.path).drop("month")) == FIRST_ROWS[3:]
     assert store.read("nested/empty").columns == ["day", "name", "n"]
-    assert store.superseded() == [january]
-
-
-def test_a_second_writer_cannot_take_the_same_commit(spark, tmp_path):
-    files, path = Files(spark, str(tmp_path)), str(tmp_path / "commit")
-    files.create_text(path, "first")
-    with pytest.raises(FileExistsError):
-        files.create_text(path, "second")
-    assert files.read_text(path) == "first"
+    assert sum(stored_files(store.path(RETIRED)).values()) == 3
 
 
 def test_without_a_store_each_run_gets_a_new_shared_folder(spark):
