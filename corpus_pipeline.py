@@ -31,7 +31,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts whose fingerprints are linked by steps of two bits, keep one row: the first by id."""
+    """Of texts whose fingerprints are linked by steps of two bits, keep the first row by id."""
     groups = find_near_copies(docs, shingle_words=3, max_distance=2)
     return keep_rows(docs, groups.where("kept"), drop_repeats=True)
 
