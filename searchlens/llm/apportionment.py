@@ -11,7 +11,7 @@ Exact = int | Fraction
 
 
 def capped_shares(total: Exact, weights: Sequence[Exact], limits: Sequence[Exact]) -> list[Exact]:
-    """Share by weight; what exceeds a limit is shared again among the others, while any can grow."""
+    """Share by weight; what exceeds a limit is shared again among those still below theirs."""
     shares: list[Exact] = [0] * len(weights)
     open_weight = sum(weights)
     parties = (party for party, weight in enumerate(weights) if weight > 0)
@@ -23,7 +23,7 @@ def capped_shares(total: Exact, weights: Sequence[Exact], limits: Sequence[Exact
 
 
 def sainte_lague(seats: int, votes: Sequence[Exact], limits: Sequence[int]) -> list[int]:
-    """Give each seat to the highest ``votes / (2 * seats won + 1)`` among parties below their limit.
+    """Give each seat to the highest ``votes / (2 * seats won + 1)`` of a party below its limit.
 
     Ties go to the earlier party, and a party without votes wins nothing. The time depends on the
     parties, not on the seats: all quotients above a safe divisor are granted at once.

@@ -28,7 +28,7 @@ from searchlens.llm.merge_trees import GAP, MergeTable
 _ID = pa.field("doc_id", pa.int64())
 _TOKEN_IDS = pa.field("token_ids", pa.list_(pa.int32()))
 _DECODED = pa.field("decoded", pa.string())
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_VARIANTS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _MATCH_OPTIONS = ("single_word", "lstrip", "rstrip")
 
 
@@ -69,7 +69,8 @@ class Vocabulary:
             ends.append(len(pieces))
         special = pa.array([[token_id] for token_id in self._special.values()], _TOKEN_IDS.type)
         ordinary = self._merge(list(islice(numbers, len(special), None)))
-        per_unit = _gather(pa.concat_arrays([special, ordinary]), pa.array(pieces, pa.int32()), ends)
+        per_piece = pa.concat_arrays([special, ordinary])
+        per_unit = _gather(per_piece, pa.array(pieces, pa.int32()), ends)
         return _gather(per_unit, distinct.indices, units.offsets)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
@@ -177,7 +178,7 @@ def _check_supported(spec: dict) -> None:
         model["type"] != "BPE"
         or last_step.get("type") != "ByteLevel"
         or (spec["decoder"] or last_step)["type"] != "ByteLevel"
-        or any(model.get(option) for option in _UNSUPPORTED)
+        or any(model.get(option) for option in _VARIANTS)
         or any(token[option] for token in added for option in _MATCH_OPTIONS)
         or (spec["normalizer"] and any(token["normalized"] for token in added))
     ):

@@ -61,7 +61,7 @@ def find_exact_copies(
     groups = entries.select("text_sha256", "keep_id", "keep_hash", "group_size")
 
     repeat = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy("text_sha256"))
-    stays = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("text_hash") == F.col("keep_hash"))
+    stays = F.expr("doc_id <=> keep_id AND text_hash = keep_hash")
     return (
         join_salted(keys, groups, "text_sha256", "doc_id")
         .withColumn("kept", stays & (repeat == 1))
@@ -199,6 +199,9 @@ def _fill_buckets(rows: DataFrame, buckets: int, *, with_text: bool) -> DataFram
     very many copies travels once per slice.
     """
 
+    def merge(part: pa.RecordBatch) -> Columns:
+        return columns_of(_Bucket(part.to_pylist()), _ENTRIES)
+
     def fill(number: int, entries: Iterator[Record]) -> Iterator[Columns]:
         bucket = _Bucket(entries)
         listed = bucket if with_text else (entry | {"text": None} for entry in bucket)
@@ -206,7 +209,7 @@ def _fill_buckets(rows: DataFrame, buckets: int, *, with_text: bool) -> DataFram
 
     names = {"doc_id": "keep_id", "text_hash": "keep_hash", "n_chars": "keep_chars"}
     singles = rows.withColumnsRenamed(names).withColumn("group_size", F.lit(1))
-    merged = map_texts(singles, lambda part: columns_of(_Bucket(part.to_pylist()), _ENTRIES), _ENTRIES)
+    merged = map_texts(singles, merge, _ENTRIES)
     return map_groups(merged.withColumn("bucket", _bucket(buckets)), "bucket", fill, _BUCKETS)
 
 

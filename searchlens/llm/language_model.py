@@ -106,7 +106,8 @@ class Nodes:
         self, count: np.ndarray, tokens: np.ndarray, types: np.ndarray, in_suffix: np.ndarray
     ) -> np.ndarray:
         """The probability of a word in a context, given that in the context's suffix."""
-        discount, prior = self.settings.discount, self.settings.trust_in_suffix * np.maximum(types, 1)
+        discount = self.settings.discount
+        prior = self.settings.trust_in_suffix * np.maximum(types, 1)
         own = np.maximum(count - discount, 0)
         return (own + (discount * types + prior) * in_suffix) / (tokens + prior)
 
@@ -117,7 +118,8 @@ class Nodes:
         if inner.any():
             node = state[inner]
             in_suffix = self.probabilities(counts, word[inner], self.tree.parent[node])
-            result[inner] = self.smoothed(count[inner], self.tokens[node], self.types[node], in_suffix)
+            tokens, types = self.tokens[node], self.types[node]
+            result[inner] = self.smoothed(count[inner], tokens, types, in_suffix)
         return result
 
     def divergences(self, counts: Counts) -> np.ndarray:
@@ -171,7 +173,9 @@ class SuffixTreeModel:
     def train_tokens(self) -> int:
         return int(self.nodes.tokens[ROOT])
 
-    def score(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def score(
+        self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
+    ) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities of each whole text.
 
         ``score`` is the tree's, and ``base_score`` that of the add-one word frequencies alone.
@@ -234,7 +238,8 @@ def _count(texts: DataFrame, tree: ContextTree, sharding: Sharding) -> DataFrame
 
     def in_slice(batch: pa.RecordBatch) -> Columns:
         tokens = Tokens(batch["text"])
-        states, parcels = shared.value.states(tokens), sharding.deal(tokens, batch["salt"].to_numpy())
+        states = shared.value.states(tokens)
+        parcels = sharding.deal(tokens, batch["salt"].to_numpy())
         return columns_of((Counts.of_parcel(p, states).record(p.slot) for p in parcels), COUNTS)
 
     def in_replica(slot: int, records: Iterator[Record]) -> Iterator[Columns]:

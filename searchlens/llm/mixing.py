@@ -62,7 +62,7 @@ class MixSettings:
 
     def __post_init__(self) -> None:
         if self.budget < 0 or min(self.max_repeats, self.block_words, self.shard_words) < 1:
-            raise ValueError("the budget must not be negative, and the other sizes must be positive")
+            raise ValueError("the budget must not be negative, and other sizes must be positive")
 
 
 def repeating(*weights: float) -> WeightRule:
@@ -110,12 +110,12 @@ def plan_mix(
 
     quotas = _apportion_to_shards(in_shards(slots), settings)
     line = Window.partitionBy("shard").orderBy("draw", "doc_id", "size")
-    words_before = F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
+    words_so_far = F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0))
     taken = F.aggregate("pieces", F.lit(0).cast("long"), lambda n, p: n + p["end"] - p["start"])
     return (
         in_shards(rows)
         .join(quotas.hint("shuffle_hash"), "shard", "left")
-        .withColumn("offset", words_before)
+        .withColumn("offset", words_so_far - F.col("size"))
         .withColumn("pieces", _pieces(settings))
         .withColumn("taken", taken)
         .select(
@@ -191,7 +191,7 @@ def _capacity(size: int, settings: MixSettings) -> int:
 
 
 def _pieces(settings: MixSettings) -> Column:
-    """A document's word ranges in its shard's whole passes and in its run, which may wrap around."""
+    """A document's word ranges in its shard's whole passes and in its run, which may wrap."""
     size, line, block = F.col("size"), F.greatest("shard_size", F.lit(1)), settings.block_words
     wanted = F.least(F.col("quota") * block, settings.max_repeats * line)
     first_block = F.pmod(F.xxhash64(F.lit(settings.seed), "shard"), F.ceil(line / block))

@@ -89,8 +89,9 @@ def _confirmed(text: str, recognizer: Recognizer) -> Iterator[Span]:
     for match in regex.finditer(recognizer.pattern, text):
         if recognizer.confirm(match[0]):
             nearby = _words_around(text, *match.span())
-            leaning = nearby.isdisjoint(recognizer.opposing) - nearby.isdisjoint(recognizer.supporting)
-            score = min(max(recognizer.score + CONTEXT_WEIGHT * leaning, 0.0), 1.0)
+            supported = not nearby.isdisjoint(recognizer.supporting)
+            opposed = not nearby.isdisjoint(recognizer.opposing)
+            score = min(max(recognizer.score + CONTEXT_WEIGHT * (supported - opposed), 0.0), 1.0)
             yield Span(recognizer.kind, *match.span(), round(score, 6))
 
 

@@ -160,8 +160,9 @@ def calibrate(
 def apply_cutoffs(signals: DataFrame, cutoffs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``failed_rules``, ``kept`` and ``risk_bound`` to signals, by calibrated cutoffs."""
     failed = [F.when(rule.rejects(F.col("cutoffs")[rule.name]), rule.name) for rule in rules]
+    cutoffs = cutoffs.select("stratum", "cutoffs", "risk_bound")
     return (
-        join_lookup(signals, cutoffs.select("stratum", "cutoffs", "risk_bound"), "stratum", "doc_id")
+        join_lookup(signals, cutoffs, "stratum", "doc_id")
         .withColumn("failed_rules", F.array_compact(F.array(*failed)))
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
         .drop("cutoffs")

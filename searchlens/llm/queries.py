@@ -59,10 +59,11 @@ def bpe_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = N
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The columns of ``bpe_tokens`` and the ids. The folder defaults to ``TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
+    spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return bpe.encode(docs, bpe.Vocabulary(path), with_decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spelled, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )

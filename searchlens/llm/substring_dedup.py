@@ -11,7 +11,7 @@ window that loses within its part is lost anyway, and the parts' winners meet ag
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 from typing import NamedTuple
@@ -89,7 +89,9 @@ def remove_repeated_passages(
         .repartition("minimiser", "part")
         .sortWithinPartitions("minimiser", "part")
     )
-    findings = map_batches(buckets, lambda rows: map(windows.judge, _whole_buckets(rows)), _FINDINGS)
+    findings = map_batches(
+        buckets, lambda batches: map(windows.judge, _whole_buckets(batches)), _FINDINGS
+    )
     return map_texts(_beside_texts(texts, _lost_spans(findings)), _remove_spans, _RESULT)
 
 
@@ -218,7 +220,7 @@ class _Windows:
         return pc.rank(windows, tiebreaker="dense").to_numpy().astype(np.int64)
 
 
-def _fold_runs(values: np.ndarray, length: int, combine: np.ufunc) -> np.ndarray:
+def _fold_runs(values: np.ndarray, length: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
     """Combine every run of ``length`` values by doubling, from two runs that may overlap."""
     covered = 1
     while covered < length:

@@ -71,8 +71,8 @@ def judge_urls(
 
 def _usable(rules: DataFrame) -> DataFrame:
     host, path = lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
-    is_valid = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)") & F.col("verdict").isin(ALLOW, BLOCK)
-    return rules.where(is_valid).select(
+    is_valid = host.rlike(r"\A[^/]+\z") & path.rlike(r"\A(/|\z)")
+    return rules.where(is_valid & F.col("verdict").isin(ALLOW, BLOCK)).select(
         host.alias("host"), path.alias("path"), "verdict", F.concat(host, path).alias("rule")
     )
 

@@ -8,6 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from searchlens.llm import batches
+
+
+@pytest.fixture(autouse=True)
+def small_slices(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Have even these small partitions cut into several slices, as real ones are."""
+    monkeypatch.setattr(batches, "SLICE_BYTES", 10_000)
+
 
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> Path:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -33,7 +34,7 @@ def both(request, tokenizer_dir):
 
 def merged_by_rescanning(symbols, merges):
     rank_of = {(left, right): (rank, result) for rank, (left, right, result) in enumerate(merges)}
-    while found := [(*rank_of[p], at) for at, p in enumerate(zip(symbols, symbols[1:])) if p in rank_of]:
+    while found := [(*rank_of[p], at) for at, p in enumerate(pairwise(symbols)) if p in rank_of]:
         _, result, at = min(found)
         symbols = [*symbols[:at], result, *symbols[at + 2 :]]
     return symbols

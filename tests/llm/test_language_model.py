@@ -49,14 +49,16 @@ class PlainTree:
         )
         return gain > self.settings.min_divergence * self.total[context]
 
+    def state(self, context):
+        return context if context in self.retained else self.state(context[1:])
+
     def score(self, text):
         steps = list(self.steps(text))
-        states = [next(c[at:] for at in range(len(c) + 1) if c[at:] in self.retained) for c, _ in steps]
         return (
             len(steps),
             sum(token in self.next[()] for _, token in steps),
             sum(math.log10(self.chance((), token)) for _, token in steps),
-            sum(math.log10(self.chance(s, token)) for s, (_, token) in zip(states, steps)),
+            sum(math.log10(self.chance(self.state(context), token)) for context, token in steps),
         )
 
 
@@ -111,14 +113,16 @@ def test_every_state_has_a_distribution_and_the_hot_word_has_replicas(model):
     known_and_unknown = np.arange(-1, len(counts.words))
     for state in np.flatnonzero(model.nodes.retained):
         states = np.full(len(known_and_unknown), state)
-        assert model.nodes.probabilities(counts, known_and_unknown, states).sum() == pytest.approx(1)
+        chances = model.nodes.probabilities(counts, known_and_unknown, states)
+        assert chances.sum() == pytest.approx(1)
     assert model.nodes.sharding.hot_replicas.max() >= 5
 
 
 def test_no_documents(spark, model):
     nothing = documents(spark, [])
     assert model.score(nothing).count() == 0
-    assert SuffixTreeModel.fit(nothing).score(documents(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0, 0)]
+    scores = SuffixTreeModel.fit(nothing).score(documents(spark, [(1, "a b")]))
+    assert scores.collect() == [(1, 3, 0, 0, 0)]
 
 
 @pytest.mark.parametrize("numbers", [[0], [255, 256], [-1, 2**63 - 1, -(2**63)]])

@@ -32,7 +32,8 @@ def test_the_filters_lose_no_match(spark, threshold):
                 share = Fraction(len(own & set(found[start : start + 16])), len(own))
                 if share >= Fraction(threshold):
                     expected.add((doc_id, start, label, float(share)))
-    result = scan_licenses(documents(spark, rows), templates, {}, threshold=float(threshold), block_words=16)
+    docs = documents(spark, rows)
+    result = scan_licenses(docs, templates, {}, threshold=float(threshold), block_words=16)
     assert {(row.doc_id, *match) for row in result.collect() for match in row.matches} == expected
     assert expected
 

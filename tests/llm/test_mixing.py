@@ -31,7 +31,8 @@ def corpus():
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.integers(0, 120), st.lists(st.tuples(st.integers(0, 12), st.integers(0, 40)), max_size=6))
 def test_seats_go_to_the_highest_quotients(seats, parties):
-    votes, limits, won = [v for v, _ in parties], [limit for _, limit in parties], [0] * len(parties)
+    votes, limits = ([party[at] for party in parties] for at in (0, 1))
+    won = [0] * len(parties)
     for _ in range(seats):
         if eligible := [p for p in range(len(parties)) if votes[p] and won[p] < limits[p]]:
             won[max(eligible, key=lambda p: Fraction(votes[p], 2 * won[p] + 1))] += 1
@@ -67,7 +68,8 @@ def test_the_mix_holds_the_planned_words_and_depends_on_the_seed_alone(spark, co
     mixed = texts(docs, smaller)
     taken = Counter((source, word) for source, text in mixed.elements() for word in words(text))
     assert Counter(source for source, _ in taken.elements()) == {"a": 10_000, None: 20_000}
-    assert {(source, times) for (source, _), times in taken.items()} == {("a", 1), (None, 1), (None, 2)}
+    repeats = {(source, times) for (source, _), times in taken.items()}
+    assert repeats == {("a", 1), (None, 1), (None, 2)}
     assert mixed == texts(docs.repartition(7), smaller) != texts(docs, replace(smaller, seed=1))
 
 

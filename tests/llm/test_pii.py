@@ -68,7 +68,8 @@ def test_checksums_and_context_decide(spark):
     found = result.orderBy("doc_id").collect()
     assert [row.masked_text for row in found] == list(expected.values())
     assert found[0].spans == [("card", 6, 25, 0.7)]
-    assert [[span.kind for span in found[at].spans] for at in (5, 11)] == [["phone"], ["email", "ip"]]
+    assert [span.kind for span in found[5].spans] == ["phone"]
+    assert [span.kind for span in found[-1].spans] == ["email", "ip"]
 
 
 @pytest.mark.parametrize(("context", "score"), [("host", 0.85), ("at", 0.6), ("Version", 0.35)])

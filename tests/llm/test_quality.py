@@ -39,10 +39,16 @@ def labelled(spark, rows):
     return frame(spark, rows, doc_id=pa.int64(), quality=pa.int32())
 
 
+def proof_for_a(spark, rows):
+    holdout = frame(spark, rows, stratum=pa.string(), good=pa.bool_(), value=pa.float64())
+    proofs = calibrate(holdout, [Rule("high", "value", 8, 1)], 0.05, 0.05)
+    return proofs.where("stratum = 'a'").first()
+
+
 def exact_cdf(events, trials, rate):
-    hits, whole = rate.numerator, rate.denominator
-    ways = (math.comb(trials, k) * hits**k * (whole - hits) ** (trials - k) for k in range(events + 1))
-    return Fraction(sum(ways), whole**trials)
+    hits, misses = rate.numerator, rate.denominator - rate.numerator
+    ways = (math.comb(trials, k) * hits**k * misses ** (trials - k) for k in range(events + 1))
+    return sum(ways) / rate.denominator**trials
 
 
 def test_signals_equal_plain_counting(spark):
@@ -52,17 +58,20 @@ def test_signals_equal_plain_counting(spark):
     half_repeated = " ".join(["x"] * 25 + [f"u{n}" for n in range(25)])
     rows = numbered([*texts, half_repeated, "x " + half_repeated]) + ODD_ROWS
     expected = Counter((doc_id, *plain_signals(text)) for doc_id, text in rows)
-    assert tuples(text_signals(documents(spark, rows), stratum_col="a.b"), "doc_id", *SIGNALS) == expected
+    signals = text_signals(documents(spark, rows), stratum_col="a.b")
+    assert tuples(signals, "doc_id", *SIGNALS) == expected
 
 
 @pytest.mark.parametrize(("events", "trials"), [(0, 90), (3, 200), (7, 7), (4100, 8400)])
 def test_binomial_tails_and_bounds_are_exact(spark, events, trials):
-    tail, bound = spark.range(1).select(
+    figures = spark.range(1).select(
         binomial.log_cdf(F.lit(events), F.lit(trials), F.lit(0.5)),
         binomial.upper_bound(F.lit(min(events, 3)), F.lit(min(trials, 200)), 0.01),
-    ).first()
-    assert math.exp(tail) == pytest.approx(float(exact_cdf(events, trials, Fraction(1, 2))), rel=1e-8)
-    assert float(exact_cdf(min(events, 3), min(trials, 200), Fraction(bound))) == pytest.approx(0.01, rel=1e-5)
+    )
+    tail, bound = figures.first()
+    assert math.exp(tail) == pytest.approx(exact_cdf(events, trials, Fraction(1, 2)), rel=1e-8)
+    chance_at_bound = exact_cdf(min(events, 3), min(trials, 200), Fraction(bound))
+    assert chance_at_bound == pytest.approx(0.01, rel=1e-5)
 
 
 @pytest.mark.parametrize(("strata", "needed"), [(1, 59), (3, 80)])
@@ -71,8 +80,7 @@ def test_more_strata_need_more_evidence_each(spark, strata, needed):
     for good, is_proven in ((needed - 1, False), (needed, True)):
         rows = [("a", True, 0.0)] * good + [("a", False, 9.0)]
         rows += [(f"other {n}", True, 0.0) for n in range(strata - 1)]
-        holdout = frame(spark, rows, stratum=pa.string(), good=pa.bool_(), value=pa.float64())
-        proof = calibrate(holdout, [Rule("high", "value", 8, 1)], 0.05, 0.05).where("stratum = 'a'").first()
+        proof = proof_for_a(spark, rows)
         assert (proof.cutoffs["high"] is not None) == is_proven
         assert not is_proven or proof.risk_bound <= 0.05
 
@@ -80,8 +88,7 @@ def test_more_strata_need_more_evidence_each(spark, strata, needed):
 def test_a_cutoff_stops_where_too_many_good_documents_would_go(spark):
     good = [("a", True, 0.0)] * 180 + [("a", True, 2.0)] * 20
     bad = [("a", False, 2.0)] * 500 + [("a", False, 5.0)] * 5
-    holdout = frame(spark, good + bad, stratum=pa.string(), good=pa.bool_(), value=pa.float64())
-    proof = calibrate(holdout, [Rule("high", "value", 8, 1)], 0.05, 0.05).first()
+    proof = proof_for_a(spark, good + bad)
     assert 2.0 <= proof.cutoffs["high"] < 2.3
 
 
@@ -95,14 +102,13 @@ def test_each_stratum_gets_its_own_cutoffs(spark):
         return rows[-1][0]
 
     for _ in range(120):
-        add(None, False, 1), add("code", True, 1)
+        add(None, False, 1)
+        add("code", True, 1)
     for lang in (None, "code", "rare"):
         for _ in range(10):
             add(lang, True, 0)
-    unlabelled = {add(lang, symbols, None): kept for lang, symbols, kept in [
-        (None, True, False), (None, False, True), ("code", True, True), ("rare", True, True),
-        ("unseen", True, True),
-    ]}
+    unlabelled = {add(lang, True, None): True for lang in ("code", "rare", "unseen")}
+    unlabelled |= {add(None, True, None): False, add(None, False, None): True}
     verdicts = judge_quality(documents(spark, rows, "lang"), labelled(spark, labels)).collect()
     assert {row.doc_id: row.kept for row in verdicts if row.doc_id in unlabelled} == unlabelled
     assert {tuple(row.failed_rules) for row in verdicts if not row.kept} == {("symbols",)}

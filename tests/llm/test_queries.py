@@ -19,7 +19,9 @@ def digest(text):
     return sha256(text.encode()).hexdigest()
 
 
-@pytest.mark.parametrize("query", [queries.exact_dedup, queries.substring_dedup, queries.url_verdicts])
+@pytest.mark.parametrize(
+    "query", [queries.exact_dedup, queries.substring_dedup, queries.url_verdicts]
+)
 def test_results_equal_their_plain_sql(spark, sample_dir, query):
     with duckdb.connect() as database:
         for table in ("documents", "pages"):
@@ -30,7 +32,9 @@ def test_results_equal_their_plain_sql(spark, sample_dir, query):
         assert rows_of(result) == in_order(expected.fetchall())
 
 
-@pytest.mark.parametrize("query", [queries.quality_rules, queries.license_scan, queries.url_verdicts])
+@pytest.mark.parametrize(
+    "query", [queries.quality_rules, queries.license_scan, queries.url_verdicts]
+)
 def test_native_operators_run_no_python(spark, sample_dir, written_plans, tmp_path, query):
     query(spark, sample_dir).write.parquet(str(tmp_path / "result"))
     assert written_plans and not runs_python(written_plans)
@@ -58,7 +62,8 @@ def test_the_tree_beats_word_frequencies_on_held_out_documents(spark, sample_dir
     scores = queries.language_model_scores(spark, sample_dir).collect()
     held_out = [row for row in scores if row.held_out]
     assert sum(row.score > row.base_score for row in held_out) > 0.8 * len(held_out) > 0
-    assert {row.train_tokens for row in scores} == {sum(r.n_tokens for r in scores if not r.held_out)}
+    trained_on = sum(row.n_tokens for row in scores if not row.held_out)
+    assert {row.train_tokens for row in scores} == {trained_on}
 
 
 def test_spans_and_fingerprints_are_spelled_out(spark, data_dir):

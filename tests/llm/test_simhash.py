@@ -27,7 +27,8 @@ def plain_fingerprint(text):
     found = words(lowered(text))
     shingles = [found[at : at + 3] for at in range(max(len(found) - 2, bool(found)))]
     hashes = [xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
-    return signed(sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64)))
+    votes = [sum(each >> bit & 1 for each in hashes) for bit in range(64)]
+    return signed(sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes)))
 
 
 def plain_groups(nodes, links):
@@ -49,7 +50,7 @@ def test_groups_equal_those_of_all_pairs(spark):
     rows = numbered(texts) + ODD_ROWS
     prints = [plain_fingerprint(text) for _, text in rows]
     group_of = plain_groups(prints, (p for p in combinations(set(prints), 2) if distance(*p) <= 2))
-    assert any(distance(*pair) > 2 for group in group_of.values() for pair in combinations(group, 2))
+    assert any(distance(*p) > 2 for group in group_of.values() for p in combinations(group, 2))
     expected = Counter()
     for (doc_id, _), own in zip(rows, prints):
         ids = [i for (i, _), other in zip(rows, prints) if other in group_of[own] and i is not None]

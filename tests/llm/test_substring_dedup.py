@@ -65,10 +65,12 @@ def test_hot_passages_copies_periodic_and_long_texts(spark):
 
 
 def test_texts_are_shuffled_once(spark, sample_dir):
-    plan = final_plan(remove_repeated_passages(spark.read.parquet(f"{sample_dir}/documents.parquet")))
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    plan = final_plan(remove_repeated_passages(docs))
     assert plan.count("ReusedExchange") == 1
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short"), (3, "short")]])
 def test_no_windows_at_all(spark, rows):
-    assert tuples(remove_repeated_passages(documents(spark, rows)), *RESULT) == by_all_windows(rows, 50)
+    result = remove_repeated_passages(documents(spark, rows))
+    assert tuples(result, *RESULT) == by_all_windows(rows, 50)

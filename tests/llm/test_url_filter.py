@@ -22,7 +22,7 @@ def judged(spark, rows, rules, **options):
 
 def test_hosts_paths_and_precedence(spark):
     expected = {
-        "https://A.Example.ORG/en/123?x=/es/": ("a.example.org", "/en/123", "example.org/en/1", "block"),
+        "ws://A.Example.ORG/en/12?/es/": ("a.example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
         "http://example.org#/es/": ("example.org", "", None, "allow"),
