@@ -189,13 +189,19 @@ def _words_in_repeats(windows: Column) -> Column:
 
 
 def _tally_levels(holdout: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per stratum, the good and bad documents first rejected at each level of each rule."""
-    levels = F.col("levels")
+    """Per stratum, the good and bad documents first rejected at each level of each rule.
+
+    A bad document counts only for the rules that reject it soonest, so that no rule is switched on
+    for what another catches anyway.
+    """
+    first = F.col("first")
+    is_caught = ~F.col("good") & (F.col("col") == first)
     return (
         holdout.withColumn("levels", F.array(*(rule.first_level() for rule in rules)))
-        .select("stratum", "good", F.posexplode(F.array_prepend(levels, F.array_min(levels))))
+        .withColumn("first", F.array_min("levels"))
+        .select("stratum", "good", first, F.posexplode(F.array_prepend("levels", first)))
         .groupBy("stratum", (F.col("pos") + _ANY_RULE).alias("rule"), F.col("col").alias("level"))
-        .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+        .agg(F.count_if("good").alias("good"), F.count_if(is_caught).alias("bad"))
         .groupBy("stratum")
         .agg(F.collect_list(F.struct("rule", "level", "good", "bad")).alias("tallies"))
     )

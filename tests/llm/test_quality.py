@@ -92,6 +92,13 @@ def test_a_cutoff_stops_where_too_many_good_documents_would_go(spark):
     assert 2.0 <= proof.cutoffs["high"] < 2.3
 
 
+def test_a_rule_stays_off_if_another_catches_its_bad_documents_sooner(spark):
+    rows = [("a", True, 0.0)] * 100 + [("a", False, 9.0)] * 5
+    holdout = frame(spark, rows, stratum=pa.string(), good=pa.bool_(), value=pa.float64())
+    rules = [Rule("early", "value", 8, 1), Rule("late", "value", 80, 1)]
+    assert calibrate(holdout, rules, 0.05, 0.05).first().cutoffs == {"early": 1, "late": None}
+
+
 def test_each_stratum_gets_its_own_cutoffs(spark):
     random, rows, labels = Random(2), [], []
 
