@@ -1,10 +1,11 @@
 """Finding license notices by an exact set-similarity join of text blocks with templates.
 
-A block contains a template to the degree that it holds the template's distinct words, in any order
-and however its lines are wrapped. Both sides list their words from the rarest in the corpus to the
-commonest, and are joined on the first few only. Length and position then rule out most candidates,
-and the rest are verified (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection",
-2008). No filter loses a match.
+The tokens of the join are pairs of neighbouring words, which tell a notice from a text that merely
+uses its words. A block contains a template to the degree that it holds the template's distinct
+tokens. Both sides list their tokens from the rarest in the corpus to the commonest, and are joined
+on the first few only. Length and position then rule out most candidates, and the rest are verified
+(Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008). No filter loses a
+match.
 
 Everything here is built from Spark's own expressions.
 """
@@ -15,6 +16,7 @@ import math
 import re
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ def scan_licenses(
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     phrases: Mapping[str, str] = PHRASES,
     *,
-    threshold: float = 0.9,
+    threshold: float = 0.85,
     block_words: int = 64,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -51,14 +53,15 @@ def scan_licenses(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie above 0 and at most at 1")
     worded = [(label, _words(text)) for label, texts in templates.items() for text in texts]
-    if not worded or not all(0 < len(words) <= block_words // 2 for _, words in worded):
-        raise ValueError("there must be templates, each of one word to half a block")
-    vocabulary = sorted({word for _, words in worded for word in words})
+    if not worded or not all(1 < len(words) <= block_words // 2 for _, words in worded):
+        raise ValueError("there must be templates, each of two words to half a block")
+    sets = [(label, set(map(" ".join, pairwise(words)))) for label, words in worded]
+    vocabulary = sorted({token for _, tokens in sets for token in tokens})
 
     texts = texts_of(docs, id_col, text_col)
     scanned = materialize(_scan(texts, phrases, vocabulary, block_words))
-    blocks = scanned.select("row", F.posexplode("blocks").alias("block", "words"))
-    matches = _contained(blocks, worded, _rarest_first(blocks, vocabulary), threshold)
+    blocks = scanned.select("row", F.posexplode("blocks").alias("block", "tokens"))
+    matches = _contained(blocks, sets, _rarest_first(blocks, vocabulary), threshold)
     match = F.struct((F.col("block") * (block_words // 2)).alias("start"), "label", "containment")
     per_row = matches.groupBy("row").agg(F.sort_array(F.collect_set(match)).alias("matches"))
 
@@ -88,14 +91,17 @@ def _words(text: str) -> list[str]:
 def _scan(
     texts: DataFrame, phrases: Mapping[str, str], vocabulary: list[str], block_words: int
 ) -> DataFrame:
-    """The one pass over the texts. Blocks keep only the templates' words: no other adds overlap."""
+    """The one pass over the texts. Blocks keep only the templates' tokens; no other can overlap."""
     words = F.col("words")
 
-    def blocks(known: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(known), F.lit(1)), F.lit(block_words // 2))
-        return F.transform(
-            starts, lambda start: F.array_compact(F.array_distinct(F.slice(known, start, block_words)))
-        )
+    def known_token(word: Column, following: Column) -> Column:
+        token = F.concat(word, F.lit(" "), following)
+        return F.when(token.isin(vocabulary), token)
+
+    def blocks(tokens: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(tokens), F.lit(1)), F.lit(block_words // 2))
+        cut = F.transform(starts, lambda start: F.slice(tokens, start, block_words - 1))
+        return F.transform(cut, lambda block: F.array_compact(F.array_distinct(block)))
 
     places = [_places(words, _words(phrase), label) for phrase, label in phrases.items()]
     no_places = F.array().cast("array<struct<start:int,label:string>>")
@@ -103,7 +109,7 @@ def _scan(
         texts.select("doc_id", words_of(lower_ascii(F.col("text")), WORD).alias("words"))
         .withColumn("n_words", F.size(words).cast("long"))
         .withColumn("places", F.concat(no_places, *places))
-        .withColumn("known", F.transform(words, lambda word: F.when(word.isin(vocabulary), word)))
+        .withColumn("known", F.zip_with(words, F.slice(words, 2, F.size(words)), known_token))
         .withColumn("blocks", once(F.col("known"), blocks))
         .drop("words", "known")
         .withColumn("row", F.monotonically_increasing_id())
@@ -115,7 +121,8 @@ def _places(words: Column, phrase: list[str], label: str) -> Column:
 
     def walk(text: Column) -> Column:
         def start(word: Column, at: Column) -> Column:
-            return F.when((word == phrase[0]) & (F.slice(text, at + 1, len(phrase)) == F.lit(phrase)), at)
+            is_whole = F.slice(text, at + 1, len(phrase)) == F.lit(phrase)
+            return F.when((word == phrase[0]) & is_whole, at)
 
         return F.array_compact(F.transform(text, start))
 
@@ -124,32 +131,33 @@ def _places(words: Column, phrase: list[str], label: str) -> Column:
 
 
 def _rarest_first(blocks: DataFrame, vocabulary: list[str]) -> list[str]:
-    """The templates' words by how many blocks of the corpus hold them; one count per word."""
-    counts = dict(blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect())
-    return sorted(vocabulary, key=lambda word: (counts.get(word, 0), word))
+    """The templates' tokens by how many blocks of the corpus hold them; one count per token."""
+    counts = dict(blocks.select(F.explode("tokens")).groupBy("col").count().collect())
+    return sorted(vocabulary, key=lambda token: (counts.get(token, 0), token))
 
 
 def _contained(
-    blocks: DataFrame, templates: list[tuple[str, list[str]]], order: list[str], threshold: float
+    blocks: DataFrame, templates: list[tuple[str, set[str]]], order: list[str], threshold: float
 ) -> DataFrame:
-    """Each block with every template that it contains. Words are replaced by their rank."""
-    rank = {word: number for number, word in enumerate(order, 1)}
-    ranked = [(label, sorted({rank[word] for word in words})) for label, words in templates]
+    """Each block with every template that it contains. Tokens are replaced by their rank."""
+    rank = {token: number for number, token in enumerate(order, 1)}
+    ranked = [(label, sorted(map(rank.get, template))) for label, template in templates]
     rows = [(label, own, math.ceil(Fraction(str(threshold)) * len(own))) for label, own in ranked]
     least_needed = min(needed for _, _, needed in rows)
     tokens, own, needed = F.col("tokens"), F.col("own"), F.col("needed")
 
     # Two sorted sets that share k tokens share one among all but their last k - 1.
+    own_prefix = F.slice(own, 1, F.size(own) - needed + 1)
+    prefix = F.slice(tokens, 1, F.size(tokens) - least_needed + 1)
     index = (
         literal_frame(blocks.sparkSession, rows, "label string, own array<int>, needed int")
-        .select("*", F.posexplode(F.slice(own, 1, F.size(own) - needed + 1)).alias("own_at", "token"))
+        .select("*", F.posexplode(own_prefix).alias("own_at", "token"))
         .groupBy("token")
         .agg(F.collect_list(F.struct("label", "own", "needed", "own_at")).alias("templates"))
     )
-    ranks = F.transform("words", lambda word: F.array_position(F.lit(order), word).cast("int"))
-    prefix = F.slice(tokens, 1, F.size(tokens) - least_needed + 1)
+    ranks = F.transform(tokens, lambda token: F.array_position(F.lit(order), token).cast("int"))
     probes = (
-        blocks.where(F.size("words") >= least_needed)
+        blocks.where(F.size(tokens) >= least_needed)
         .select("row", "block", F.sort_array(ranks).alias("tokens"))
         .select("*", F.posexplode(prefix).alias("at", "token"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -20,16 +21,16 @@ def license_words(text):
 @pytest.mark.parametrize("threshold", ["0.5", "0.7", "1.0"])
 def test_the_filters_lose_no_match(spark, threshold):
     random = Random(9)
-    templates = {f"t{n}": [prose(random, random.randrange(3, 9), 25)] for n in range(12)}
+    templates = {f"t{n}": [prose(random, random.randrange(2, 9), 4)] for n in range(12)}
     templates["tie"] = templates["t0"]
-    rows = numbered(prose(random, random.randrange(70), 40) for _ in range(150))
+    rows = numbered(prose(random, random.randrange(70), 5) for _ in range(150))
     expected = set()
     for doc_id, text in rows:
         found = license_words(text)
         for start in range(0, len(found), 8):
             for label, (template,) in templates.items():
-                own = set(template.split())
-                share = Fraction(len(own & set(found[start : start + 16])), len(own))
+                own = set(pairwise(template.split()))
+                share = Fraction(len(own & set(pairwise(found[start : start + 16]))), len(own))
                 if share >= Fraction(threshold):
                     expected.add((doc_id, start, label, float(share)))
     docs = documents(spark, rows)
@@ -42,7 +43,7 @@ def test_phrases_and_notices_give_their_labels(spark):
     filler = prose(Random(10), 60_000)
     texts = [
         "CC-BY, cc by; cc\nBY. All Rights_Reserved",
-        "general license public, cc byé, accc by, all rights",
+        "general license public, cc byé, accc by, all rights, the MIT under",
         f"{filler} Licensed under the Apache\nLicense, Version 2.0. {filler}",
         "This work is licensed under the GNU General Public License, version 3.",
         "Permission is granted, free of charge, to any person obtaining a copy of this software"
@@ -51,10 +52,10 @@ def test_phrases_and_notices_give_their_labels(spark):
     result = scan_licenses(documents(spark, numbered(texts))).orderBy("doc_id")
     assert [tuple(row) for row in result.drop("doc_id", "matches").collect()] == [
         (9, 4, 0, 6, ["cc-by", "reserved"], ["cc-by", "reserved"], 1.0),
-        (9, 0, None, None, [], [], 0.0),
+        (12, 0, None, None, [], [], 0.0),
         (120_008, 0, None, None, [], ["apache-2.0"], 1.0),
         (12, 1, 7, 7, ["gpl"], ["gpl", "gpl-3.0"], 1.0),
-        (19, 0, None, None, [], ["mit"], 18 / 19),
+        (19, 0, None, None, [], ["mit"], 17 / 19),
     ]
 
 
