@@ -25,6 +25,19 @@ from searchlens.llm.substring_dedup import remove_repeated_passages
 from searchlens.llm.url_filter import ALLOW, BLOCK, judge_urls
 from searchlens.sources.literals import literal_frame
 
+__all__ = [
+    "quality_rules",
+    "bpe_tokens",
+    "substring_dedup",
+    "exact_dedup",
+    "license_scan",
+    "personal_data",
+    "source_mix",
+    "language_model_scores",
+    "simhash_dedup",
+    "url_verdicts",
+]
+
 VOCABULARY_FILE = "word_bpe_49k.json"
 MIX_WEIGHTS = repeating(3, 1, 2)
 MIX_SETTINGS = MixSettings(budget=1.5, max_repeats=2)

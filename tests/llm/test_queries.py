@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from searchlens.llm import queries
+from searchlens.llm.__main__ import main
 from tests.comparing import in_order, rows_of
 from tests.llm.building import documents, runs_python
 
@@ -81,3 +82,10 @@ def test_spans_and_fingerprints_are_spelled_out(spark, data_dir):
 def test_every_source_of_the_mix_is_within_a_block_of_its_target(spark, sample_dir):
     sources = queries.source_mix(spark, sample_dir).groupBy("source_size", "target").sum("taken")
     assert all(abs(taken - target) <= 64 for _, target, taken in sources.collect())
+
+
+def test_the_command_line_writes_a_result(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("searchlens.llm.__main__.build_session", lambda: spark)
+    main(["personal_data", "--data", sample_dir, "--output", str(tmp_path / "out")])
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert written.count() == queries.read_table(spark, sample_dir).count()
