@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.llm.exact_dedup import find_exact_copies
-from searchlens.llm.frames import keep_rows, materialize
+from searchlens.llm.frames import keep_rows
 from searchlens.llm.mixing import mixed_documents, plan_mix
 from searchlens.llm.quality import judge_quality
 from searchlens.llm.queries import MIX_SETTINGS, MIX_WEIGHTS, read_table, tokenized
 from searchlens.llm.simhash import find_near_copies
+from searchlens.session import new_shared_folder
+from searchlens.sources.files import Files
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,9 +63,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written as Parquet to the session's shared folder."""
-    docs = read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each as Parquet and reading it back for the next.
+
+    Without ``output_dir`` they go to a new folder under ``spark.checkpoint.dir``. With it, a stage
+    that an earlier run has finished there is not run again, so give each corpus its own.
+    """
+    folder = output_dir or new_shared_folder(spark)
+    docs, files = read_table(spark, sf_dir), Files(spark, folder)
+    for name, stage in STAGES:
+        if not files.exists(f"{folder}/{name}"):
+            with files.scratch(f"{folder}/_drafts") as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft)
+                files.move(draft, f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
