@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from random import Random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -20,14 +21,17 @@ def corpus_dir(spark, data_dir):
     return data_dir
 
 
-def test_each_decision_reaches_the_tokens(spark, corpus_dir):
+def test_each_decision_reaches_the_tokens_even_after_a_stop(spark, corpus_dir, tmp_path):
     random = Random(18)
     texts = [prose(random, 64) for _ in range(100)]
     texts += [prose(random, 64).replace(" ", "### ") for _ in range(10)]
     texts += [None, "too short", texts[0].replace(" ", "  "), texts[1].upper()]
     rows = [(doc_id, text, "en", "web") for doc_id, text in enumerate(texts)]
     documents(spark, rows, "lang", "source").write.parquet(f"{corpus_dir}/documents.parquet")
-    tokens = corpus_pipeline.run(spark, corpus_dir).collect()
+    with patch.object(corpus_pipeline, "plan_mix", side_effect=OSError), pytest.raises(OSError):
+        corpus_pipeline.run(spark, corpus_dir, str(tmp_path / "out"))
+    with patch.object(corpus_pipeline, "judge_quality", side_effect=AssertionError("ran again")):
+        tokens = corpus_pipeline.run(spark, corpus_dir, str(tmp_path / "out")).collect()
     times = Counter(row.doc_id for row in tokens)
     assert times.keys() == {*range(1, 100), 112}
     assert Counter(times.values()) == {1: 50, 2: 50}
