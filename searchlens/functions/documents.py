@@ -79,8 +79,8 @@ def as_logged(parsed: Column, text: Column | str, keys: Sequence[str]) -> Column
         wanted = rf"{_spellings(key)}\s*+:\s*+({_VALUE})"
         member = rf"\s*+(?:{wanted}|{_STRING}\s*+:\s*+{_VALUE})\s*+[,}}]"
         text = F.regexp_extract(text, rf"\A\s*+\{{(?:{member})*+\s*+\z", 1)
-    literal = F.when(text.rlike(r'\A[^"]'), text).otherwise(parsed)
-    return F.when(parsed.rlike(_RESPELLED), literal).otherwise(parsed)
+    literal = F.get(F.regexp_extract_all(text, F.lit(r'(?s)\A[^"].*'), 0), 0)
+    return F.coalesce(F.when(parsed.rlike(_RESPELLED), literal), parsed)
 
 
 def computed_once(value: Column) -> Column:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import json
-import operator
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import cache, reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +62,8 @@ STAND_INS = {QUERY: MISSING_QUERY, LATENCY: MISSING_NUMBER, STATUS: MISSING_NUMB
 STATUS_OK = 200
 US_ZONES = {"et": "America/New_York", "pt": "America/Los_Angeles"}
 
+_DOCUMENT = "parsed_document"
+
 
 @cache
 def is_request(log_format: LogFormat = LogFormat()) -> Column:
@@ -132,15 +134,16 @@ def enrich_requests(requests: DataFrame, as_of: datetime) -> DataFrame:
 
 def _request_texts(events: DataFrame, log_format: LogFormat, fields: tuple[str, ...]) -> DataFrame:
     """The fields as text. A document is parsed once, and only if one of its fields is wanted."""
-    documents, texts = _layout(log_format, fields)
     requests = events.where(is_request(log_format))
-    for document in documents:
-        requests = requests.select("*", document)
-    return requests.select(EVENT_TIME, *texts, F.col("value_json").alias("raw_event"), "arrived_at")
+    # A projection per document keeps each generated method small enough for the JVM to compile.
+    for document, texts in _layout(log_format, fields):
+        requests = requests.select("*", document).select("*", *texts).drop(_DOCUMENT)
+    raw_event = F.col("value_json").alias("raw_event")
+    return requests.select(EVENT_TIME, *fields, raw_event, "arrived_at")
 
 
 @cache
-def _layout(log_format: LogFormat, fields: tuple[str, ...]) -> tuple[list[Column], list[Column]]:
+def _layout(log_format: LogFormat, fields: tuple[str, ...]) -> list[tuple[Column, list[Column]]]:
     """The documents to parse and the fields' texts within them. Slow to build, hence cached.
 
     The value comes first, so a filter on latency or status spares most rows their attributes.
@@ -150,30 +153,26 @@ def _layout(log_format: LogFormat, fields: tuple[str, ...]) -> tuple[list[Column
         return {name: prefix + key for name, key in keys.items() if name in fields}
 
     prefix = log_format.key_prefix
-    attribute_keys, value_keys = wanted(ATTRIBUTE_KEYS, prefix), wanted(VALUE_KEYS, prefix)
-    body_keys = wanted(BODY_KEYS, "")
-    schemas = {
-        "value": text_fields(*value_keys.values()),
-        "attributes": text_fields(*attribute_keys.values()),
-    }
-    if body_keys:
-        schemas["value"].add(prefix + BODY_KEY, text_fields(*body_keys.values()))
-    documents = [
-        computed_once(parse_document(f"{name}_json", schema)).alias(name)
-        for name, schema in schemas.items()
-        if schema.names
-    ]
-    places = {
-        **{name: ("attributes", key) for name, key in attribute_keys.items()},
-        **{name: ("value", key) for name, key in value_keys.items()},
-        **{name: ("value", prefix + BODY_KEY, key) for name, key in body_keys.items()},
-    }
-    return documents, [_text_at(*places[name]).alias(name) for name in fields]
-
-
-def _text_at(document: str, *keys: str) -> Column:
-    parsed = reduce(operator.getitem, keys, fields_of(F.col(document)))
-    return as_logged(parsed, f"{document}_json", keys)
+    documents = (
+        ("value_json", wanted(VALUE_KEYS, prefix), wanted(BODY_KEYS, "")),
+        ("attributes_json", wanted(ATTRIBUTE_KEYS, prefix), {}),
+    )
+    layout = []
+    for document, top_keys, body_keys in documents:
+        schema = text_fields(*top_keys.values())
+        places = {name: (key,) for name, key in top_keys.items()}
+        if body_keys:
+            schema.add(prefix + BODY_KEY, text_fields(*body_keys.values()))
+            places |= {name: (prefix + BODY_KEY, key) for name, key in body_keys.items()}
+        if places:
+            parsed = computed_once(parse_document(document, schema)).alias(_DOCUMENT)
+            texts = [_text_at(document, keys).alias(name) for name, keys in places.items()]
+            layout.append((parsed, texts))
+    return layout
+
+
+def _text_at(document: str, keys: Sequence[str]) -> Column:
+    return as_logged(reduce(getitem, keys, fields_of(F.col(_DOCUMENT))), document, keys)
 
 
 @cache

@@ -14,6 +14,7 @@ from searchlens.operators.freshness import with_index_state
 from searchlens.operators.skew import salted_join, with_frequency
 from searchlens.periods import HOUR
 from searchlens.settings import DEFAULTS
+from searchlens.sources.feeds import Feeds
 from searchlens.views import REPORTS
 from tests.building import ago, feed, request, requests
 from tests.comparing import final_plan, in_order, rows_of
@@ -42,6 +43,12 @@ def test_reports_stay_in_the_jvm_and_parse_each_document_once(unassisted, sample
         assert len(re.findall(rf'"fields":\[, {document}', plan)) <= 1
 
 
+def test_the_full_parse_stays_small_enough_for_the_jvm_to_compile(spark, sample_dir, capsys):
+    Feeds(spark, sample_dir).recent_requests().explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_counting_requests_reads_no_payload(spark, sample_dir):
     plan = final_plan(REPORTS["daily_volume"](spark, sample_dir))
     assert "attributes_json" not in plan and "value_json" not in plan
