@@ -118,9 +118,6 @@ class Period:
         return lower() if self.end == _LATEST else lower() & upper()
 
 
-ALL_TIME = Period()
-
-
 def merge_periods(periods: Iterable[Period]) -> list[Period]:
     """Join the periods that overlap or adjoin."""
     merged: list[Period] = []
