@@ -36,7 +36,9 @@ def log_cdf(events: Column, trials: Column, rate: Column) -> Column:
 
 def rules_out(events: Column, trials: Column, rate: Column, error_chance: float) -> Column:
     """Whether so few events show the true rate to be below ``rate``."""
-    return log_cdf(events, trials, rate) <= math.log(error_chance)
+    # Spares the sum where it would be longest.
+    are_few = events < trials * rate
+    return are_few & (log_cdf(events, trials, rate) <= math.log(error_chance))
 
 
 def upper_bound(events: Column, trials: Column, error_chance: float) -> Column:
