@@ -59,14 +59,23 @@ def map_groups(
     work: Callable[[Any, Iterator[Record]], Iterable[Columns]],
     schema: pa.Schema,
     *order: Column,
+    task: Column | None = None,
 ) -> DataFrame:
-    """Stream each key's records through ``work`` in the given order, never holding a group."""
+    """Stream each key's records through ``work`` in the given order, never holding a group.
+
+    Hashing deals a few large groups unevenly. If ``task`` numbers them, they are dealt in turn.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for value, group in groupby(records_of(batches), itemgetter(key)):
             yield from work(value, group)
 
-    return map_batches(rows.repartition(key).sortWithinPartitions(key, *order), run, schema)
+    if task is None:
+        rows = rows.repartition(key)
+    else:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartitionById(tasks, (task % tasks).cast("int"))
+    return map_batches(rows.sortWithinPartitions(key, *order), run, schema)
 
 
 def records_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:

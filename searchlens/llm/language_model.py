@@ -19,6 +19,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +34,14 @@ from searchlens.llm.batches import (
     offsets_of,
     records_of,
 )
-from searchlens.llm.context_tree import END, ROOT, SIGHTINGS, ContextTree, Tokens
+from searchlens.llm.context_tree import ROOT, SIGHTINGS, ContextTree, Tokens
 from searchlens.llm.frames import materialize, texts_of
 from searchlens.llm.word_shards import (
     COUNTS,
     Counts,
     Sharding,
     pack,
-    pack_words,
+    shards_for,
     unpack,
     unpack_words,
 )
@@ -48,7 +49,7 @@ from searchlens.llm.word_shards import (
 # Log probabilities travel as whole multiples of this, which also makes their sums exact.
 _LOG_UNIT = -(2.0**-26)
 
-_ADDRESS = [("slice", pa.binary()), ("part", pa.int64())]
+_ADDRESS = [("origin", pa.int64()), ("slice", pa.binary()), ("part", pa.int64())]
 _LAYOUTS = pa.schema(
     [*_ADDRESS, ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.binary()), ("pairs", pa.binary())]
 )
@@ -71,7 +72,8 @@ class TreeSettings:
         min_divergence: The nats per token by which a context must beat its suffix.
         discount: What is taken from every count and given to the suffix's distribution.
         trust_in_suffix: Further counts for the suffix's distribution, per distinct next word.
-        shard_tokens: The tokens per shard of the counts. It does not change any score.
+        shards: How many shards hold the counts, each in one task's memory. By default this follows
+            the corpus. It does not change any score.
     """
 
     max_depth: int = 4
@@ -80,7 +82,7 @@ class TreeSettings:
     min_divergence: float = 0.01
     discount: float = 0.75
     trust_in_suffix: float = 2.0
-    shard_tokens: int = 1 << 21
+    shards: int | None = None
 
     def __post_init__(self) -> None:
         if not (self.min_share > 0 and 0 <= self.discount <= 1 and self.trust_in_suffix > 0):
@@ -194,10 +196,15 @@ class SuffixTreeModel:
             lambda _, records: _answer(shared.value, records),
             _ANSWERS,
             F.col("counts").isNull(),
+            task=F.col("slot"),
         )
-        answered = answers.unionByName(layouts, allowMissingColumns=True)
         return map_groups(
-            answered, "slice", lambda _, parts: _add_up(shared.value, parts), _SCORES, F.col("part")
+            answers.unionByName(layouts, allowMissingColumns=True),
+            "slice",
+            lambda _, records: _add_up(shared.value, records),
+            _SCORES,
+            F.col("part"),
+            task=F.col("origin"),
         )
 
 
@@ -226,8 +233,7 @@ def _candidates(texts: DataFrame, settings: TreeSettings) -> tuple[ContextTree,
 
     # A context of one token has that word's hash, and is as common as the word.
     words = found.filter(found["depth"].to_numpy() == 1)
-    parallelism = texts.sparkSession.sparkContext.defaultParallelism
-    shards = max(total // settings.shard_tokens + 1, parallelism)
+    shards = settings.shards or shards_for(total)
     sharding = Sharding.of(shards, total, words["context"].to_numpy(), words["count"].to_numpy())
     return ContextTree.of(found), sharding
 
@@ -244,14 +250,15 @@ def _count(texts: DataFrame, tree: ContextTree, sharding: Sharding) -> DataFrame
 
     def in_replica(slot: int, records: Iterator[Record]) -> Iterator[Columns]:
         merged = Counts.merge(map(Counts.read, records))
-        yield columns_of([merged.record(slot % sharding.shards)], COUNTS)
+        yield columns_of([merged.record(sharding.shard_of(slot))], COUNTS)
 
     def in_shard(shard: int, records: Iterator[Record]) -> Iterator[Columns]:
         merged = Counts.merge(map(Counts.read, records))
         yield columns_of([merged.with_suffixes(shared.value).record(shard)], COUNTS)
 
-    replicas = map_groups(map_texts(texts, in_slice, COUNTS), "slot", in_replica, COUNTS)
-    return map_groups(replicas, "slot", in_shard, COUNTS)
+    parcels = map_texts(texts, in_slice, COUNTS)
+    replicas = map_groups(parcels, "slot", in_replica, COUNTS, task=F.col("slot"))
+    return map_groups(replicas, "slot", in_shard, COUNTS, task=F.col("slot"))
 
 
 def _sums_per_node(
@@ -278,26 +285,26 @@ def _sums_per_node(
 
 def _ask(nodes: Nodes, batch: pa.RecordBatch) -> Columns:
     """A slice's distinct pairs of word and state by slot, and its layout: each token's pair."""
-    tokens, name = Tokens(batch["text"]), uuid.uuid4().bytes
+    tokens = Tokens(batch["text"])
+    address = {"origin": TaskContext.get().partitionId(), "slice": uuid.uuid4().bytes}
     states = nodes.tree.longest_marked(nodes.retained)[nodes.tree.states(tokens)]
     pair_of_token, asked, records = np.empty(len(tokens), np.int64), 0, []
     for parcel in nodes.sharding.deal(tokens, batch["salt"].to_numpy()):
         pairs = Counts.of_parcel(parcel, states)
         pair_of_token[parcel.places] = asked + pairs.place_of(parcel.word, states[parcel.places])
         asked += len(pairs.keys)
-        records.append({"slice": name, "part": len(records), **pairs.record(parcel.slot)})
+        records.append({**address, "part": len(records), **pairs.record(parcel.slot)})
     layout = {
         "doc_ids": batch["doc_id"].to_pylist(),
         "lengths": pack(np.bincount(tokens.text)),
         "pairs": pack(pair_of_token),
     }
-    return columns_of([{"slice": name, "part": -1, **layout}, *records], _PREPARED)
+    return columns_of([{**address, "part": -1, **layout}, *records], _PREPARED)
 
 
 def _replicate(nodes: Nodes, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for shard in records_of(batches):
-        for replica in range(nodes.sharding.replicas(shard["slot"])):
-            slot = shard["slot"] + nodes.sharding.shards * replica
+        for slot in nodes.sharding.slots_of(shard["slot"]):
             yield columns_of([shard | {"slot": slot}], COUNTS)
 
 

@@ -7,6 +7,7 @@ texts has for one shard travels as one parcel of compressed arrays, with each wo
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -20,8 +21,6 @@ import zstandard
 from searchlens.llm.batches import Record, run_starts
 from searchlens.llm.context_tree import ContextTree, Tokens
 
-MAX_REPLICAS = 1 << 14
-
 COUNTS = pa.schema(
     [("slot", pa.int64()), *((name, pa.binary()) for name in ("words", "runs", "nodes", "counts"))]
 )
@@ -30,6 +29,15 @@ _NODE_BITS = 32
 _MERGE_EVERY = 1 << 21
 
 
+def shards_for(tokens: int) -> int:
+    """Some 50 shards for 100 million tokens, 500 for ten billion, and 8,192 at most.
+
+    Distinct counts grow far slower than the tokens do, and every slice sends a parcel to every
+    shard. So more shards would soon mean parcels that hold little but their own overhead.
+    """
+    return min(math.isqrt(tokens >> 15) + 1, 1 << 13)
+
+
 class Parcel(NamedTuple):
     """The tokens for one slot: their places, word by word, and how many each word has."""
 
@@ -48,36 +56,39 @@ class Parcel(NamedTuple):
 class Sharding:
     """Words are dealt to shards by hash. A shard with a very common word has several replicas.
 
-    A slot is one replica of one shard, numbered ``shard + shards * replica``.
+    A slot is one replica of one shard. A shard's first replica has the shard's number, and the
+    further replicas of all shards follow; ``extra`` lists their shards, in order.
     """
 
     shards: int
-    hot_shards: np.ndarray
-    hot_replicas: np.ndarray
+    extra: np.ndarray
 
     @classmethod
     def of(cls, shards: int, tokens: int, word_hashes: np.ndarray, counts: np.ndarray) -> Sharding:
         """Add a replica for each average shard's worth of tokens that these common words bring."""
         hot, number = np.unique(word_hashes % shards, return_inverse=True)
-        extra = (np.bincount(number, counts) * shards / max(tokens, 1)).astype(np.int64)
-        return cls(shards, hot[extra > 0], np.minimum(1 + extra[extra > 0], MAX_REPLICAS))
+        share = np.bincount(number, counts) / max(tokens, 1)
+        return cls(shards, np.repeat(hot, (share * shards).astype(np.int64)))
+
+    def shard_of(self, slot: int) -> int:
+        return slot if slot < self.shards else self.extra[slot - self.shards]
 
-    def replicas(self, shard: np.ndarray) -> np.ndarray:
-        found = np.searchsorted(self.hot_shards, shard)
-        is_hot = np.append(self.hot_shards, -1)[found] == shard
-        return np.where(is_hot, np.append(self.hot_replicas, 1)[found], 1)
+    def slots_of(self, shard: int) -> list[int]:
+        return [shard, *range(*self.shards + np.searchsorted(self.extra, [shard, shard + 1]))]
 
     def deal(self, tokens: Tokens, salts: np.ndarray) -> Iterator[Parcel]:
         """Group tokens by slot. The salt of a token's text picks among a shard's replicas."""
         shard = tokens.word_hashes % self.shards
         by_shard = np.argsort(shard)
-        replica = salts[tokens.text] % self.replicas(shard)[tokens.word]
+        first_extra, end_extra = np.searchsorted(self.extra, [shard, shard + 1])
+        replica = salts[tokens.text] % (1 + end_extra - first_extra)[tokens.word]
         cell = replica * len(shard) + np.argsort(by_shard)[tokens.word]
         places = np.argsort(cell)
         bounds = np.append(run_starts(cell[places]), len(places))
         replica, rank = np.divmod(cell[places[bounds[:-1]]], len(shard))
-        slots = shard[by_shard[rank]] + self.shards * replica
-        words = tokens.words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)[by_shard[rank]]
+        word = by_shard[rank]
+        slots = np.where(replica == 0, shard[word], self.shards + first_extra[word] + replica - 1)
+        words = tokens.words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)[word]
         for first, end in pairwise([*run_starts(slots), len(slots)]):
             runs, own = np.diff(bounds[first : end + 1]), places[bounds[first] : bounds[end]]
             yield Parcel(slots[first], words[first:end].tolist(), runs, own)

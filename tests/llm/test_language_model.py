@@ -80,7 +80,7 @@ def training():
 
 @pytest.fixture(scope="module")
 def model(spark, training):
-    return SuffixTreeModel.fit(documents(spark, training), TreeSettings(shard_tokens=400))
+    return SuffixTreeModel.fit(documents(spark, training), TreeSettings(shards=20))
 
 
 def test_scores_equal_those_of_a_plain_tree(spark, training, model):
@@ -115,7 +115,7 @@ def test_every_state_has_a_distribution_and_the_hot_word_has_replicas(model):
         states = np.full(len(known_and_unknown), state)
         chances = model.nodes.probabilities(counts, known_and_unknown, states)
         assert chances.sum() == pytest.approx(1)
-    assert model.nodes.sharding.hot_replicas.max() >= 5
+    assert np.bincount(model.nodes.sharding.extra).max() >= 4
 
 
 def test_no_documents(spark, model):
