@@ -1,9 +1,8 @@
 """From raw documents to the token ids of a filtered, deduplicated and mixed training corpus.
 
 Each stage takes a session, the documents that its predecessor kept, and the corpus folder. All but
-the last return the columns that they were given, extra ones included. Null, empty and very short
-texts go in the first stage, but any stage accepts them, as well as null ids, repeated rows and no
-rows at all.
+the last return the columns that they were given, extra ones of any name included. Every stage reads
+texts of any length whole, and returns no rows for none.
 """
 
 from __future__ import annotations
@@ -22,18 +21,27 @@ from searchlens.sources.files import Files
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject. Rows equal in id and text stay if any of them passes."""
+    """Drop what the quality rules reject. Rows equal in id and text stay if any of them passes.
+
+    Null and empty texts go. A null language is a stratum of its own, and a null id is unlabelled.
+    """
     verdicts = judge_quality(docs, read_table(spark, sf_dir, "labels"))
     return keep_rows(docs, verdicts.where("kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep one row: the longest, then the first by id."""
+    """Of texts that differ only in white space, keep one row: the longest, then the first by id.
+
+    Null, empty and blank texts are one group. A null id comes last, and a repeated row stays once.
+    """
     return keep_rows(docs, find_exact_copies(docs).where("kept"), drop_repeats=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts whose fingerprints are linked by steps of two bits, keep the first row by id."""
+    """Of texts whose fingerprints are linked by steps of two bits, keep the first row by id.
+
+    Null, empty and blank texts are one group. A null id comes last, and a repeated row stays once.
+    """
     groups = find_near_copies(docs, shingle_words=3, max_distance=2)
     return keep_rows(docs, groups.where("kept"), drop_repeats=True)
 
@@ -41,7 +49,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each time that the mix takes a document, under the document's id.
 
-    A document at the edge of a shard's selected blocks is cut to the words inside them.
+    A document at the edge of a shard's selected blocks is cut to the words inside them. Null and
+    empty texts go. Null is a source of its own, and repeated rows and rows with a null id each
+    count as a document.
     """
     mixed = mixed_documents(plan_mix(docs, MIX_WEIGHTS, MIX_SETTINGS))
     if "n_chars" not in docs.columns:
@@ -50,7 +60,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each row, with their number and the digests of the ids and decoded text."""
+    """The token ids of each row, with their number and the digests of the ids and decoded text.
+
+    Null and empty texts have no tokens. Null ids and repeated rows pass through.
+    """
     return tokenized(docs)
 
 
