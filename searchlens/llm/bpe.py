@@ -116,8 +116,9 @@ def encode(
 ) -> DataFrame:
     """``doc_id`` and the ``token_ids`` of each whole text, and their ``decoded`` text if asked.
 
-    There is one row per input row, so repeated rows and null ids pass through and no documents
-    give no rows. A null or empty text has no tokens. A word of n bytes takes time n log n.
+    There is one row per input row, so repeated rows and null ids pass through and no documents give
+    no rows. A null or empty text has no tokens. A word of n bytes takes time n log n. Of pairs with
+    equal rank the leftmost merges first. Other columns are ignored whatever their names.
     """
     shared = broadcast(docs.sparkSession, vocabulary)
 

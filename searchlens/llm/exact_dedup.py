@@ -52,7 +52,8 @@ def find_exact_copies(
     That is the row with the most code points, then with the smallest id, a null id last. Returns
     one row per input row: ``doc_id``, ``text_hash``, ``keep_id``, ``group_size``, ``kept`` and the
     content's ``text_sha256``. Null, empty and blank texts form one group. Repeated rows count each
-    time, and exactly one row of a group is kept. No documents give no rows.
+    time, and exactly one row of a group is kept. No documents give no rows. Texts of any length are
+    taken whole, and other columns are ignored whatever their names.
     """
     rows = _contents(docs, id_col, text_col)
     keys = materialize(rows.withColumn("bytes", F.octet_length("text")).drop("text", "digest"))

@@ -158,7 +158,8 @@ class SuffixTreeModel:
         """Learn from every token of every row, repeated rows each time.
 
         Tokens are the words with A to Z in lower case, and then an end token, which is all that a
-        null or empty text has. A model of no documents gives every token probability 1.
+        null or empty text has. A model of no documents gives every token probability 1. Texts of
+        any length are taken whole, and other columns are ignored whatever their names.
         """
         texts = _salted_texts(docs, id_col, text_col)
         tree, sharding = _candidates(texts, settings)
@@ -182,7 +183,8 @@ class SuffixTreeModel:
 
         ``score`` is the tree's, and ``base_score`` that of the add-one word frequencies alone.
         There is one row per input row, so repeated rows and null ids pass through and no documents
-        give no rows. A null or empty text is scored by its end token.
+        give no rows. A null or empty text is scored by its end token. Texts of any length are taken
+        whole, and other columns are ignored whatever their names.
         """
         shared = broadcast(docs.sparkSession, self.nodes)
         texts = _salted_texts(docs, id_col, text_col)

@@ -48,7 +48,8 @@ def scan_licenses(
     ``matches``, with each block's first word, label and containment; all ``labels``; and ``score``,
     which is 1 with a phrase, else the best containment of a match, else 0. Null and empty texts
     have no words and no labels. Null ids and repeated rows pass through, templates that tie all
-    match, and no documents give no rows.
+    match, and no documents give no rows. Texts of any length are taken whole, and other columns are
+    ignored whatever their names.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie above 0 and at most at 1")

@@ -89,7 +89,9 @@ def plan_mix(
     the source's ``target``, the ``shard`` and its ``quota`` of blocks, the ``pieces`` taken as word
     ranges, their words as ``taken``, and the whole input ``row``, which is shuffled only if it is
     selected. Null and empty texts have size 0 and are not taken. Null is a source like any other.
-    Repeated rows and rows with a null id each count as a document. No documents give no rows.
+    Repeated rows and rows with a null id each count as a document. No documents give no rows. A
+    very long text spans many blocks, and tied quotients favour the earlier source or shard. Other
+    columns stay inside ``row`` whatever their names.
     """
     source = column(source_col).cast("string").alias("source")
     draw = F.xxhash64(F.lit(settings.seed), "doc_id", "text_hash")

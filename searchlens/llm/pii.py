@@ -47,8 +47,9 @@ def find_personal_data(
     and international phone numbers are always reported, even where they overlap. Other kinds need
     ``min_score`` and must not lie wholly inside spans of earlier recognizers.
 
-    There is one row per input row, so repeated rows and null ids pass through and no documents
-    give no rows. Null and empty texts have no spans and are masked to the empty text.
+    There is one row per input row, so repeated rows and null ids pass through and no documents give
+    no rows. Null and empty texts have no spans and are masked to the empty text. Texts of any
+    length are taken whole, and other columns are ignored whatever their names.
     """
 
     def work(batch: pa.RecordBatch) -> Columns:

@@ -81,15 +81,16 @@ def judge_quality(
     """Measure every document, calibrate cutoffs per stratum, and say which documents stay.
 
     Documents under 50 words, or with over half their words in repeated passages, always go. Of the
-    other good documents, the rules reject at most ``max_false_rejection`` in every stratum at
-    once, except with ``error_chance``, provided that labels are a random draw from their stratum.
+    other good documents, the rules reject at most ``max_false_rejection`` in every stratum at once,
+    except with ``error_chance``, provided that labels are a random draw from their stratum.
 
     Returns one row per input row: the columns of ``text_signals``, ``failed_rules``, ``kept`` and
     the stratum's ``risk_bound``. Null and empty texts have no words and go. Null is a stratum of
     its own, and a stratum with too few labels for a proof gets no cutoffs. A positive label means
     good; null labels and null ids are unlabelled, and an id with several labels is good if any of
     them is. Repeated rows get the same verdict and count once as evidence. No documents give no
-    rows.
+    rows. A value on a cutoff stays. Texts of any length are taken whole, and other columns are
+    ignored whatever their names.
     """
     signals = materialize(text_signals(docs, id_col, text_col, stratum_col))
     verdicts = labels.groupBy(column(id_col).alias("doc_id")).agg(

@@ -47,7 +47,9 @@ def find_near_copies(
     ``component_id``, the smallest id in its group, and ``kept``, true for the row with that id. A
     null id comes last, so it names only a group without other ids. Of different texts with one id
     just one is kept, while rows repeated in id and text share their verdict. Null, empty and blank
-    texts have fingerprint zero and link like any other. No documents give no rows.
+    texts have fingerprint zero and link like any other. No documents give no rows. A tied vote
+    gives a 0 bit. Texts of any length are taken whole, and other columns are ignored whatever their
+    names.
     """
     rows = materialize(fingerprints(docs, shingle_words, id_col, text_col))
     precedence = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")

@@ -74,7 +74,8 @@ def remove_repeated_passages(
     ``removed_spans`` (word positions from 0, end exclusive) and ``kept_text`` (the other words,
     joined by single spaces). Null texts are empty, and texts shorter than a window stay whole.
     Repeats within a text, or among rows of one id, remove nothing. A row with a null id neither
-    loses words nor costs others any. No documents give no rows.
+    loses words nor costs others any. No documents give no rows. Texts of any length are taken
+    whole, and other columns are ignored whatever their names.
     """
     if not 1 <= minimiser_words <= window_words:
         raise ValueError("minimiser_words must lie between 1 and window_words")

@@ -39,7 +39,8 @@ def judge_urls(
     slash, is ignored.
 
     There is one row per input row, so repeated rows and null ids pass through and no pages give no
-    rows. A null URL, or one without ``://``, has an empty host and path and fits no rule.
+    rows. A null URL, or one without ``://``, has an empty host and path and fits no rule. URLs of
+    any length are taken whole, and other columns are ignored whatever their names.
     """
     rules = _usable(rules)
     url = F.coalesce(column(url_col).cast("string"), F.lit(""))
