@@ -42,6 +42,8 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, schema)
+        # The worker lives on between tasks, within the same memory limit as its JVM.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
