@@ -38,9 +38,11 @@ def keep_rows(
     With ``drop_repeats``, only one of the rows that agree in both id and text stays. The texts are
     shuffled once, and only the keys are held in memory.
     """
-    rows = docs.select(F.struct(*_row_key(id_col, text_col)).alias("key"), whole_row(docs))
-    keys = kept.select(F.struct("doc_id", "text_hash").alias("key"))
-    rows = rows.join(keys.hint("shuffle_hash"), "key", "left_semi")
+    # With keys of one type and an inner join, the window below can use the join's partitions.
+    key_type = "struct<doc_id: bigint, text_hash: bigint>"
+    own_key = F.struct(*_row_key(id_col, text_col)).cast(key_type).alias("key")
+    keys = kept.select(F.struct("doc_id", "text_hash").cast(key_type).alias("key")).distinct()
+    rows = docs.select(own_key, whole_row(docs)).join(keys.hint("shuffle_hash"), "key")
     if drop_repeats:
         repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
         rows = rows.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
