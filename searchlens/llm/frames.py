@@ -35,18 +35,19 @@ def keep_rows(
 ) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` and ``text_hash`` are in ``kept``, with all columns.
 
-    With ``drop_repeats``, only one of the rows that agree in both id and text stays. The texts are
-    shuffled once, and only the keys are held in memory.
+    With ``drop_repeats``, only one of the rows that agree in both id and text stays, and each task
+    drops its own repeats before the shuffle. Otherwise adaptive execution splits a much repeated
+    row over tasks. The texts are shuffled once, and only the keys are held in memory.
     """
-    # With keys of one type and an inner join, the window below can use the join's partitions.
+    # With keys of one type, the join can use the partitions of the window.
     key_type = "struct<doc_id: bigint, text_hash: bigint>"
     own_key = F.struct(*_row_key(id_col, text_col)).cast(key_type).alias("key")
     keys = kept.select(F.struct("doc_id", "text_hash").cast(key_type).alias("key")).distinct()
-    rows = docs.select(own_key, whole_row(docs)).join(keys.hint("shuffle_hash"), "key")
+    rows = docs.select(own_key, whole_row(docs))
     if drop_repeats:
         repeats = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
         rows = rows.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
-    return rows.select("row.*")
+    return rows.join(materialize(keys).hint("shuffle_hash"), "key").select("row.*")
 
 
 def whole_row(docs: DataFrame) -> Column:
@@ -62,24 +63,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def join_salted(rows: DataFrame, facts: DataFrame, key: str, spread_by: str) -> DataFrame:
+def materialize_numbered(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, with a number ``row`` that tells even repeated rows apart."""
+    return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+
+
+def join_salted(rows: DataFrame, facts: DataFrame, key: str, *spread_by: str) -> DataFrame:
     """Left-join one row of facts per key, null included, however many rows a key has.
 
     A key's rows are spread over ``SALTS`` tasks, and its facts are copied only to the salts that
-    it uses, so rare keys are not copied at all.
+    it uses, so rare keys are not copied at all. The rows are read twice for this, so the columns
+    ``spread_by`` must have the same values each time.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
     salted = salted.withColumn("join_key", F.struct(key))
     facts = facts.withColumn("join_key", F.struct(key)).drop(key)
     copies = salted.select("join_key", "salt").distinct().join(facts, "join_key")
     return salted.join(copies, ["join_key", "salt"], "left").drop("join_key", "salt")
 
 
-def join_lookup(rows: DataFrame, facts: DataFrame, key: str, spread_by: str) -> DataFrame:
+def join_lookup(rows: DataFrame, facts: DataFrame, key: str, *spread_by: str) -> DataFrame:
     """As ``join_salted``, but facts that measure up to ``BROADCAST_BYTES`` are broadcast."""
     size = facts.agg(F.sum(F.octet_length(F.to_json(whole_row(facts))))).first()[0] or 0
     if size > BROADCAST_BYTES:
-        return join_salted(rows, facts, key, spread_by)
+        return join_salted(rows, facts, key, *spread_by)
     facts = F.broadcast(facts.withColumnRenamed(key, "join_key"))
     return rows.join(facts, F.col(key).eqNullSafe(F.col("join_key")), "left").drop("join_key")
 

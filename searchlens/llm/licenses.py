@@ -21,7 +21,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searchlens.llm.frames import join_lookup, materialize, texts_of
+from searchlens.llm.frames import join_lookup, materialize_numbered, texts_of
 from searchlens.llm.license_templates import PHRASES, TEMPLATES
 from searchlens.llm.text import lower_ascii, once, words_of
 from searchlens.sources.literals import literal_frame
@@ -60,7 +60,7 @@ def scan_licenses(
     vocabulary = sorted({token for _, tokens in sets for token in tokens})
 
     texts = texts_of(docs, id_col, text_col)
-    scanned = materialize(_scan(texts, phrases, vocabulary, block_words))
+    scanned = materialize_numbered(_scan(texts, phrases, vocabulary, block_words))
     blocks = scanned.select("row", F.posexplode("blocks").alias("block", "tokens"))
     matches = _contained(blocks, sets, _rarest_first(blocks, vocabulary), threshold)
     match = F.struct((F.col("block") * (block_words // 2)).alias("start"), "label", "containment")
@@ -113,7 +113,6 @@ def _scan(
         .withColumn("known", F.zip_with(words, F.slice(words, 2, F.size(words)), known_token))
         .withColumn("blocks", once(F.col("known"), blocks))
         .drop("words", "known")
-        .withColumn("row", F.monotonically_increasing_id())
     )
 
 
