@@ -38,9 +38,11 @@ from searchlens.llm.frames import materialize, texts_of
 
 _SORT_ROWS = 4096
 
-_ROW = [("doc_id", pa.int64()), ("text_hash", pa.int64())]
+# Any number of texts may share an id, so what is gathered per text goes by both of these.
+_KEY = ["doc_id", "text_hash"]
+_ROW = [(name, pa.int64()) for name in _KEY]
 _SPAN = [("start", pa.int32()), ("end", pa.int32())]
-_MENTIONS = pa.schema([("doc_id", pa.int64()), ("minimiser", pa.int64())])
+_MENTIONS = pa.schema([*_ROW, ("minimiser", pa.int64())])
 _SUPER_KMERS = pa.schema(
     [*_ROW, _SPAN[0], ("minimiser", pa.int64()), ("parts", pa.int64()), ("packed", pa.string())]
 )
@@ -86,7 +88,7 @@ def remove_repeated_passages(
     wanted = _beside_texts(texts, _shared_minimisers(mentions, bucket_size))
     buckets = (
         map_texts(wanted, windows.pack, _SUPER_KMERS)
-        .withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), F.col("parts")))
+        .withColumn("part", F.pmod(F.xxhash64(*_KEY, "start"), F.col("parts")))
         .repartition("minimiser", "part")
         .sortWithinPartitions("minimiser", "part")
     )
@@ -96,13 +98,13 @@ def remove_repeated_passages(
     return map_texts(_beside_texts(texts, _lost_spans(findings)), _remove_spans, _RESULT)
 
 
-def _beside_texts(texts: DataFrame, per_document: DataFrame) -> DataFrame:
+def _beside_texts(texts: DataFrame, per_text: DataFrame) -> DataFrame:
     """Both uses of this join leave the texts' side alike, so Spark shuffles it once for the two."""
-    return texts.join(per_document.hint("shuffle_hash"), "doc_id", "left")
+    return texts.join(per_text.hint("shuffle_hash"), _KEY, "left")
 
 
 def _shared_minimisers(mentions: DataFrame, bucket_size: int) -> DataFrame:
-    """Per document, its minimisers that occur twice or more, and the parts of their buckets."""
+    """Per text, its minimisers that occur twice or more, and the parts of their buckets."""
     shared = (
         mentions.groupBy("minimiser")
         .count()
@@ -112,20 +114,20 @@ def _shared_minimisers(mentions: DataFrame, bucket_size: int) -> DataFrame:
     # Adaptive execution splits a hot key only in a join that does not sit on an aggregation.
     return (
         mentions.join(materialize(shared).hint("shuffle_hash"), "minimiser")
-        .groupBy("doc_id")
+        .groupBy(*_KEY)
         .agg(F.collect_set(F.struct("minimiser", "parts")).alias("shared"))
     )
 
 
 def _lost_spans(findings: DataFrame) -> DataFrame:
-    """Per document, the spans lost in their bucket or to the winner of another part of it."""
+    """Per text, the spans lost in their bucket or to the winner of another part of it."""
     decided = F.col("digest").isNull()
-    rivals = Window.partitionBy("digest", F.when(decided, F.col("doc_id")))
+    rivals = Window.partitionBy("digest", F.when(decided, F.xxhash64(*_KEY)))
     return (
         findings.withColumn("earliest", F.min("doc_id").over(rivals))
         .where(decided | (F.col("doc_id") > F.col("earliest")))
-        .groupBy("doc_id")
-        .agg(F.collect_set(F.struct("text_hash", "start", "end")).alias("lost"))
+        .groupBy(*_KEY)
+        .agg(F.collect_set(F.struct("start", "end")).alias("lost"))
     )
 
 
@@ -145,7 +147,7 @@ class _Windows:
 
     def mention(self, batch: pa.RecordBatch) -> Columns:
         found = self._super_kmers(Words.of(batch["text"]))
-        return {"doc_id": batch["doc_id"].take(found.row), "minimiser": found.minimiser}
+        return {name: batch[name].take(found.row) for name in _KEY} | {"minimiser": found.minimiser}
 
     def pack(self, batch: pa.RecordBatch) -> Columns:
         batch = batch.filter(batch["shared"].is_valid())
@@ -253,10 +255,9 @@ def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _remove_spans(batch: pa.RecordBatch) -> Columns:
     words, spans = Words.of(batch["text"]), batch["lost"].flatten()
     row = pc.list_parent_indices(batch["lost"]).to_numpy()
-    own = spans.field("text_hash").to_numpy() == batch["text_hash"].to_numpy()[row]
     depth = np.zeros(len(words.flat) + 1, np.int64)
     for edge, change in (("start", 1), ("end", -1)):
-        np.add.at(depth, (words.offsets[row] + spans.field(edge).to_numpy())[own], change)
+        np.add.at(depth, words.offsets[row] + spans.field(edge).to_numpy(), change)
     is_removed = np.cumsum(depth[:-1]) > 0
     kept = words.where(~is_removed)
     return {
