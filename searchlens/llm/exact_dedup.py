@@ -12,12 +12,12 @@ from dataclasses import dataclass, replace
 from itertools import batched, chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.llm.batches import Columns, Record, columns_of, map_groups, map_texts
 from searchlens.llm.cuckoo import CuckooFilter
-from searchlens.llm.frames import join_salted, materialize, texts_of
+from searchlens.llm.frames import join_salted, materialize, materialize_numbered, texts_of
 from searchlens.llm.text import SPACE
 
 BUCKET_BYTES = 4 << 20
@@ -56,16 +56,19 @@ def find_exact_copies(
     taken whole, and other columns are ignored whatever their names.
     """
     rows = _contents(docs, id_col, text_col)
-    keys = materialize(rows.withColumn("bytes", F.octet_length("text")).drop("text", "digest"))
+    keys = rows.select("doc_id", "text_hash", "text_sha256", F.octet_length("text").alias("bytes"))
+    keys = materialize_numbered(keys)
     size = keys.agg(F.sum(F.col("bytes") + _ENTRY_OVERHEAD_BYTES)).first()[0] or 0
     entries = _entries(_fill_buckets(rows, MIN_BUCKETS + size // BUCKET_BYTES, with_text=False))
-    groups = entries.select("text_sha256", "keep_id", "keep_hash", "group_size")
 
-    repeat = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy("text_sha256"))
-    stays = F.expr("doc_id <=> keep_id AND text_hash = keep_hash")
+    # The index names the id and text that stay. Of rows that repeat both, the first is kept.
+    firsts = keys.groupBy(F.struct("doc_id", "text_hash", "text_sha256").alias("key"))
+    firsts = firsts.agg(F.min("row").alias("keep_row"))
+    stays = F.expr("struct(keep_id AS doc_id, keep_hash AS text_hash, text_sha256) = key")
+    groups = entries.join(firsts, stays).select("text_sha256", "keep_id", "keep_row", "group_size")
     return (
-        join_salted(keys, groups, "text_sha256", "doc_id")
-        .withColumn("kept", stays & (repeat == 1))
+        join_salted(keys, groups, "text_sha256", "row")
+        .withColumn("kept", F.col("row") == F.col("keep_row"))
         .select("doc_id", "text_hash", "keep_id", "group_size", "kept", "text_sha256")
     )
 
