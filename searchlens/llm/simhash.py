@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from searchlens.llm.batches import Columns, map_batches
 from searchlens.llm.components import component_roots
-from searchlens.llm.frames import join_salted, materialize, texts_of
+from searchlens.llm.frames import join_salted, materialize, materialize_numbered, texts_of
 from searchlens.llm.text import lower_ascii, once, words_of
 
 BITS = 64
@@ -51,7 +51,7 @@ def find_near_copies(
     gives a 0 bit. Texts of any length are taken whole, and other columns are ignored whatever their
     names.
     """
-    rows = materialize(fingerprints(docs, shingle_words, id_col, text_col))
+    rows = materialize_numbered(fingerprints(docs, shingle_words, id_col, text_col))
     precedence = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     points = materialize(rows.groupBy("fingerprint").agg(F.min(precedence).alias("first")))
     roots = component_roots(close_pairs(points, max_distance, segments))
@@ -59,7 +59,7 @@ def find_near_copies(
     points = materialize(points.withColumn("root", F.coalesce("root", "fingerprint")))
     firsts = points.groupBy("root").agg(F.min("first").alias("first"))
     groups = join_salted(points.drop("first"), firsts, "root", "fingerprint")
-    return join_salted(rows, groups, "fingerprint", "doc_id").select(
+    return join_salted(rows, groups, "fingerprint", "row").select(
         *_FINGERPRINTS.names,
         F.col("first.doc_id").alias("component_id"),
         (F.col("first") == precedence).alias("kept"),
