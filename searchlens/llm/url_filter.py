@@ -49,7 +49,9 @@ def judge_urls(
         lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
-    probes = urls.select("*", F.posexplode_outer(_expressions(rules)).alias("number", "rule"))
+    # Repeats of a row are merged only within their partition, so no task gets them all.
+    probes = urls.withColumn("partition", F.spark_partition_id())
+    probes = probes.select("*", F.posexplode_outer(_expressions(rules)).alias("number", "rule"))
     probes = _hashed(probes, prefix_bytes).drop("rule")
 
     precedence = F.struct(F.length("rule"), F.length("host"), "verdict", "rule", "digest")
@@ -58,10 +60,10 @@ def judge_urls(
     confirmed = F.filter("candidates", lambda rule: rule["digest"] == F.col("digest"))
     stands_for_row = F.coalesce("number", F.lit(0)) == 0
     return (
-        join_lookup(probes, index, "prefix", "page_id")
+        join_lookup(probes, index, "prefix", *urls.columns)
         .withColumn("best", F.array_max(confirmed))
         .where(stands_for_row | F.col("best").isNotNull())
-        .groupBy(*urls.columns)
+        .groupBy(*urls.columns, "partition")
         .agg(F.max("best").alias("best"), F.count_if(stands_for_row).alias("repeats"))
         .withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
         .select(
