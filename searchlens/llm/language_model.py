@@ -1,26 +1,31 @@
 """Scoring texts by a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
-Contexts that precede a minimum share of all tokens are candidates. One is retained if what follows
-it diverges from what follows its suffix. A token is scored in the state of the longest retained
+Contexts that precede a minimum count of tokens are candidates. One is retained if what follows it
+diverges from what follows its suffix. A token is scored in the state of the longest retained
 context before it, by that context's counts interpolated with those of its suffixes down to add-one
 word frequencies.
 
-The minimum share bounds the tree at ``2 * max_depth / min_share`` nodes whatever the corpus, so the
-tree is broadcast. The vocabulary and the counts of what follows each context have no bound and no
-cutoff, and stay in a table that is sharded by word. To score a slice of texts, each shard is asked
-about the slice's distinct pairs of word and state, and the answers are added up per text.
+Frequent contexts form a trunk of at most ``2 * max_depth / min_share`` nodes, which is broadcast.
+The vocabulary and the counts of what follows them stay in a table that is sharded by word. All
+other contexts, however many, stay with their counts in a table of branches, sharded by context. To
+score a slice of texts, the word shards are asked about its distinct pairs of word and state, the
+branch shards about the contexts that reach beyond the trunk, and the answers are added up per text.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.llm.batches import (
@@ -28,11 +33,21 @@ from searchlens.llm.batches import (
     Record,
     broadcast,
     columns_of,
+    hash_words,
     map_batches,
     map_groups,
     map_texts,
     offsets_of,
     records_of,
+    run_starts,
+)
+from searchlens.llm.branches import (
+    BRANCHES,
+    CODED_WORDS,
+    WINDOWS,
+    Branches,
+    Routing,
+    in_dealt_order,
 )
 from searchlens.llm.context_tree import ROOT, SIGHTINGS, ContextTree, Tokens
 from searchlens.llm.frames import materialize, texts_of
@@ -41,21 +56,41 @@ from searchlens.llm.word_shards import (
     Counts,
     Sharding,
     pack,
+    pack_floats,
     shards_for,
     unpack,
+    unpack_floats,
     unpack_words,
 )
+from searchlens.session import new_shared_folder
+from searchlens.sources.files import Files
 
-# Log probabilities travel as whole multiples of this, which also makes their sums exact.
+# Log probabilities in the trunk travel as whole multiples of this.
 _LOG_UNIT = -(2.0**-26)
 
+# These trade memory, disk and time against each other, and do not change any score.
+_BRANCH_SHARD_TOKENS = 1 << 21
+_CODEBOOK_WORDS = 1 << 18
+_PORTION_TOKENS = 1 << 23
+_MOST_PORTIONS = 6
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _ADDRESS = [("origin", pa.int64()), ("slice", pa.binary()), ("part", pa.int64())]
 _LAYOUTS = pa.schema(
-    [*_ADDRESS, ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.binary()), ("pairs", pa.binary())]
+    [*_ADDRESS, ("doc_ids", pa.list_(pa.int64()))]
+    + [(name, pa.binary()) for name in ("lengths", "pairs", "shards")]
 )
 _QUESTIONS = pa.schema([*_ADDRESS, *(field for field in COUNTS if field.name != "counts")])
-_PREPARED = pa.unify_schemas([_LAYOUTS, _QUESTIONS])
+_BRANCH_QUESTIONS = pa.schema([*_ADDRESS, *WINDOWS])
+_PREPARED = pa.unify_schemas([_LAYOUTS, _QUESTIONS, _BRANCH_QUESTIONS])
 _ANSWERS = pa.schema([*_ADDRESS, *((name, pa.binary()) for name in ("runs", "seen", "costs"))])
+_BRANCH_ANSWERS = pa.schema([*_ADDRESS, ("terms", pa.binary())])
+_STEM_ADDRESS = [("shard", pa.int64()), ("part", pa.int64())]
+_STEM_QUESTIONS = pa.schema(
+    [*_STEM_ADDRESS, *CODED_WORDS, *map(COUNTS.field, ("slot", "runs", "nodes"))]
+)
+_STEM_ANSWERS = pa.schema([*_STEM_ADDRESS, ("chances", pa.binary())])
 _SCORES = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "n_tokens", "n_known")]
     + [(name, pa.float64()) for name in ("base_score", "score")]
@@ -68,7 +103,9 @@ class TreeSettings:
 
     Attributes:
         max_depth: The most tokens in a context.
-        min_share, min_count: How much of the corpus, and how many tokens, a context must precede.
+        min_share: How much of the corpus a context must precede to be sure of being broadcast. It
+            decides where a context is held, never whether it is retained.
+        min_count: How many tokens a context must precede.
         min_divergence: The nats per token by which a context must beat its suffix.
         discount: What is taken from every count and given to the suffix's distribution.
         trust_in_suffix: Further counts for the suffix's distribution, per distinct next word.
@@ -91,7 +128,7 @@ class TreeSettings:
 
 @dataclass(frozen=True)
 class Nodes:
-    """The bounded part of a model: per node, its tokens, distinct next words and test result."""
+    """The trunk of a model: per node, its tokens, distinct next words and test result."""
 
     settings: TreeSettings
     sharding: Sharding
@@ -129,6 +166,11 @@ class Nodes:
 
         Plain relative frequencies would make any context look telling, as most words are rare.
         """
+        chance, in_suffix = self.left_out(counts)
+        return counts.counts * np.log(chance / in_suffix)
+
+    def left_out(self, counts: Counts) -> tuple[np.ndarray, np.ndarray]:
+        """Per entry, its probability in its context and in the suffix, with one token left out."""
         node, others = counts.node, counts.counts - 1
         in_suffix = counts.place_of(counts.word, self.tree.parent[node])
         chance = self.base(others, left_out=1)
@@ -136,15 +178,17 @@ class Nodes:
             at = np.flatnonzero(self.tree.depth[node] == depth)
             tokens, types = self.tokens[node[at]] - 1, self.types[node[at]] - (others[at] == 0)
             chance[at] = self.smoothed(others[at], tokens, types, chance[in_suffix[at]])
-        return counts.counts * np.log(chance / chance[in_suffix])
+        return chance, chance[in_suffix]
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted tree, and its counts as a stored table with one row per shard."""
+    """A fitted trunk, and its counts and branches as stored tables with one row per shard."""
 
     nodes: Nodes
     counts: DataFrame
+    routing: Routing
+    branches: DataFrame
 
     @classmethod
     def fit(
@@ -161,16 +205,17 @@ class SuffixTreeModel:
         null or empty text has. A model of no documents gives every token probability 1. Texts of
         any length are taken whole, and other columns are ignored whatever their names.
         """
-        texts = _salted_texts(docs, id_col, text_col)
-        tree, sharding = _candidates(texts, settings)
-        counts = materialize(_count(texts, tree, sharding))
-        tokens, types = _sums_per_node(counts, tree, lambda c: (c.counts, np.ones(len(c.keys))), 2)
-        is_common = tokens >= max(settings.min_count, settings.min_share * tokens[ROOT])
-        nodes = Nodes(settings, sharding, tree, tokens, types, is_common)
-        shared = broadcast(docs.sparkSession, nodes)
-        (divergence,) = _sums_per_node(counts, tree, lambda c: (shared.value.divergences(c),), 1)
-        passes = is_common & (divergence > settings.min_divergence * tokens)
-        return cls(replace(nodes, retained=tree.with_suffixes(passes)), counts)
+        spark, texts = docs.sparkSession, _salted_texts(docs, id_col, text_col)
+        with _shuffles_released(spark):
+            tree, sharding = _candidates(texts, settings)
+            counts = materialize(_count(texts, tree, sharding))
+            nodes = _test_trunk(counts, tree, sharding, settings)
+            routing = _routing(counts, nodes)
+            shared, routes = broadcast(spark, nodes), broadcast(spark, routing)
+            with _stored_meanwhile(_grow_branches(texts, routes, settings.min_count)) as grown:
+                branches = materialize(_prune_branches(grown, counts, shared, routes))
+            retained = tree.with_suffixes(nodes.retained | _is_stem(branches, tree))
+        return cls(replace(nodes, retained=retained), counts, routing, branches)
 
     @property
     def train_tokens(self) -> int:
@@ -185,29 +230,69 @@ class SuffixTreeModel:
         There is one row per input row, so repeated rows and null ids pass through and no documents
         give no rows. A null or empty text is scored by its end token. Texts of any length are taken
         whole, and other columns are ignored whatever their names.
+
+        Questions and answers take several times the disk of their texts. So a large model scores
+        the rows in a few portions, and reads ``docs``, which must not change, once for each.
         """
-        shared = broadcast(docs.sparkSession, self.nodes)
-        texts = _salted_texts(docs, id_col, text_col)
-        prepared = materialize(map_texts(texts, lambda batch: _ask(shared.value, batch), _PREPARED))
-        questions = prepared.where(F.col("slot").isNotNull()).select(*_QUESTIONS.names)
-        layouts = prepared.where(F.col("slot").isNull()).select(*_LAYOUTS.names)
-        counts = map_batches(self.counts, lambda rows: _replicate(shared.value, rows), COUNTS)
-        answers = map_groups(
-            questions.unionByName(counts, allowMissingColumns=True),
-            "slot",
-            lambda _, records: _answer(shared.value, records),
-            _ANSWERS,
-            F.col("counts").isNull(),
-            task=F.col("slot"),
-        )
-        return map_groups(
-            answers.unionByName(layouts, allowMissingColumns=True),
-            "slice",
-            lambda _, records: _add_up(shared.value, records),
-            _SCORES,
-            F.col("part"),
-            task=F.col("origin"),
-        )
+        spark, texts = docs.sparkSession, _salted_texts(docs, id_col, text_col)
+        shared, routes = broadcast(spark, self.nodes), broadcast(spark, self.routing)
+        count = min(self.train_tokens // _PORTION_TOKENS + 1, _MOST_PORTIONS)
+        portions = (texts.where(F.pmod(F.xxhash64("salt"), count) == n) for n in range(count))
+        with _shuffles_released(spark):
+            scores = [self._score_portion(portion, shared, routes) for portion in portions]
+        return _stacked(*scores)
+
+    def _score_portion(self, texts: DataFrame, shared: Broadcast, routes: Broadcast) -> DataFrame:
+        asked = map_texts(texts, lambda batch: _ask(shared.value, routes.value, batch), _PREPARED)
+        with _stored_meanwhile(asked) as prepared:
+            questions = prepared.where(F.col("slot").isNotNull()).select(*_QUESTIONS.names)
+            windows = prepared.where(F.col("shard").isNotNull()).select(*_BRANCH_QUESTIONS.names)
+            layouts = prepared.where(F.col("part") < 0).select(*_LAYOUTS.names)
+            of_trunk = _ask_word_shards(
+                questions, self.counts, shared, lambda rows: _answer(shared.value, rows), _ANSWERS
+            )
+            of_branches = map_groups(
+                _stacked(windows, self.branches),
+                "shard",
+                lambda _, records: _answer_in_branches(shared.value, routes.value, records),
+                _BRANCH_ANSWERS,
+                F.col("counts").isNull(),
+                task=F.col("shard"),
+            )
+            scores = map_groups(
+                _stacked(of_trunk, of_branches, layouts),
+                "slice",
+                lambda _, records: _add_up(shared.value, records),
+                _SCORES,
+                F.col("part"),
+                task=F.col("origin"),
+            )
+            return materialize(scores)
+
+
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each shuffle when its query ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+@contextmanager
+def _stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """As ``materialize``, but in a new folder of its own that is removed afterwards."""
+    spark = rows.sparkSession
+    parent = new_shared_folder(spark)
+    with Files(spark, parent).scratch(parent) as folder:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+
+
+def _stacked(*frames: DataFrame) -> DataFrame:
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
 def _salted_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -285,25 +370,154 @@ def _sums_per_node(
     return sums
 
 
-def _ask(nodes: Nodes, batch: pa.RecordBatch) -> Columns:
-    """A slice's distinct pairs of word and state by slot, and its layout: each token's pair."""
+def _test_trunk(
+    counts: DataFrame, tree: ContextTree, sharding: Sharding, settings: TreeSettings
+) -> Nodes:
+    """The trunk, with only the contexts retained that pass the divergence test themselves."""
+    tokens, types = _sums_per_node(counts, tree, lambda c: (c.counts, np.ones(len(c.keys))), 2)
+    is_common = tokens >= settings.min_count
+    nodes = Nodes(settings, sharding, tree, tokens, types, is_common)
+    shared = broadcast(counts.sparkSession, nodes)
+    (divergence,) = _sums_per_node(counts, tree, lambda c: (shared.value.divergences(c),), 1)
+    return replace(nodes, retained=is_common & (divergence > settings.min_divergence * tokens))
+
+
+def _routing(counts: DataFrame, nodes: Nodes) -> Routing:
+    """Choose enough branch shards for each to fit a task, and short codes for common words."""
+
+    def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for shard in map(Counts.read, records_of(batches)):
+            yield {"word": _hashes(shard), "count": shard.counts[shard.node == ROOT]}
+
+    words = map_batches(counts, vocabulary, pa.schema({"word": pa.int64(), "count": pa.int64()}))
+    coded = words.orderBy(F.desc("count"), "word").limit(_CODEBOOK_WORDS).toArrow()["word"]
+    needed = int(nodes.tokens[ROOT]) // _BRANCH_SHARD_TOKENS + 1
+    shards, codebook = max(nodes.sharding.shards, needed), pd.Index(coded.unique().to_numpy())
+    return Routing(nodes.tree, nodes.settings.max_depth, shards, codebook)
+
+
+def _hashes(counts: Counts) -> np.ndarray:
+    return hash_words(pa.array(counts.words, pa.large_binary()))
+
+
+def _grow_branches(texts: DataFrame, routes: Broadcast, min_count: int) -> DataFrame:
+    """Every context beyond the trunk that has the minimum count, with what follows it."""
+
+    def in_slice(batch: pa.RecordBatch) -> Columns:
+        tokens = Tokens(batch["text"])
+        _, parcels = routes.value.deal(tokens, routes.value.trunk.states(tokens))
+        return columns_of(parcels, WINDOWS)
+
+    def in_shard(shard: int, parcels: Iterator[Record]) -> Iterator[Columns]:
+        routing = routes.value
+        grown = Branches.grow(routing.windows(parcels), routing.trunk, min_count)
+        yield columns_of([grown.record(shard, routing)], BRANCHES)
+
+    parcels = map_texts(texts.select("text"), in_slice, WINDOWS)
+    return map_groups(parcels, "shard", in_shard, BRANCHES, task=F.col("shard"))
+
+
+def _prune_branches(
+    grown: DataFrame, counts: DataFrame, shared: Broadcast, routes: Broadcast
+) -> DataFrame:
+    """Test the branches for divergence, with their stems' probabilities from the word shards."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for record in records_of(batches):
+            questions = _ask_about_stems(shared.value.sharding, routes.value, record)
+            yield columns_of(questions, _STEM_QUESTIONS)
+
+    def answer(records: Iterator[Record]) -> Iterator[Columns]:
+        shard = Counts.read(next(records))
+        known, (chance, _) = pd.Index(_hashes(shard)), shared.value.left_out(shard)
+        for record in records:
+            word = np.repeat(known.get_indexer(routes.value.decode(record)), unpack(record["runs"]))
+            chances = chance[shard.place_of(word, unpack(record["nodes"]))]
+            yield columns_of([record | {"chances": pack_floats(chances)}], _STEM_ANSWERS)
+
+    def prune(shard: int, records: Iterator[Record]) -> Iterator[Columns]:
+        nodes, branches = shared.value, Branches.read(next(records), routes.value)
+        chances = np.concatenate([[], *(unpack_floats(record["chances"]) for record in records)])
+        _, pair = branches.stem_pairs(nodes.sharding.shards)
+        pruned = branches.pruned(chances[pair], nodes.smoothed, nodes.settings.min_divergence)
+        yield columns_of([pruned.record(shard, routes.value)], BRANCHES)
+
+    questions = map_batches(grown, ask, _STEM_QUESTIONS)
+    rows = _stacked(grown, _ask_word_shards(questions, counts, shared, answer, _STEM_ANSWERS))
+    order = F.col("part").asc_nulls_first()
+    return map_groups(rows, "shard", prune, BRANCHES, order, task=F.col("shard"))
+
+
+def _ask_about_stems(sharding: Sharding, routing: Routing, record: Record) -> Iterator[Record]:
+    """A branch shard's pairs of word and stem, as one question for each shard of words."""
+    pairs, _ = Branches.read(record, routing).stem_pairs(sharding.shards)
+    word_shard, stems, runs = pairs.words % sharding.shards, pairs.node, np.bincount(pairs.word)
+    offsets = offsets_of(runs)
+    for part, (first, end) in enumerate(pairwise([*run_starts(word_shard), len(runs)])):
+        slots = sharding.slots_of(word_shard[first])
+        yield {
+            "shard": record["shard"],
+            "part": part,
+            "slot": slots[record["shard"] % len(slots)],
+            **routing.encode(pairs.words[first:end]),
+            "runs": pack(runs[first:end]),
+            "nodes": pack(stems[offsets[first] : offsets[end]]),
+        }
+
+
+def _is_stem(branches: DataFrame, tree: ContextTree) -> np.ndarray:
+    """Mark the nodes of the trunk that have a branch."""
+
+    def per_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return ({"stem": np.unique(unpack(record["stems"]))} for record in records_of(batches))
+
+    stems = map_batches(branches.select("stems"), per_shard, pa.schema({"stem": pa.int64()}))
+    return np.isin(np.arange(len(tree)), stems.distinct().toArrow()["stem"].to_numpy())
+
+
+def _ask(nodes: Nodes, routing: Routing, batch: pa.RecordBatch) -> Columns:
+    """A slice's questions to both kinds of shard, and its layout: each token's pair and shard."""
     tokens = Tokens(batch["text"])
     address = {"origin": TaskContext.get().partitionId(), "slice": uuid.uuid4().bytes}
-    states = nodes.tree.longest_marked(nodes.retained)[nodes.tree.states(tokens)]
+    stems = nodes.tree.states(tokens)
+    states = nodes.tree.longest_marked(nodes.retained)[stems]
     pair_of_token, asked, records = np.empty(len(tokens), np.int64), 0, []
     for parcel in nodes.sharding.deal(tokens, batch["salt"].to_numpy()):
         pairs = Counts.of_parcel(parcel, states)
         pair_of_token[parcel.places] = asked + pairs.place_of(parcel.word, states[parcel.places])
         asked += len(pairs.keys)
         records.append({**address, "part": len(records), **pairs.record(parcel.slot)})
+    shard_of_token, parcels = routing.deal(tokens, stems)
+    for parcel in parcels:
+        records.append({**address, "part": len(records), **parcel})
     layout = {
         "doc_ids": batch["doc_id"].to_pylist(),
         "lengths": pack(np.bincount(tokens.text)),
         "pairs": pack(pair_of_token),
+        "shards": pack(shard_of_token),
     }
     return columns_of([{**address, "part": -1, **layout}, *records], _PREPARED)
 
 
+def _ask_word_shards(
+    questions: DataFrame,
+    counts: DataFrame,
+    shared: Broadcast,
+    answer: Callable[[Iterator[Record]], Iterator[Columns]],
+    schema: pa.Schema,
+) -> DataFrame:
+    """Stream each slot's counts, and then the questions for it, through ``answer``."""
+    replicas = map_batches(counts, lambda rows: _replicate(shared.value, rows), COUNTS)
+    return map_groups(
+        _stacked(questions, replicas),
+        "slot",
+        lambda _, records: answer(records),
+        schema,
+        F.col("counts").isNull(),
+        task=F.col("slot"),
+    )
+
+
 def _replicate(nodes: Nodes, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for shard in records_of(batches):
         for slot in nodes.sharding.slots_of(shard["slot"]):
@@ -326,22 +540,41 @@ def _answer(nodes: Nodes, records: Iterator[Record]) -> Iterator[Columns]:
         yield columns_of([record | {"seen": pack(seen), "costs": pack(costs)}], _ANSWERS)
 
 
+def _answer_in_branches(
+    nodes: Nodes, routing: Routing, records: Iterator[Record]
+) -> Iterator[Columns]:
+    """What the branches make of each token's probability. The shard's own, if any, come first."""
+    root = np.zeros(1, np.int64)
+    branches = Branches(ContextTree(root, root, root), root, Counts(*np.empty((3, 0), np.int64)))
+    for record in records:
+        if record["counts"] is not None:
+            branches = Branches.read(record, routing)
+            continue
+        terms = branches.terms(routing.windows([record]), nodes.tree, nodes.smoothed)
+        yield columns_of([record | {"terms": pack_floats(terms)}], _BRANCH_ANSWERS)
+
+
 def _add_up(nodes: Nodes, records: Iterator[Record]) -> Iterator[Columns]:
     """The sums of a slice's texts, from its layout and its answers in the order of asking."""
     layout, *answers = records
     runs, seen, costs = (
-        np.concatenate([unpack(answer[name]) for answer in answers])
+        np.concatenate([unpack(answer[name]) for answer in answers if not answer["terms"]])
         for name in ("runs", "seen", "costs")
     )
     lengths, pair_of_token = unpack(layout["lengths"]), unpack(layout["pairs"])
+    scores = (costs * _LOG_UNIT)[pair_of_token]
+    if terms := [answer["terms"] for answer in answers if answer["terms"]]:
+        own, weight = np.hstack([unpack_floats(part).reshape(2, -1) for part in terms])
+        places = in_dealt_order(unpack(layout["shards"]))[: len(own)]
+        scores[places] = np.log10(own + weight * 10 ** scores[places])
 
-    def per_text(per_pair: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(per_pair[pair_of_token], offsets_of(lengths)[:-1])
+    def per_text(per_token: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(per_token, offsets_of(lengths)[:-1])
 
     yield {
         "doc_id": layout["doc_ids"],
         "n_tokens": lengths,
-        "n_known": per_text(np.repeat(np.sign(seen), runs)),
-        "base_score": per_text(np.repeat(np.log10(nodes.base(seen)), runs)),
-        "score": per_text(costs) * _LOG_UNIT,
+        "n_known": per_text(np.repeat(np.sign(seen), runs)[pair_of_token]),
+        "base_score": per_text(np.repeat(np.log10(nodes.base(seen)), runs)[pair_of_token]),
+        "score": per_text(scores),
     }

@@ -1,8 +1,8 @@
 """Sending tokens to the shard of their word, and the counts that such a shard holds.
 
-A shard knows how often each of its words followed every context, so it can score them without
-asking any other shard. A row per token would cost several times the text. So all that a slice of
-texts has for one shard travels as one parcel of compressed arrays, with each word spelled once.
+A shard knows how often each of its words followed every frequent context, so it can score them in
+those without asking any other. A row per token would cost several times the text. So all that a
+slice of texts has for one shard travels as one parcel of compressed arrays, each word spelled once.
 """
 
 from __future__ import annotations
@@ -98,20 +98,20 @@ class Sharding:
 class Counts:
     """How often each of some words followed each node, sorted by word number and then node."""
 
-    words: list[bytes]
+    words: list[bytes] | np.ndarray
     keys: np.ndarray
     counts: np.ndarray
 
     @classmethod
     def of_parcel(cls, parcel: Parcel, states: np.ndarray) -> Counts:
-        keys = _keys(parcel.word, states[parcel.places])
+        keys = pair_keys(parcel.word, states[parcel.places])
         return cls(parcel.words, *np.unique(keys, return_counts=True))
 
     @classmethod
     def read(cls, record: Record) -> Counts:
         words = unpack_words(record["words"])
         word = np.repeat(np.arange(len(words)), unpack(record["runs"]))
-        return cls(words, _keys(word, unpack(record["nodes"])), unpack(record["counts"]))
+        return cls(words, pair_keys(word, unpack(record["nodes"])), unpack(record["counts"]))
 
     @classmethod
     def merge(cls, parts: Iterable[Counts]) -> Counts:
@@ -120,7 +120,7 @@ class Counts:
         keys, counts, pending = [], [], 0
         for part in parts:
             number = np.fromiter(map(numbers.__getitem__, part.words), np.int64, len(part.words))
-            keys.append(_keys(number[part.word], part.node))
+            keys.append(pair_keys(number[part.word], part.node))
             counts.append(part.counts)
             pending += len(part.keys)
             if pending > max(_MERGE_EVERY, len(keys[0])):
@@ -152,19 +152,19 @@ class Counts:
         for _ in tree.depths:
             climbs = tree.depth[node] > 0
             word, node, amount = word[climbs], tree.parent[node[climbs]], amount[climbs]
-            keys.append(_keys(word, node))
+            keys.append(pair_keys(word, node))
             counts.append(amount)
         return Counts(self.words, *_summed(keys, counts))
 
     def place_of(self, word: np.ndarray, node: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.keys, _keys(word, node))
+        return np.searchsorted(self.keys, pair_keys(word, node))
 
     def count_of(self, word: np.ndarray, node: np.ndarray) -> np.ndarray:
         """Zero for a pair that never occurred, as for word number -1."""
         if not len(self.keys):
             return np.zeros(len(word), np.int64)
         place = np.minimum(self.place_of(word, node), len(self.keys) - 1)
-        return np.where(self.keys[place] == _keys(word, node), self.counts[place], 0)
+        return np.where(self.keys[place] == pair_keys(word, node), self.counts[place], 0)
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -182,6 +182,14 @@ def unpack(packed: bytes) -> np.ndarray:
     return numbers.view("<i8").ravel()
 
 
+def pack_floats(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.astype("<f8", copy=False).tobytes(), 1)
+
+
+def unpack_floats(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), "<f8")
+
+
 def pack_words(words: list[bytes]) -> bytes:
     return zstandard.compress(b" ".join(words), 1)
 
@@ -190,7 +198,7 @@ def unpack_words(packed: bytes) -> list[bytes]:
     return zstandard.decompress(packed).split(b" ")
 
 
-def _keys(word: np.ndarray, node: np.ndarray) -> np.ndarray:
+def pair_keys(word: np.ndarray, node: np.ndarray) -> np.ndarray:
     return (word << _NODE_BITS) | node
 
 

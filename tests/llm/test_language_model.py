@@ -9,6 +9,8 @@ from random import Random
 import numpy as np
 import pytest
 
+from searchlens.llm import language_model
+from searchlens.llm.branches import Branches
 from searchlens.llm.language_model import SuffixTreeModel, TreeSettings
 from searchlens.llm.word_shards import Counts, pack, unpack
 from tests.llm.building import ODD_ROWS, documents, lowered, numbered, prose, words
@@ -24,7 +26,7 @@ class PlainTree:
                 for start in range(len(context) + 1):
                     self.next[context[start:]][token] += 1
         self.total = {context: seen.total() for context, seen in self.next.items()}
-        common = max(settings.min_count, settings.min_share * self.total[()])
+        common = settings.min_count
         chosen = [c for c in self.next if c and self.total[c] >= common and self.diverges(c)]
         self.retained = {(), *(c[start:] for c in chosen for start in range(len(c)))}
 
@@ -72,6 +74,26 @@ def by_id(rows):
     return sorted(map(tuple, rows), key=lambda row: (row[0] is None, row[0] or 0, row[1]))
 
 
+def retained_depths(model):
+    """How many contexts of each length the trunk and the branches retain."""
+    trunk = model.nodes.tree
+    depths = Counter(trunk.depth[model.nodes.retained].tolist())
+    for row in model.branches.collect():
+        branches = Branches.read(row.asDict(), model.routing)
+        depths.update((trunk.depth[branches.stems] + branches.tree.depth)[1:].tolist())
+    return depths
+
+
+def assert_same_scores(spark, model, plain, rows):
+    expected = by_id((doc_id, *plain.score(text)) for doc_id, text in rows)
+    found = by_id(model.score(documents(spark, rows)).collect())
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    for (_, n_tokens, _, base_score, score), (*_, plain_base, plain_score) in zip(found, expected):
+        assert base_score == pytest.approx(plain_base, rel=1e-10)
+        # Each token's log probability is rounded to a multiple of 2 ** -26.
+        assert score == pytest.approx(plain_score, rel=0, abs=n_tokens * 2**-27)
+
+
 @pytest.fixture(scope="module")
 def training():
     random = Random(12)
@@ -87,13 +109,7 @@ def test_scores_equal_those_of_a_plain_tree(spark, training, model):
     random = Random(13)
     rows = training + [(500, phrases(random, 20_000)), (501, prose(random, 50, 10**6))]
     plain = PlainTree([text for _, text in training], TreeSettings())
-    expected = by_id((doc_id, *plain.score(text)) for doc_id, text in rows)
-    found = by_id(model.score(documents(spark, rows)).collect())
-    assert [row[:3] for row in found] == [row[:3] for row in expected]
-    for (_, n_tokens, _, base_score, score), (*_, plain_base, plain_score) in zip(found, expected):
-        assert base_score == pytest.approx(plain_base, rel=1e-10)
-        # Each token's log probability is rounded to a multiple of 2 ** -26.
-        assert score == pytest.approx(plain_score, rel=0, abs=n_tokens * 2**-27)
+    assert_same_scores(spark, model, plain, rows)
     depths = Counter(model.nodes.tree.depth[model.nodes.retained].tolist())
     assert depths == Counter(map(len, plain.retained))
     assert {("top", "of", "the"), ("end", "of", "the")} <= plain.retained
@@ -103,9 +119,33 @@ def test_scores_equal_those_of_a_plain_tree(spark, training, model):
 def test_the_minimum_share_does_not_depend_on_the_partitions(spark, training):
     settings = TreeSettings(min_share=0.02)
     docs = documents(spark, training).repartition(16)
-    nodes = SuffixTreeModel.fit(docs, settings).nodes
-    assert nodes.retained.sum() == len(PlainTree([text for _, text in training], settings).retained)
-    assert len(nodes.tree) <= 1 + 2 * settings.max_depth / settings.min_share
+    model = SuffixTreeModel.fit(docs, settings)
+    plain = PlainTree([text for _, text in training], settings)
+    assert retained_depths(model) == Counter(map(len, plain.retained))
+    assert len(model.nodes.tree) <= 1 + 2 * settings.max_depth / settings.min_share
+
+
+def test_a_rare_context_predicts_its_word_in_a_large_corpus(spark):
+    texts = ["a b " * 5000] * 50 + ["rare bird"] * 8
+    model = SuffixTreeModel.fit(documents(spark, numbered(texts)))
+    assert 8 < TreeSettings().min_share * model.train_tokens
+    rows = numbered(["rare bird", "a rare bird", "rare a"])
+    assert_same_scores(spark, model, PlainTree(texts, TreeSettings()), rows)
+
+
+@pytest.mark.parametrize("min_share", [0.01, 0.2, 1])
+def test_contexts_below_the_share_are_retained_and_scored(spark, training, monkeypatch, min_share):
+    monkeypatch.setattr(language_model, "_CODEBOOK_WORDS", 5)
+    monkeypatch.setattr(language_model, "_BRANCH_SHARD_TOKENS", 2000)
+    monkeypatch.setattr(language_model, "_PORTION_TOKENS", 8000)
+    random, settings = Random(14), TreeSettings(min_share=min_share, shards=3)
+    training = training + [(600, prose(random, 30))] * 8 + [(601, prose(random, 30))] * 7
+    model = SuffixTreeModel.fit(documents(spark, training), settings)
+    plain = PlainTree([text for _, text in training], settings)
+    unseen = [(500, phrases(random, 2000)), (501, prose(random, 50, 10**6))]
+    assert_same_scores(spark, model, plain, training + unseen)
+    assert retained_depths(model) == Counter(map(len, plain.retained))
+    assert model.nodes.retained.sum() < len(plain.retained) / 2
 
 
 def test_every_state_has_a_distribution_and_the_hot_word_has_replicas(model):
