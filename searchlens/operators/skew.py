@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 SALTS = 16
 CELLS_PER_VALUE = 4096
+BROADCAST_BYTES = 8 << 20
 
 
 def salted_join(
@@ -39,10 +40,18 @@ def salted_join(
 
 
 def sharing_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys, nulls included, also occur among ``others``."""
-    key = F.struct(*keys).alias("shared_key")
-    joined = salted_join(rows.select("*", key), others.select(key).distinct(), ["shared_key"])
-    return joined.drop("shared_key")
+    """The rows whose keys, nulls included, also occur among ``others``.
+
+    A small compressed file can hold millions of keys, so they are measured first. Up to
+    ``BROADCAST_BYTES`` they are broadcast, and the rows stay where they are. Any more are joined by
+    sorting, in which adaptive execution splits a hot key's rows over tasks.
+    """
+    renamed = {key: f"shared_{key}" for key in keys}
+    shared = others.select(*keys).distinct().withColumnsRenamed(renamed)
+    size = shared.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    method = "broadcast" if size <= BROADCAST_BYTES else "merge"
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(shared.hint(method), matches, "left_semi")
 
 
 def with_frequency(rows: DataFrame, key: str, name: str) -> DataFrame:

@@ -110,7 +110,9 @@ def stream_abuse_alerts(
 
     def handle(rows: DataFrame, number: int) -> None:
         if days := counts.add(behavior.requests_per_minute(rows), number):
-            touched = sharing_keys(counts.entries(*days), counts.batch(number, *days), keys)
+            # Whole minutes are recounted, since unlike their callers they are few at any traffic.
+            added = counts.batch(number, *days)
+            touched = sharing_keys(counts.entries(*days), added, ["minute_bucket"])
             abusive = behavior.abusive_minutes(MINUTE_COUNTS.merge(touched))
             alerts.replace(upserted(alerts.read(*days), abusive, keys), days)
 

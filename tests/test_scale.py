@@ -10,8 +10,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from searchlens.operators import skew
 from searchlens.operators.freshness import with_index_state
-from searchlens.operators.skew import salted_join, with_frequency
+from searchlens.operators.skew import salted_join, sharing_keys, with_frequency
 from searchlens.periods import HOUR
 from searchlens.settings import DEFAULTS
 from searchlens.sources.feeds import Feeds
@@ -34,6 +35,16 @@ def largest_share(rows) -> float:
     return max(per_task.values()) / per_task.total()
 
 
+def planned(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def from_file(rows, folder):
+    """The rows as Spark sees a stored table, whose size it judges by the compressed files."""
+    rows.write.parquet(str(folder / "rows"))
+    return rows.sparkSession.read.parquet(str(folder / "rows"))
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_stay_in_the_jvm_and_parse_each_document_once(unassisted, sample_dir, name):
     plan = REPORTS[name](unassisted, sample_dir)._jdf.queryExecution().executedPlan().toString()
@@ -105,3 +116,21 @@ def test_a_hot_join_key_is_spread_and_loses_no_row(unassisted):
     joined = salted_join(facts, lookup, ["key"], "left")
     assert rows_of(joined) == rows_of(facts.join(lookup, "key", "left"), "id", "key", "value")
     assert largest_share(joined) < 0.3
+
+
+def test_many_keys_from_a_small_file_are_neither_copied_nor_broadcast(spark, tmp_path):
+    callers = from_file(spark.range(300_000).withColumn("name", F.lit("a caller")), tmp_path)
+    shared = sharing_keys(callers, callers.where("id >= 10"), ["id", "name"])
+    assert not re.search("Broadcast|Generate|Expand", planned(shared))
+    assert shared.count() == 299_990
+
+
+def test_few_and_many_shared_keys_give_the_same_rows(spark, monkeypatch):
+    rows = requests(spark, (request(user_name=name) for name in ("ann", "ann", None, "", "bo")))
+    others = requests(spark, (request(user_name=name) for name in ("ann", "ann", None, "cy")))
+    expected = in_order([("ann",), ("ann",), (None,)])
+    few = sharing_keys(rows, others, ["service_name", "user_name"])
+    assert "BroadcastHashJoin" in planned(few) and rows_of(few, "user_name") == expected
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    many = sharing_keys(rows, others, ["service_name", "user_name"])
+    assert "SortMergeJoin" in planned(many) and rows_of(many, "user_name") == expected
