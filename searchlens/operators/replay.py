@@ -124,18 +124,18 @@ def fleet_spike_signals(
 
 
 def p95_checks(tallies: DataFrame, ticks: Ticks) -> DataFrame:
-    """Each ``tick`` and service whose p95 depends on any of these tallies."""
-    slots = tallies.select("service_name", ticks.slot_of("slot_start").alias("slot")).distinct()
-    return _seen_by_ticks(slots, ticks, P95_WINDOW).drop("slot")
+    """Each ``tick`` whose window holds any of these tallies. Only the calendar adds to them."""
+    slots = tallies.select(ticks.slot_of("slot_start").alias("slot")).distinct()
+    return _seen_by_ticks(slots, ticks, P95_WINDOW).select("tick").distinct()
 
 
 def p95_signals(
     tallies: DataFrame, ticks: Ticks, checks: DataFrame, limit_ms: float = rules.MAX_P95_MS
 ) -> DataFrame:
-    """The ``checks`` at which the service's p95 is too high, from tallies per ``slot_start``."""
+    """The services whose p95 is too high at the ``checks``, from tallies per ``slot_start``."""
     slots = tallies.withColumn("slot", ticks.slot_of("slot_start"))
     return (
-        sharing_keys(_seen_by_ticks(slots, ticks, P95_WINDOW), checks, ("tick", "service_name"))
+        sharing_keys(_seen_by_ticks(slots, ticks, P95_WINDOW), checks, ["tick"])
         .groupBy("tick", "service_name")
         .agg(latency_percentile(95).alias("p95_latency_ms"), request_count().alias("request_count"))
         .where(F.col("p95_latency_ms") > limit_ms)

@@ -79,7 +79,7 @@ def stream_p95_alerts(
     """
     store, ticks = Store.of(spark, settings), settings.ticks(CHECK_EVERY)
     latencies, alerts = BatchTable(store, SLOT_LATENCIES), store.table(P95_ALERTS)
-    window, check = replay.P95_WINDOW, ("evaluated_at", SERVICE)
+    window = replay.P95_WINDOW
 
     def handle(rows: DataFrame, number: int) -> None:
         if days := latencies.add(tally(rows, _SERVICE_SLOT), number):
@@ -90,7 +90,7 @@ def stream_p95_alerts(
             touched = replay.p95_checks(latencies.batch(number, *days), reached)
             signals = replay.with_tick_times(replay.p95_signals(seen, reached, touched), ticks)
             redone = replay.with_tick_times(touched, ticks)
-            others = missing_rows(alerts.read(*periods), redone, check)
+            others = missing_rows(alerts.read(*periods), redone, ["evaluated_at"])
             alerts.replace(others.unionByName(signals), periods)
 
     feeds = Feeds(spark, data_dir, settings)

@@ -10,10 +10,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from searchlens.operators import skew
+from searchlens.operators import replay, skew
 from searchlens.operators.freshness import with_index_state
 from searchlens.operators.skew import salted_join, sharing_keys, with_frequency
-from searchlens.periods import HOUR
+from searchlens.periods import HOUR, MINUTE
 from searchlens.settings import DEFAULTS
 from searchlens.sources.feeds import Feeds
 from searchlens.views import REPORTS
@@ -134,3 +134,12 @@ def test_few_and_many_shared_keys_give_the_same_rows(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     many = sharing_keys(rows, others, ["service_name", "user_name"])
     assert "SortMergeJoin" in planned(many) and rows_of(many, "user_name") == expected
+
+
+def test_the_p95_checks_of_a_batch_do_not_grow_with_its_services(spark):
+    rows = requests(spark, (request(ago(minutes=58), service_name=f"s{n}") for n in range(50)))
+    ticks = DEFAULTS.ticks(5 * MINUTE)
+    checks = replay.p95_checks(rows.withColumnRenamed("event_timestamp", "slot_start"), ticks)
+    assert rows_of(replay.with_tick_times(checks, ticks)) == [
+        (ago(minutes=at),) for at in (55, 50, 45)
+    ]

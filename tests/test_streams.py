@@ -106,6 +106,16 @@ def test_late_fast_requests_withdraw_a_p95_alert(spark, data_dir, settings):
     assert rows_of(remaining) == [(ago(minutes=45), "shop", 9000, 1)]
 
 
+def test_late_requests_leave_the_p95_alerts_of_other_services(spark, data_dir, settings):
+    slow = [event(ago(minutes=58), service=name, latency=9000) for name in ("shop", "wiki", None)]
+    add_file(data_dir, "raw_events", slow)
+    raised = rows_of(alerts.stream_p95_alerts(spark, data_dir, settings))
+
+    add_file(data_dir, "raw_events", [event(ago(minutes=58), latency=10)] * 30)
+    remaining = rows_of(alerts.stream_p95_alerts(spark, data_dir, settings))
+    assert len(raised) == 9 and remaining == [row for row in raised if row[1] != "shop"]
+
+
 def test_an_alert_resolves_as_time_passes_without_events(spark, data_dir, settings):
     add_file(data_dir, "raw_events", [event(ago(minutes=6), status=500)])
     earlier = alerts.stream_alert_state(spark, data_dir, replace(settings, as_of=ago(minutes=5)))
