@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
+from contextlib import nullcontext
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searchlens.functions.times import EVENT_TIME
 from searchlens.operators import pricing, rollups
 from searchlens.operators.requests import CALLER, OUTCOME, QUERY, SERVICE, USER
 from searchlens.periods import Period, add_months, midnight
+from searchlens.session import cached
 from searchlens.settings import DEFAULTS, Settings
-from searchlens.sources.feeds import Feeds
+from searchlens.sources.feeds import REQUESTS, Feeds
 from searchlens.sources.schemas import FEED_SCHEMAS
 from searchlens.sources.tables import Store, Table, TableSpec
 
@@ -58,10 +61,13 @@ def nightly_user_rollup(
     """
     day = day or settings.yesterday
     days = Period.of_days(first_day or day, day)
-    feeds = Feeds(spark, data_dir, settings)
-    metrics = rollups.user_daily_rollup(feeds.requests(days, fields=[*CALLER, QUERY, *OUTCOME]))
+    feeds, fields = Feeds(spark, data_dir, settings), [*CALLER, QUERY, *OUTCOME]
+    requests = feeds.requests(days, fields=fields).select(EVENT_TIME, *fields)
     table = _long_term_table(feeds)
-    table.replace(metrics.withColumn("ingested_at", F.lit(settings.as_of)), [days])
+    # The rollup reads its requests several times, and the log should be parsed only once.
+    with nullcontext() if REQUESTS in settings.overrides else cached(requests):
+        metrics = rollups.user_daily_rollup(requests)
+        table.replace(metrics.withColumn("ingested_at", F.lit(settings.as_of)), [days])
     return table.read()
 
 

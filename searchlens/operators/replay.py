@@ -230,8 +230,10 @@ def user_volume_replay(
 
     changes = F.array(change(1, 1), change(ticks.slots_in(HOUR) + 1, -1))
     by_time = Window.partitionBy("user_name").orderBy("since")
+    # The slots travel to their user's task before each becomes two changes.
     stretches = (
-        slots.select("user_name", F.inline(changes))
+        slots.repartition("user_name")
+        .select("user_name", F.inline(changes))
         .select(
             "user_name",
             F.greatest("since", F.lit(1)).alias("first"),

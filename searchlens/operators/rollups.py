@@ -13,6 +13,7 @@ from searchlens.functions.times import utc_date, utc_hour
 from searchlens.operators.alert_rules import SLOW_MS
 from searchlens.operators.requests import CALLER, LATENCY, QUERY, is_error
 from searchlens.operators.tallies import (
+    distinct_count,
     error_count,
     error_rate,
     latency_percentile,
@@ -21,6 +22,7 @@ from searchlens.operators.tallies import (
     mean_latency,
     request_count,
     tally,
+    tally_large_groups,
 )
 
 
@@ -176,7 +178,7 @@ def _caller_metrics(
 ) -> DataFrame:
     keys = (period, *CALLER)
     return many_groups(
-        tally(rows, keys, distinct=texts),
+        tally_large_groups(rows, keys, texts) if texts else tally(rows, keys),
         keys,
         request_count().alias(count_name),
         mean_latency(2).alias("avg_latency_ms"),
@@ -184,5 +186,5 @@ def _caller_metrics(
         max_latency().alias("max_latency_ms"),
         error_count().alias("error_count"),
         error_rate().alias("error_rate_pct"),
-        *(F.count(text).alias("unique_queries") for text in texts),
+        *(distinct_count(text).alias("unique_queries") for text in texts),
     )

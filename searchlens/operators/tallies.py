@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searchlens.functions.exact import WHOLE, percent, rounded_quotient
+from searchlens.functions.labels import holds
 from searchlens.operators.requests import LATENCY, is_error
 
 PERCENTILES = (50, 90, 95, 99)
+LARGE_GROUP = 10_000
 
 
 def tally(
@@ -42,6 +44,35 @@ def tally(
     )
 
 
+def tally_large_groups(
+    requests: DataFrame, keys: Sequence[str], distinct: Sequence[str]
+) -> DataFrame:
+    """As ``tally``, but a group of up to ``LARGE_GROUP`` requests keeps one row per request.
+
+    Small groups have more tallies than requests, and those would be shuffled twice. This way such a
+    group travels once, as one row per task, and only large ones are spread. Count the ``distinct``
+    values with ``distinct_count``. The requests are read three times.
+    """
+    rows = requests.withColumn("group_hash", F.xxhash64(*keys))
+    sizes = rows.groupBy("group_hash").count()
+    # At most one number per LARGE_GROUP requests. A small group that shares one is tallied too.
+    large = F.broadcast(sizes.where(F.col("count") > LARGE_GROUP).drop("count"))
+    singles = rows.join(large, "group_hash", "left_anti").select(
+        *keys,
+        LATENCY,
+        F.lit(1).alias("requests"),
+        holds(is_error()).cast("int").alias("errors"),
+        *(F.col(name).alias(f"untallied_{name}") for name in distinct),
+    )
+    tallies = tally(rows.join(large, "group_hash", "left_semi"), keys, distinct)
+    return tallies.unionByName(singles, allowMissingColumns=True)
+
+
+def distinct_count(name: str) -> Column:
+    """How many known values a ``distinct`` column of ``tally_large_groups`` has."""
+    return F.count(name) + F.size(F.collect_set(f"untallied_{name}"))
+
+
 def many_groups(tallies: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
     """The measures per group, for when the groups are many and small.
 

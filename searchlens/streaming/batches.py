@@ -30,7 +30,8 @@ class AppendOnlyTable:
         columns = StructType.fromDDL(self.schema).fieldNames()
         writer = stream.select(*columns, date.alias(self.split_by)).writeStream.format("parquet")
         writer = writer.partitionBy(self.split_by).option("path", store.path(self.name))
-        _run(writer, self.name, store, settings)
+        # The table is never rewritten or expired, so it is worth the denser encoding.
+        _run(writer.option("compression", "zstd"), self.name, store, settings)
 
     def read(self, store: Store) -> DataFrame:
         return store.spark.read.schema(self._stored_schema).parquet(store.path(self.name))

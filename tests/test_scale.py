@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from searchlens.operators import replay, skew
+from searchlens.operators import replay, rollups, skew, tallies
 from searchlens.operators.freshness import with_index_state
 from searchlens.operators.skew import salted_join, sharing_keys, with_frequency
 from searchlens.periods import HOUR, MINUTE
@@ -143,3 +143,42 @@ def test_the_p95_checks_of_a_batch_do_not_grow_with_its_services(spark):
     assert rows_of(replay.with_tick_times(checks, ticks)) == [
         (ago(minutes=at),) for at in (55, 50, 45)
     ]
+
+
+def test_small_groups_are_not_tallied_and_large_ones_are(spark, monkeypatch):
+    monkeypatch.setattr(tallies, "LARGE_GROUP", 3)
+    rows = requests(spark, [request(user_name="ann")] * 3 + [request(user_name=None)] * 40)
+    tallied = tallies.tally_large_groups(rows, ["user_name"], ["query_text"])
+    expected = [("ann", 1)] * 3 + [(None, 40), (None, None)]
+    assert rows_of(tallied, "user_name", "requests") == in_order(expected)
+
+
+def test_a_callers_metrics_do_not_depend_on_being_tallied(spark, monkeypatch):
+    rng = random.Random(2)
+    made = [
+        request(
+            user_name=rng.choice(["ann"] * 8 + ["bo", None]),
+            role_name=rng.choice(["ann", "sales", None]),
+            query_text=rng.choice(["a", "A", "", None, f"q{number}"]),
+            response_time_ms=rng.choice([None, 5, number]),
+            status_code=rng.choice([200, 500, None]),
+        )
+        for number in range(300)
+    ]
+    made.append(request(user_name="cy", query_text=None, response_time_ms=None, status_code=None))
+    results = []
+    for limit in (0, 30, len(made)):
+        monkeypatch.setattr(tallies, "LARGE_GROUP", limit)
+        days = rollups.user_daily_rollup(requests(spark, made))
+        results.append(rows_of(days))
+    assert results[0] == results[1] == results[2]
+    asked = {(row["user_name"], row["role_name"], row["query_text"]) for row in made}
+    known = Counter((user, role) for user, role, text in asked if text is not None)
+    expected = {(user, role, known[user, role]) for user, role, _ in asked}
+    assert rows_of(days, "user_name", "role_name", "unique_queries") == in_order(expected)
+
+
+def test_a_users_slots_are_shuffled_before_they_are_doubled(unassisted):
+    checks = replay.user_volume_replay(requests(unassisted, [request()]), DEFAULTS.ticks(HOUR))
+    plan = planned(checks)
+    assert plan.index("Exchange hashpartitioning(user_name") > plan.index("Generate inline")
