@@ -30,6 +30,8 @@ from searchlens.sources.swaps import Swaps
 CHECKPOINTS = "checkpoints"
 
 _NOTES = "_notes"
+_PIECE = "piece_of_day"
+_PIECES_PER_DAY = 8
 
 
 @dataclass(frozen=True)
@@ -219,6 +221,11 @@ class Table:
             else:
                 rows = rows.hint("rebalance", partition)
             rows = rows.sortWithinPartitions(partition, self.spec.time_column, *self.spec.order)
+        elif self.spec.unit == "day":
+            # A task sorts all that it writes by day, and one split of compressed input can hold
+            # gigabytes. Rebalancing sizes the tasks, and pieces let it divide a split's day too.
+            piece = F.pmod(F.xxhash64(*rows.columns), F.lit(_PIECES_PER_DAY))
+            rows = rows.withColumn(_PIECE, piece).hint("rebalance", partition, _PIECE).drop(_PIECE)
         return rows.write.partitionBy(partition)
 
     def _conform(self, rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from searchlens.jobs.ingest import ingest_request_log
 from searchlens.operators import replay, rollups, skew, tallies
 from searchlens.operators.freshness import with_index_state
 from searchlens.operators.skew import salted_join, sharing_keys, with_frequency
@@ -17,8 +18,8 @@ from searchlens.periods import HOUR, MINUTE
 from searchlens.settings import DEFAULTS
 from searchlens.sources.feeds import Feeds
 from searchlens.views import REPORTS
-from tests.building import ago, feed, request, requests
-from tests.comparing import final_plan, in_order, rows_of
+from tests.building import add_file, ago, event, feed, request, requests
+from tests.comparing import final_plan, in_order, rows_of, stored_files
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +31,15 @@ def unassisted(spark):
     return session
 
 
+@pytest.fixture
+def small_tasks(spark):
+    """A session to which a few thousand events are more than one task should write."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    return session
+
+
 def largest_share(rows) -> float:
     per_task = Counter(row[0] for row in rows_of(rows.select(F.spark_partition_id(), "*")))
     return max(per_task.values()) / per_task.total()
@@ -182,3 +192,9 @@ def test_a_users_slots_are_shuffled_before_they_are_doubled(unassisted):
     checks = replay.user_volume_replay(requests(unassisted, [request()]), DEFAULTS.ticks(HOUR))
     plan = planned(checks)
     assert plan.index("Exchange hashpartitioning(user_name") > plan.index("Generate inline")
+
+
+def test_one_file_of_one_days_requests_is_written_by_many_tasks(small_tasks, data_dir, settings):
+    add_file(data_dir, "raw_events", [event(ago(seconds=n)) for n in range(1, 4001)])
+    assert ingest_request_log(small_tasks, data_dir, settings).count() == 4000
+    assert max(stored_files(settings.store_dir).values()) < 2000
