@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from searchlens.jobs.event_log import maintain_event_log
 from searchlens.jobs.ingest import ingest_request_log
 from searchlens.operators import replay, rollups, skew, tallies
 from searchlens.operators.freshness import with_index_state
@@ -198,3 +199,9 @@ def test_one_file_of_one_days_requests_is_written_by_many_tasks(small_tasks, dat
     add_file(data_dir, "raw_events", [event(ago(seconds=n)) for n in range(1, 4001)])
     assert ingest_request_log(small_tasks, data_dir, settings).count() == 4000
     assert max(stored_files(settings.store_dir).values()) < 2000
+
+
+def test_one_file_of_arrivals_is_filed_by_many_tasks(small_tasks, data_dir, settings):
+    add_file(data_dir, "raw_events", [event(ago(seconds=n), name="OTHER") for n in range(60, 4060)])
+    assert maintain_event_log(small_tasks, data_dir, settings).count() == 4000
+    assert max(stored_files(settings.store_dir).values()) < 2000
