@@ -11,14 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from searchlens.llm.batches import Record, extend_hash, offsets_of, ranges, run_starts
+from searchlens.llm.batches import Record, extend_hash, offsets_of, ranges
 from searchlens.llm.context_tree import ContextTree, Tokens
 from searchlens.llm.word_shards import Counts, pack, pair_keys, unpack
 
@@ -62,20 +61,23 @@ class Routing:
     def deal(self, tokens: Tokens, stems: np.ndarray) -> tuple[np.ndarray, list[Record]]:
         """Each token's shard, or ``shards`` if the trunk has its whole context, and the parcels."""
         depth, reach = self.trunk.depth[stems], np.minimum(tokens.position + 1, self.max_depth)
-        places = np.flatnonzero(reach > depth)
-        older = tokens.word_hashes[tokens.word[places - depth[places] - 1]]
-        shard = np.full(len(tokens), self.shards)
-        shard[places] = extend_hash(self.trunk.context[stems[places]], older) % self.shards
-        places = in_dealt_order(shard)[: len(places)]
-        codes, parcels = self.codes_of(tokens.word_hashes), []
-        for first, end in pairwise([*run_starts(shard[places]), len(places)]):
-            own = places[first:end]
-            widths = reach[own] - depth[own] + 1
-            window = ranges(own - reach[own], widths)
+        hashes = tokens.word_hashes[tokens.word]
+        older = hashes.take(np.arange(len(tokens)) - depth - 1, mode="wrap")
+        shard = extend_hash(self.trunk.context[stems], older) % self.shards
+        shard[reach <= depth] = self.shards
+        places, offsets = in_dealt_order(shard), offsets_of(np.bincount(shard))
+        # Each parcel picks from all over these arrays, so they are kept narrow for the CPU's cache.
+        codes = _narrowed(self.codes_of(tokens.word_hashes))[tokens.word]
+        stems, reach, parcels = _narrowed(stems), _narrowed(reach), []
+        for number in np.flatnonzero(np.diff(offsets)[: self.shards]):
+            own = places[offsets[number] : offsets[number + 1]]
+            own_stems, own_reach = stems[own], reach[own]
+            widths = own_reach - self.trunk.depth[own_stems] + 1
+            window = ranges(own - own_reach, widths)
             window[np.cumsum(widths) - 1] = own
-            word = tokens.word[window]
-            parcel = {"shard": shard[own[0]], "stems": pack(stems[own]), "widths": pack(widths)}
-            parcels.append(parcel | _coded(tokens.word_hashes[word], codes[word]))
+            own_codes = codes[window]
+            parcel = {"shard": number, "stems": pack(own_stems), "widths": pack(widths)}
+            parcels.append(parcel | _coded(own_codes, hashes[window[own_codes == 0]]))
         return shard, parcels
 
     def windows(self, parcels: Iterable[Record]) -> Windows:
@@ -86,7 +88,8 @@ class Routing:
         return self.codebook.get_indexer(words) + 1
 
     def encode(self, words: np.ndarray) -> Record:
-        return _coded(words, self.codes_of(words))
+        codes = self.codes_of(words)
+        return _coded(codes, words[codes == 0])
 
     def decode(self, record: Record) -> np.ndarray:
         codes = unpack(record["codes"])
@@ -215,8 +218,12 @@ class Branches:
 
 def in_dealt_order(shard: np.ndarray) -> np.ndarray:
     """The places of tokens with these shards, in the order of their parcels."""
-    return np.argsort(shard.astype(np.min_scalar_type(shard.max())), kind="stable")
+    return np.argsort(_narrowed(shard), kind="stable")
 
 
-def _coded(words: np.ndarray, codes: np.ndarray) -> Record:
-    return {"codes": pack(codes), "uncoded": words[codes == 0].astype("<i8").tobytes()}
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max()))
+
+
+def _coded(codes: np.ndarray, uncoded: np.ndarray) -> Record:
+    return {"codes": pack(codes), "uncoded": uncoded.astype("<i8").tobytes()}

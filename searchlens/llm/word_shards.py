@@ -83,9 +83,10 @@ class Sharding:
         first_extra, end_extra = np.searchsorted(self.extra, [shard, shard + 1])
         replica = salts[tokens.text] % (1 + end_extra - first_extra)[tokens.word]
         cell = replica * len(shard) + np.argsort(by_shard)[tokens.word]
-        places = np.argsort(cell)
-        bounds = np.append(run_starts(cell[places]), len(places))
-        replica, rank = np.divmod(cell[places[bounds[:-1]]], len(shard))
+        # Sorting numbers that carry their place is several times faster than sorting the places.
+        cell, places = _halves(np.sort(pair_keys(cell, np.arange(len(cell)))))
+        bounds = np.append(run_starts(cell), len(places))
+        replica, rank = np.divmod(cell[bounds[:-1]], len(shard))
         word = by_shard[rank]
         slots = np.where(replica == 0, shard[word], self.shards + first_extra[word] + replica - 1)
         words = tokens.words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)[word]
@@ -172,13 +173,14 @@ def pack(numbers: np.ndarray) -> bytes:
     unsigned = numbers.astype("<i8", copy=False).view("<u8")
     width = max(-(-int(unsigned.max(initial=0)).bit_length() // 8), 1)
     planes = np.ascontiguousarray(unsigned).view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+    return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
     numbers = np.zeros((planes.shape[1], 8), np.uint8)
-    numbers[:, : len(planes)] = planes.T
+    for byte, plane in enumerate(planes):
+        numbers[:, byte] = plane
     return numbers.view("<i8").ravel()
 
 
@@ -202,6 +204,10 @@ def pair_keys(word: np.ndarray, node: np.ndarray) -> np.ndarray:
     return (word << _NODE_BITS) | node
 
 
+def _halves(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return keys >> _NODE_BITS, keys & ((1 << _NODE_BITS) - 1)
+
+
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     joined = np.concatenate(keys)
     order = np.argsort(joined)
