@@ -28,6 +28,7 @@ STORED_LOG = BatchSpec(
     f"{EVENT_LOG}.parquet",
     f"{EVENT_DATE} date, {FEED_SCHEMAS[EVENT_LOG]}, loaded_at timestamp",
     time_column=EVENT_DATE,
+    bulky=True,
 )
 
 _BEGUN, _FINISHED = f"{EVENT_LOG}.begun", f"{EVENT_LOG}.finished"

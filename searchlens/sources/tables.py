@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from functools import reduce
 from typing import Literal
@@ -26,6 +26,7 @@ from searchlens.settings import Settings
 from searchlens.sources.files import Files
 from searchlens.sources.literals import literal_frame
 from searchlens.sources.swaps import Swaps
+from searchlens.sources.task_sizes import in_even_tasks
 
 CHECKPOINTS = "checkpoints"
 
@@ -45,6 +46,8 @@ class TableSpec:
         unit: How much time a partition holds. ``month`` is for tables that grow with the calendar
             only, and spares them many tiny files.
         order: Columns by which the rows of one time are sorted within the files.
+        bulky: Whether unordered rows hold long, repetitive texts, whose compressed size says little
+            about the memory they need. Such rows are read twice, first to measure them.
     """
 
     name: str
@@ -52,6 +55,7 @@ class TableSpec:
     time_column: str | None = None
     unit: Literal["day", "month"] = "day"
     order: tuple[str, ...] = ()
+    bulky: bool = field(default=False, kw_only=True)
 
 
 def with_fixed_store(spark: SparkSession, settings: Settings) -> Settings:
@@ -221,6 +225,8 @@ class Table:
             else:
                 rows = rows.hint("rebalance", partition)
             rows = rows.sortWithinPartitions(partition, self.spec.time_column, *self.spec.order)
+        elif self.spec.bulky:
+            rows = in_even_tasks(rows, partition)
         elif self.spec.unit == "day":
             # A task sorts all that it writes by day, and one split of compressed input can hold
             # gigabytes. Rebalancing sizes the tasks, and pieces let it divide a split's day too.

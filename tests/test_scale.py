@@ -205,3 +205,13 @@ def test_one_file_of_arrivals_is_filed_by_many_tasks(small_tasks, data_dir, sett
     add_file(data_dir, "raw_events", [event(ago(seconds=n), name="OTHER") for n in range(60, 4060)])
     assert maintain_event_log(small_tasks, data_dir, settings).count() == 4000
     assert max(stored_files(settings.store_dir).values()) < 2000
+
+
+@pytest.mark.parametrize("events", [300, 900])
+def test_a_task_files_no_more_of_events_that_compress_well(small_tasks, data_dir, settings, events):
+    small_tasks.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    # Made up for the test: 4 kB that compress to almost nothing, so 50 events fill a task.
+    rows = [event(ago(seconds=60 + n), name="X" * 4000) for n in range(events)]
+    add_file(data_dir, "raw_events", [*rows, event(ago(days=3)), event(ago(days=3))])
+    assert maintain_event_log(small_tasks, data_dir, settings).count() == events + 2
+    assert max(stored_files(settings.store_dir).values()) < 75
