@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
@@ -40,6 +41,10 @@ def map_batches(
     """``mapInArrow`` for work that yields its results as columns by name."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker collects garbage after each task, and going through its loaded libraries again
+        # costs as much as a short task. So what it holds before its first task is left out.
+        if not gc.get_freeze_count():
+            gc.freeze()
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, schema)
         # The worker lives on between tasks, within the same memory limit as its JVM.

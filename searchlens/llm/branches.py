@@ -8,22 +8,31 @@ hot, or it would be in the trunk. Words are known here by 64-bit hashes, as cont
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from searchlens.llm.batches import Record, extend_hash, offsets_of, ranges
-from searchlens.llm.context_tree import ContextTree, Tokens
-from searchlens.llm.word_shards import Counts, pack, pair_keys, unpack
+from searchlens.llm.batches import Record, extend_hash, offsets_of, run_starts
+from searchlens.llm.context_tree import ROOT, ContextTree, Tokens
+from searchlens.llm.lookups import Lookup, examples_of, numbered
+from searchlens.llm.word_shards import (
+    Counts,
+    distinct_pairs,
+    in_dealt_order,
+    narrowed,
+    pack,
+    pair_keys,
+    ranks_of,
+    unpack,
+)
 
 CODED_WORDS = [("codes", pa.binary()), ("uncoded", pa.binary())]
 WINDOWS = pa.schema(
-    [("shard", pa.int64()), *CODED_WORDS, ("stems", pa.binary()), ("widths", pa.binary())]
+    [("shard", pa.int64()), *CODED_WORDS, ("stems", pa.binary()), ("reach", pa.binary())]
 )
 _ARRAYS = ("depth", "context", "parent", "stems", "runs", "nodes", "counts")
 BRANCHES = pa.schema(
@@ -34,16 +43,33 @@ Smoothing = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarra
 
 
 class Windows(NamedTuple):
-    """Per token, its stem and a run of ``words``: those before the stem, and then its own."""
+    """Per token, its stem and a column of ``codes``: its word, then the words before the stem.
+
+    A code is a place in ``hashes``, or zero where a context reaches no further back. The tokens of
+    parcel ``i`` are ``offsets[i]:offsets[i + 1]``.
+    """
 
     stems: np.ndarray
-    widths: np.ndarray
-    words: np.ndarray
+    codes: np.ndarray
+    hashes: np.ndarray
+    offsets: np.ndarray
+
+    def words(self, places: np.ndarray) -> np.ndarray:
+        return self.hashes.take(self.codes[0][places])
 
-    @property
-    def ends(self) -> np.ndarray:
-        """Where each token's own word is."""
-        return np.cumsum(self.widths) - 1
+    def branches(self, trunk: ContextTree) -> np.ndarray:
+        """Each token's context that is one word longer than its stem."""
+        return extend_hash(trunk.context[self.stems], self.hashes.take(self.codes[1]))
+
+    def deepen(
+        self, places: np.ndarray, suffixes: np.ndarray, depth: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The places whose context reaches so many words beyond the stem, and that context."""
+        if depth == len(self.codes):
+            return places[:0], suffixes[:0]
+        codes = self.codes[depth][places]
+        reach = np.flatnonzero(codes != 0)
+        return places[reach], extend_hash(suffixes[reach], self.hashes.take(codes[reach]))
 
 
 @dataclass(frozen=True)
@@ -51,41 +77,61 @@ class Routing:
     """Sends tokens to the shard of their branch.
 
     The words of ``codebook`` travel as their short number in it, and all others as their hash.
+    A parcel lists first the tokens with most words before their stem. So each row of its codes is
+    filled from the start, and its ``reach`` says how far.
     """
 
     trunk: ContextTree
     max_depth: int
     shards: int
-    codebook: pd.Index
+    codebook: np.ndarray
 
     def deal(self, tokens: Tokens, stems: np.ndarray) -> tuple[np.ndarray, list[Record]]:
-        """Each token's shard, or ``shards`` if the trunk has its whole context, and the parcels."""
-        depth, reach = self.trunk.depth[stems], np.minimum(tokens.position + 1, self.max_depth)
-        hashes = tokens.word_hashes[tokens.word]
-        older = hashes.take(np.arange(len(tokens)) - depth - 1, mode="wrap")
-        shard = extend_hash(self.trunk.context[stems], older) % self.shards
-        shard[reach <= depth] = self.shards
-        places, offsets = in_dealt_order(shard), offsets_of(np.bincount(shard))
+        """Each token's pile, by which the parcels list the tokens, and the parcels.
+
+        The last pile, which is not sent, has the tokens whose whole context is in the trunk.
+        """
+        rows, depths = self.max_depth + 1, narrowed(self.trunk.depth)
+        depth = depths.take(stems)
+        width = np.minimum(tokens.position + 1, self.max_depth) - depth
+        older = tokens.hashes.take(np.arange(-1, len(tokens) - 1) - depth, mode="wrap")
+        shard = extend_hash(self.trunk.context.take(stems), older).astype(np.uint32) % self.shards
+        pile = shard.view(np.int32) * rows + (self.max_depth - width)
+        pile[width == 0] = self.shards * rows
+        sizes = np.bincount(pile, minlength=self.shards * rows + 1)[:-1]
+        reach = sizes.reshape(self.shards, rows).cumsum(axis=1)[:, ::-1].astype("<i8")
+        places, offsets = in_dealt_order(pile), offsets_of(reach[:, 0])
         # Each parcel picks from all over these arrays, so they are kept narrow for the CPU's cache.
-        codes = _narrowed(self.codes_of(tokens.word_hashes))[tokens.word]
-        stems, reach, parcels = _narrowed(stems), _narrowed(reach), []
-        for number in np.flatnonzero(np.diff(offsets)[: self.shards]):
+        codes, stems, parcels = narrowed(self.codes_of(tokens.hashes)), narrowed(stems), []
+        for number in np.flatnonzero(reach[:, 0]):
             own = places[offsets[number] : offsets[number + 1]]
-            own_stems, own_reach = stems[own], reach[own]
-            widths = own_reach - self.trunk.depth[own_stems] + 1
-            window = ranges(own - own_reach, widths)
-            window[np.cumsum(widths) - 1] = own
-            own_codes = codes[window]
-            parcel = {"shard": number, "stems": pack(own_stems), "widths": pack(widths)}
-            parcels.append(parcel | _coded(own_codes, hashes[window[own_codes == 0]]))
-        return shard, parcels
+            own_stems, own_reach = stems.take(own), reach[number]
+            oldest = own - depths.take(own_stems)
+            before = (oldest[: own_reach[row]] - row for row in range(1, rows))
+            window = np.concatenate([own, *before])
+            own_codes = codes.take(window)
+            uncoded = tokens.hashes[window[np.flatnonzero(own_codes == 0)]]
+            parcel = {"shard": number, "stems": pack(own_stems), "reach": own_reach.tobytes()}
+            parcels.append(parcel | _coded(own_codes, uncoded))
+        return pile, parcels
 
     def windows(self, parcels: Iterable[Record]) -> Windows:
-        parts = [(unpack(p["stems"]), unpack(p["widths"]), self.decode(p)) for p in parcels]
-        return Windows(*map(np.concatenate, zip(*parts)))
+        parcels = list(parcels)
+        offsets = offsets_of([tokens_in(parcel) for parcel in parcels])
+        codes = np.zeros((self.max_depth + 1, offsets[-1]), np.int32)
+        hashes, known = [self._word_of_code], len(self._word_of_code)
+        for first, parcel in zip(offsets, parcels):
+            own, uncoded = unpack(parcel["codes"]), np.frombuffer(parcel["uncoded"], "<i8")
+            own[np.flatnonzero(own == 0)] = np.arange(known, known + len(uncoded))
+            hashes.append(uncoded)
+            known += len(uncoded)
+            for row, reach in zip(codes, np.frombuffer(parcel["reach"], "<i8")):
+                row[first : first + reach], own = own[:reach], own[reach:]
+        stems = np.concatenate([unpack(parcel["stems"]) for parcel in parcels])
+        return Windows(stems, codes, np.concatenate(hashes), offsets)
 
     def codes_of(self, words: np.ndarray) -> np.ndarray:
-        return self.codebook.get_indexer(words) + 1
+        return self._code_of_word.find(words) + 1
 
     def encode(self, words: np.ndarray) -> Record:
         codes = self.codes_of(words)
@@ -97,6 +143,10 @@ class Routing:
         words[codes == 0] = np.frombuffer(record["uncoded"], "<i8")
         return words
 
+    @cached_property
+    def _code_of_word(self) -> Lookup:
+        return Lookup(self.codebook)
+
     @cached_property
     def _word_of_code(self) -> np.ndarray:
         return np.append(0, self.codebook)
@@ -116,32 +166,34 @@ class Branches:
     @classmethod
     def grow(cls, windows: Windows, trunk: ContextTree, min_count: int) -> Branches:
         """Count what follows every context that precedes at least ``min_count`` of the tokens."""
-        ends = windows.ends
-        word, words = pd.factorize(windows.words[ends])
-        places, contexts = np.arange(len(ends)), trunk.context[windows.stems]
-        node, nodes, keys = np.zeros(len(ends), np.int64), np.zeros((4, 1), np.int64), []
-        for depth in range(1, windows.widths.max()):
-            reaches = windows.widths[places] > depth
-            places = places[reaches]
-            contexts = extend_hash(contexts[reaches], windows.words[ends[places] - depth])
-            number, distinct = pd.factorize(contexts)
-            is_common = np.bincount(number) >= min_count
-            example = np.empty(len(distinct), np.int64)
-            example[number] = places
-            shown, stays = example[is_common], is_common[number]
-            new = np.full(len(shown), depth), distinct[is_common], node[shown], windows.stems[shown]
-            places, contexts = places[stays], contexts[stays]
-            node[places] = nodes.shape[1] + offsets_of(is_common)[number[stays]]
-            nodes = np.hstack([nodes, new])
-            keys.append(pair_keys(word[places], node[places]))
-        counts = Counts(words, *np.unique(np.concatenate(keys), return_counts=True))
+        places, contexts = np.arange(len(windows.stems)), windows.branches(trunk)
+        node, word = np.zeros((2, len(places)), np.int64)
+        nodes, keys = np.zeros((4, 1), np.int64), []
+        for depth in range(1, len(windows.codes)):
+            example = examples_of(contexts)
+            is_common = np.bincount(example) >= max(min_count, 1)
+            common, stay = np.flatnonzero(is_common), np.flatnonzero(is_common[example])
+            shown = places[common]
+            new = np.full(len(shown), depth), contexts[common], node[shown], windows.stems[shown]
+            number = np.empty(len(example), np.int32)
+            number[common] = nodes.shape[1] + np.arange(len(common))
+            nodes, places = np.hstack([nodes, new]), places[stay]
+            node[places] = own = number[example[stay]]
+            if depth == 1:
+                words = windows.words(places)
+                word[places], distinct = numbered(words)
+            keys.append(pair_keys(word[places], own))
+            places, contexts = windows.deepen(places, contexts[stay], depth + 1)
+        keys = np.sort(np.concatenate(keys))
+        starts = run_starts(keys)
+        counts = Counts(words[distinct], keys[starts], np.diff(starts, append=len(keys)))
         return cls(ContextTree(*nodes[:3]), nodes[3], counts)
 
     @classmethod
     def read(cls, record: Record, routing: Routing) -> Branches:
         *tree, stems, runs, nodes, counts = (unpack(record[name]) for name in _ARRAYS)
-        keys = pair_keys(np.repeat(np.arange(len(runs)), runs), nodes)
-        return cls(ContextTree(*tree), stems, Counts(routing.decode(record), keys, counts))
+        counts = Counts.of_runs(routing.decode(record), runs, nodes, counts)
+        return cls(ContextTree(*tree), stems, counts)
 
     def record(self, shard: int, routing: Routing) -> Record:
         tree, counts = self.tree, self.counts
@@ -154,10 +206,10 @@ class Branches:
     def stem_pairs(self, word_shards: int) -> tuple[Counts, np.ndarray]:
         """The distinct pairs of word and stem by word shard, and that of each entry of depth 1."""
         counts = self.counts
-        by_shard = np.argsort(counts.words % word_shards, kind="stable")
-        at = self.tree.depth[counts.node] == 1
-        keys = pair_keys(np.argsort(by_shard)[counts.word[at]], self.stems[counts.node[at]])
-        keys, pair_of_entry, entries = np.unique(keys, return_inverse=True, return_counts=True)
+        by_shard, node = in_dealt_order(counts.words % word_shards), counts.node
+        at = np.flatnonzero(self.tree.depth[node] == 1)
+        word, stem = ranks_of(by_shard)[counts.word[at]], self.stems[node[at]]
+        keys, entries, pair_of_entry = distinct_pairs(word, stem)
         return Counts(counts.words[by_shard], keys, entries), pair_of_entry
 
     def pruned(self, in_stem: np.ndarray, smoothed: Smoothing, min_divergence: float) -> Branches:
@@ -185,25 +237,28 @@ class Branches:
             Counts(counts.words, pair_keys(word[at], number[node[at]]), counts.counts[at]),
         )
 
-    def terms(self, windows: Windows, trunk: ContextTree, smoothed: Smoothing) -> np.ndarray:
-        """Two rows: a token's probability is the first plus the second times that in its stem."""
-        ends, (tokens, types) = windows.ends, self._sizes
-        words, nodes = self._indexes
-        word = words.get_indexer(windows.words[ends])
-        own, weight = np.zeros(len(ends)), np.ones(len(ends))
-        # Counts are sorted by word, and are found much faster in that order.
-        places = np.argsort(word)
-        contexts = trunk.context[windows.stems[places]]
+    def terms(
+        self, windows: Windows, trunk: ContextTree, smoothed: Smoothing
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the tokens that have a context here, and two terms for each.
+
+        Such a token's probability is the first plus the second times that in its stem.
+        """
+        tokens, types = self._sizes
+        places, contexts = np.arange(len(windows.stems)), windows.branches(trunk)
+        own, weight = np.zeros(len(places)), np.ones(len(places))
+        word, branched = np.empty_like(places), places[:0]
         for depth in self.tree.depths:
-            reaches = windows.widths[places] > depth
-            places = places[reaches]
-            contexts = extend_hash(contexts[reaches], windows.words[ends[places] - depth])
-            node = nodes.get_indexer(contexts)
-            places, contexts, node = places[node > 0], contexts[node > 0], node[node > 0]
-            count = self.counts.count_of(word[places], node)
-            own[places] = smoothed(count, tokens[node], types[node], own[places])
-            weight[places] = smoothed(0, tokens[node], types[node], weight[places])
-        return np.stack([own, weight])
+            node = self.tree.nodes_of(contexts)
+            known = np.flatnonzero(node > ROOT)
+            places, node = places[known], node[known]
+            if depth == 1:
+                word[places], branched = self._words.find(windows.words(places)), places
+            count, sizes = self.counts.count_of(word[places], node), (tokens[node], types[node])
+            own[places] = smoothed(count, *sizes, own[places])
+            weight[places] = smoothed(0, *sizes, weight[places])
+            places, contexts = windows.deepen(places, contexts[known], depth + 1)
+        return branched, np.stack([own[branched], weight[branched]])
 
     @cached_property
     def _sizes(self) -> tuple[np.ndarray, np.ndarray]:
@@ -212,17 +267,12 @@ class Branches:
         return np.bincount(node, self.counts.counts, size), np.bincount(node, minlength=size)
 
     @cached_property
-    def _indexes(self) -> tuple[pd.Index, pd.Index]:
-        return pd.Index(self.counts.words), pd.Index(self.tree.context)
-
-
-def in_dealt_order(shard: np.ndarray) -> np.ndarray:
-    """The places of tokens with these shards, in the order of their parcels."""
-    return np.argsort(_narrowed(shard), kind="stable")
+    def _words(self) -> Lookup:
+        return Lookup(self.counts.words)
 
 
-def _narrowed(numbers: np.ndarray) -> np.ndarray:
-    return numbers.astype(np.min_scalar_type(numbers.max()))
+def tokens_in(parcel: Record) -> int:
+    return int(np.frombuffer(parcel["reach"], "<i8")[0])
 
 
 def _coded(codes: np.ndarray, uncoded: np.ndarray) -> Record:

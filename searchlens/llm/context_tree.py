@@ -8,14 +8,16 @@ ends with an end token and is read as if one came before it; no context reaches
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from searchlens.llm.batches import Columns, Words, extend_hash, hash_words, ranges
+from searchlens.llm.batches import Columns, extend_hash, ranges
+from searchlens.llm.lookups import Lookup, examples_of
+from searchlens.llm.token_keys import token_keys
 
-END = ""
 ROOT = 0
 
 SIGHTINGS = pa.schema([(name, pa.int64()) for name in ("depth", "context", "suffix", "count")])
@@ -25,21 +27,21 @@ class Tokens:
     """The lower-cased words of some texts and their end tokens, end to end.
 
     Attributes:
-        words, word_hashes: The distinct tokens.
-        word, text, position: Per token, its number in ``words``, its text and its place there.
+        hashes, tails, position: Per token, the two parts of its key and its place in its text.
+        lengths: Per text, how many tokens it has.
     """
 
     def __init__(self, texts: pa.Array) -> None:
-        split = Words.of(pc.ascii_lower(texts))
-        distinct = split.flat.dictionary_encode()
-        self.words = pa.concat_arrays([distinct.dictionary, pa.array([END], split.flat.type)])
-        self.word_hashes = hash_words(self.words)
-        self.word = np.insert(distinct.indices.to_numpy(), split.offsets[1:], len(self.words) - 1)
-        self.text = np.repeat(np.arange(len(texts), dtype=np.int32), split.counts + 1)
-        self.position = ranges(0, split.counts + 1).astype(np.int32)
+        self.hashes, self.tails, self.lengths = token_keys(pc.ascii_lower(texts))
+        self.position = ranges(0, self.lengths).astype(np.int32)
 
     def __len__(self) -> int:
-        return len(self.word)
+        return len(self.hashes)
+
+    def shortest_contexts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All places, the empty suffix at each, and the context of one token."""
+        # Before the first text comes the end token of the last.
+        return np.arange(len(self)), np.zeros(len(self), np.int64), np.roll(self.hashes, 1)
 
     def deepen(
         self, places: np.ndarray, suffixes: np.ndarray, depth: int
@@ -47,24 +49,20 @@ class Tokens:
         """The places that have a context of this depth, its suffix there, and the context."""
         reaches = self.position[places] >= depth - 1
         places, suffixes = places[reaches], suffixes[reaches]
-        # Before the first text, index -1 finds the end token of the last.
-        return places, suffixes, extend_hash(suffixes, self.word_hashes[self.word[places - depth]])
+        return places, suffixes, extend_hash(suffixes, self.hashes[places - depth])
 
     def frequent_contexts(self, max_depth: int, min_share: float) -> Columns:
         """The contexts before at least this share of these tokens, the empty one included."""
         found = [np.array([[0], [0], [0], [len(self)]])]
-        places, contexts = np.arange(len(self)), np.zeros(len(self), np.int64)
+        places, suffixes, contexts = self.shortest_contexts()
         for depth in range(1, max_depth + 1):
-            places, suffixes, contexts = self.deepen(places, contexts, depth)
-            number = pa.array(contexts).dictionary_encode().indices.to_numpy()
-            counts = np.bincount(number)
+            example = examples_of(contexts)
+            counts = np.bincount(example)
             is_frequent = counts >= min_share * len(self)
-            example = np.empty(len(counts), np.int64)
-            example[number] = np.arange(len(number))
-            shown = example[is_frequent]
+            shown, stay = np.flatnonzero(is_frequent), np.flatnonzero(is_frequent[example])
             depths = np.full(len(shown), depth)
-            found.append(np.stack([depths, contexts[shown], suffixes[shown], counts[is_frequent]]))
-            places, contexts = places[is_frequent[number]], contexts[is_frequent[number]]
+            found.append(np.stack([depths, contexts[shown], suffixes[shown], counts[shown]]))
+            places, suffixes, contexts = self.deepen(places[stay], contexts[stay], depth + 1)
         return dict(zip(SIGHTINGS.names, np.hstack(found)))
 
 
@@ -93,16 +91,20 @@ class ContextTree:
         """The depths below the root."""
         return range(1, self.depth[-1] + 1)
 
+    def nodes_of(self, contexts: np.ndarray) -> np.ndarray:
+        """The node of each context, or a negative number if the tree lacks it."""
+        return self._lookup.find(contexts)
+
     def states(self, tokens: Tokens) -> np.ndarray:
         """For each token, the node of the longest context in the tree that precedes it."""
         state = np.full(len(tokens), ROOT, np.int32)
-        places, contexts = np.arange(len(tokens)), np.zeros(len(tokens), np.int64)
+        places, _, contexts = tokens.shortest_contexts()
         for depth in self.depths:
-            places, _, contexts = tokens.deepen(places, contexts, depth)
-            first, end = np.searchsorted(self.depth, [depth, depth + 1])
-            node = pc.index_in(contexts, pa.array(self.context[first:end])).fill_null(-1).to_numpy()
-            places, contexts = places[node >= 0], contexts[node >= 0]
-            state[places] = first + node[node >= 0]
+            node = self.nodes_of(contexts)
+            known = np.flatnonzero(node > ROOT)
+            places = places[known]
+            state[places] = node[known]
+            places, _, contexts = tokens.deepen(places, contexts[known], depth + 1)
         return state
 
     def with_suffixes(self, chosen: np.ndarray) -> np.ndarray:
@@ -119,3 +121,7 @@ class ContextTree:
             skipped = ~marked & (self.depth == depth)
             nearest[skipped] = nearest[self.parent[skipped]]
         return nearest
+
+    @cached_property
+    def _lookup(self) -> Lookup:
+        return Lookup(self.context)

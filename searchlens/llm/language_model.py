@@ -22,7 +22,6 @@ from functools import reduce
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +32,6 @@ from searchlens.llm.batches import (
     Record,
     broadcast,
     columns_of,
-    hash_words,
     map_batches,
     map_groups,
     map_texts,
@@ -41,20 +39,15 @@ from searchlens.llm.batches import (
     records_of,
     run_starts,
 )
-from searchlens.llm.branches import (
-    BRANCHES,
-    CODED_WORDS,
-    WINDOWS,
-    Branches,
-    Routing,
-    in_dealt_order,
-)
+from searchlens.llm.branches import BRANCHES, CODED_WORDS, WINDOWS, Branches, Routing, tokens_in
 from searchlens.llm.context_tree import ROOT, SIGHTINGS, ContextTree, Tokens
 from searchlens.llm.frames import materialize, texts_of
+from searchlens.llm.lookups import Lookup
 from searchlens.llm.word_shards import (
     COUNTS,
     Counts,
     Sharding,
+    in_dealt_order,
     pack,
     pack_floats,
     shards_for,
@@ -73,19 +66,20 @@ _BRANCH_SHARD_TOKENS = 1 << 21
 _CODEBOOK_WORDS = 1 << 18
 _PORTION_TOKENS = 1 << 23
 _MOST_PORTIONS = 6
+_ANSWERED_TOKENS = 1 << 16
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _ADDRESS = [("origin", pa.int64()), ("slice", pa.binary()), ("part", pa.int64())]
 _LAYOUTS = pa.schema(
     [*_ADDRESS, ("doc_ids", pa.list_(pa.int64()))]
-    + [(name, pa.binary()) for name in ("lengths", "pairs", "shards")]
+    + [(name, pa.binary()) for name in ("lengths", "pairs", "piles")]
 )
 _QUESTIONS = pa.schema([*_ADDRESS, *(field for field in COUNTS if field.name != "counts")])
 _BRANCH_QUESTIONS = pa.schema([*_ADDRESS, *WINDOWS])
 _PREPARED = pa.unify_schemas([_LAYOUTS, _QUESTIONS, _BRANCH_QUESTIONS])
 _ANSWERS = pa.schema([*_ADDRESS, *((name, pa.binary()) for name in ("runs", "seen", "costs"))])
-_BRANCH_ANSWERS = pa.schema([*_ADDRESS, ("terms", pa.binary())])
+_BRANCH_ANSWERS = pa.schema([*_ADDRESS, ("branched", pa.binary()), ("terms", pa.binary())])
 _STEM_ADDRESS = [("shard", pa.int64()), ("part", pa.int64())]
 _STEM_QUESTIONS = pa.schema(
     [*_STEM_ADDRESS, *CODED_WORDS, *map(COUNTS.field, ("slot", "runs", "nodes"))]
@@ -287,7 +281,8 @@ def _stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     parent = new_shared_folder(spark)
     with Files(spark, parent).scratch(parent) as folder:
-        rows.write.parquet(folder)
+        # The arrays in these rows are compressed already, and no two are alike.
+        rows.write.option("parquet.enable.dictionary", False).parquet(folder, compression="none")
         yield spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -331,9 +326,8 @@ def _count(texts: DataFrame, tree: ContextTree, sharding: Sharding) -> DataFrame
 
     def in_slice(batch: pa.RecordBatch) -> Columns:
         tokens = Tokens(batch["text"])
-        states = shared.value.states(tokens)
-        parcels = sharding.deal(tokens, batch["salt"].to_numpy())
-        return columns_of((Counts.of_parcel(p, states).record(p.slot) for p in parcels), COUNTS)
+        _, parcels = sharding.deal(tokens, batch["salt"].to_numpy(), shared.value.states(tokens))
+        return columns_of((pairs.record(slot) for slot, pairs in parcels.items()), COUNTS)
 
     def in_replica(slot: int, records: Iterator[Record]) -> Iterator[Columns]:
         merged = Counts.merge(map(Counts.read, records))
@@ -387,17 +381,17 @@ def _routing(counts: DataFrame, nodes: Nodes) -> Routing:
 
     def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in map(Counts.read, records_of(batches)):
-            yield {"word": _hashes(shard), "count": shard.counts[shard.node == ROOT]}
+            yield {"word": _hashes(shard), "count": shard.in_root[:-1]}
 
     words = map_batches(counts, vocabulary, pa.schema({"word": pa.int64(), "count": pa.int64()}))
     coded = words.orderBy(F.desc("count"), "word").limit(_CODEBOOK_WORDS).toArrow()["word"]
     needed = int(nodes.tokens[ROOT]) // _BRANCH_SHARD_TOKENS + 1
-    shards, codebook = max(nodes.sharding.shards, needed), pd.Index(coded.unique().to_numpy())
+    shards, codebook = max(nodes.sharding.shards, needed), coded.unique().to_numpy()
     return Routing(nodes.tree, nodes.settings.max_depth, shards, codebook)
 
 
 def _hashes(counts: Counts) -> np.ndarray:
-    return hash_words(pa.array(counts.words, pa.large_binary()))
+    return np.ascontiguousarray(counts.words[:, 0])
 
 
 def _grow_branches(texts: DataFrame, routes: Broadcast, min_count: int) -> DataFrame:
@@ -429,9 +423,9 @@ def _prune_branches(
 
     def answer(records: Iterator[Record]) -> Iterator[Columns]:
         shard = Counts.read(next(records))
-        known, (chance, _) = pd.Index(_hashes(shard)), shared.value.left_out(shard)
+        known, (chance, _) = Lookup(_hashes(shard)), shared.value.left_out(shard)
         for record in records:
-            word = np.repeat(known.get_indexer(routes.value.decode(record)), unpack(record["runs"]))
+            word = np.repeat(known.find(routes.value.decode(record)), unpack(record["runs"]))
             chances = chance[shard.place_of(word, unpack(record["nodes"]))]
             yield columns_of([record | {"chances": pack_floats(chances)}], _STEM_ANSWERS)
 
@@ -476,25 +470,20 @@ def _is_stem(branches: DataFrame, tree: ContextTree) -> np.ndarray:
 
 
 def _ask(nodes: Nodes, routing: Routing, batch: pa.RecordBatch) -> Columns:
-    """A slice's questions to both kinds of shard, and its layout: each token's pair and shard."""
+    """A slice's questions to both kinds of shard, and its layout: each token's pair and pile."""
     tokens = Tokens(batch["text"])
     address = {"origin": TaskContext.get().partitionId(), "slice": uuid.uuid4().bytes}
     stems = nodes.tree.states(tokens)
     states = nodes.tree.longest_marked(nodes.retained)[stems]
-    pair_of_token, asked, records = np.empty(len(tokens), np.int64), 0, []
-    for parcel in nodes.sharding.deal(tokens, batch["salt"].to_numpy()):
-        pairs = Counts.of_parcel(parcel, states)
-        pair_of_token[parcel.places] = asked + pairs.place_of(parcel.word, states[parcel.places])
-        asked += len(pairs.keys)
-        records.append({**address, "part": len(records), **pairs.record(parcel.slot)})
-    shard_of_token, parcels = routing.deal(tokens, stems)
-    for parcel in parcels:
-        records.append({**address, "part": len(records), **parcel})
+    pair_of_token, by_slot = nodes.sharding.deal(tokens, batch["salt"].to_numpy(), states)
+    pile_of_token, parcels = routing.deal(tokens, stems)
+    questions = [*(pairs.question(slot) for slot, pairs in by_slot.items()), *parcels]
+    records = ({**address, "part": part, **asked} for part, asked in enumerate(questions))
     layout = {
         "doc_ids": batch["doc_id"].to_pylist(),
-        "lengths": pack(np.bincount(tokens.text)),
+        "lengths": pack(tokens.lengths),
         "pairs": pack(pair_of_token),
-        "shards": pack(shard_of_token),
+        "piles": pack(pile_of_token),
     }
     return columns_of([{**address, "part": -1, **layout}, *records], _PREPARED)
 
@@ -526,16 +515,17 @@ def _replicate(nodes: Nodes, batches: Iterator[pa.RecordBatch]) -> Iterator[Colu
 
 def _answer(nodes: Nodes, records: Iterator[Record]) -> Iterator[Columns]:
     """Each asked word's count and each pair's cost. The shard's counts, if any, come first."""
-    counts, known = Counts([], *np.empty((2, 0), np.int64)), {}
+    counts = Counts(np.empty((0, 2), np.int64), *np.empty((2, 0), np.int64))
+    known = Lookup(*counts.words.T)
     for record in records:
         if record["counts"] is not None:
             counts = Counts.read(record)
-            known = {word: number for number, word in enumerate(counts.words)}
+            known = Lookup(*counts.words.T)
             continue
-        word = np.array([known.get(asked, -1) for asked in unpack_words(record["words"])])
+        word = known.find(*unpack_words(record["words"]).T)
         word_of_pair = np.repeat(word, unpack(record["runs"]))
         chances = nodes.probabilities(counts, word_of_pair, unpack(record["nodes"]))
-        seen = counts.count_of(word, np.full(len(word), ROOT))
+        seen = counts.in_root[word]
         costs = np.rint(np.log10(chances) / _LOG_UNIT)
         yield columns_of([record | {"seen": pack(seen), "costs": pack(costs)}], _ANSWERS)
 
@@ -546,12 +536,29 @@ def _answer_in_branches(
     """What the branches make of each token's probability. The shard's own, if any, come first."""
     root = np.zeros(1, np.int64)
     branches = Branches(ContextTree(root, root, root), root, Counts(*np.empty((3, 0), np.int64)))
+
+    def answer(parcels: list[Record]) -> Iterator[Record]:
+        windows = routing.windows(parcels)
+        places, terms = branches.terms(windows, nodes.tree, nodes.smoothed)
+        is_branched = np.zeros(len(windows.stems), np.uint8)
+        is_branched[places] = 1
+        cuts = windows.offsets[1:-1]
+        parts = np.split(is_branched, cuts), np.hsplit(terms, np.searchsorted(places, cuts))
+        for parcel, marks, own in zip(parcels, *parts):
+            yield parcel | {"branched": pack(marks), "terms": pack_floats(own)}
+
+    waiting, tokens = [], 0
     for record in records:
         if record["counts"] is not None:
             branches = Branches.read(record, routing)
             continue
-        terms = branches.terms(routing.windows([record]), nodes.tree, nodes.smoothed)
-        yield columns_of([record | {"terms": pack_floats(terms)}], _BRANCH_ANSWERS)
+        waiting.append(record)
+        tokens += tokens_in(record)
+        if tokens >= _ANSWERED_TOKENS:
+            yield columns_of(answer(waiting), _BRANCH_ANSWERS)
+            waiting, tokens = [], 0
+    if waiting:
+        yield columns_of(answer(waiting), _BRANCH_ANSWERS)
 
 
 def _add_up(nodes: Nodes, records: Iterator[Record]) -> Iterator[Columns]:
@@ -563,9 +570,10 @@ def _add_up(nodes: Nodes, records: Iterator[Record]) -> Iterator[Columns]:
     )
     lengths, pair_of_token = unpack(layout["lengths"]), unpack(layout["pairs"])
     scores = (costs * _LOG_UNIT)[pair_of_token]
-    if terms := [answer["terms"] for answer in answers if answer["terms"]]:
-        own, weight = np.hstack([unpack_floats(part).reshape(2, -1) for part in terms])
-        places = in_dealt_order(unpack(layout["shards"]))[: len(own)]
+    if parts := [answer for answer in answers if answer["terms"]]:
+        own, weight = np.hstack([unpack_floats(part["terms"]).reshape(2, -1) for part in parts])
+        is_branched = np.concatenate([unpack(part["branched"]) > 0 for part in parts])
+        places = in_dealt_order(unpack(layout["piles"]))[np.flatnonzero(is_branched)]
         scores[places] = np.log10(own + weight * 10 ** scores[places])
 
     def per_text(per_token: np.ndarray) -> np.ndarray:

@@ -2,30 +2,31 @@
 
 A shard knows how often each of its words followed every frequent context, so it can score them in
 those without asking any other. A row per token would cost several times the text. So all that a
-slice of texts has for one shard travels as one parcel of compressed arrays, each word spelled once.
+slice of texts has for one shard travels as one parcel of compressed arrays, each word's key once.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import count, pairwise
-from typing import NamedTuple
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
-from searchlens.llm.batches import Record, run_starts
-from searchlens.llm.context_tree import ContextTree, Tokens
+from searchlens.llm.batches import Record, offsets_of, run_starts
+from searchlens.llm.context_tree import ROOT, ContextTree, Tokens
+from searchlens.llm.lookups import ABSENT, Lookup, numbered
 
 COUNTS = pa.schema(
     [("slot", pa.int64()), *((name, pa.binary()) for name in ("words", "runs", "nodes", "counts"))]
 )
 
 _NODE_BITS = 32
+_NODE_MASK = (1 << _NODE_BITS) - 1
 _MERGE_EVERY = 1 << 21
 
 
@@ -38,20 +39,6 @@ def shards_for(tokens: int) -> int:
     return min(math.isqrt(tokens >> 15) + 1, 1 << 13)
 
 
-class Parcel(NamedTuple):
-    """The tokens for one slot: their places, word by word, and how many each word has."""
-
-    slot: int
-    words: list[bytes]
-    runs: np.ndarray
-    places: np.ndarray
-
-    @property
-    def word(self) -> np.ndarray:
-        """Each token's number in ``words``."""
-        return np.repeat(np.arange(len(self.words)), self.runs)
-
-
 @dataclass(frozen=True)
 class Sharding:
     """Words are dealt to shards by hash. A shard with a very common word has several replicas.
@@ -76,112 +63,147 @@ class Sharding:
     def slots_of(self, shard: int) -> list[int]:
         return [shard, *range(*self.shards + np.searchsorted(self.extra, [shard, shard + 1]))]
 
-    def deal(self, tokens: Tokens, salts: np.ndarray) -> Iterator[Parcel]:
-        """Group tokens by slot. The salt of a token's text picks among a shard's replicas."""
-        shard = tokens.word_hashes % self.shards
-        by_shard = np.argsort(shard)
-        first_extra, end_extra = np.searchsorted(self.extra, [shard, shard + 1])
-        replica = salts[tokens.text] % (1 + end_extra - first_extra)[tokens.word]
-        cell = replica * len(shard) + np.argsort(by_shard)[tokens.word]
-        # Sorting numbers that carry their place is several times faster than sorting the places.
-        cell, places = _halves(np.sort(pair_keys(cell, np.arange(len(cell)))))
-        bounds = np.append(run_starts(cell), len(places))
-        replica, rank = np.divmod(cell[bounds[:-1]], len(shard))
-        word = by_shard[rank]
-        slots = np.where(replica == 0, shard[word], self.shards + first_extra[word] + replica - 1)
-        words = tokens.words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)[word]
+    def deal(
+        self, tokens: Tokens, salts: np.ndarray, states: np.ndarray
+    ) -> tuple[np.ndarray, dict[int, Counts]]:
+        """Each token's number among the distinct pairs of word and state, and those by slot.
+
+        The salt of a token's text picks among a shard's replicas.
+        """
+        word, shown = numbered(tokens.hashes, tokens.tails)
+        shard = tokens.hashes[shown] % self.shards
+        by_shard = in_dealt_order(shard)
+        cell, shown, shard = ranks_of(by_shard)[word], shown[by_shard], shard[by_shard]
+        first_extra = np.searchsorted(self.extra, np.arange(self.shards + 1))
+        replicas = (np.diff(first_extra) + 1).astype(np.uint32)[shard]
+        replica = np.repeat(salts.astype(np.uint32), tokens.lengths) % replicas[cell]
+        cell += replica * np.int64(len(shard))
+        keys, counts, pair_of_token = distinct_pairs(cell, states)
+
+        bounds = np.append(run_starts(keys >> _NODE_BITS), len(keys))
+        replica, word = np.divmod(keys[bounds[:-1]] >> _NODE_BITS, len(shard))
+        shown, shard = shown[word], shard[word]
+        slots = np.where(replica == 0, shard, self.shards + first_extra[shard] + replica - 1)
+        words, parcels = np.column_stack([tokens.hashes[shown], tokens.tails[shown]]), {}
         for first, end in pairwise([*run_starts(slots), len(slots)]):
-            runs, own = np.diff(bounds[first : end + 1]), places[bounds[first] : bounds[end]]
-            yield Parcel(slots[first], words[first:end].tolist(), runs, own)
+            runs, own = np.diff(bounds[first : end + 1]), slice(bounds[first], bounds[end])
+            nodes = keys[own] & _NODE_MASK
+            parcels[slots[first]] = Counts.of_runs(words[first:end], runs, nodes, counts[own])
+        return pair_of_token, parcels
 
 
 @dataclass(frozen=True)
 class Counts:
-    """How often each of some words followed each node, sorted by word number and then node."""
+    """How often each of some words followed each node, sorted by word number and then node.
 
-    words: list[bytes] | np.ndarray
+    In a word shard, ``words`` has a row of hash and tail per word. Branches have only the hashes.
+    """
+
+    words: np.ndarray
     keys: np.ndarray
     counts: np.ndarray
 
     @classmethod
-    def of_parcel(cls, parcel: Parcel, states: np.ndarray) -> Counts:
-        keys = pair_keys(parcel.word, states[parcel.places])
-        return cls(parcel.words, *np.unique(keys, return_counts=True))
+    def of_runs(
+        cls, words: np.ndarray, runs: np.ndarray, nodes: np.ndarray, counts: np.ndarray
+    ) -> Counts:
+        """From entries that are listed word by word, ``runs`` of them for each."""
+        return cls(words, np.repeat(pair_keys(np.arange(len(runs)), ROOT), runs) | nodes, counts)
 
     @classmethod
     def read(cls, record: Record) -> Counts:
-        words = unpack_words(record["words"])
-        word = np.repeat(np.arange(len(words)), unpack(record["runs"]))
-        return cls(words, pair_keys(word, unpack(record["nodes"])), unpack(record["counts"]))
+        arrays = (unpack(record[name]) for name in ("runs", "nodes", "counts"))
+        return cls.of_runs(unpack_words(record["words"]), *arrays)
 
     @classmethod
     def merge(cls, parts: Iterable[Counts]) -> Counts:
         """Add up counts as they come, so that memory follows the result and not the parts."""
-        numbers = defaultdict(count().__next__)
-        keys, counts, pending = [], [], 0
+        held, pending = [], 0
         for part in parts:
-            number = np.fromiter(map(numbers.__getitem__, part.words), np.int64, len(part.words))
-            keys.append(pair_keys(number[part.word], part.node))
-            counts.append(part.counts)
+            held.append(part)
             pending += len(part.keys)
-            if pending > max(_MERGE_EVERY, len(keys[0])):
-                summed_keys, summed_counts = _summed(keys, counts)
-                keys, counts, pending = [summed_keys], [summed_counts], 0
-        return cls(list(numbers), *_summed(keys, counts))
+            if pending > max(_MERGE_EVERY, len(held[0].keys)):
+                held, pending = [cls._added(held)], 0
+        return held[0] if len(held) == 1 else cls._added(held)
 
-    def record(self, slot: int) -> Record:
+    @classmethod
+    def _added(cls, parts: list[Counts]) -> Counts:
+        words = np.concatenate([part.words for part in parts])
+        number, shown = numbered(*words.T)
+        firsts = offsets_of([len(part.words) for part in parts])
+        keys = [pair_keys(number[at:][part.word], part.node) for at, part in zip(firsts, parts)]
+        return cls(words.take(shown, axis=0), *_summed(keys, [part.counts for part in parts]))
+
+    def question(self, slot: int) -> Record:
+        """The pairs of word and node, without their counts."""
         return {
             "slot": slot,
             "words": pack_words(self.words),
             "runs": pack(np.bincount(self.word)),
             "nodes": pack(self.node),
-            "counts": pack(self.counts),
         }
 
+    def record(self, slot: int) -> Record:
+        return self.question(slot) | {"counts": pack(self.counts)}
+
     @property
     def word(self) -> np.ndarray:
         return self.keys >> _NODE_BITS
 
     @property
     def node(self) -> np.ndarray:
-        return self.keys & ((1 << _NODE_BITS) - 1)
+        return self.keys & _NODE_MASK
+
+    @cached_property
+    def in_root(self) -> np.ndarray:
+        """Each word's count in the empty context, and then a zero for word number -1."""
+        return np.append(self.counts[np.flatnonzero(self.node == ROOT)], 0)
 
     def with_suffixes(self, tree: ContextTree) -> Counts:
         """Count each token, so far counted in its longest context only, in the shorter ones too."""
         word, node, amount = self.word, self.node, self.counts
         keys, counts = [self.keys], [amount]
         for _ in tree.depths:
-            climbs = tree.depth[node] > 0
+            climbs = np.flatnonzero(node != ROOT)
             word, node, amount = word[climbs], tree.parent[node[climbs]], amount[climbs]
             keys.append(pair_keys(word, node))
             counts.append(amount)
         return Counts(self.words, *_summed(keys, counts))
 
     def place_of(self, word: np.ndarray, node: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.keys, pair_keys(word, node))
+        return self._lookup.find(pair_keys(word, node))
 
     def count_of(self, word: np.ndarray, node: np.ndarray) -> np.ndarray:
         """Zero for a pair that never occurred, as for word number -1."""
         if not len(self.keys):
             return np.zeros(len(word), np.int64)
-        place = np.minimum(self.place_of(word, node), len(self.keys) - 1)
-        return np.where(self.keys[place] == pair_keys(word, node), self.counts[place], 0)
+        place = self.place_of(word, node)
+        return self.counts[place] * (place != ABSENT)
+
+    @cached_property
+    def _lookup(self) -> Lookup:
+        return Lookup(self.keys)
 
 
 def pack(numbers: np.ndarray) -> bytes:
     """Compress integers byte plane by byte plane, without the planes that are all zero."""
-    unsigned = numbers.astype("<i8", copy=False).view("<u8")
-    width = max(-(-int(unsigned.max(initial=0)).bit_length() // 8), 1)
-    planes = np.ascontiguousarray(unsigned).view(np.uint8).reshape(-1, 8)[:, :width].T
-    return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
+    if numbers.dtype.kind != "u":
+        numbers = numbers.astype(np.int64, copy=False).view(np.uint64)
+    width = max(-(-int(numbers.max(initial=0)).bit_length() // 8), 1)
+    numbers = numbers.astype(_unsigned_type(width), copy=False)
+    planes = np.empty((width, len(numbers)), np.uint8)
+    for byte in range(width):
+        planes[byte] = numbers >> 8 * byte
+    return bytes([width]) + zstandard.compress(planes.ravel(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    numbers = np.zeros((planes.shape[1], 8), np.uint8)
-    for byte, plane in enumerate(planes):
-        numbers[:, byte] = plane
-    return numbers.view("<i8").ravel()
+    numbers = planes[-1].astype(_unsigned_type(len(planes)))
+    for plane in planes[-2::-1]:
+        numbers <<= 8
+        numbers |= plane
+    return numbers.astype(np.int64)
 
 
 def pack_floats(values: np.ndarray) -> bytes:
@@ -192,24 +214,69 @@ def unpack_floats(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), "<f8")
 
 
-def pack_words(words: list[bytes]) -> bytes:
-    return zstandard.compress(b" ".join(words), 1)
+def pack_words(words: np.ndarray) -> bytes:
+    """The number of words, their hashes, which would not compress, and their packed tails."""
+    hashes, tails = words.T
+    return np.append(len(words), hashes).astype("<i8", copy=False).tobytes() + pack(tails)
 
 
-def unpack_words(packed: bytes) -> list[bytes]:
-    return zstandard.decompress(packed).split(b" ")
+def unpack_words(packed: bytes) -> np.ndarray:
+    hashes = np.frombuffer(packed, "<i8", int.from_bytes(packed[:8], "little"), offset=8)
+    return np.column_stack([hashes, unpack(packed[8 + hashes.nbytes :])])
 
 
-def pair_keys(word: np.ndarray, node: np.ndarray) -> np.ndarray:
+def pair_keys(word: np.ndarray, node: np.ndarray | int) -> np.ndarray:
     return (word << _NODE_BITS) | node
 
 
-def _halves(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return keys >> _NODE_BITS, keys & ((1 << _NODE_BITS) - 1)
+def distinct_pairs(word: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted keys of the distinct pairs, how often each occurs, and each pair's key number."""
+    keys, order = _sorted_pairs(word, node)
+    starts = run_starts(keys)
+    steps, number = np.zeros((2, len(keys)), np.uint32)
+    steps[starts[1:]] = 1
+    number[order] = np.cumsum(steps, dtype=np.uint32)
+    return keys[starts], np.diff(starts, append=len(keys)), number
+
+
+def in_dealt_order(parcel: np.ndarray) -> np.ndarray:
+    """The places of these small numbers in ascending order, equal ones as they come."""
+    return np.argsort(narrowed(parcel), kind="stable")
+
+
+def ranks_of(order: np.ndarray) -> np.ndarray:
+    """Where each place comes in an order of all places."""
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(order))
+    return ranks
+
+
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+
+
+def _unsigned_type(width: int) -> str:
+    return f"u{1 << (width - 1).bit_length()}"
+
+
+def _sorted_pairs(word: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the pairs in ascending order, and the place that each came from."""
+    word_bits, node_bits = (int(part.max(initial=0)).bit_length() for part in (word, node))
+    place_bits = len(word).bit_length()
+    if word_bits + node_bits + place_bits > 63:
+        order = np.lexsort([node, word])
+        return pair_keys(word, node)[order], order
+    # Sorting numbers that carry their place is several times faster than sorting the places.
+    carried = (word << node_bits | node) << place_bits | np.arange(len(word))
+    carried.sort()
+    order = carried & ((1 << place_bits) - 1)
+    carried >>= place_bits
+    return pair_keys(carried >> node_bits, carried & ((1 << node_bits) - 1)), order
 
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     joined = np.concatenate(keys)
-    order = np.argsort(joined)
-    starts = run_starts(joined[order])
-    return joined[order[starts]], np.add.reduceat(np.concatenate(counts)[order], starts)
+    joined, order = _sorted_pairs(joined >> _NODE_BITS, joined & _NODE_MASK)
+    starts = run_starts(joined)
+    before = offsets_of(np.concatenate(counts)[order])
+    return joined[starts], np.diff(before[starts], append=before[-1])
