@@ -2,8 +2,9 @@
 
 The trunk is the broadcast tree of frequent contexts, and a token's stem is its longest context
 there. A branch is a context one token longer than its stem, with all contexts that end in it. One
-shard holds a whole branch, so it lacks only the probabilities of words in the stem. No branch is
-hot, or it would be in the trunk. Words are known here by 64-bit hashes, as contexts are.
+shard holds a whole branch, and what its words cost in the stem, so it can tell by itself how the
+branch changes a token's probability. No branch is hot, or it would be in the trunk. Words are known
+here by 64-bit hashes, as contexts are.
 """
 
 from __future__ import annotations
@@ -17,24 +18,31 @@ import numpy as np
 import pyarrow as pa
 
 from searchlens.llm.batches import Record, extend_hash, offsets_of, run_starts
+from searchlens.llm.codebook import Codebook
 from searchlens.llm.context_tree import ROOT, ContextTree, Tokens
-from searchlens.llm.lookups import Lookup, examples_of, numbered
+from searchlens.llm.lookups import Lookup, numbered
 from searchlens.llm.word_shards import (
     Counts,
     distinct_pairs,
     in_dealt_order,
     narrowed,
     pack,
+    pack_runs,
     pair_keys,
     ranks_of,
+    split_keys,
+    tallied,
     unpack,
 )
 
+# A cost is a log10 probability in the trunk, as a whole multiple of this.
+LOG_UNIT = -(2.0**-26)
+
 CODED_WORDS = [("codes", pa.binary()), ("uncoded", pa.binary())]
 WINDOWS = pa.schema(
     [("shard", pa.int64()), *CODED_WORDS, ("stems", pa.binary()), ("reach", pa.binary())]
 )
-_ARRAYS = ("depth", "context", "parent", "stems", "runs", "nodes", "counts")
+_ARRAYS = ("depth", "context", "parent", "stems", "runs", "nodes", "counts", "costs")
 BRANCHES = pa.schema(
     [("shard", pa.int64()), *CODED_WORDS, *((name, pa.binary()) for name in _ARRAYS)]
 )
@@ -64,12 +72,12 @@ class Windows(NamedTuple):
     def deepen(
         self, places: np.ndarray, suffixes: np.ndarray, depth: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The places whose context reaches so many words beyond the stem, and that context."""
+        """Which of the places have a context so many words beyond the stem, and that context."""
         if depth == len(self.codes):
             return places[:0], suffixes[:0]
         codes = self.codes[depth][places]
         reach = np.flatnonzero(codes != 0)
-        return places[reach], extend_hash(suffixes[reach], self.hashes.take(codes[reach]))
+        return reach, extend_hash(suffixes[reach], self.hashes.take(codes[reach]))
 
 
 @dataclass(frozen=True)
@@ -84,25 +92,29 @@ class Routing:
     trunk: ContextTree
     max_depth: int
     shards: int
-    codebook: np.ndarray
+    codebook: Codebook
 
-    def deal(self, tokens: Tokens, stems: np.ndarray) -> tuple[np.ndarray, list[Record]]:
-        """Each token's pile, by which the parcels list the tokens, and the parcels.
+    def deal(
+        self, tokens: Tokens, stems: np.ndarray, codes: np.ndarray, texts: np.ndarray | None = None
+    ) -> list[Record]:
+        """The parcels, with the number of each token's text if ``texts`` has those.
 
-        The last pile, which is not sent, has the tokens whose whole context is in the trunk.
+        Tokens whose whole context is in the trunk go on a last pile, which is not sent.
         """
         rows, depths = self.max_depth + 1, narrowed(self.trunk.depth)
         depth = depths.take(stems)
         width = np.minimum(tokens.position + 1, self.max_depth) - depth
-        older = tokens.hashes.take(np.arange(-1, len(tokens) - 1) - depth, mode="wrap")
-        shard = extend_hash(self.trunk.context.take(stems), older).astype(np.uint32) % self.shards
+        older = np.arange(-1, len(tokens) - 1) - depth
+        older = tokens.hashes.astype(np.uint32).take(older, mode="wrap")
+        shard = extend_hash(self.trunk.context, 0).astype(np.uint32).take(stems) + older
+        shard -= shard // self.shards * self.shards
         pile = shard.view(np.int32) * rows + (self.max_depth - width)
         pile[width == 0] = self.shards * rows
         sizes = np.bincount(pile, minlength=self.shards * rows + 1)[:-1]
         reach = sizes.reshape(self.shards, rows).cumsum(axis=1)[:, ::-1].astype("<i8")
         places, offsets = in_dealt_order(pile), offsets_of(reach[:, 0])
         # Each parcel picks from all over these arrays, so they are kept narrow for the CPU's cache.
-        codes, stems, parcels = narrowed(self.codes_of(tokens.hashes)), narrowed(stems), []
+        codes, stems, parcels = narrowed(codes), narrowed(stems), []
         for number in np.flatnonzero(reach[:, 0]):
             own = places[offsets[number] : offsets[number + 1]]
             own_stems, own_reach = stems.take(own), reach[number]
@@ -112,16 +124,19 @@ class Routing:
             own_codes = codes.take(window)
             uncoded = tokens.hashes[window[np.flatnonzero(own_codes == 0)]]
             parcel = {"shard": number, "stems": pack(own_stems), "reach": own_reach.tobytes()}
+            if texts is not None:
+                parcel["texts"] = pack_runs(texts.take(own))
             parcels.append(parcel | _coded(own_codes, uncoded))
-        return pile, parcels
+        return parcels
 
     def windows(self, parcels: Iterable[Record]) -> Windows:
         parcels = list(parcels)
         offsets = offsets_of([tokens_in(parcel) for parcel in parcels])
         codes = np.zeros((self.max_depth + 1, offsets[-1]), np.int32)
-        hashes, known = [self._word_of_code], len(self._word_of_code)
+        hashes, known = [self.codebook.hashes], len(self.codebook.hashes)
         for first, parcel in zip(offsets, parcels):
-            own, uncoded = unpack(parcel["codes"]), np.frombuffer(parcel["uncoded"], "<i8")
+            own = unpack(parcel["codes"], np.int32)
+            uncoded = np.frombuffer(parcel["uncoded"], "<i8")
             own[np.flatnonzero(own == 0)] = np.arange(known, known + len(uncoded))
             hashes.append(uncoded)
             known += len(uncoded)
@@ -130,135 +145,154 @@ class Routing:
         stems = np.concatenate([unpack(parcel["stems"]) for parcel in parcels])
         return Windows(stems, codes, np.concatenate(hashes), offsets)
 
-    def codes_of(self, words: np.ndarray) -> np.ndarray:
-        return self._code_of_word.find(words) + 1
-
     def encode(self, words: np.ndarray) -> Record:
-        codes = self.codes_of(words)
+        codes = self.codebook.codes_of(words)
         return _coded(codes, words[codes == 0])
 
     def decode(self, record: Record) -> np.ndarray:
         codes = unpack(record["codes"])
-        words = self._word_of_code[codes]
+        words = self.codebook.hashes[codes]
         words[codes == 0] = np.frombuffer(record["uncoded"], "<i8")
         return words
 
-    @cached_property
-    def _code_of_word(self) -> Lookup:
-        return Lookup(self.codebook)
-
-    @cached_property
-    def _word_of_code(self) -> np.ndarray:
-        return np.append(0, self.codebook)
-
 
 @dataclass(frozen=True)
 class Branches:
     """One shard's contexts, their stems, and how often each word followed them.
 
-    The root of ``tree`` stands for all stems, so that depths count from the trunk.
+    The root of ``tree`` stands for all stems, so that depths count from the trunk. Words are in the
+    order of their word shards, and the nodes of depth 1 in that of their stems. Once pruned,
+    ``costs`` has the cost of each of the ``stem_pairs``.
     """
 
     tree: ContextTree
     stems: np.ndarray
     counts: Counts
+    costs: np.ndarray
 
     @classmethod
-    def grow(cls, windows: Windows, trunk: ContextTree, min_count: int) -> Branches:
+    def grow(
+        cls, windows: Windows, trunk: ContextTree, min_count: int, word_shards: int
+    ) -> Branches:
         """Count what follows every context that precedes at least ``min_count`` of the tokens."""
-        places, contexts = np.arange(len(windows.stems)), windows.branches(trunk)
-        node, word = np.zeros((2, len(places)), np.int64)
+        number, shown = numbered(windows.hashes)
+        by_shard = in_dealt_order(windows.hashes[shown] % word_shards)
+        words = windows.hashes[shown[by_shard]]
+        word_of_code = ranks_of(by_shard).astype(np.int32).take(number)
+        places, suffixes = np.arange(len(windows.stems)), windows.stems
         nodes, keys = np.zeros((4, 1), np.int64), []
         for depth in range(1, len(windows.codes)):
-            example = examples_of(contexts)
-            is_common = np.bincount(example) >= max(min_count, 1)
-            common, stay = np.flatnonzero(is_common), np.flatnonzero(is_common[example])
-            shown = places[common]
-            new = np.full(len(shown), depth), contexts[common], node[shown], windows.stems[shown]
-            number = np.empty(len(example), np.int32)
-            number[common] = nodes.shape[1] + np.arange(len(common))
-            nodes, places = np.hstack([nodes, new]), places[stay]
-            node[places] = own = number[example[stay]]
+            codes = windows.codes[depth]
+            if depth > 1:
+                reaches = (codes := codes.take(places)) != 0
+                places, suffixes, codes = places[reaches], suffixes[reaches], codes[reaches]
+            pairs, sizes, pair = distinct_pairs(suffixes, word_of_code.take(codes))
+            common = np.flatnonzero(sizes >= min_count)
+            suffix, older = split_keys(pairs[common])
             if depth == 1:
-                words = windows.words(places)
-                word[places], distinct = numbered(words)
-            keys.append(pair_keys(word[places], own))
-            places, contexts = windows.deepen(places, contexts[stay], depth + 1)
-        keys = np.sort(np.concatenate(keys))
-        starts = run_starts(keys)
-        counts = Counts(words[distinct], keys[starts], np.diff(starts, append=len(keys)))
-        return cls(ContextTree(*nodes[:3]), nodes[3], counts)
+                context, parent, stem = trunk.context[suffix], np.full_like(suffix, ROOT), suffix
+            else:
+                context, parent, stem = nodes[1, suffix], suffix, nodes[3, suffix]
+            node_of_pair = np.full(len(pairs), ROOT, np.int32)
+            node_of_pair[common] = nodes.shape[1] + np.arange(len(common))
+            new = np.full_like(suffix, depth), extend_hash(context, words[older]), parent, stem
+            nodes, node = np.hstack([nodes, new]), node_of_pair.take(pair)
+            stay = np.flatnonzero(node != ROOT)
+            places, suffixes = places.take(stay), node.take(stay).astype(np.int64)
+            word = word_of_code.take(windows.codes[0].take(places)).astype(np.int64)
+            keys.append(pair_keys(word, suffixes))
+        counts = Counts(words, *tallied(np.concatenate(keys)))
+        return cls(ContextTree(*nodes[:3]), nodes[3], counts, np.empty(0, np.int64))
 
     @classmethod
     def read(cls, record: Record, routing: Routing) -> Branches:
-        *tree, stems, runs, nodes, counts = (unpack(record[name]) for name in _ARRAYS)
+        *tree, stems, runs, nodes, counts, costs = (unpack(record[name]) for name in _ARRAYS)
         counts = Counts.of_runs(routing.decode(record), runs, nodes, counts)
-        return cls(ContextTree(*tree), stems, counts)
+        return cls(ContextTree(*tree), stems, counts, costs)
 
     def record(self, shard: int, routing: Routing) -> Record:
         tree, counts = self.tree, self.counts
         runs = np.bincount(counts.word, minlength=len(counts.words))
         entries = runs[runs > 0], counts.node, counts.counts
-        arrays = map(pack, (tree.depth, tree.context, tree.parent, self.stems, *entries))
+        arrays = [*map(pack, (tree.depth, tree.context, tree.parent, self.stems, *entries))]
+        arrays.append(pack(self.costs, noisy=3))
         words = routing.encode(counts.words[runs > 0])
         return {"shard": shard, **words, **dict(zip(_ARRAYS, arrays))}
 
-    def stem_pairs(self, word_shards: int) -> tuple[Counts, np.ndarray]:
-        """The distinct pairs of word and stem by word shard, and that of each entry of depth 1."""
-        counts = self.counts
-        by_shard, node = in_dealt_order(counts.words % word_shards), counts.node
-        at = np.flatnonzero(self.tree.depth[node] == 1)
-        word, stem = ranks_of(by_shard)[counts.word[at]], self.stems[node[at]]
-        keys, entries, pair_of_entry = distinct_pairs(word, stem)
-        return Counts(counts.words[by_shard], keys, entries), pair_of_entry
+    @cached_property
+    def stem_pairs(self) -> Counts:
+        """The pairs of word and stem, each with the length of its run of entries of depth 1."""
+        word, node = split_keys(self.counts.keys.take(self._entries(1)))
+        keys = pair_keys(word, self.stems.take(node))
+        starts = run_starts(keys)
+        return Counts(self.counts.words, keys.take(starts), np.diff(starts, append=len(keys)))
 
-    def pruned(self, in_stem: np.ndarray, smoothed: Smoothing, min_divergence: float) -> Branches:
+    def pruned(
+        self, in_stem: np.ndarray, costs: np.ndarray, smoothed: Smoothing, min_divergence: float
+    ) -> Branches:
         """Only the contexts that diverge from their suffix, and their suffixes.
 
-        ``in_stem`` has the probability in the stem, one token left out, of each entry of depth 1.
+        For each of the ``stem_pairs``, ``in_stem`` has its probability with one token left out, and
+        ``costs`` its cost with none left out.
         """
         tree, counts, (tokens, types) = self.tree, self.counts, self._sizes
-        word, node, others = counts.word, counts.node, counts.counts - 1
-        chance, in_suffix = np.empty((2, len(node)))
+        node, runs = counts.node, self.stem_pairs.counts
+        chance, divergence = np.empty(len(node)), np.zeros(len(tree))
         for depth in tree.depths:
-            at = np.flatnonzero(tree.depth[node] == depth)
-            own, rest = node[at], others[at]
+            at = self._entries(depth)
+            own, count = node.take(at), counts.counts.take(at)
             if depth == 1:
-                in_suffix[at] = in_stem
+                in_suffix = np.repeat(in_stem, runs)
             else:
-                in_suffix[at] = chance[counts.place_of(word[at], tree.parent[own])]
-            chance[at] = smoothed(rest, tokens[own] - 1, types[own] - (rest == 0), in_suffix[at])
-        divergence = np.bincount(node, counts.counts * np.log(chance / in_suffix), len(tree))
+                in_suffix = chance[counts.places_in_suffix(at, tree)]
+            sizes = tokens.take(own) - 1, types.take(own) - (count == 1)
+            chance[at] = in_own = smoothed(count - 1, *sizes, in_suffix)
+            divergence += np.bincount(own, count * np.log(in_own / in_suffix), len(tree))
         kept = tree.with_suffixes(divergence > min_divergence * tokens)
         number, at = offsets_of(kept), kept[node]
+        kept_of_pair = np.diff(offsets_of(at[self._entries(1)])[offsets_of(runs)])
         return Branches(
             ContextTree(tree.depth[kept], tree.context[kept], number[tree.parent[kept]]),
             self.stems[kept],
-            Counts(counts.words, pair_keys(word[at], number[node[at]]), counts.counts[at]),
+            Counts(counts.words, pair_keys(counts.word[at], number[node[at]]), counts.counts[at]),
+            costs[kept_of_pair > 0],
         )
 
-    def terms(
-        self, windows: Windows, trunk: ContextTree, smoothed: Smoothing
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the tokens that have a context here, and two terms for each.
+    def gains(self, windows: Windows, trunk: ContextTree, smoothed: Smoothing) -> np.ndarray:
+        """By how much each token's log10 probability here exceeds that in its stem.
 
-        Such a token's probability is the first plus the second times that in its stem.
+        A word that a branch never saw gets a fixed share of its probability in the stem, so that
+        its gain is the same whatever it costs there.
         """
-        tokens, types = self._sizes
-        places, contexts = np.arange(len(windows.stems)), windows.branches(trunk)
-        own, weight = np.zeros(len(places)), np.ones(len(places))
-        word, branched = np.empty_like(places), places[:0]
+        (tokens, types), (counts, costs) = self._sizes, self._per_entry
+        contexts, factor = windows.branches(trunk), np.ones(len(windows.stems))
         for depth in self.tree.depths:
             node = self.tree.nodes_of(contexts)
             known = np.flatnonzero(node > ROOT)
-            places, node = places[known], node[known]
+            node = node[known]
             if depth == 1:
-                word[places], branched = self._words.find(windows.words(places)), places
-            count, sizes = self.counts.count_of(word[places], node), (tokens[node], types[node])
-            own[places] = smoothed(count, *sizes, own[places])
-            weight[places] = smoothed(0, *sizes, weight[places])
-            places, contexts = windows.deepen(places, contexts[known], depth + 1)
-        return branched, np.stack([own[branched], weight[branched]])
+                places, word = known, self._words.find(windows.words(known))
+                entry = self.counts.place_of(word, node)
+                chance = in_stem = np.exp(costs.take(entry) * (LOG_UNIT * np.log(10)))
+            else:
+                at = reach[known]
+                places, word, chance, in_stem = places[at], word[at], chance[at], in_stem[at]
+                entry = self.counts.place_of(word, node)
+            chance = smoothed(counts.take(entry), tokens.take(node), types.take(node), chance)
+            factor[places] = chance / in_stem
+            reach, contexts = windows.deepen(places, contexts[known], depth + 1)
+        return np.log10(factor)
+
+    def _entries(self, depth: int) -> np.ndarray:
+        first, end = np.searchsorted(self.tree.depth, [depth, depth + 1])
+        return np.flatnonzero((self.counts.node >= first) & (self.counts.node < end))
+
+    @cached_property
+    def _per_entry(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each entry's count and, at depth 1, its cost in the stem; then zeros for no entry."""
+        costs = np.zeros(len(self.counts.keys) + 1, np.int64)
+        costs[self._entries(1)] = np.repeat(self.costs, self.stem_pairs.counts)
+        return np.append(self.counts.counts, 0), costs
 
     @cached_property
     def _sizes(self) -> tuple[np.ndarray, np.ndarray]:
@@ -276,4 +310,4 @@ def tokens_in(parcel: Record) -> int:
 
 
 def _coded(codes: np.ndarray, uncoded: np.ndarray) -> Record:
-    return {"codes": pack(codes), "uncoded": uncoded.astype("<i8").tobytes()}
+    return {"codes": pack(codes, noisy=1), "uncoded": uncoded.astype("<i8").tobytes()}

@@ -14,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from searchlens.llm.batches import Columns, extend_hash, ranges
-from searchlens.llm.lookups import Lookup, examples_of
+from searchlens.llm.batches import Columns, extend_hash, offsets_of, run_starts
+from searchlens.llm.lookups import ABSENT, Lookup
 from searchlens.llm.token_keys import token_keys
 
 ROOT = 0
@@ -33,35 +33,47 @@ class Tokens:
 
     def __init__(self, texts: pa.Array) -> None:
         self.hashes, self.tails, self.lengths = token_keys(pc.ascii_lower(texts))
-        self.position = ranges(0, self.lengths).astype(np.int32)
+        self.position = np.arange(len(self), dtype=np.int32)
+        self.position -= np.repeat(offsets_of(self.lengths)[:-1].astype(np.int32), self.lengths)
 
     def __len__(self) -> int:
         return len(self.hashes)
 
-    def shortest_contexts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All places, the empty suffix at each, and the context of one token."""
+    def shortest_contexts(self) -> np.ndarray:
+        """The context of one token at every place."""
         # Before the first text comes the end token of the last.
-        return np.arange(len(self)), np.zeros(len(self), np.int64), np.roll(self.hashes, 1)
+        return np.roll(self.hashes, 1)
 
     def deepen(
         self, places: np.ndarray, suffixes: np.ndarray, depth: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The places that have a context of this depth, its suffix there, and the context."""
-        reaches = self.position[places] >= depth - 1
-        places, suffixes = places[reaches], suffixes[reaches]
-        return places, suffixes, extend_hash(suffixes, self.hashes[places - depth])
+        """Where a context of this depth may be frequent, its suffix there, and the context.
+
+        ``places`` are all that have a frequent context of one token less. No context is more
+        frequent than its older tokens are, so the place before must be among them too.
+        """
+        is_after = np.zeros(len(self) + 1, bool)
+        is_after[1:][places] = True
+        is_after[offsets_of(self.lengths)] = False
+        follows = np.flatnonzero(is_after[places])
+        places, suffixes = places.take(follows), suffixes.take(follows)
+        return places, suffixes, extend_hash(suffixes, self.hashes.take(places - depth))
 
     def frequent_contexts(self, max_depth: int, min_share: float) -> Columns:
         """The contexts before at least this share of these tokens, the empty one included."""
-        found = [np.array([[0], [0], [0], [len(self)]])]
-        places, suffixes, contexts = self.shortest_contexts()
+        found, contexts = [np.array([[0], [0], [0], [len(self)]])], self.shortest_contexts()
+        places, suffixes = np.arange(len(self)), np.zeros(len(self), np.int64)
         for depth in range(1, max_depth + 1):
-            example = examples_of(contexts)
-            counts = np.bincount(example)
-            is_frequent = counts >= min_share * len(self)
-            shown, stay = np.flatnonzero(is_frequent), np.flatnonzero(is_frequent[example])
+            in_order = np.sort(contexts)
+            starts = run_starts(in_order)
+            counts = np.diff(starts, append=len(contexts))
+            chosen = np.flatnonzero(counts >= min_share * len(self))
+            frequent = in_order[starts[chosen]]
+            number = Lookup(frequent).find(contexts)
+            stay, shown = np.flatnonzero(number != ABSENT), np.empty_like(chosen)
+            shown[number.take(stay)] = stay
             depths = np.full(len(shown), depth)
-            found.append(np.stack([depths, contexts[shown], suffixes[shown], counts[shown]]))
+            found.append(np.stack([depths, frequent, suffixes[shown], counts[chosen]]))
             places, suffixes, contexts = self.deepen(places[stay], contexts[stay], depth + 1)
         return dict(zip(SIGHTINGS.names, np.hstack(found)))
 
@@ -96,15 +108,17 @@ class ContextTree:
         return self._lookup.find(contexts)
 
     def states(self, tokens: Tokens) -> np.ndarray:
-        """For each token, the node of the longest context in the tree that precedes it."""
-        state = np.full(len(tokens), ROOT, np.int32)
-        places, _, contexts = tokens.shortest_contexts()
-        for depth in self.depths:
+        """For each token, the node of its longest context in this tree of frequent ones."""
+        contexts = tokens.shortest_contexts()
+        state = np.maximum(self.nodes_of(contexts), ROOT)
+        places = np.flatnonzero(state > ROOT)
+        contexts = contexts.take(places)
+        for depth in self.depths[1:]:
+            places, _, contexts = tokens.deepen(places, contexts, depth)
             node = self.nodes_of(contexts)
             known = np.flatnonzero(node > ROOT)
-            places = places[known]
+            places, contexts = places[known], contexts[known]
             state[places] = node[known]
-            places, _, contexts = tokens.deepen(places, contexts[known], depth + 1)
         return state
 
     def with_suffixes(self, chosen: np.ndarray) -> np.ndarray:

@@ -7,22 +7,25 @@ word frequencies.
 
 Frequent contexts form a trunk of at most ``2 * max_depth / min_share`` nodes, which is broadcast.
 The vocabulary and the counts of what follows them stay in a table that is sharded by word. All
-other contexts, however many, stay with their counts in a table of branches, sharded by context. To
-score a slice of texts, the word shards are asked about its distinct pairs of word and state, the
-branch shards about the contexts that reach beyond the trunk, and the answers are added up per text.
+other contexts, however many, stay with their counts in a table of branches, sharded by context.
+
+A token's log probability is that in the trunk plus what its branch gains on it. So a slice of texts
+sends its tokens to both kinds of shard, and each shard answers with just one sum per text. Common
+words in the empty context are scored on the spot, from their broadcast counts.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import pairwise
+from itertools import batched, chain, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +41,18 @@ from searchlens.llm.batches import (
     offsets_of,
     records_of,
     run_starts,
+    text_slices,
+)
+from searchlens.llm.branches import (
+    BRANCHES,
+    CODED_WORDS,
+    LOG_UNIT,
+    WINDOWS,
+    Branches,
+    Routing,
+    tokens_in,
 )
-from searchlens.llm.branches import BRANCHES, CODED_WORDS, WINDOWS, Branches, Routing, tokens_in
+from searchlens.llm.codebook import COMMON_WORDS, Codebook
 from searchlens.llm.context_tree import ROOT, SIGHTINGS, ContextTree, Tokens
 from searchlens.llm.frames import materialize, texts_of
 from searchlens.llm.lookups import Lookup
@@ -47,44 +60,47 @@ from searchlens.llm.word_shards import (
     COUNTS,
     Counts,
     Sharding,
-    in_dealt_order,
+    narrowed,
     pack,
     pack_floats,
+    pack_runs,
+    pack_words,
     shards_for,
     unpack,
     unpack_floats,
+    unpack_runs,
     unpack_words,
 )
 from searchlens.session import new_shared_folder
 from searchlens.sources.files import Files
 
-# Log probabilities in the trunk travel as whole multiples of this.
-_LOG_UNIT = -(2.0**-26)
-
 # These trade memory, disk and time against each other, and do not change any score.
 _BRANCH_SHARD_TOKENS = 1 << 21
 _CODEBOOK_WORDS = 1 << 18
 _PORTION_TOKENS = 1 << 23
-_MOST_PORTIONS = 6
+_MOST_PORTIONS = 2
 _ANSWERED_TOKENS = 1 << 16
+_ANSWERS_AT_ONCE = 64
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_SWITCHES = (
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
+)
 
 _ADDRESS = [("origin", pa.int64()), ("slice", pa.binary()), ("part", pa.int64())]
-_LAYOUTS = pa.schema(
-    [*_ADDRESS, ("doc_ids", pa.list_(pa.int64()))]
-    + [(name, pa.binary()) for name in ("lengths", "pairs", "piles")]
+# The sums of an answer are the last one or all of these, each for all of its texts.
+_SUMS = ("n_known", "base_score", "score")
+_ANSWERS = pa.schema(
+    [*_ADDRESS, ("parts", pa.int64()), ("doc_ids", pa.list_(pa.int64()))]
+    + [(name, pa.binary()) for name in ("lengths", "texts", "sums")]
 )
-_QUESTIONS = pa.schema([*_ADDRESS, *(field for field in COUNTS if field.name != "counts")])
-_BRANCH_QUESTIONS = pa.schema([*_ADDRESS, *WINDOWS])
-_PREPARED = pa.unify_schemas([_LAYOUTS, _QUESTIONS, _BRANCH_QUESTIONS])
-_ANSWERS = pa.schema([*_ADDRESS, *((name, pa.binary()) for name in ("runs", "seen", "costs"))])
-_BRANCH_ANSWERS = pa.schema([*_ADDRESS, ("branched", pa.binary()), ("terms", pa.binary())])
+_QUESTIONS = pa.schema([*_ANSWERS, *WINDOWS, *map(COUNTS.field, ("slot", "words", "nodes"))])
 _STEM_ADDRESS = [("shard", pa.int64()), ("part", pa.int64())]
 _STEM_QUESTIONS = pa.schema(
     [*_STEM_ADDRESS, *CODED_WORDS, *map(COUNTS.field, ("slot", "runs", "nodes"))]
 )
-_STEM_ANSWERS = pa.schema([*_STEM_ADDRESS, ("chances", pa.binary())])
+_STEM_ANSWERS = pa.schema([*_STEM_ADDRESS, ("chances", pa.binary()), ("costs", pa.binary())])
 _SCORES = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "n_tokens", "n_known")]
     + [(name, pa.float64()) for name in ("base_score", "score")]
@@ -146,33 +162,40 @@ class Nodes:
 
     def probabilities(self, counts: Counts, word: np.ndarray, state: np.ndarray) -> np.ndarray:
         """The probability of each word in its state."""
-        count, inner = counts.count_of(word, state), state != ROOT
-        result = self.base(count)
-        if inner.any():
-            node = state[inner]
-            in_suffix = self.probabilities(counts, word[inner], self.tree.parent[node])
-            tokens, types = self.tokens[node], self.types[node]
-            result[inner] = self.smoothed(count[inner], tokens, types, in_suffix)
-        return result
+        return self._from_root(counts, word, state, self.base(counts.in_root.take(word)))
+
+    def _from_root(
+        self, counts: Counts, word: np.ndarray, state: np.ndarray, chance: np.ndarray
+    ) -> np.ndarray:
+        """Turn probabilities in the empty context into those in the states, in place."""
+        inner = np.flatnonzero(state != ROOT)
+        if len(inner):
+            word, node = word[inner], state[inner]
+            in_suffix = self._from_root(counts, word, self.tree.parent.take(node), chance[inner])
+            tokens, types = self.tokens.take(node), self.types.take(node)
+            chance[inner] = self.smoothed(counts.count_of(word, node), tokens, types, in_suffix)
+        return chance
 
     def divergences(self, counts: Counts) -> np.ndarray:
         """Per entry, its part of ``tokens * KL(context || suffix)``, each token left out in turn.
 
         Plain relative frequencies would make any context look telling, as most words are rare.
         """
-        chance, in_suffix = self.left_out(counts)
+        chance, in_suffix = self.chances(counts, left_out=1)
         return counts.counts * np.log(chance / in_suffix)
 
-    def left_out(self, counts: Counts) -> tuple[np.ndarray, np.ndarray]:
-        """Per entry, its probability in its context and in the suffix, with one token left out."""
-        node, others = counts.node, counts.counts - 1
-        in_suffix = counts.place_of(counts.word, self.tree.parent[node])
-        chance = self.base(others, left_out=1)
+    def chances(self, counts: Counts, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Per entry, its probability in its context and in the suffix, some tokens left out."""
+        in_suffix = self.base(counts.in_root - left_out, left_out).take(counts.word)
+        chance, depths = in_suffix.copy(), narrowed(self.tree.depth).take(counts.node)
         for depth in self.tree.depths:
-            at = np.flatnonzero(self.tree.depth[node] == depth)
-            tokens, types = self.tokens[node[at]] - 1, self.types[node[at]] - (others[at] == 0)
-            chance[at] = self.smoothed(others[at], tokens, types, chance[in_suffix[at]])
-        return chance, chance[in_suffix]
+            at = np.flatnonzero(depths == depth)
+            if depth > 1:
+                in_suffix[at] = chance[counts.places_in_suffix(at, self.tree)]
+            node, others = counts.node.take(at), counts.counts.take(at) - left_out
+            tokens, types = self.tokens.take(node) - left_out, self.types.take(node) - (others == 0)
+            chance[at] = self.smoothed(others, tokens, types, in_suffix.take(at))
+        return chance, in_suffix
 
 
 @dataclass(frozen=True)
@@ -200,14 +223,16 @@ class SuffixTreeModel:
         any length are taken whole, and other columns are ignored whatever their names.
         """
         spark, texts = docs.sparkSession, _salted_texts(docs, id_col, text_col)
-        with _shuffles_released(spark):
+        with _parcel_shuffles(spark):
             tree, sharding = _candidates(texts, settings)
             counts = materialize(_count(texts, tree, sharding))
             nodes = _test_trunk(counts, tree, sharding, settings)
             routing = _routing(counts, nodes)
             shared, routes = broadcast(spark, nodes), broadcast(spark, routing)
-            with _stored_meanwhile(_grow_branches(texts, routes, settings.min_count)) as grown:
-                branches = materialize(_prune_branches(grown, counts, shared, routes))
+            growing = _grow_branches(texts, routes, settings.min_count, sharding.shards)
+            with _stored_meanwhile(growing) as grown:
+                replicas = _replicas(counts, sharding)
+                branches = materialize(_prune_branches(grown, replicas, shared, routes))
             retained = tree.with_suffixes(nodes.retained | _is_stem(branches, tree))
         return cls(replace(nodes, retained=retained), counts, routing, branches)
 
@@ -226,53 +251,55 @@ class SuffixTreeModel:
         whole, and other columns are ignored whatever their names.
 
         Questions and answers take several times the disk of their texts. So a large model scores
-        the rows in a few portions, and reads ``docs``, which must not change, once for each.
+        the rows in two portions, and reads ``docs``, which must not change, once for each.
         """
         spark, texts = docs.sparkSession, _salted_texts(docs, id_col, text_col)
         shared, routes = broadcast(spark, self.nodes), broadcast(spark, self.routing)
         count = min(self.train_tokens // _PORTION_TOKENS + 1, _MOST_PORTIONS)
         portions = (texts.where(F.pmod(F.xxhash64("salt"), count) == n) for n in range(count))
-        with _shuffles_released(spark):
+        with _parcel_shuffles(spark):
             scores = [self._score_portion(portion, shared, routes) for portion in portions]
         return _stacked(*scores)
 
     def _score_portion(self, texts: DataFrame, shared: Broadcast, routes: Broadcast) -> DataFrame:
-        asked = map_texts(texts, lambda batch: _ask(shared.value, routes.value, batch), _PREPARED)
-        with _stored_meanwhile(asked) as prepared:
-            questions = prepared.where(F.col("slot").isNotNull()).select(*_QUESTIONS.names)
-            windows = prepared.where(F.col("shard").isNotNull()).select(*_BRANCH_QUESTIONS.names)
-            layouts = prepared.where(F.col("part") < 0).select(*_LAYOUTS.names)
-            of_trunk = _ask_word_shards(
-                questions, self.counts, shared, lambda rows: _answer(shared.value, rows), _ANSWERS
-            )
-            of_branches = map_groups(
-                _stacked(windows, self.branches),
-                "shard",
-                lambda _, records: _answer_in_branches(shared.value, routes.value, records),
-                _BRANCH_ANSWERS,
-                F.col("counts").isNull(),
-                task=F.col("shard"),
-            )
-            scores = map_groups(
-                _stacked(of_trunk, of_branches, layouts),
-                "slice",
-                lambda _, records: _add_up(shared.value, records),
-                _SCORES,
-                F.col("part"),
-                task=F.col("origin"),
-            )
-            return materialize(scores)
+        asked = map_batches(texts, lambda rows: _ask(shared.value, routes.value, rows), _QUESTIONS)
+        slots = self.nodes.sharding.shards + len(self.nodes.sharding.extra)
+        # A slice's own part has no shard, and passes through a task that is running anyway.
+        recipient = F.coalesce("slot", F.col("shard") + slots, -1 - F.col("origin") % slots)
+        rows = _stacked(asked, _replicas(self.counts, self.nodes.sharding), self.branches)
+        answers = map_groups(
+            rows.withColumn("recipient", recipient),
+            "recipient",
+            lambda _, records: _answer(shared.value, routes.value, records),
+            _ANSWERS,
+            F.col("counts").isNull(),
+            task=F.abs("recipient"),
+        )
+        scores = map_groups(
+            answers,
+            "slice",
+            lambda _, records: _add_up(records),
+            _SCORES,
+            F.col("part"),
+            task=F.col("origin"),
+        )
+        return materialize(scores)
 
 
 @contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each shuffle when its query ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _parcel_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each shuffle when its query ends, not at some later garbage collection.
+
+    Also have it redo the readers of a shuffle if a retried task has packed its rows differently.
+    """
+    before = {name: spark.conf.get(name) for name in _SHUFFLE_SWITCHES}
+    for name in before:
+        spark.conf.set(name, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 @contextmanager
@@ -326,7 +353,7 @@ def _count(texts: DataFrame, tree: ContextTree, sharding: Sharding) -> DataFrame
 
     def in_slice(batch: pa.RecordBatch) -> Columns:
         tokens = Tokens(batch["text"])
-        _, parcels = sharding.deal(tokens, batch["salt"].to_numpy(), shared.value.states(tokens))
+        parcels = sharding.deal(tokens, batch["salt"].to_numpy(), shared.value.states(tokens))
         return columns_of((pairs.record(slot) for slot, pairs in parcels.items()), COUNTS)
 
     def in_replica(slot: int, records: Iterator[Record]) -> Iterator[Columns]:
@@ -378,15 +405,15 @@ def _test_trunk(
 
 def _routing(counts: DataFrame, nodes: Nodes) -> Routing:
     """Choose enough branch shards for each to fit a task, and short codes for common words."""
+    per_shard = -(-_CODEBOOK_WORDS // nodes.sharding.shards)
 
-    def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def common_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard in map(Counts.read, records_of(batches)):
-            yield {"word": _hashes(shard), "count": shard.in_root[:-1]}
+            common = np.argsort(shard.in_root[:-1])[-per_shard:]
+            yield dict(zip(COMMON_WORDS.names, [*shard.words[common].T, shard.in_root[common]]))
 
-    words = map_batches(counts, vocabulary, pa.schema({"word": pa.int64(), "count": pa.int64()}))
-    coded = words.orderBy(F.desc("count"), "word").limit(_CODEBOOK_WORDS).toArrow()["word"]
-    needed = int(nodes.tokens[ROOT]) // _BRANCH_SHARD_TOKENS + 1
-    shards, codebook = max(nodes.sharding.shards, needed), coded.unique().to_numpy()
+    codebook = Codebook.of(map_batches(counts, common_words, COMMON_WORDS).toArrow())
+    shards = max(nodes.sharding.shards, int(nodes.tokens[ROOT]) // _BRANCH_SHARD_TOKENS + 1)
     return Routing(nodes.tree, nodes.settings.max_depth, shards, codebook)
 
 
@@ -394,17 +421,19 @@ def _hashes(counts: Counts) -> np.ndarray:
     return np.ascontiguousarray(counts.words[:, 0])
 
 
-def _grow_branches(texts: DataFrame, routes: Broadcast, min_count: int) -> DataFrame:
+def _grow_branches(
+    texts: DataFrame, routes: Broadcast, min_count: int, word_shards: int
+) -> DataFrame:
     """Every context beyond the trunk that has the minimum count, with what follows it."""
 
     def in_slice(batch: pa.RecordBatch) -> Columns:
-        tokens = Tokens(batch["text"])
-        _, parcels = routes.value.deal(tokens, routes.value.trunk.states(tokens))
-        return columns_of(parcels, WINDOWS)
+        routing, tokens = routes.value, Tokens(batch["text"])
+        stems, codes = routing.trunk.states(tokens), routing.codebook.codes_of(tokens.hashes)
+        return columns_of(routing.deal(tokens, stems, codes), WINDOWS)
 
     def in_shard(shard: int, parcels: Iterator[Record]) -> Iterator[Columns]:
         routing = routes.value
-        grown = Branches.grow(routing.windows(parcels), routing.trunk, min_count)
+        grown = Branches.grow(routing.windows(parcels), routing.trunk, min_count, word_shards)
         yield columns_of([grown.record(shard, routing)], BRANCHES)
 
     parcels = map_texts(texts.select("text"), in_slice, WINDOWS)
@@ -412,7 +441,7 @@ def _grow_branches(texts: DataFrame, routes: Broadcast, min_count: int) -> DataF
 
 
 def _prune_branches(
-    grown: DataFrame, counts: DataFrame, shared: Broadcast, routes: Broadcast
+    grown: DataFrame, replicas: DataFrame, shared: Broadcast, routes: Broadcast
 ) -> DataFrame:
     """Test the branches for divergence, with their stems' probabilities from the word shards."""
 
@@ -423,28 +452,38 @@ def _prune_branches(
 
     def answer(records: Iterator[Record]) -> Iterator[Columns]:
         shard = Counts.read(next(records))
-        known, (chance, _) = Lookup(_hashes(shard)), shared.value.left_out(shard)
+        known, (chance, _) = Lookup(_hashes(shard)), shared.value.chances(shard, left_out=1)
+        costs = narrowed(_costs(shared.value.chances(shard)[0]).astype(np.int64))
         for record in records:
             word = np.repeat(known.find(routes.value.decode(record)), unpack(record["runs"]))
-            chances = chance[shard.place_of(word, unpack(record["nodes"]))]
-            yield columns_of([record | {"chances": pack_floats(chances)}], _STEM_ANSWERS)
+            at = shard.place_of(word, unpack(record["nodes"]))
+            found = {"chances": pack_floats(chance[at]), "costs": pack(costs[at], noisy=3)}
+            yield columns_of([record | found], _STEM_ANSWERS)
 
     def prune(shard: int, records: Iterator[Record]) -> Iterator[Columns]:
         nodes, branches = shared.value, Branches.read(next(records), routes.value)
-        chances = np.concatenate([[], *(unpack_floats(record["chances"]) for record in records)])
-        _, pair = branches.stem_pairs(nodes.sharding.shards)
-        pruned = branches.pruned(chances[pair], nodes.smoothed, nodes.settings.min_divergence)
+        answers = list(records)
+        chances = np.concatenate([[], *(unpack_floats(answer["chances"]) for answer in answers)])
+        costs = np.concatenate([branches.costs, *(unpack(answer["costs"]) for answer in answers)])
+        pruned = branches.pruned(chances, costs, nodes.smoothed, nodes.settings.min_divergence)
         yield columns_of([pruned.record(shard, routes.value)], BRANCHES)
 
-    questions = map_batches(grown, ask, _STEM_QUESTIONS)
-    rows = _stacked(grown, _ask_word_shards(questions, counts, shared, answer, _STEM_ANSWERS))
+    answers = map_groups(
+        _stacked(map_batches(grown, ask, _STEM_QUESTIONS), replicas),
+        "slot",
+        lambda _, records: answer(records),
+        _STEM_ANSWERS,
+        F.col("counts").isNull(),
+        task=F.col("slot"),
+    )
+    rows = _stacked(grown, answers)
     order = F.col("part").asc_nulls_first()
     return map_groups(rows, "shard", prune, BRANCHES, order, task=F.col("shard"))
 
 
 def _ask_about_stems(sharding: Sharding, routing: Routing, record: Record) -> Iterator[Record]:
     """A branch shard's pairs of word and stem, as one question for each shard of words."""
-    pairs, _ = Branches.read(record, routing).stem_pairs(sharding.shards)
+    pairs = Branches.read(record, routing).stem_pairs
     word_shard, stems, runs = pairs.words % sharding.shards, pairs.node, np.bincount(pairs.word)
     offsets = offsets_of(runs)
     for part, (first, end) in enumerate(pairwise([*run_starts(word_shard), len(runs)])):
@@ -469,120 +508,143 @@ def _is_stem(branches: DataFrame, tree: ContextTree) -> np.ndarray:
     return np.isin(np.arange(len(tree)), stems.distinct().toArrow()["stem"].to_numpy())
 
 
-def _ask(nodes: Nodes, routing: Routing, batch: pa.RecordBatch) -> Columns:
-    """A slice's questions to both kinds of shard, and its layout: each token's pair and pile."""
-    tokens = Tokens(batch["text"])
-    address = {"origin": TaskContext.get().partitionId(), "slice": uuid.uuid4().bytes}
-    stems = nodes.tree.states(tokens)
-    states = nodes.tree.longest_marked(nodes.retained)[stems]
-    pair_of_token, by_slot = nodes.sharding.deal(tokens, batch["salt"].to_numpy(), states)
-    pile_of_token, parcels = routing.deal(tokens, stems)
-    questions = [*(pairs.question(slot) for slot, pairs in by_slot.items()), *parcels]
-    records = ({**address, "part": part, **asked} for part, asked in enumerate(questions))
-    layout = {
-        "doc_ids": batch["doc_id"].to_pylist(),
-        "lengths": pack(tokens.lengths),
-        "pairs": pack(pair_of_token),
-        "piles": pack(pile_of_token),
-    }
-    return columns_of([{**address, "part": -1, **layout}, *records], _PREPARED)
-
-
-def _ask_word_shards(
-    questions: DataFrame,
-    counts: DataFrame,
-    shared: Broadcast,
-    answer: Callable[[Iterator[Record]], Iterator[Columns]],
-    schema: pa.Schema,
-) -> DataFrame:
-    """Stream each slot's counts, and then the questions for it, through ``answer``."""
-    replicas = map_batches(counts, lambda rows: _replicate(shared.value, rows), COUNTS)
-    return map_groups(
-        _stacked(questions, replicas),
-        "slot",
-        lambda _, records: answer(records),
-        schema,
-        F.col("counts").isNull(),
-        task=F.col("slot"),
+def _replicas(counts: DataFrame, sharding: Sharding) -> DataFrame:
+    """Each shard's counts, once for each of its slots."""
+    further = F.transform(
+        F.lit(sharding.extra.tolist()).cast("array<bigint>"),
+        lambda shard, number: F.when(shard == F.col("slot"), number + sharding.shards),
     )
-
-
-def _replicate(nodes: Nodes, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for shard in records_of(batches):
-        for slot in nodes.sharding.slots_of(shard["slot"]):
-            yield columns_of([shard | {"slot": slot}], COUNTS)
-
-
-def _answer(nodes: Nodes, records: Iterator[Record]) -> Iterator[Columns]:
-    """Each asked word's count and each pair's cost. The shard's counts, if any, come first."""
-    counts = Counts(np.empty((0, 2), np.int64), *np.empty((2, 0), np.int64))
+    slots = F.array_prepend(F.array_compact(further).cast("array<bigint>"), F.col("slot"))
+    return counts.withColumn("slot", F.explode(slots))
+
+
+def _costs(chances: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(chances) / LOG_UNIT)
+
+
+def _ask(nodes: Nodes, routing: Routing, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The numbered parts of each slice, under a name that a retried task gives it again."""
+    origin = TaskContext.get().partitionId()
+    for number, batch in enumerate(text_slices(batches)):
+        name = xxhash.xxh3_128_digest(np.append(batch["salt"], [origin, number]).tobytes())
+        parts = _parts_of(nodes, routing, batch)
+        address = {"origin": origin, "slice": name, "parts": len(parts)}
+        records = ({**address, "part": part, **record} for part, record in enumerate(parts))
+        yield columns_of(records, _QUESTIONS)
+
+
+def _parts_of(nodes: Nodes, routing: Routing, batch: pa.RecordBatch) -> list[Record]:
+    """A slice's texts with what the codebook tells of their sums, and its questions to shards."""
+    tokens, codebook = Tokens(batch["text"]), routing.codebook
+    stems, codes = nodes.tree.states(tokens), codebook.codes_of(tokens.hashes)
+    texts = np.repeat(narrowed(np.arange(len(batch))), tokens.lengths)
+    questions = routing.deal(tokens, stems, codes, texts)
+
+    # Unlike a branch, the trunk tells words apart by their tails too.
+    codes *= codebook.tails.take(codes) == tokens.tails
+    states = narrowed(nodes.tree.longest_marked(nodes.retained)).take(stems)
+    is_settled = (codes != 0) & (states == ROOT)
+    asked = np.flatnonzero(~is_settled)
+    asked_codes, states, texts = narrowed(codes.take(asked)), states.take(asked), texts.take(asked)
+    salts = batch["salt"].to_numpy().astype(np.uint32).take(texts)
+    for slot, own in nodes.sharding.places_by_slot(tokens.hashes.take(asked), salts):
+        own_codes = asked_codes.take(own)
+        uncoded = asked.take(own[own_codes == 0])
+        words = pack_words(np.column_stack([tokens.hashes[uncoded], tokens.tails[uncoded]]))
+        question = {"slot": slot, "codes": pack(own_codes, noisy=1), "words": words}
+        questions.append(question | {"nodes": pack(states[own]), "texts": pack_runs(texts[own])})
+
+    starts = offsets_of(tokens.lengths)[:-1]
+    in_root = np.log10(nodes.base(codebook.counts)) * (codebook.counts > 0)
+    costs = np.rint(in_root / LOG_UNIT).astype(np.uint32).take(codes) * is_settled
+    sums = (
+        np.add.reduceat(codes != 0, starts, dtype=float),
+        np.add.reduceat(in_root.take(codes), starts),
+        np.add.reduceat(costs, starts, dtype=float) * LOG_UNIT,
+    )
+    rows = {"doc_ids": batch["doc_id"].to_pylist(), "lengths": pack(tokens.lengths)}
+    return [rows | {"sums": np.array(sums, "<f8").tobytes()}, *questions]
+
+
+def _answer(nodes: Nodes, routing: Routing, records: Iterator[Record]) -> Iterator[Columns]:
+    """Answer a shard's questions, which follow its counts if it has any. Other parts pass."""
+    first = next(records)
+    held = None if first["counts"] is None else first
+    questions = records if held else chain([first], records)
+    if first["slot"] is not None:
+        answers = _answer_in_trunk(nodes, routing.codebook, held, questions)
+    elif first["shard"] is not None and held:
+        answers = _answer_in_branches(nodes, routing, Branches.read(held, routing), questions)
+    else:
+        answers = questions
+    return (columns_of(some, _ANSWERS) for some in batched(answers, _ANSWERS_AT_ONCE))
+
+
+def _answer_in_trunk(
+    nodes: Nodes, codebook: Codebook, held: Record | None, questions: Iterator[Record]
+) -> Iterator[Record]:
+    """Per text, the asked tokens' score in the trunk, and the base of those without a code."""
+    nothing = Counts(np.empty((0, 2), np.int64), *np.empty((2, 0), np.int64))
+    counts = Counts.read(held) if held else nothing
     known = Lookup(*counts.words.T)
-    for record in records:
-        if record["counts"] is not None:
-            counts = Counts.read(record)
-            known = Lookup(*counts.words.T)
-            continue
-        word = known.find(*unpack_words(record["words"]).T)
-        word_of_pair = np.repeat(word, unpack(record["runs"]))
-        chances = nodes.probabilities(counts, word_of_pair, unpack(record["nodes"]))
-        seen = counts.in_root[word]
-        costs = np.rint(np.log10(chances) / _LOG_UNIT)
-        yield columns_of([record | {"seen": pack(seen), "costs": pack(costs)}], _ANSWERS)
+    word_of_code = known.find(codebook.hashes, codebook.tails)
+    for question in questions:
+        codes, (texts, runs) = unpack(question["codes"]), unpack_runs(question["texts"])
+        word, uncoded = word_of_code.take(codes), np.flatnonzero(codes == 0)
+        word[uncoded] = known.find(*unpack_words(question["words"]).T)
+        costs = _costs(nodes.probabilities(counts, word, unpack(question["nodes"])))
+        score = _per_text(costs, texts, runs) * LOG_UNIT
+        seen, of_uncoded = counts.in_root[word[uncoded]], np.repeat(texts, runs)[uncoded]
+        n_known = np.bincount(of_uncoded, seen > 0, len(score))
+        base_score = np.bincount(of_uncoded, np.log10(nodes.base(seen)), len(score))
+        yield question | _packed_sums(n_known, base_score, score)
 
 
 def _answer_in_branches(
-    nodes: Nodes, routing: Routing, records: Iterator[Record]
-) -> Iterator[Columns]:
-    """What the branches make of each token's probability. The shard's own, if any, come first."""
-    root = np.zeros(1, np.int64)
-    branches = Branches(ContextTree(root, root, root), root, Counts(*np.empty((3, 0), np.int64)))
+    nodes: Nodes, routing: Routing, branches: Branches, questions: Iterator[Record]
+) -> Iterator[Record]:
+    """Per text, what the asked tokens gain in these branches."""
 
     def answer(parcels: list[Record]) -> Iterator[Record]:
         windows = routing.windows(parcels)
-        places, terms = branches.terms(windows, nodes.tree, nodes.smoothed)
-        is_branched = np.zeros(len(windows.stems), np.uint8)
-        is_branched[places] = 1
-        cuts = windows.offsets[1:-1]
-        parts = np.split(is_branched, cuts), np.hsplit(terms, np.searchsorted(places, cuts))
-        for parcel, marks, own in zip(parcels, *parts):
-            yield parcel | {"branched": pack(marks), "terms": pack_floats(own)}
+        gains = branches.gains(windows, nodes.tree, nodes.smoothed)
+        for parcel, own in zip(parcels, np.split(gains, windows.offsets[1:-1])):
+            yield parcel | _packed_sums(_per_text(own, *unpack_runs(parcel["texts"])))
 
     waiting, tokens = [], 0
-    for record in records:
-        if record["counts"] is not None:
-            branches = Branches.read(record, routing)
-            continue
-        waiting.append(record)
-        tokens += tokens_in(record)
+    for question in questions:
+        waiting.append(question)
+        tokens += tokens_in(question)
         if tokens >= _ANSWERED_TOKENS:
-            yield columns_of(answer(waiting), _BRANCH_ANSWERS)
+            yield from answer(waiting)
             waiting, tokens = [], 0
     if waiting:
-        yield columns_of(answer(waiting), _BRANCH_ANSWERS)
-
-
-def _add_up(nodes: Nodes, records: Iterator[Record]) -> Iterator[Columns]:
-    """The sums of a slice's texts, from its layout and its answers in the order of asking."""
-    layout, *answers = records
-    runs, seen, costs = (
-        np.concatenate([unpack(answer[name]) for answer in answers if not answer["terms"]])
-        for name in ("runs", "seen", "costs")
-    )
-    lengths, pair_of_token = unpack(layout["lengths"]), unpack(layout["pairs"])
-    scores = (costs * _LOG_UNIT)[pair_of_token]
-    if parts := [answer for answer in answers if answer["terms"]]:
-        own, weight = np.hstack([unpack_floats(part["terms"]).reshape(2, -1) for part in parts])
-        is_branched = np.concatenate([unpack(part["branched"]) > 0 for part in parts])
-        places = in_dealt_order(unpack(layout["piles"]))[np.flatnonzero(is_branched)]
-        scores[places] = np.log10(own + weight * 10 ** scores[places])
-
-    def per_text(per_token: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(per_token, offsets_of(lengths)[:-1])
-
-    yield {
-        "doc_id": layout["doc_ids"],
-        "n_tokens": lengths,
-        "n_known": per_text(np.repeat(np.sign(seen), runs)[pair_of_token]),
-        "base_score": per_text(np.repeat(np.log10(nodes.base(seen)), runs)[pair_of_token]),
-        "score": per_text(scores),
-    }
+        yield from answer(waiting)
+
+
+def _per_text(values: np.ndarray, texts: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Sum values that come in runs, each from one text, by the number of the text."""
+    return np.bincount(texts, np.add.reduceat(values, offsets_of(runs)[:-1]))
+
+
+def _packed_sums(*sums: np.ndarray) -> Record:
+    """The numbers of the texts for which any sum is not zero, and their sums."""
+    table = np.array(sums, "<f8")
+    texts = np.flatnonzero(table.any(axis=0))
+    return {"texts": pack(np.diff(texts, prepend=0)), "sums": table.take(texts, axis=1).tobytes()}
+
+
+def _add_up(records: Iterator[Record]) -> Iterator[Columns]:
+    """The sums of a slice's texts, from its own part and then the answers to all others."""
+    own, *answers = records
+    if len(answers) + 1 != own["parts"]:
+        raise RuntimeError("the documents changed while they were being scored")
+    lengths = unpack(own["lengths"])
+    table = np.frombuffer(own["sums"], "<f8").reshape(len(_SUMS), -1).copy()
+    for answer in filter(itemgetter("sums"), answers):
+        texts = np.cumsum(unpack(answer["texts"]))
+        more = np.frombuffer(answer["sums"], "<f8").reshape(-1, len(texts))
+        for sums, values in zip(table[-len(more) :], more):
+            sums[texts] += values
+    columns = {"doc_id": own["doc_ids"], "n_tokens": lengths, **dict(zip(_SUMS, table))}
+    yield columns | {"n_known": columns["n_known"].astype(np.int64)}

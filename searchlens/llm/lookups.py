@@ -12,15 +12,15 @@ from functools import reduce
 import numpy as np
 
 ABSENT = -1
-_CROWDED = -2
 
 # The arrays for this many keys stay in the CPU's cache.
-_BLOCK_KEYS = 1 << 16
+_BLOCK_KEYS = 1 << 15
 
 
 def examples_of(*keys: np.ndarray, attempt: int = 0) -> np.ndarray:
     """For each key the place of an equal one, the same place for all that are equal."""
-    slots, table = _scattered(keys, len(keys[0]) // 2, attempt)
+    places = np.arange(len(keys[0]), dtype=np.int32)
+    slots, table = _scattered(keys, len(places) // 2, attempt, places)
     example = table.take(slots).astype(np.int64)
     others = np.flatnonzero(_differ(keys, example, keys))
     if len(others):
@@ -38,48 +38,55 @@ def numbered(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Lookup:
-    """The places of some keys."""
+    """The places of some keys. The earlier a key comes, the sooner it is found.
+
+    A slot holds twice the place of its first key, plus one if it has turned other keys away.
+    """
 
     def __init__(self, *keys: np.ndarray) -> None:
-        self._keys, self._tables = keys, []
-        places = np.arange(len(keys[0]), dtype=np.int32)
-        while len(places):
+        self._keys, self._tables = list(map(np.ascontiguousarray, keys)), []
+        keys = [column[::-1] for column in keys]
+        entries = np.arange(2 * len(keys[0]) - 2, -1, -2, dtype=np.int32)
+        while len(entries):
             attempt = len(self._tables)
-            slots, table = _scattered(keys, len(places) * (2 + 2 * attempt), attempt, places)
+            slots, table = _scattered(keys, len(entries) * (2 + 2 * attempt), attempt, entries)
             owner = table.take(slots)
-            lost = np.flatnonzero(owner != places)
-            table[slots[lost[_differ(self._keys, owner[lost], _at(keys, lost))]]] = _CROWDED
-            again = np.flatnonzero(table.take(slots) == _CROWDED)
-            keys, places = _at(keys, again), places[again]
+            lost = np.flatnonzero(owner != entries)
+            lost = lost[_differ(self._keys, owner[lost] >> 1, _at(keys, lost))]
+            table[slots[lost]] = owner[lost] | 1
+            keys, entries = _at(keys, lost), entries[lost]
             self._tables.append(table)
 
     def find(self, *keys: np.ndarray) -> np.ndarray:
         """The place of each key, or ``ABSENT``."""
         if not self._tables:
             return np.full(len(keys[0]), ABSENT)
-        places = np.empty(len(keys[0]), np.int64)
-        for first in range(0, len(places), _BLOCK_KEYS):
-            place, *block = (column[first : first + _BLOCK_KEYS] for column in (places, *keys))
-            place[:] = self._owners(block, 0)
-            place |= ABSENT * _differ(self._keys, place, block).view(np.int8)
-        return places
+        return self._find(keys, 0)
 
-    def _owners(self, keys: Sequence[np.ndarray], attempt: int) -> np.ndarray:
+    def _find(self, keys: Sequence[np.ndarray], attempt: int) -> np.ndarray:
         table = self._tables[attempt]
-        owner = table.take(_slots(keys, len(table), attempt))
-        (again,) = (owner == _CROWDED).nonzero()
+        places, goes_on = np.empty(len(keys[0]), np.int64), np.empty(len(keys[0]), bool)
+        for first in range(0, len(places), _BLOCK_KEYS):
+            at = slice(first, first + _BLOCK_KEYS)
+            place, block = places[at], [column[at] for column in keys]
+            entry = table.take(_slots(block, len(table), attempt), mode="wrap")
+            place[:] = entry >> 1
+            missed = _differ(self._keys, place, block).view(np.int8)
+            place |= ABSENT * missed
+            goes_on[at] = entry.astype(np.int8) & missed
+        (again,) = goes_on.nonzero()
         if len(again):
-            owner[again] = self._owners(_at(keys, again), attempt + 1)
-        return owner
+            places[again] = self._find(_at(keys, again), attempt + 1)
+        return places
 
 
 def _scattered(
-    keys: Sequence[np.ndarray], least_slots: int, attempt: int, places: np.ndarray | None = None
+    keys: Sequence[np.ndarray], least_slots: int, attempt: int, entries: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each key's slot, and per slot the place of one of its keys."""
-    table = np.full(1 << max(least_slots.bit_length(), 14), ABSENT, np.int32)
+    """Each key's slot, and per slot the entry of its last key, or zero."""
+    table = np.zeros(1 << max(least_slots.bit_length(), 14), np.int32)
     slots = _slots(keys, len(table), attempt)
-    table[slots] = np.arange(len(slots), dtype=np.int32) if places is None else places
+    table[slots] = entries
     return slots, table
 
 

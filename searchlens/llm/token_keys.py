@@ -34,29 +34,35 @@ def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    nothing, space = (pa.scalar(text, pa.large_binary()) for text in (b"", b" "))
-    spaced = pc.binary_join_element_wise(nothing, texts.cast(pa.large_binary()), space)
+    # A further word holds the place of each end token.
+    nothing, end, space = (pa.scalar(text, pa.large_binary()) for text in (b"", b".", b" "))
+    spaced = pc.binary_join_element_wise(nothing, texts.cast(pa.large_binary()), end, space)
     offsets = np.frombuffer(spaced.buffers()[1], np.int64, len(texts) + 1)
-    padding = np.full(_SPELLED_BYTES, _SPACE, np.uint8)
+    padding = np.full(16 + -offsets[-1] % 8, _SPACE, np.uint8)
     data = np.append(np.frombuffer(spaced.buffers()[2], np.uint8, offsets[-1]), padding)
     in_word = (data != _SPACE) & (data - _TAB > _RETURN - _TAB)
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts, sizes = edges[::2] + 1, edges[1::2] - edges[::2]
     bounds = np.searchsorted(starts, offsets)
-    keys = _keys(data, np.insert(starts, bounds[1:], 0), np.insert(sizes, bounds[1:], 0))
-    return *keys, np.diff(bounds) + 1
+    sizes[bounds[1:] - 1] = 0
+    return *_keys(data, starts, sizes), np.diff(bounds)
+
+
+def _eight_bytes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The bytes from each start as a number. Two aligned reads are faster than one that is not."""
+    aligned, at, shift = data.view("<u8"), starts >> 3, ((starts & 7) << 3).view(np.uint64)
+    return aligned[at] >> shift | aligned[1:][at] << 64 - shift
 
 
 def _keys(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    eight_bytes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    heads, tails = eight_bytes[starts], np.zeros(len(starts), np.uint64)
+    heads, tails = _eight_bytes(data, starts), np.zeros(len(starts), np.uint64)
     tailed = np.flatnonzero(sizes > _HEAD_BYTES)
     rest = _FIRST_BYTES.take(sizes[tailed] - _HEAD_BYTES, mode="clip")
-    tails[tailed] = eight_bytes[starts[tailed] + _HEAD_BYTES] & rest
+    tails[tailed] = _eight_bytes(data, starts[tailed] + _HEAD_BYTES) & rest
 
     long, view = tailed[sizes[tailed] > _SPELLED_BYTES], memoryview(data)
-    spans = zip(starts[long].tolist(), sizes[long].tolist())
-    digests = b"".join(xxhash.xxh3_128_digest(view[at : at + size]) for at, size in spans)
+    spans = map(slice, starts[long].tolist(), (starts[long] + sizes[long]).tolist())
+    digests = b"".join(map(xxhash.xxh3_128_digest, map(view.__getitem__, spans)))
     heads[long], tails[long] = np.frombuffer(digests, "<u8").reshape(-1, 2).T
 
     # The head's last byte tells the size, since a word may end in zero bytes.

@@ -8,7 +8,8 @@ slice of texts has for one shard travels as one parcel of compressed arrays, eac
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+import struct
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -29,6 +30,9 @@ _NODE_BITS = 32
 _NODE_MASK = (1 << _NODE_BITS) - 1
 _MERGE_EVERY = 1 << 21
 
+# The number of byte planes, and how many of their bytes are not compressed.
+_HEADER = "<BI"
+
 
 def shards_for(tokens: int) -> int:
     """Some 50 shards for 100 million tokens, 500 for ten billion, and 8,192 at most.
@@ -63,10 +67,19 @@ class Sharding:
     def slots_of(self, shard: int) -> list[int]:
         return [shard, *range(*self.shards + np.searchsorted(self.extra, [shard, shard + 1]))]
 
-    def deal(
-        self, tokens: Tokens, salts: np.ndarray, states: np.ndarray
-    ) -> tuple[np.ndarray, dict[int, Counts]]:
-        """Each token's number among the distinct pairs of word and state, and those by slot.
+    def places_by_slot(
+        self, hashes: np.ndarray, salts: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """The places of the words that go to each slot, shard by shard. Salts pick the replicas."""
+        first_pile = offsets_of(np.bincount(self.extra, minlength=self.shards) + 1)
+        shard = hashes - hashes // self.shards * self.shards
+        pile = first_pile.take(shard) + salts % np.diff(first_pile).astype(np.uint32).take(shard)
+        slots = in_dealt_order(np.append(np.arange(self.shards), self.extra))
+        piles = np.split(in_dealt_order(pile), np.bincount(pile).cumsum()[:-1])
+        return ((slot, places) for slot, places in zip(slots, piles) if len(places))
+
+    def deal(self, tokens: Tokens, salts: np.ndarray, states: np.ndarray) -> dict[int, Counts]:
+        """By slot, how often each word came in each state.
 
         The salt of a token's text picks among a shard's replicas.
         """
@@ -78,7 +91,7 @@ class Sharding:
         replicas = (np.diff(first_extra) + 1).astype(np.uint32)[shard]
         replica = np.repeat(salts.astype(np.uint32), tokens.lengths) % replicas[cell]
         cell += replica * np.int64(len(shard))
-        keys, counts, pair_of_token = distinct_pairs(cell, states)
+        keys, counts = tallied(pair_keys(cell, states))
 
         bounds = np.append(run_starts(keys >> _NODE_BITS), len(keys))
         replica, word = np.divmod(keys[bounds[:-1]] >> _NODE_BITS, len(shard))
@@ -89,7 +102,7 @@ class Sharding:
             runs, own = np.diff(bounds[first : end + 1]), slice(bounds[first], bounds[end])
             nodes = keys[own] & _NODE_MASK
             parcels[slots[first]] = Counts.of_runs(words[first:end], runs, nodes, counts[own])
-        return pair_of_token, parcels
+        return parcels
 
 
 @dataclass(frozen=True)
@@ -134,23 +147,20 @@ class Counts:
         keys = [pair_keys(number[at:][part.word], part.node) for at, part in zip(firsts, parts)]
         return cls(words.take(shown, axis=0), *_summed(keys, [part.counts for part in parts]))
 
-    def question(self, slot: int) -> Record:
-        """The pairs of word and node, without their counts."""
+    def record(self, slot: int) -> Record:
         return {
             "slot": slot,
             "words": pack_words(self.words),
             "runs": pack(np.bincount(self.word)),
             "nodes": pack(self.node),
+            "counts": pack(self.counts),
         }
 
-    def record(self, slot: int) -> Record:
-        return self.question(slot) | {"counts": pack(self.counts)}
-
-    @property
+    @cached_property
     def word(self) -> np.ndarray:
         return self.keys >> _NODE_BITS
 
-    @property
+    @cached_property
     def node(self) -> np.ndarray:
         return self.keys & _NODE_MASK
 
@@ -170,6 +180,11 @@ class Counts:
             counts.append(amount)
         return Counts(self.words, *_summed(keys, counts))
 
+    def places_in_suffix(self, entries: np.ndarray, tree: ContextTree) -> np.ndarray:
+        """For each of these entries, that of the same word in the suffix of its context."""
+        suffixes = tree.parent[self.node[entries]]
+        return np.searchsorted(self.keys, pair_keys(self.word[entries], suffixes))
+
     def place_of(self, word: np.ndarray, node: np.ndarray) -> np.ndarray:
         return self._lookup.find(pair_keys(word, node))
 
@@ -185,25 +200,32 @@ class Counts:
         return Lookup(self.keys)
 
 
-def pack(numbers: np.ndarray) -> bytes:
-    """Compress integers byte plane by byte plane, without the planes that are all zero."""
+def pack(numbers: np.ndarray, noisy: int = 0) -> bytes:
+    """Compress integers byte plane by byte plane, without the planes that are all zero.
+
+    The lowest ``noisy`` planes are too varied to be worth the time, and stay as they are.
+    """
     if numbers.dtype.kind != "u":
         numbers = numbers.astype(np.int64, copy=False).view(np.uint64)
     width = max(-(-int(numbers.max(initial=0)).bit_length() // 8), 1)
-    numbers = numbers.astype(_unsigned_type(width), copy=False)
+    numbers, noisy = numbers.astype(_unsigned_type(width), copy=False), min(noisy, width - 1)
     planes = np.empty((width, len(numbers)), np.uint8)
     for byte in range(width):
         planes[byte] = numbers >> 8 * byte
-    return bytes([width]) + zstandard.compress(planes.ravel(), 1)
+    header = struct.pack(_HEADER, width, noisy * len(numbers))
+    return b"".join([header, planes[:noisy].ravel(), zstandard.compress(planes[noisy:].ravel(), 1)])
 
 
-def unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    numbers = planes[-1].astype(_unsigned_type(len(planes)))
+def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
+    width, plain = struct.unpack_from(_HEADER, packed)
+    body = memoryview(packed)[struct.calcsize(_HEADER) :]
+    planes = b"".join([body[:plain], zstandard.decompress(body[plain:])])
+    planes = np.frombuffer(planes, np.uint8).reshape(width, -1)
+    numbers = planes[-1].astype(_unsigned_type(width))
     for plane in planes[-2::-1]:
         numbers <<= 8
         numbers |= plane
-    return numbers.astype(np.int64)
+    return numbers.astype(dtype)
 
 
 def pack_floats(values: np.ndarray) -> bytes:
@@ -214,6 +236,22 @@ def unpack_floats(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), "<f8")
 
 
+def pack_runs(numbers: np.ndarray) -> bytes:
+    """Compress runs of equal numbers that mostly rise by little, as their steps and lengths."""
+    starts = run_starts(numbers)
+    steps, lengths = runs = np.empty((2, len(starts)), np.int64)
+    steps[:], lengths[:-1], lengths[-1:] = numbers[starts], starts[1:], len(numbers)
+    runs[:, 1:] -= runs[:, :-1]
+    steps[:] = steps << 1 ^ steps >> 63
+    return pack(runs.ravel())
+
+
+def unpack_runs(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each run, and its length."""
+    steps, lengths = unpack(packed).reshape(2, -1)
+    return np.cumsum(steps >> 1 ^ -(steps & 1)), lengths
+
+
 def pack_words(words: np.ndarray) -> bytes:
     """The number of words, their hashes, which would not compress, and their packed tails."""
     hashes, tails = words.T
@@ -229,6 +267,17 @@ def pair_keys(word: np.ndarray, node: np.ndarray | int) -> np.ndarray:
     return (word << _NODE_BITS) | node
 
 
+def split_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return keys >> _NODE_BITS, keys & _NODE_MASK
+
+
+def tallied(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and how often each occurs. Sorts ``keys`` in place."""
+    keys.sort()
+    starts = run_starts(keys)
+    return keys[starts], np.diff(starts, append=len(keys))
+
+
 def distinct_pairs(word: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted keys of the distinct pairs, how often each occurs, and each pair's key number."""
     keys, order = _sorted_pairs(word, node)
@@ -241,7 +290,14 @@ def distinct_pairs(word: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.n
 
 def in_dealt_order(parcel: np.ndarray) -> np.ndarray:
     """The places of these small numbers in ascending order, equal ones as they come."""
-    return np.argsort(narrowed(parcel), kind="stable")
+    place_bits = len(parcel).bit_length()
+    dtype = np.uint32 if int(parcel.max(initial=0)).bit_length() + place_bits <= 32 else np.int64
+    carried = parcel.astype(dtype)
+    carried <<= place_bits
+    carried |= np.arange(len(parcel), dtype=dtype)
+    carried.sort()
+    carried &= (1 << place_bits) - 1
+    return carried.astype(np.int64, copy=False)
 
 
 def ranks_of(order: np.ndarray) -> np.ndarray:
@@ -267,16 +323,22 @@ def _sorted_pairs(word: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.nd
         order = np.lexsort([node, word])
         return pair_keys(word, node)[order], order
     # Sorting numbers that carry their place is several times faster than sorting the places.
-    carried = (word << node_bits | node) << place_bits | np.arange(len(word))
+    carried, order = word << node_bits, np.arange(len(word))
+    carried |= node
+    carried <<= place_bits
+    carried |= order
     carried.sort()
-    order = carried & ((1 << place_bits) - 1)
+    np.bitwise_and(carried, (1 << place_bits) - 1, out=order)
     carried >>= place_bits
-    return pair_keys(carried >> node_bits, carried & ((1 << node_bits) - 1)), order
+    keys = carried >> node_bits
+    keys <<= _NODE_BITS
+    carried &= (1 << node_bits) - 1
+    keys |= carried
+    return keys, order
 
 
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    joined = np.concatenate(keys)
-    joined, order = _sorted_pairs(joined >> _NODE_BITS, joined & _NODE_MASK)
+    joined, order = _sorted_pairs(*split_keys(np.concatenate(keys)))
     starts = run_starts(joined)
     before = offsets_of(np.concatenate(counts)[order])
     return joined[starts], np.diff(before[starts], append=before[-1])

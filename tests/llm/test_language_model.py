@@ -12,7 +12,7 @@ import pytest
 from searchlens.llm import language_model
 from searchlens.llm.branches import Branches
 from searchlens.llm.language_model import SuffixTreeModel, TreeSettings
-from searchlens.llm.word_shards import Counts, pack, unpack
+from searchlens.llm.word_shards import Counts, pack, pack_runs, unpack, unpack_runs
 from tests.llm.building import ODD_ROWS, documents, lowered, numbered, prose, words
 
 
@@ -168,3 +168,10 @@ def test_no_documents(spark, model):
 @pytest.mark.parametrize("numbers", [[0], [255, 256], [-1, 2**63 - 1, -(2**63)]])
 def test_packed_numbers_round_trip(numbers):
     assert unpack(pack(np.array(numbers))).tolist() == numbers
+
+
+@pytest.mark.parametrize("numbers", [[], [0], [3, 3, 70_000, 2, 2, 2, 3]])
+def test_noisy_numbers_and_runs_round_trip(numbers):
+    values = np.array(numbers, np.uint32)
+    assert unpack(pack(values, noisy=3)).tolist() == numbers
+    assert np.repeat(*unpack_runs(pack_runs(values))).tolist() == numbers
