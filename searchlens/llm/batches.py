@@ -86,7 +86,16 @@ def map_groups(
 
 
 def records_of(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
-    return (record for batch in batches for record in batch.to_pylist())
+    """Each row by column name. Lists of 32-bit numbers stay arrays, as they can be long."""
+
+    def values(column: pa.Array) -> Iterable:
+        if column.type == pa.list_(pa.int32()):
+            return column.to_numpy(zero_copy_only=False)
+        return column.to_pylist()
+
+    for batch in batches:
+        names = batch.column_names
+        yield from (dict(zip(names, row)) for row in zip(*map(values, batch.columns)))
 
 
 def columns_of(records: Iterable[Record], schema: pa.Schema) -> Columns:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -95,11 +96,17 @@ class Routing:
     codebook: Codebook
 
     def deal(
-        self, tokens: Tokens, stems: np.ndarray, codes: np.ndarray, texts: np.ndarray | None = None
+        self,
+        tokens: Tokens,
+        stems: np.ndarray,
+        codes: np.ndarray,
+        texts: np.ndarray,
+        skipped: np.ndarray | bool = False,
     ) -> list[Record]:
-        """The parcels, with the number of each token's text if ``texts`` has those.
+        """The parcels, with the number of each token's text from ``texts``.
 
-        Tokens whose whole context is in the trunk go on a last pile, which is not sent.
+        Tokens that are ``skipped``, or whose whole context is in the trunk, go on a last pile,
+        which is not sent.
         """
         rows, depths = self.max_depth + 1, narrowed(self.trunk.depth)
         depth = depths.take(stems)
@@ -109,7 +116,7 @@ class Routing:
         shard = extend_hash(self.trunk.context, 0).astype(np.uint32).take(stems) + older
         shard -= shard // self.shards * self.shards
         pile = shard.view(np.int32) * rows + (self.max_depth - width)
-        pile[width == 0] = self.shards * rows
+        pile[(width == 0) | skipped] = self.shards * rows
         sizes = np.bincount(pile, minlength=self.shards * rows + 1)[:-1]
         reach = sizes.reshape(self.shards, rows).cumsum(axis=1)[:, ::-1].astype("<i8")
         places, offsets = in_dealt_order(pile), offsets_of(reach[:, 0])
@@ -124,8 +131,7 @@ class Routing:
             own_codes = codes.take(window)
             uncoded = tokens.hashes[window[np.flatnonzero(own_codes == 0)]]
             parcel = {"shard": number, "stems": pack(own_stems), "reach": own_reach.tobytes()}
-            if texts is not None:
-                parcel["texts"] = pack_runs(texts.take(own))
+            parcel["texts"] = pack_runs(texts.take(own))
             parcels.append(parcel | _coded(own_codes, uncoded))
         return parcels
 
@@ -173,14 +179,17 @@ class Branches:
     @classmethod
     def grow(
         cls, windows: Windows, trunk: ContextTree, min_count: int, word_shards: int
-    ) -> Branches:
-        """Count what follows every context that precedes at least ``min_count`` of the tokens."""
+    ) -> tuple[Branches, list[np.ndarray]]:
+        """Count what follows every context that precedes at least ``min_count`` of the tokens.
+
+        Also returns, per parcel, each token's entry in its longest such context, or ``ABSENT``.
+        """
         number, shown = numbered(windows.hashes)
         by_shard = in_dealt_order(windows.hashes[shown] % word_shards)
         words = windows.hashes[shown[by_shard]]
         word_of_code = ranks_of(by_shard).astype(np.int32).take(number)
         places, suffixes = np.arange(len(windows.stems)), windows.stems
-        nodes, keys = np.zeros((4, 1), np.int64), []
+        nodes, keys, longest = np.zeros((4, 1), np.int64), [], np.full(len(places), ROOT, np.int32)
         for depth in range(1, len(windows.codes)):
             codes = windows.codes[depth]
             if depth > 1:
@@ -201,8 +210,13 @@ class Branches:
             places, suffixes = places.take(stay), node.take(stay).astype(np.int64)
             word = word_of_code.take(windows.codes[0].take(places)).astype(np.int64)
             keys.append(pair_keys(word, suffixes))
-        counts = Counts(words, *tallied(np.concatenate(keys)))
-        return cls(ContextTree(*nodes[:3]), nodes[3], counts, np.empty(0, np.int64))
+            longest[places] = suffixes
+            del pairs, sizes, pair, node, stay, word
+        counts, entries = Counts(words, *tallied(np.concatenate(keys))), []
+        for first, end in pairwise(windows.offsets):
+            word = word_of_code.take(windows.codes[0, first:end]).astype(np.int64)
+            entries.append(counts.place_of(word, longest[first:end]).astype(np.int32))
+        return cls(ContextTree(*nodes[:3]), nodes[3], counts, np.empty(0, np.int64)), entries
 
     @classmethod
     def read(cls, record: Record, routing: Routing) -> Branches:
@@ -273,7 +287,7 @@ class Branches:
             if depth == 1:
                 places, word = known, self._words.find(windows.words(known))
                 entry = self.counts.place_of(word, node)
-                chance = in_stem = np.exp(costs.take(entry) * (LOG_UNIT * np.log(10)))
+                chance = in_stem = _chances(costs.take(entry))
             else:
                 at = reach[known]
                 places, word, chance, in_stem = places[at], word[at], chance[at], in_stem[at]
@@ -283,6 +297,25 @@ class Branches:
             reach, contexts = windows.deepen(places, contexts[known], depth + 1)
         return np.log10(factor)
 
+    def entry_gains(self, kept: np.ndarray, costs: np.ndarray, smoothed: Smoothing) -> np.ndarray:
+        """Per entry, what its word gains after its context once only the ``kept`` nodes are left.
+
+        ``costs`` has the cost of each of the ``stem_pairs``.
+        """
+        tree, counts, (tokens, types) = self.tree, self.counts, self._sizes
+        chance, in_stem = np.empty((2, len(counts.keys)))
+        for depth in tree.depths:
+            at = self._entries(depth)
+            if depth == 1:
+                chance[at] = in_stem[at] = np.repeat(_chances(costs), self.stem_pairs.counts)
+            else:
+                in_suffix = counts.places_in_suffix(at, tree)
+                chance[at], in_stem[at] = chance[in_suffix], in_stem[in_suffix]
+            at = at[kept[counts.node[at]]]
+            node = counts.node[at]
+            chance[at] = smoothed(counts.counts[at], tokens[node], types[node], chance[at])
+        return np.log10(chance / in_stem)
+
     def _entries(self, depth: int) -> np.ndarray:
         first, end = np.searchsorted(self.tree.depth, [depth, depth + 1])
         return np.flatnonzero((self.counts.node >= first) & (self.counts.node < end))
@@ -309,5 +342,9 @@ def tokens_in(parcel: Record) -> int:
     return int(np.frombuffer(parcel["reach"], "<i8")[0])
 
 
+def _chances(costs: np.ndarray) -> np.ndarray:
+    return np.exp(costs * (LOG_UNIT * np.log(10)))
+
+
 def _coded(codes: np.ndarray, uncoded: np.ndarray) -> Record:
     return {"codes": pack(codes, noisy=1), "uncoded": uncoded.astype("<i8").tobytes()}

@@ -12,6 +12,9 @@ other contexts, however many, stay with their counts in a table of branches, sha
 A token's log probability is that in the trunk plus what its branch gains on it. So a slice of texts
 sends its tokens to both kinds of shard, and each shard answers with just one sum per text. Common
 words in the empty context are scored on the spot, from their broadcast counts.
+
+Tokens with their contexts are most of what is shuffled. Those of the training texts reach the
+branch shards during the fit, so the shards answer for them then, and they need not travel again.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched, chain, pairwise
 from operator import itemgetter
 
@@ -27,7 +30,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searchlens.llm.batches import (
@@ -55,7 +58,7 @@ from searchlens.llm.branches import (
 from searchlens.llm.codebook import COMMON_WORDS, Codebook
 from searchlens.llm.context_tree import ROOT, SIGHTINGS, ContextTree, Tokens
 from searchlens.llm.frames import materialize, texts_of
-from searchlens.llm.lookups import Lookup
+from searchlens.llm.lookups import ABSENT, Lookup
 from searchlens.llm.word_shards import (
     COUNTS,
     Counts,
@@ -88,21 +91,27 @@ _SHUFFLE_SWITCHES = (
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
 )
 
-_ADDRESS = [("origin", pa.int64()), ("slice", pa.binary()), ("part", pa.int64())]
+_ADDRESS = pa.schema(
+    [("origin", pa.int64()), ("slice", pa.binary()), ("part", pa.int64()), ("parts", pa.int64())]
+)
 # The sums of an answer are the last one or all of these, each for all of its texts.
 _SUMS = ("n_known", "base_score", "score")
 _ANSWERS = pa.schema(
-    [*_ADDRESS, ("parts", pa.int64()), ("doc_ids", pa.list_(pa.int64()))]
+    [*_ADDRESS, *((name, pa.list_(pa.int64())) for name in ("doc_ids", "train_keys"))]
     + [(name, pa.binary()) for name in ("lengths", "texts", "sums")]
 )
-_QUESTIONS = pa.schema([*_ANSWERS, *WINDOWS, *map(COUNTS.field, ("slot", "words", "nodes"))])
+_PARCELS = pa.schema([*_ANSWERS, *WINDOWS])
+_QUESTIONS = pa.schema([*_PARCELS, *map(COUNTS.field, ("slot", "words", "nodes"))])
+# A row of these two is either a shard's branches or, if it names a slice, a part of that slice.
+_PRUNED = pa.schema([*BRANCHES, *_ANSWERS])
+_GROWN = pa.schema([*_PRUNED, *((name, pa.list_(pa.int32())) for name in ("entries", "per_text"))])
 _STEM_ADDRESS = [("shard", pa.int64()), ("part", pa.int64())]
 _STEM_QUESTIONS = pa.schema(
     [*_STEM_ADDRESS, *CODED_WORDS, *map(COUNTS.field, ("slot", "runs", "nodes"))]
 )
 _STEM_ANSWERS = pa.schema([*_STEM_ADDRESS, ("chances", pa.binary()), ("costs", pa.binary())])
 _SCORES = pa.schema(
-    [(name, pa.int64()) for name in ("doc_id", "n_tokens", "n_known")]
+    [(name, pa.int64()) for name in ("doc_id", "train_key", "n_tokens", "n_known")]
     + [(name, pa.float64()) for name in ("base_score", "score")]
 )
 
@@ -200,12 +209,16 @@ class Nodes:
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted trunk, and its counts and branches as stored tables with one row per shard."""
+    """A fitted trunk, and its counts and branches as stored tables with one row per shard.
+
+    ``gains`` has what the branches add to the score of each distinct training row.
+    """
 
     nodes: Nodes
     counts: DataFrame
     routing: Routing
     branches: DataFrame
+    gains: DataFrame
 
     @classmethod
     def fit(
@@ -222,7 +235,7 @@ class SuffixTreeModel:
         null or empty text has. A model of no documents gives every token probability 1. Texts of
         any length are taken whole, and other columns are ignored whatever their names.
         """
-        spark, texts = docs.sparkSession, _salted_texts(docs, id_col, text_col)
+        spark, texts = docs.sparkSession, _salted_texts(docs, id_col, text_col, F.lit(True))
         with _parcel_shuffles(spark):
             tree, sharding = _candidates(texts, settings)
             counts = materialize(_count(texts, tree, sharding))
@@ -232,16 +245,22 @@ class SuffixTreeModel:
             growing = _grow_branches(texts, routes, settings.min_count, sharding.shards)
             with _stored_meanwhile(growing) as grown:
                 replicas = _replicas(counts, sharding)
-                branches = materialize(_prune_branches(grown, replicas, shared, routes))
+                pruned = materialize(_prune_branches(grown, replicas, shared, routes))
+            branches = _branches_in(pruned)
             retained = tree.with_suffixes(nodes.retained | _is_stem(branches, tree))
-        return cls(replace(nodes, retained=retained), counts, routing, branches)
+        return cls(replace(nodes, retained=retained), counts, routing, branches, _gains_in(pruned))
 
     @property
     def train_tokens(self) -> int:
         return int(self.nodes.tokens[ROOT])
 
     def score(
-        self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
+        self,
+        docs: DataFrame,
+        *,
+        trained: Column | None = None,
+        id_col: str = "doc_id",
+        text_col: str = "text",
     ) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities of each whole text.
 
@@ -252,17 +271,43 @@ class SuffixTreeModel:
 
         Questions and answers take several times the disk of their texts. So a large model scores
         the rows in two portions, and reads ``docs``, which must not change, once for each.
+
+        If the model was fitted on most of the rows, give the condition that picks them as
+        ``trained``. They get the same scores from far fewer questions, so one portion is enough.
+        It is an error if the condition holds for a row that the model has not seen.
+        """
+        if trained is None:
+            texts = _salted_texts(docs, id_col, text_col, F.lit(False))
+            count = min(self.train_tokens // _PORTION_TOKENS + 1, _MOST_PORTIONS)
+            return self._score_portions(texts, count).drop("train_key")
+        texts = _salted_texts(docs, id_col, text_col, trained)
+        return self._with_gains(self._score_portions(texts, 1))
+
+    def _with_gains(self, scores: DataFrame) -> DataFrame:
+        """Complete the scores of training rows, which have asked the trunk only.
+
+        With both sides stored, adaptive execution can split a much repeated row over tasks.
         """
-        spark, texts = docs.sparkSession, _salted_texts(docs, id_col, text_col)
+        unseen = F.raise_error("a row is marked as trained, but the model was not fitted on it")
+        gain = F.when(F.col("train_key").isNull(), 0.0).otherwise(F.coalesce("gain", unseen))
+        return (
+            scores.withColumn("row", F.struct("doc_id", "train_key"))
+            .join(materialize(self.gains), "row", "left")
+            .withColumn("score", F.col("score") + gain)
+            .drop("row", "train_key", "gain")
+        )
+
+    def _score_portions(self, texts: DataFrame, count: int) -> DataFrame:
+        spark = texts.sparkSession
         shared, routes = broadcast(spark, self.nodes), broadcast(spark, self.routing)
-        count = min(self.train_tokens // _PORTION_TOKENS + 1, _MOST_PORTIONS)
         portions = (texts.where(F.pmod(F.xxhash64("salt"), count) == n) for n in range(count))
         with _parcel_shuffles(spark):
             scores = [self._score_portion(portion, shared, routes) for portion in portions]
         return _stacked(*scores)
 
     def _score_portion(self, texts: DataFrame, shared: Broadcast, routes: Broadcast) -> DataFrame:
-        asked = map_batches(texts, lambda rows: _ask(shared.value, routes.value, rows), _QUESTIONS)
+        ask = partial(_ask, lambda batch: _parts_of(shared.value, routes.value, batch))
+        asked = map_batches(texts, ask, _QUESTIONS)
         slots = self.nodes.sharding.shards + len(self.nodes.sharding.extra)
         # A slice's own part has no shard, and passes through a task that is running anyway.
         recipient = F.coalesce("slot", F.col("shard") + slots, -1 - F.col("origin") % slots)
@@ -275,15 +320,7 @@ class SuffixTreeModel:
             F.col("counts").isNull(),
             task=F.abs("recipient"),
         )
-        scores = map_groups(
-            answers,
-            "slice",
-            lambda _, records: _add_up(records),
-            _SCORES,
-            F.col("part"),
-            task=F.col("origin"),
-        )
-        return materialize(scores)
+        return materialize(_sums_per_text(answers))
 
 
 @contextmanager
@@ -308,8 +345,8 @@ def _stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     parent = new_shared_folder(spark)
     with Files(spark, parent).scratch(parent) as folder:
-        # The arrays in these rows are compressed already, and no two are alike.
-        rows.write.option("parquet.enable.dictionary", False).parquet(folder, compression="none")
+        # The values in these rows are too varied for a dictionary.
+        rows.write.option("parquet.enable.dictionary", False).parquet(folder, compression="zstd")
         yield spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -317,10 +354,15 @@ def _stacked(*frames: DataFrame) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def _salted_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Texts with the salt that picks their replicas. A retried task finds the same salts."""
-    salt = F.xxhash64("doc_id", "text_hash").alias("salt")
-    return texts_of(docs, id_col, text_col).select("doc_id", salt, "text")
+def _salted_texts(docs: DataFrame, id_col: str, text_col: str, trained: Column) -> DataFrame:
+    """Texts with the salt that picks their replicas. A retried task finds the same salts.
+
+    Training rows also have it as ``train_key``, by which they find their gains.
+    """
+    salt = F.xxhash64("doc_id", "text_hash")
+    return texts_of(docs, id_col, text_col, trained.alias("trained")).select(
+        "doc_id", salt.alias("salt"), F.when(F.col("trained"), salt).alias("train_key"), "text"
+    )
 
 
 def _candidates(texts: DataFrame, settings: TreeSettings) -> tuple[ContextTree, Sharding]:
@@ -424,26 +466,46 @@ def _hashes(counts: Counts) -> np.ndarray:
 def _grow_branches(
     texts: DataFrame, routes: Broadcast, min_count: int, word_shards: int
 ) -> DataFrame:
-    """Every context beyond the trunk that has the minimum count, with what follows it."""
+    """Every context beyond the trunk that has the minimum count, with what follows it.
 
-    def in_slice(batch: pa.RecordBatch) -> Columns:
+    Each parcel leaves the ``entries`` that its tokens were counted in, and their number per text.
+    """
+
+    def in_slice(batch: pa.RecordBatch) -> list[Record]:
         routing, tokens = routes.value, Tokens(batch["text"])
         stems, codes = routing.trunk.states(tokens), routing.codebook.codes_of(tokens.hashes)
-        return columns_of(routing.deal(tokens, stems, codes), WINDOWS)
+        own = _own_part(batch, tokens, np.zeros((len(_SUMS), len(batch))))
+        return [own, *routing.deal(tokens, stems, codes, _text_numbers(tokens.lengths))]
 
-    def in_shard(shard: int, parcels: Iterator[Record]) -> Iterator[Columns]:
-        routing = routes.value
-        grown = Branches.grow(routing.windows(parcels), routing.trunk, min_count, word_shards)
-        yield columns_of([grown.record(shard, routing)], BRANCHES)
+    def in_shard(shard: int, records: Iterator[Record]) -> Iterator[Record]:
+        routing, parcels = routes.value, list(records)
+        windows = routing.windows(parcels)
+        parcels = [{name: each[name] for name in (*_ADDRESS.names, "texts")} for each in parcels]
+        grown, entries = Branches.grow(windows, routing.trunk, min_count, word_shards)
+        del windows
+        yield grown.record(shard, routing)
+        for parcel, own in zip(parcels, entries):
+            numbers = np.repeat(*unpack_runs(parcel.pop("texts")))
+            yield {**parcel, "shard": shard, **_entries_by_text(own, numbers)}
 
-    parcels = map_texts(texts.select("text"), in_slice, WINDOWS)
-    return map_groups(parcels, "shard", in_shard, BRANCHES, task=F.col("shard"))
+    parcels = map_batches(texts, partial(_ask, in_slice), _PARCELS)
+    return _map_branch_shards(parcels, routes.value.shards, in_shard, _GROWN)
+
+
+def _entries_by_text(entries: np.ndarray, texts: np.ndarray) -> Record:
+    """The entries of the tokens that have one, text by text, and how many each text has."""
+    counted = np.flatnonzero(entries != ABSENT)
+    counted = counted[np.argsort(texts[counted], kind="stable")]
+    return {"entries": entries[counted], "per_text": np.bincount(texts[counted]).astype(np.int32)}
 
 
 def _prune_branches(
     grown: DataFrame, replicas: DataFrame, shared: Broadcast, routes: Broadcast
 ) -> DataFrame:
-    """Test the branches for divergence, with their stems' probabilities from the word shards."""
+    """Test the branches for divergence, with their stems' probabilities from the word shards.
+
+    The parcels that the branches were grown from are answered with what their texts gain.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for record in records_of(batches):
@@ -460,16 +522,25 @@ def _prune_branches(
             found = {"chances": pack_floats(chance[at]), "costs": pack(costs[at], noisy=3)}
             yield columns_of([record | found], _STEM_ANSWERS)
 
-    def prune(shard: int, records: Iterator[Record]) -> Iterator[Columns]:
+    def prune(shard: int, records: Iterator[Record]) -> Iterator[Record]:
         nodes, branches = shared.value, Branches.read(next(records), routes.value)
-        answers = list(records)
+        answers, parcels = [], []
+        for record in records:
+            (parcels if record["slice"] else answers).append(record)
         chances = np.concatenate([[], *(unpack_floats(answer["chances"]) for answer in answers)])
         costs = np.concatenate([branches.costs, *(unpack(answer["costs"]) for answer in answers)])
         pruned = branches.pruned(chances, costs, nodes.smoothed, nodes.settings.min_divergence)
-        yield columns_of([pruned.record(shard, routes.value)], BRANCHES)
+        yield pruned.record(shard, routes.value)
+        kept = np.isin(branches.tree.context, pruned.tree.context)
+        del answers, chances, pruned
+        gains = branches.entry_gains(kept, costs, nodes.smoothed)
+        for parcel in parcels:
+            texts = np.flatnonzero(parcel["per_text"])
+            sums = _per_text(gains.take(parcel["entries"]), texts, parcel["per_text"][texts])
+            yield parcel | _packed_sums(sums)
 
     answers = map_groups(
-        _stacked(map_batches(grown, ask, _STEM_QUESTIONS), replicas),
+        _stacked(map_batches(_branches_in(grown), ask, _STEM_QUESTIONS), replicas),
         "slot",
         lambda _, records: answer(records),
         _STEM_ANSWERS,
@@ -478,7 +549,35 @@ def _prune_branches(
     )
     rows = _stacked(grown, answers)
     order = F.col("part").asc_nulls_first()
-    return map_groups(rows, "shard", prune, BRANCHES, order, task=F.col("shard"))
+    return _map_branch_shards(rows, routes.value.shards, prune, _PRUNED, order)
+
+
+def _map_branch_shards(
+    rows: DataFrame,
+    shards: int,
+    work: Callable[[int, Iterator[Record]], Iterator[Record]],
+    schema: pa.Schema,
+    *order: Column,
+) -> DataFrame:
+    """Apply ``work`` to each shard's records. A slice's own part has no shard, and passes."""
+
+    def run(shard: int | None, records: Iterator[Record]) -> Iterator[Columns]:
+        results = records if shard is None else work(shard, records)
+        return (columns_of(some, schema) for some in batched(results, _ANSWERS_AT_ONCE))
+
+    task = F.coalesce("shard", F.col("origin") % shards)
+    return map_groups(rows, "shard", run, schema, *order, task=task)
+
+
+def _branches_in(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("slice").isNull()).select(*BRANCHES.names)
+
+
+def _gains_in(pruned: DataFrame) -> DataFrame:
+    """The ``gain`` of each distinct training ``row``. Repeats of a row all gain the same."""
+    sums = _sums_per_text(pruned.where(F.col("slice").isNotNull()).select(*_ANSWERS.names))
+    row = F.struct("doc_id", "train_key").alias("row")
+    return sums.groupBy(row).agg(F.min("score").alias("gain"))
 
 
 def _ask_about_stems(sharding: Sharding, routing: Routing, record: Record) -> Iterator[Record]:
@@ -522,12 +621,14 @@ def _costs(chances: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(chances) / LOG_UNIT)
 
 
-def _ask(nodes: Nodes, routing: Routing, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _ask(
+    parts_of: Callable[[pa.RecordBatch], list[Record]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     """The numbered parts of each slice, under a name that a retried task gives it again."""
     origin = TaskContext.get().partitionId()
     for number, batch in enumerate(text_slices(batches)):
         name = xxhash.xxh3_128_digest(np.append(batch["salt"], [origin, number]).tobytes())
-        parts = _parts_of(nodes, routing, batch)
+        parts = parts_of(batch)
         address = {"origin": origin, "slice": name, "parts": len(parts)}
         records = ({**address, "part": part, **record} for part, record in enumerate(parts))
         yield columns_of(records, _QUESTIONS)
@@ -537,8 +638,9 @@ def _parts_of(nodes: Nodes, routing: Routing, batch: pa.RecordBatch) -> list[Rec
     """A slice's texts with what the codebook tells of their sums, and its questions to shards."""
     tokens, codebook = Tokens(batch["text"]), routing.codebook
     stems, codes = nodes.tree.states(tokens), codebook.codes_of(tokens.hashes)
-    texts = np.repeat(narrowed(np.arange(len(batch))), tokens.lengths)
-    questions = routing.deal(tokens, stems, codes, texts)
+    texts = _text_numbers(tokens.lengths)
+    is_trained = batch["train_key"].is_valid().to_numpy(zero_copy_only=False)
+    questions = routing.deal(tokens, stems, codes, texts, np.repeat(is_trained, tokens.lengths))
 
     # Unlike a branch, the trunk tells words apart by their tails too.
     codes *= codebook.tails.take(codes) == tokens.tails
@@ -562,8 +664,18 @@ def _parts_of(nodes: Nodes, routing: Routing, batch: pa.RecordBatch) -> list[Rec
         np.add.reduceat(in_root.take(codes), starts),
         np.add.reduceat(costs, starts, dtype=float) * LOG_UNIT,
     )
+    return [_own_part(batch, tokens, np.array(sums)), *questions]
+
+
+def _text_numbers(lengths: np.ndarray) -> np.ndarray:
+    return np.repeat(narrowed(np.arange(len(lengths))), lengths)
+
+
+def _own_part(batch: pa.RecordBatch, tokens: Tokens, sums: np.ndarray) -> Record:
+    """The rows of a slice, and the sums to which its answers are added."""
     rows = {"doc_ids": batch["doc_id"].to_pylist(), "lengths": pack(tokens.lengths)}
-    return [rows | {"sums": np.array(sums, "<f8").tobytes()}, *questions]
+    rows["train_keys"] = batch["train_key"].to_pylist()
+    return rows | {"sums": np.array(sums, "<f8").tobytes()}
 
 
 def _answer(nodes: Nodes, routing: Routing, records: Iterator[Record]) -> Iterator[Columns]:
@@ -634,6 +746,17 @@ def _packed_sums(*sums: np.ndarray) -> Record:
     return {"texts": pack(np.diff(texts, prepend=0)), "sums": table.take(texts, axis=1).tobytes()}
 
 
+def _sums_per_text(answers: DataFrame) -> DataFrame:
+    return map_groups(
+        answers,
+        "slice",
+        lambda _, records: _add_up(records),
+        _SCORES,
+        F.col("part"),
+        task=F.col("origin"),
+    )
+
+
 def _add_up(records: Iterator[Record]) -> Iterator[Columns]:
     """The sums of a slice's texts, from its own part and then the answers to all others."""
     own, *answers = records
@@ -647,4 +770,4 @@ def _add_up(records: Iterator[Record]) -> Iterator[Columns]:
         for sums, values in zip(table[-len(more) :], more):
             sums[texts] += values
     columns = {"doc_id": own["doc_ids"], "n_tokens": lengths, **dict(zip(_SUMS, table))}
-    yield columns | {"n_known": columns["n_known"].astype(np.int64)}
+    yield columns | {"train_key": own["train_keys"], "n_known": columns["n_known"].astype(np.int64)}

@@ -131,7 +131,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
     model = SuffixTreeModel.fit(docs.where(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("long")
-    return model.score(docs).select(
+    return model.score(docs, trained=~held_out).select(
         *("doc_id", held_out.alias("held_out"), "n_tokens", "n_known"),
         *(train_tokens.alias("train_tokens"), "base_score", "score"),
     )

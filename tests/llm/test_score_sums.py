@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from searchlens.llm import batches, language_model
+from searchlens.llm import batches, language_model, queries
+from searchlens.llm.branches import tokens_in
 from searchlens.llm.context_tree import Tokens
 from searchlens.llm.language_model import SuffixTreeModel, TreeSettings
-from tests.llm.building import ODD_ROWS, documents, numbered
-from tests.llm.test_language_model import PlainTree, assert_same_scores
+from tests.llm.building import ODD_ROWS, documents, numbered, prose
+from tests.llm.test_language_model import PlainTree, assert_same_scores, by_id
 
 SETTINGS = TreeSettings(min_share=0.05, shards=3)
 
@@ -72,6 +75,52 @@ def test_a_lost_answer_is_an_error_and_not_a_wrong_score(spark, texts, model, mo
         model.score(documents(spark, [(1, texts[0])]))
 
 
+def test_a_token_travels_to_its_branch_only_once(spark, data_dir, monkeypatch):
+    random, sent = Random(20), []
+    docs = documents(spark, numbered(walk(random, 200) for _ in range(40)))
+    docs.write.parquet(f"{data_dir}/documents.parquet")
+
+    def map_groups(rows, *args, **options):
+        if "reach" in rows.columns:
+            sent.extend(map(tokens_in, rows.where("reach is not null").collect()))
+        return batches.map_groups(rows, *args, **options)
+
+    monkeypatch.setattr(language_model, "map_groups", map_groups)
+    # As in a large corpus, most contexts are too rare for the trunk.
+    monkeypatch.setattr(SuffixTreeModel, "fit", partial(SuffixTreeModel.fit, settings=SETTINGS))
+    tokens = sum(row.n_tokens for row in queries.language_model_scores(spark, data_dir).collect())
+    assert tokens / 2 < sum(sent) <= tokens
+
+
+@pytest.mark.parametrize("min_share", [1e-5, 0.002, 1])
+def test_rows_marked_as_trained_keep_their_scores(spark, min_share):
+    random = Random(21)
+    made = [walk(random, 100) for _ in range(50)] + [prose(random, 300, 12) for _ in range(20)]
+    # The last text fills a slice with tokens that no branch counts.
+    made += [prose(random, 30)] * 8 + [prose(random, 3000, 10**9)]
+    docs = documents(spark, numbered(made) + ODD_ROWS + [(None, made[0]), (1, made[2])] * 2)
+    fitted = ~(F.col("doc_id") % 4).eqNullSafe(0)
+    model = SuffixTreeModel.fit(docs.where(fitted), TreeSettings(min_share=min_share, shards=3))
+    expected = model.score(docs)
+    # The second condition leaves out some training rows, and is null for null ids.
+    for trained in (fitted, F.col("doc_id") % 4 == 1):
+        found = model.score(docs, trained=trained)
+        assert found.schema == expected.schema
+        for row, wanted in zip(by_id(found.collect()), by_id(expected.collect()), strict=True):
+            assert row[:3] == wanted[:3]
+            assert row[3:] == pytest.approx(wanted[3:], rel=1e-13)
+
+
+def test_no_rows_can_be_marked_as_trained(spark):
+    nothing = documents(spark, [])
+    assert SuffixTreeModel.fit(nothing).score(nothing, trained=F.lit(True)).collect() == []
+
+
+def test_an_unseen_row_marked_as_trained_is_an_error(spark, texts, model):
+    with pytest.raises(Exception, match="was not fitted on it"):
+        model.score(documents(spark, [(0, texts[1])]), trained=F.lit(True)).collect()
+
+
 @pytest.mark.parametrize("min_share", [1e-5, 5e-4, 0.01])
 def test_no_frequent_context_is_passed_over(texts, min_share):
     texts = [*texts, *(text or "" for _, text in ODD_ROWS), *["", "a", "a b c d e"] * 30]
