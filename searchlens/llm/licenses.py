op5_license_scan: cut texts into tokens with a third of the CPU

Symptom: The license scan took 635 CPU seconds per GB, nearly all in its one pass over the texts.
Evidence: That stage used 310 JVM CPU seconds on 0.51 GB. Its word pattern tested every character against a negated chain of ranges, and it built a pair string for every word.
Fix: The pattern lists the same separators one by one, which Java tests by one table lookup, and a pair is built only after a word that starts a pair of some template. Words, tokens and matches are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 454 -> 344 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 39 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2819 -> 1566 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 6.13 GB, longest task 81 -> 45 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 302 -> 249 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -17,6 +17,7 @@ import re
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import pairwise
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,10 @@ from searchlens.llm.license_templates import PHRASES, TEMPLATES
 from searchlens.llm.text import lower_ascii, once, words_of
 from searchlens.sources.literals import literal_frame
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The characters between words are listed one by one. Java finds those by a single table lookup,
+# whereas ranges cost it a chain of calls for every character of the text.
+_BREAKS = [code for code in range(128) if chr(code) not in ascii_lowercase + digits]
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in _BREAKS) + "]+"
 
 
 def scan_licenses(
@@ -94,10 +98,11 @@ def _scan(
 ) -> DataFrame:
     """The one pass over the texts. Blocks keep only the templates' tokens; no other can overlap."""
     words = F.col("words")
+    first_words = sorted({token.partition(" ")[0] for token in vocabulary})
 
     def known_token(word: Column, following: Column) -> Column:
         token = F.concat(word, F.lit(" "), following)
-        return F.when(token.isin(vocabulary), token)
+        return F.when(word.isin(first_words) & token.isin(vocabulary), token)
 
     def blocks(tokens: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(tokens), F.lit(1)), F.lit(block_words // 2))

@@ -9,6 +9,7 @@ from itertools import pairwise
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from searchlens.llm.licenses import scan_licenses
 from tests.llm.building import ODD_ROWS, documents, lowered, numbered, prose, tuples
@@ -65,6 +66,25 @@ def test_odd_rows_and_no_rows(spark, rows):
     assert tuples(scan_licenses(documents(spark, rows)), "doc_id", "n_words", "score") == expected
 
 
+def test_only_ascii_characters_besides_letters_and_digits_end_a_word(spark):
+    between = list(map(chr, [*range(0x180), 0x2003, 0x212A, 0xFFFF, 0x1F600, 0x10FFFF]))
+    rows = numbered(f"{each}CC{each}by{each} É x{each}Libre" for each in between)
+    result = scan_licenses(documents(spark, rows), {"libre": ["É X libre"]})
+    expected = Counter()
+    for (doc_id, text), each in zip(rows, between):
+        labels = "cc-by,libre" if each.isascii() and not each.isalnum() else ""
+        expected[doc_id, len(license_words(text)), labels] += 1
+    assert tuples(result, "doc_id", "n_words", F.array_join("labels", ",")) == expected
+
+
+def test_the_scan_tries_no_ranges_and_pairs_only_promising_words(spark, written_plans):
+    scan_licenses(documents(spark, [(1, "free to use")]), {"free": ["free to use"]}, {})
+    (plan,) = written_plans
+    (breaks,) = set(re.findall(r"\[\^(.*?)\]\+", plan))
+    assert "-" not in breaks
+    assert re.search(r"IN \(free,to\) AND concat\(", plan)
+
+
 def test_a_template_that_no_block_could_hold_is_refused(spark):
     with pytest.raises(ValueError, match="half a block"):
         scan_licenses(documents(spark, []), {"long": ["word " * 33]})
